@@ -1,0 +1,123 @@
+"""Growing one branch inside a task, a whole level at a time and with exact thresholds."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from pricewright.models.trees.nodes import new_leaves, split_leaves
+from pricewright.models.trees.settings import TreeSettings
+
+
+def choose_features(
+    gains: np.ndarray, settings: TreeSettings, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of node-by-feature gains, the best of a random subset and its gain.
+
+    Ties go to the feature drawn first, so equivalent features share their importance.
+    """
+    node = np.arange(len(gains))
+    drawn = random.random(gains.shape).argsort(axis=1)
+    drawn = drawn[:, : settings.features_per_split(gains.shape[1])]
+    feature = drawn[node, np.take_along_axis(gains, drawn, axis=1).argmax(axis=1)]
+    return feature, gains[node, feature]
+
+
+def grow_branch(
+    x: np.ndarray,
+    y: np.ndarray,
+    weight: np.ndarray,
+    depth: int,
+    settings: TreeSettings,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, int, np.ndarray]:
+    """The nodes of a branch that starts at `depth`, its last depth, and each feature's gain.
+
+    The rows are sorted once per feature. `orders[f]` lists them leaf by leaf, and within a leaf
+    by feature f; splitting keeps both properties.
+    """
+    columns = np.ascontiguousarray(x.T)
+    orders = list(columns.argsort(axis=1, kind="stable"))
+    nodes, leaves, sizes = new_leaves(1), np.array([0]), np.array([len(y)])
+    feature_gains = np.zeros(len(columns))
+    while True:
+        starts = sizes.cumsum() - sizes
+        mean, varies = _leaf_means(y[orders[0]], weight[orders[0]], starts)
+        nodes["value"][leaves] = mean
+        if depth >= settings.max_depth:
+            return nodes, depth, feature_gains
+
+        gains, cuts = _best_cuts(columns, orders, y, weight, mean, sizes, settings.min_leaf)
+        feature, gain = choose_features(gains, settings, random)
+        splits = varies & (gain > 0)
+        if not splits.any():
+            return nodes, depth, feature_gains
+
+        cut = cuts[np.arange(len(leaves)), feature]
+        threshold = np.zeros(len(leaves), np.float32)
+        for place, (column, order) in enumerate(zip(columns, orders)):
+            chosen = splits & (feature == place)
+            threshold[chosen] = _between(column[order[cut[chosen]]], column[order[cut[chosen] + 1]])
+        feature_gains += np.bincount(feature[splits], gain[splits], len(columns))
+        nodes, left = split_leaves(nodes, leaves[splits], feature[splits], threshold[splits])
+
+        rows = orders[0]
+        side = np.empty(len(y), np.uint8)
+        goes_right = columns[feature.repeat(sizes), rows] > threshold.repeat(sizes)
+        side[rows] = np.where(splits.repeat(sizes), goes_right, 2)
+        left_sizes = (cut - starts + 1)[splits]
+        leaves = np.concatenate([left, left + 1])
+        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        going_on = sizes.sum()
+        orders = [order.take(side.take(order).argsort(kind="stable")[:going_on]) for order in orders]
+        depth += 1
+
+
+def _leaf_means(y: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    low, high = np.minimum.reduceat(y, starts), np.maximum.reduceat(y, starts)
+    mean = np.add.reduceat(weight * y, starts) / np.add.reduceat(weight, starts)
+    return np.clip(mean, low, high), low < high
+
+
+def _best_cuts(
+    columns: np.ndarray,
+    orders: list[np.ndarray],
+    y: np.ndarray,
+    weight: np.ndarray,
+    mean: np.ndarray,
+    sizes: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per leaf and feature, the largest drop in squared error and the last place left of the cut.
+
+    With targets centred on the leaf's mean, a cut gains sum_left^2 * w / (w_left * w_right).
+    """
+    rows, starts = orders[0], sizes.cumsum() - sizes
+    centred = np.empty(len(y))
+    centred[rows] = weight[rows] * (y[rows] - mean.repeat(sizes))
+    leaf_weight = np.add.reduceat(weight[rows], starts)
+    weight_through = leaf_weight.cumsum().repeat(sizes)
+    weight_before = weight_through - leaf_weight.repeat(sizes)
+    rows_left = np.arange(1, len(rows) + 1) - starts.repeat(sizes)
+    large_enough = (rows_left >= min_leaf) & (sizes.repeat(sizes) - rows_left >= min_leaf)
+    # No cut follows a leaf's last row; a weight on its right avoids dividing by zero there.
+    weight_through[starts + sizes - 1] += 1
+
+    gains = np.empty((len(sizes), len(columns)))
+    cuts = np.empty(gains.shape, np.intp)
+    for feature, (column, order) in enumerate(zip(columns, orders)):
+        values, passed = column.take(order), weight.take(order).cumsum()
+        allowed = large_enough.copy()
+        allowed[:-1] &= values[:-1] < values[1:]
+        gain = np.square(centred.take(order).cumsum())
+        gain /= (passed - weight_before) * (weight_through - passed)
+        gain *= allowed
+        best = np.maximum.reduceat(gain, starts)
+        places = np.flatnonzero(~(gain < best.repeat(sizes)))
+        gains[:, feature] = best * leaf_weight
+        cuts[:, feature] = places[places.searchsorted(starts)]
+    return gains, cuts
+
+
+def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    middle = lower / 2 + upper / 2
+    return np.where((lower <= middle) & (middle < upper), middle, lower)

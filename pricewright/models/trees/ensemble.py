@@ -1,0 +1,195 @@
+"""A saved tree or forest: its summary figures and its predictions."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.functions.literals import sql_double
+from pricewright.limits import BROADCAST_NODES, TASK_ROWS
+from pricewright.models.trees.nodes import CROWN, NODE, PARTS_SCHEMA, descend, graft
+from pricewright.models.trees.parcels import (
+    PARCEL_SCHEMA,
+    as_records,
+    chunks,
+    feature_columns,
+    feature_matrix,
+    pack,
+    unpack,
+)
+from pricewright.operators.frames import union_all
+from pricewright.sources.workspace import checkpointed, stored
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Predicts the mean of its trees. Fitted on no rows, it predicts null.
+
+    `importances` holds each feature's share of a tree's drop in squared error, averaged over the
+    trees that split at all.
+    """
+
+    parts: DataFrame
+    features: tuple[str, ...]
+    n_trees: int
+    n_nodes: int
+    n_leaves: int
+    max_depth: int
+    largest_crown: int
+    low: float
+    high: float
+    importances: list[float]
+    numbers_leaves: bool = False
+
+    def predict(self, rows: DataFrame, key: str, output: str) -> DataFrame:
+        """Add the prediction for rows without null features and with the unique integer `key`.
+
+        A model within `BROADCAST_NODES` goes to the rows; with a larger one, the rows go to its
+        branches.
+        """
+        if np.isnan(self.low):
+            return rows.withColumn(output, F.lit(None).cast("double"))
+        # Averaging equal values can leave their range in the last digit.
+        mean = f"{output} / {self.n_trees}"
+        limited = f"least(greatest({mean}, {sql_double(self.low)}), {sql_double(self.high)})"
+        return self._with_sum(rows, key, output).withColumn(output, F.expr(limited))
+
+    def with_leaf_id(self, rows: DataFrame, key: str, output: str) -> DataFrame:
+        """Add a number that identifies the leaf of a single tree in which each row ends."""
+        if self.n_trees != 1:
+            raise ValueError("only a single tree has one leaf per row")
+        numbered = replace(self, numbers_leaves=True)._with_sum(rows, key, output)
+        return numbered.withColumn(output, F.expr(f"bigint({output})"))
+
+    def _with_sum(self, rows: DataFrame, key: str, output: str) -> DataFrame:
+        budget = BROADCAST_NODES.of(rows.sparkSession)
+        if self.n_nodes <= budget:
+            return rows.withColumn(output, self._sum_by_broadcast())
+
+        rows = stored(rows)
+        inputs = rows.selectExpr(f"bigint({key}) AS key", *feature_columns(self.features))
+        wave_size = max(1, budget // self.largest_crown)
+        values = union_all(
+            self._values_by_shuffle(inputs, f"tree BETWEEN {first} AND {first + wave_size - 1}")
+            for first in range(0, self.n_trees, wave_size)
+        )
+        sums = values.groupBy(F.col("key").alias(key)).agg(F.sum("value").alias(output))
+        return rows.join(sums, key).select(*rows.columns, output)
+
+    @cached_property
+    def _whole_trees(self) -> Broadcast:
+        trees = [graft(parts.pop(CROWN), parts) for parts in self._collect(self.parts).values()]
+        return self.parts.sparkSession.sparkContext.broadcast(trees)
+
+    def _collect(self, parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
+        """The nodes of parts whose total size has been checked, by tree and then by crown leaf."""
+        trees = defaultdict(dict)
+        for part in parts.select("tree", "node", "nodes").toArrow().to_pylist():
+            nodes = _decode(part["nodes"], part["node"], self.numbers_leaves)
+            trees[part["tree"]][part["node"]] = nodes
+        return dict(sorted(trees.items()))
+
+    def _sum_by_broadcast(self) -> Column:
+        trees = self._whole_trees
+
+        def sum_of_trees(*columns: pa.Array) -> pa.Array:
+            x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            return pa.array(sum(nodes["value"][descend(nodes, x)] for nodes in trees.value))
+
+        inputs = [F.expr(f"float({name})") for name in self.features]
+        return F.arrow_udf(sum_of_trees, "double")(*inputs)
+
+    def _values_by_shuffle(self, inputs: DataFrame, wave: str) -> DataFrame:
+        """One `key` and `value` per input row and tree of a wave whose crowns can be broadcast."""
+        spark, parts = inputs.sparkSession, self.parts.where(wave)
+        n_features, numbers_leaves = len(self.features), self.numbers_leaves
+        tops = self._collect(parts.where(f"node = {CROWN}"))
+        crowns = spark.sparkContext.broadcast({tree: top[CROWN] for tree, top in tops.items()})
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                x = feature_matrix(chunk, n_features)
+                records = as_records(chunk, x, with_target=False)
+                for tree, crown in crowns.value.items():
+                    yield pack(tree, records, np.arange(len(x)), descend(crown, x))
+
+        def walk(parcels: pa.Table, branch: pa.Table) -> pa.Table:
+            tree, leaf = parcels["tree"][0].as_py(), parcels["node"][0].as_py()
+            if branch.num_rows:
+                nodes = _decode(branch["nodes"][0].as_py(), leaf, numbers_leaves)
+            else:
+                nodes = crowns.value[tree][leaf : leaf + 1]
+            records = unpack(parcels, n_features, with_target=False)
+            values = nodes["value"][descend(nodes, records["x"])]
+            return pa.table({"key": np.ascontiguousarray(records["key"]), "value": values})
+
+        # A branch that draws many rows is copied to as many tasks as those rows need. There is at
+        # most one count per crown leaf, so the counts fit in a broadcast just as the crowns do.
+        parcels = inputs.mapInArrow(deal, PARCEL_SCHEMA)
+        shards = F.expr(f"int(ceil(sum(n_rows) / {TASK_ROWS.of(spark)})) AS shards")
+        demand = F.broadcast(checkpointed(parcels.groupBy("tree", "node").agg(shards)))
+        visitors = parcels.join(demand, ["tree", "node"]).selectExpr(
+            "tree", "node", "pmod(hash(records), shards) AS shard", "records"
+        )
+        branches = parts.join(demand, ["tree", "node"]).selectExpr(
+            "tree", "node", "explode(sequence(0, shards - 1)) AS shard", "nodes"
+        )
+        meeting = ["tree", "node", "shard"]
+        return (
+            visitors.groupBy(meeting)
+            .cogroup(branches.groupBy(meeting))
+            .applyInArrow(walk, "key BIGINT, value DOUBLE")
+        )
+
+
+def _decode(content: bytes, leaf: int, numbers_leaves: bool) -> np.ndarray:
+    nodes = np.frombuffer(content, NODE)
+    if numbers_leaves:
+        nodes = nodes.copy()
+        nodes["value"] = (leaf - CROWN) * 2**26 + np.arange(len(nodes))
+    return nodes
+
+
+def load_ensembles(spark: SparkSession, path: str, features: Sequence[str]) -> dict[str, TreeEnsemble]:
+    """The ensembles saved in a folder, by name. Only their summary figures are read here."""
+    parts = spark.read.schema(PARTS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    places = range(len(features))
+    trees = parts.groupBy("ensemble", "tree").agg(
+        F.expr(
+            f"""struct(
+                sum(n_nodes) AS n_nodes,
+                1 + sum(n_nodes DIV 2) AS n_leaves,
+                max(depth) AS depth,
+                max(IF(node = {CROWN}, n_nodes, 0)) AS crown,
+                min(low) AS low,
+                max(high) AS high,
+                array({', '.join(f'sum(gains[{place}])' for place in places)}) AS gains,
+                sum({' + '.join(f'gains[{place}]' for place in places)}) AS gain) AS t"""
+        )
+    )
+    shares = (f"coalesce(avg(try_divide(t.gains[{place}], t.gain)), 0)" for place in places)
+    summaries = trees.groupBy("ensemble").agg(
+        F.expr(
+            f"""struct(
+                count(*) AS n_trees,
+                sum(t.n_nodes) AS n_nodes,
+                sum(t.n_leaves) AS n_leaves,
+                max(t.depth) AS max_depth,
+                max(t.crown) AS largest_crown,
+                min(t.low) AS low,
+                max(t.high) AS high,
+                array({', '.join(shares)}) AS importances) AS summary"""
+        )
+    )
+    return {
+        name: TreeEnsemble(parts.where(F.col("ensemble") == name), tuple(features), **summary.asDict())
+        for name, summary in summaries.collect()
+    }

@@ -1,0 +1,135 @@
+"""Growing any number of trees and forests from the same passes over a table."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pricewright.functions.draws import draw
+from pricewright.limits import BROADCAST_NODES, TASK_ROWS
+from pricewright.models.trees.branch import grow_branch
+from pricewright.models.trees.crown import Crown, SharedCrowns, grow_crowns
+from pricewright.models.trees.ensemble import TreeEnsemble, load_ensembles
+from pricewright.models.trees.nodes import CROWN, PARTS_SCHEMA, describe_part
+from pricewright.models.trees.parcels import (
+    PARCEL_SCHEMA,
+    as_records,
+    chunks,
+    feature_columns,
+    feature_matrix,
+    pack,
+    unpack,
+)
+from pricewright.models.trees.settings import TreeSettings
+from pricewright.operators.frames import local_table
+from pricewright.sources.workspace import new_work_folder
+
+
+def grow_ensembles(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    key: str,
+    settings: Mapping[str, TreeSettings],
+    subsets: Mapping[str, str] | None = None,
+    path: str | None = None,
+) -> dict[str, TreeEnsemble]:
+    """Fit one ensemble per entry of `settings`, and save them all in a new folder `path`.
+
+    `key` identifies a row and seeds its resampling. `subsets` may give an ensemble a condition
+    that its training rows must meet. `rows` are read several times, so should be stored.
+    """
+    spark = rows.sparkSession
+    path = path or new_work_folder(spark, "trees")
+    flags = {name: f"trains_{place}" for place, name in enumerate(settings)}
+    training = rows.withColumn("key", draw(key, "resample")).selectExpr(
+        "key",
+        f"double({target}) AS y",
+        *feature_columns(features),
+        *(f"({(subsets or {}).get(name, 'true')}) IS TRUE AS {flag}" for name, flag in flags.items()),
+    )
+    roots = training.selectExpr(
+        *(
+            f"struct(count_if({flag}), coalesce(avg(IF({flag}, y, NULL)), double('nan')))"
+            for flag in flags.values()
+        )
+    ).first()
+    crowns = [
+        Crown.seeded(name, tree, settings[name], flag, *root, len(features))
+        for (name, flag), root in zip(flags.items(), roots)
+        for tree in range(settings[name].n_trees)
+    ]
+
+    task_rows = TASK_ROWS.of(spark)
+    wave_size = _trees_per_wave(crowns, task_rows, BROADCAST_NODES.of(spark))
+    for number in range(math.ceil(len(crowns) / wave_size)):
+        wave, crowns = crowns[:wave_size], crowns[wave_size:]
+        grow_crowns(training, wave, len(features), task_rows)
+        crown_parts = [
+            (c.ensemble, c.tree, CROWN, *describe_part(c.nodes, c.depths.max(), c.gains))
+            for c in wave
+        ]
+        parts = _grow_branches(training, wave, len(features), task_rows).unionByName(
+            local_table(spark, crown_parts, PARTS_SCHEMA).coalesce(1)
+        )
+        parts.write.parquet(f"{path}/wave-{number}")
+    return load_ensembles(spark, path, features)
+
+
+def _trees_per_wave(crowns: list[Crown], task_rows: int, node_budget: int) -> int:
+    """As many trees as have their crowns, which are broadcast, fit in the budget together.
+
+    The nodes that split on one level are disjoint and each holds more than `task_rows` rows.
+    """
+    largest = max(1 + 2 * c.settings.max_depth * (int(c.sizes[0]) // task_rows) for c in crowns)
+    return max(1, node_budget // largest)
+
+
+def _grow_branches(
+    training: DataFrame, crowns: list[Crown], n_features: int, task_rows: int
+) -> DataFrame:
+    """Send each row to its crown leaf in every tree, and grow a branch from each such leaf."""
+    spark = training.sparkSession
+    shared = SharedCrowns(spark, crowns)
+    parts_schema = to_arrow_schema(StructType.fromDDL(PARTS_SCHEMA))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            x = feature_matrix(chunk, n_features)
+            records = as_records(chunk, x, with_target=True)
+            for tree, crown in enumerate(shared):
+                rows, leaves, _ = crown.route(chunk, x, crown.sizes <= task_rows)
+                yield pack(tree, records, rows, leaves)
+
+    def grow(parcels: pa.Table) -> pa.Table:
+        crown, leaf = shared[parcels["tree"][0].as_py()], parcels["node"][0].as_py()
+        records = unpack(parcels, n_features, with_target=True)
+        records = records.take(records["key"].argsort())
+        branch = grow_branch(
+            records["x"],
+            np.ascontiguousarray(records["y"]),
+            crown.weights(records["key"]),
+            int(crown.depths[leaf]),
+            crown.settings,
+            crown.random(leaf),
+        )
+        part = (crown.ensemble, crown.tree, leaf, *describe_part(*branch))
+        return pa.table([[value] for value in part], schema=parts_schema)
+
+    # Growing costs far more than its input's size suggests, so the number of tasks is set here.
+    dealt_rows = sum(int(crown.sizes[0]) for crown in crowns)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(dealt_rows / (2 * TASK_ROWS.default)))
+    return (
+        training.mapInArrow(deal, PARCEL_SCHEMA)
+        .withColumn("task", F.expr(f"int(pmod(tree + bigint(hash(node)), {tasks}))"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tree", "node")
+        .applyInArrow(grow, PARTS_SCHEMA)
+    )

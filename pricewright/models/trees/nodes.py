@@ -1,0 +1,65 @@
+"""A tree, or part of one, as a flat array of nodes with the root first."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+
+# `jump` is the distance to the left child; the right child comes next. A leaf has jump 0 and a
+# threshold that nothing exceeds, so a row that has arrived stays where it is.
+NODE = np.dtype([("feature", "i1"), ("threshold", "<f4"), ("jump", "<i4"), ("value", "<f8")])
+
+# One row per part of a tree. `node` is the crown's leaf that a branch grows from.
+PARTS_SCHEMA = (
+    "ensemble STRING, tree INT, node INT, nodes BINARY, n_nodes INT, depth INT, "
+    "gains ARRAY<DOUBLE>, low DOUBLE, high DOUBLE"
+)
+CROWN = -1
+
+
+def new_leaves(count: int, value: float = np.nan) -> np.ndarray:
+    """Nodes that do not split yet."""
+    return np.full(count, np.array((0, np.inf, 0, value), NODE))
+
+
+def split_leaves(
+    nodes: np.ndarray, leaves: np.ndarray, features: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tree with two new leaves under each given leaf, and the places of the left ones."""
+    left = len(nodes) + 2 * np.arange(len(leaves))
+    nodes = np.concatenate([nodes, new_leaves(2 * len(leaves))])
+    nodes["feature"][leaves] = features
+    nodes["threshold"][leaves] = thresholds
+    nodes["jump"][leaves] = left - leaves
+    return nodes, left
+
+
+def descend(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The leaf that each row of the feature matrix ends in."""
+    feature, jump = nodes["feature"].astype(np.intp), nodes["jump"].astype(np.intp)
+    threshold = np.ascontiguousarray(nodes["threshold"])
+    values, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
+    at = np.zeros(len(x), np.intp)
+    while (step := jump.take(at)).any():
+        step += values.take(row_start + feature.take(at)) > threshold.take(at)
+        at += step
+    return at
+
+
+def graft(crown: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
+    """One whole tree from a crown and the branches that grow from its leaves."""
+    whole = np.concatenate([crown, *branches.values()])
+    start = len(crown)
+    for leaf, branch in branches.items():
+        whole[leaf] = branch[0]
+        if len(branch) > 1:
+            whole["jump"][leaf] += start - leaf
+        start += len(branch)
+    return whole
+
+
+def describe_part(nodes: np.ndarray, depth: int, gains: np.ndarray) -> tuple:
+    """The columns of `PARTS_SCHEMA` from `nodes` on."""
+    values = nodes["value"]
+    return nodes.tobytes(), len(nodes), depth, gains.tolist(), values.min(), values.max()

@@ -1,0 +1,74 @@
+"""Rows on their way to the branches of many trees, packed to keep the shuffle cheap.
+
+A row visits one branch in every tree. Shuffling it as a hundred Spark rows would cost far more
+than its bytes, so the rows that one task sends to one branch travel as one binary value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+PARCEL_SCHEMA = "tree INT, node INT, n_rows BIGINT, records BINARY"
+_CHUNK_ROWS = 100_000
+
+
+def feature_columns(features: Sequence[str]) -> list[str]:
+    """Expressions that give the features in single precision, named x0, x1 and so on."""
+    return [f"float({name}) AS x{place}" for place, name in enumerate(features)]
+
+
+def feature_matrix(chunk: pa.Table, n_features: int) -> np.ndarray:
+    """The `feature_columns` of some rows as one array."""
+    return np.column_stack([chunk[f"x{place}"].to_numpy() for place in range(n_features)])
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's batches, regrouped into pieces that are worth a pass over every tree."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= _CHUNK_ROWS:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if size:
+        yield pa.Table.from_batches(pending)
+
+
+def record_type(n_features: int, with_target: bool) -> np.dtype:
+    """The layout of a packed row."""
+    return np.dtype([("key", "<i8"), ("x", "<f4", (n_features,))] + with_target * [("y", "<f8")])
+
+
+def as_records(chunk: pa.Table, x: np.ndarray, with_target: bool) -> np.ndarray:
+    """Some rows in the packed layout."""
+    records = np.empty(len(x), record_type(x.shape[1], with_target))
+    for name in records.dtype.names:
+        records[name] = x if name == "x" else chunk[name].to_numpy()
+    return records
+
+
+def pack(tree: int, records: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each node of a tree that some of the given rows go to."""
+    order = nodes.argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
+    bounds = np.append(starts, len(rows))
+    offsets = pa.py_buffer((bounds * records.itemsize).astype(np.int32))
+    content = pa.py_buffer(records.take(rows[order]).view(np.uint8))
+    return pa.record_batch(
+        {
+            "tree": np.full(len(starts), tree, np.int32),
+            "node": nodes[order[starts]].astype(np.int32),
+            "n_rows": np.diff(bounds),
+            "records": pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, content]),
+        }
+    )
+
+
+def unpack(parcels: pa.Table, n_features: int, with_target: bool) -> np.ndarray:
+    """The records of all parcels that reached a branch."""
+    content = b"".join(parcels["records"].to_pylist())
+    return np.frombuffer(content, record_type(n_features, with_target))

@@ -1,0 +1,32 @@
+"""How the trees of one ensemble are grown."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Settings of a squared-error tree or forest.
+
+    `resample` gives each tree its own draw, with replacement, of the training rows.
+    `feature_share` is the part of the features, rounded down, that each split may choose from.
+    `min_leaf` counts distinct rows, however often each was drawn.
+    """
+
+    n_trees: int = 1
+    max_depth: int = 30
+    min_leaf: int = 2
+    feature_share: float = 1.0
+    resample: bool = False
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or self.min_leaf < 1 or self.max_depth < 0:
+            raise ValueError("n_trees and min_leaf must be positive, and max_depth not negative")
+        if not 0 < self.feature_share <= 1:
+            raise ValueError("feature_share must be above 0 and at most 1")
+
+    def features_per_split(self, n_features: int) -> int:
+        """How many features each split considers."""
+        return max(1, int(self.feature_share * n_features))

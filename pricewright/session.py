@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the call site of every expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams checkpoint small tables in every batch; let Spark drop those that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.draws import DEFAULT_SEED
 from pricewright.functions.parsing import parse_number
-from pricewright.listings.cleaning import TEXT_COLUMNS, TrimBounds, priced_listings, with_normal_text
+from pricewright.listings.cleaning import (
+    IS_PRICED,
+    TEXT_COLUMNS,
+    TRIM_SHARES,
+    TrimBounds,
+    with_normal_text,
+    with_prices,
+)
 from pricewright.listings.ratings import with_rating, with_rating_count
 from pricewright.operators.frames import evaluate_once
 from pricewright.operators.keywords import KeywordClassifier
-from pricewright.operators.quantiles import distribution
+from pricewright.operators.quantiles import distribution, quantiles_of
 from pricewright.operators.ranks import with_known_rank
 from pricewright.sources.tables import require_columns
 
@@ -62,11 +69,16 @@ def rate_listings(listings: DataFrame, seed: int = DEFAULT_SEED) -> PreparedList
     """Clean listings with their raw columns, prices and ratings.
 
     The price rank behind `rating_count` covers all listings, including those that are dropped.
+    One pass counts both those list prices and the selling prices that give the bounds.
     """
-    list_prices = distribution(with_list_price(listings), "actual_price")
-    priced = priced_listings(listings)
-    bounds = TrimBounds.of(priced)
-    ranked = with_known_rank(priced.where(bounds.condition), list_prices, "actual_price", "price_rank")
+    parsed = with_prices(listings)
+    both = f"stack(2, true, actual_price, false, IF({IS_PRICED}, discounted_price, NULL))"
+    prices = distribution(parsed.selectExpr(f"{both} AS (is_list, price)"), "price", ["is_list"])
+    bounds = TrimBounds(*quantiles_of(prices.where("NOT is_list"), "price", TRIM_SHARES))
+    list_prices = prices.where("is_list").withColumnRenamed("price", "actual_price")
+
+    clean = parsed.where(f"{IS_PRICED} AND {bounds.condition}")
+    ranked = with_known_rank(clean, list_prices, "actual_price", "price_rank")
     rated = with_rating_count(with_rating(ranked, seed=seed), seed=seed)
     return PreparedListings(rated, bounds, list_prices.select("actual_price", "n"))
 

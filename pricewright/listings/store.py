@@ -35,8 +35,8 @@ class ListingStore:
         if self._quarantine.numbers():
             strays = strays.join(self.quarantined(), "update_id", "left_anti")
         if not self._quarantine.numbers() or not strays.isEmpty():
-            self._quarantine.write(strays.selectExpr(*VERSION_COLUMNS, "'no_row_id' AS reason"))
-        self._updates.write(newest_updates(updates.where("row_id IS NOT NULL")))
+            self._quarantine.append(strays.selectExpr(*VERSION_COLUMNS, "'no_row_id' AS reason"))
+        self._updates.append(newest_updates(updates.where("row_id IS NOT NULL")))
 
     def last_batch(self) -> int:
         """The number of the last accepted batch, or -1."""
@@ -53,10 +53,9 @@ class ListingStore:
     def read(self) -> DataFrame:
         """The current version of every listing, with its winning `update_id` and `is_new`."""
         compacted = self._listings.current()
-        listings = self._listings.read(compacted.number)
-        if self.last_batch() == compacted.notes["last_batch"]:
-            return listings
-        return apply_updates(listings, self._updates.read_all(after=compacted.notes["last_batch"]))
+        listings = self._listings.read_versions([compacted.number])
+        pending = range(compacted.notes["last_batch"] + 1, self.last_batch() + 1)
+        return apply_updates(listings, self._updates.read_versions(pending)) if pending else listings
 
     def compact(self) -> None:
         """Fold the pending batches into the listings, so that reading needs no join."""
@@ -67,4 +66,4 @@ class ListingStore:
 
     def quarantined(self) -> DataFrame:
         """The updates that were set aside, with a `reason`."""
-        return self._quarantine.read_all()
+        return self._quarantine.read()

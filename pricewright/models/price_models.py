@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.linear import LinearModel
 from pricewright.models.trees import TreeEnsemble, TreeSettings, grow_ensembles
+from pricewright.operators.frames import in_parallel
 from pricewright.operators.moments import moments
 
 MODEL_NAMES = ("linear", "tree", "forest")
@@ -62,8 +63,13 @@ class PriceModels:
     ) -> PriceModels:
         """Fit on all given model rows. The tree and the forest are saved in `trees_path`."""
         wanted = {"tree": settings.tree, "forest": settings.forest}
-        grown = grow_ensembles(training, settings.features, TARGET, "row_id", wanted, path=trees_path)
-        return cls(fit_linear(training, settings.features), **grown)
+        features = settings.features
+        linear, grown = in_parallel(
+            training.sparkSession,
+            lambda: fit_linear(training, features),
+            lambda: grow_ensembles(training, features, TARGET, "row_id", wanted, path=trees_path),
+        )
+        return cls(linear, **grown)
 
     def predict(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
         """Add `pred_linear`, `pred_tree` and `pred_forest`, not floored. `key` must be unique."""

@@ -15,6 +15,7 @@ from pricewright.models.features import FEATURE_SOURCES, model_rows, with_split
 from pricewright.models.linear import LinearModel
 from pricewright.models.price_models import DEFAULT_SETTINGS, ModelSettings, PriceModels
 from pricewright.models.trees import load_ensembles
+from pricewright.operators.frames import in_parallel
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.sources.versioned import Version, VersionedFolder
 from pricewright.sources.workspace import stored, stored_briefly
@@ -63,9 +64,12 @@ class SavedModels:
                 rows = with_split(model_rows(clean, menu))
                 models = PriceModels.fit(rows.where("NOT is_test"), settings, f"{path}/trees")
                 predictions = stored(models.predict(rows), f"{path}/predictions")
-            compare_models(predictions).write.parquet(f"{path}/comparison")
-            prepared.list_prices.write.parquet(f"{path}/list_prices")
-            rules.write.parquet(f"{path}/rules")
+            in_parallel(
+                spark,
+                lambda: compare_models(predictions).write.parquet(f"{path}/comparison"),
+                lambda: prepared.list_prices.write.parquet(f"{path}/list_prices"),
+                lambda: rules.write.parquet(f"{path}/rules"),
+            )
             return {
                 "inputs": inputs,
                 "settings": asdict(settings),

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from pricewright.models.trees.nodes import new_leaves, split_leaves
+from pricewright.models.trees.nodes import gather, new_leaves, split_leaves
 from pricewright.models.trees.settings import TreeSettings
 
+_LEFT, _RIGHT, _FINISHED = 0, 1, 2
+
 
 def choose_features(
     gains: np.ndarray, settings: TreeSettings, random: np.random.Generator
@@ -63,15 +65,20 @@ def grow_branch(
         rows = orders[0]
         side = np.empty(len(y), np.uint8)
         goes_right = columns[feature.repeat(sizes), rows] > threshold.repeat(sizes)
-        side[rows] = np.where(splits.repeat(sizes), goes_right, 2)
+        side[rows] = np.where(splits.repeat(sizes), goes_right, _FINISHED)
         left_sizes = (cut - starts + 1)[splits]
         leaves = np.concatenate([left, left + 1])
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
-        going_on = sizes.sum()
-        orders = [order.take(side.take(order).argsort(kind="stable")[:going_on]) for order in orders]
+        orders = [_regroup(order, gather(side, order)) for order in orders]
         depth += 1
 
 
+def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """The rows of all left children, then those of all right ones, each in their old order."""
+    places = np.concatenate([np.flatnonzero(side == _LEFT), np.flatnonzero(side == _RIGHT)])
+    return gather(order, places)
+
+
 def _leaf_means(y: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     low, high = np.minimum.reduceat(y, starts), np.maximum.reduceat(y, starts)
     mean = np.add.reduceat(weight * y, starts) / np.add.reduceat(weight, starts)
@@ -92,9 +99,11 @@ def _best_cuts(
     With targets centred on the leaf's mean, a cut gains sum_left^2 * w / (w_left * w_right).
     """
     rows, starts = orders[0], sizes.cumsum() - sizes
-    centred = np.empty(len(y))
-    centred[rows] = weight[rows] * (y[rows] - mean.repeat(sizes))
-    leaf_weight = np.add.reduceat(weight[rows], starts)
+    row_weight = gather(weight, rows)
+    # As the two halves of a complex number, target and weight are summed in a single sweep.
+    terms = np.empty(len(y), np.complex128)
+    terms[rows] = row_weight * (gather(y, rows) - mean.repeat(sizes) + 1j)
+    leaf_weight = np.add.reduceat(row_weight, starts)
     weight_through = leaf_weight.cumsum().repeat(sizes)
     weight_before = weight_through - leaf_weight.repeat(sizes)
     rows_left = np.arange(1, len(rows) + 1) - starts.repeat(sizes)
@@ -105,11 +114,11 @@ def _best_cuts(
     gains = np.empty((len(sizes), len(columns)))
     cuts = np.empty(gains.shape, np.intp)
     for feature, (column, order) in enumerate(zip(columns, orders)):
-        values, passed = column.take(order), weight.take(order).cumsum()
+        values, running = gather(column, order), gather(terms, order).cumsum()
         allowed = large_enough.copy()
         allowed[:-1] &= values[:-1] < values[1:]
-        gain = np.square(centred.take(order).cumsum())
-        gain /= (passed - weight_before) * (weight_through - passed)
+        gain = np.square(running.real)
+        gain /= (running.imag - weight_before) * (weight_through - running.imag)
         gain *= allowed
         best = np.maximum.reduceat(gain, starts)
         places = np.flatnonzero(~(gain < best.repeat(sizes)))

@@ -31,6 +31,8 @@ from pricewright.models.trees.settings import TreeSettings
 from pricewright.operators.frames import local_table
 from pricewright.sources.workspace import new_work_folder
 
+_ROWS_PER_GROWING_TASK = 1_500_000
+
 
 def grow_ensembles(
     rows: DataFrame,
@@ -111,7 +113,8 @@ def _grow_branches(
     def grow(parcels: pa.Table) -> pa.Table:
         crown, leaf = shared[parcels["tree"][0].as_py()], parcels["node"][0].as_py()
         records = unpack(parcels, n_features, with_target=True)
-        records = records.take(records["key"].argsort())
+        # A fixed order makes the result repeatable; this one also keeps a leaf's rows close in memory.
+        records = records.take(np.lexsort((records["key"], records["y"])))
         branch = grow_branch(
             records["x"],
             np.ascontiguousarray(records["y"]),
@@ -125,7 +128,8 @@ def _grow_branches(
 
     # Growing costs far more than its input's size suggests, so the number of tasks is set here.
     dealt_rows = sum(int(crown.sizes[0]) for crown in crowns)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(dealt_rows / (2 * TASK_ROWS.default)))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(dealt_rows / _ROWS_PER_GROWING_TASK / cores))
     return (
         training.mapInArrow(deal, PARCEL_SCHEMA)
         .withColumn("task", F.expr(f"int(pmod(tree + bigint(hash(node)), {tasks}))"))

@@ -35,16 +35,27 @@ def split_leaves(
     return nodes, left
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]`, about twice as fast because the places are known to be in range."""
+    return values.take(places, mode="wrap")
+
+
 def descend(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The leaf that each row of the feature matrix ends in."""
+    """The leaf that each row of the feature matrix ends in. All rows step down together."""
     feature, jump = nodes["feature"].astype(np.intp), nodes["jump"].astype(np.intp)
     threshold = np.ascontiguousarray(nodes["threshold"])
-    values, row_start = x.ravel(), np.arange(len(x)) * x.shape[1]
-    at = np.zeros(len(x), np.intp)
-    while (step := jump.take(at)).any():
-        step += values.take(row_start + feature.take(at)) > threshold.take(at)
+    values, width = x.ravel(), x.shape[1]
+    leaves, at = np.empty(len(x), np.intp), np.zeros(len(x), np.intp)
+    row_start = np.arange(len(x)) * width
+    while len(at):
+        step = gather(jump, at)
+        if 3 * np.count_nonzero(step) <= 2 * len(at):
+            leaves[row_start // width] = at
+            moving = np.flatnonzero(step != 0)
+            at, step, row_start = at[moving], step[moving], row_start[moving]
+        step += gather(values, row_start + gather(feature, at)) > gather(threshold, at)
         at += step
-    return at
+    return leaves
 
 
 def graft(crown: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:

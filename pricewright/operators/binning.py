@@ -28,12 +28,12 @@ def with_step_value(
     if not inner:
         inner, results = [0.0], results * 2
     search = Bucketizer(
-        splits=[-math.inf, *inner, math.inf], inputCol="step_input", outputCol="step"
+        splits=[-math.inf, *inner, math.inf], inputCol="_step_input", outputCol="_step"
     )
     # Adding zero turns -0.0 into 0.0, which the search would otherwise tell apart.
-    found = search.transform(rows.selectExpr("*", f"{value} + 0D AS step_input"))
-    result = f"array({', '.join(map(sql_double, results))})[int(step)]"
-    return found.selectExpr("* EXCEPT (step_input, step)", f"{result} AS {output}")
+    found = search.transform(rows.selectExpr("*", f"{value} + 0D AS _step_input"))
+    result = f"array({', '.join(map(sql_double, results))})[int(_step)]"
+    return found.selectExpr("* EXCEPT (_step_input, _step)", f"{result} AS {output}")
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,15 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """A stored table, shuffled by its unique key only if it has too few splits to use every core.
+
+    Spark sizes tasks by bytes read, which is too few tasks ahead of costly per-row work.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -42,11 +42,11 @@ class KeywordClassifier:
         """Add the category and the `rule_order` of the deciding rule, which is null if none does."""
         if self._inline_rules:
             tests = " ".join(
-                f"WHEN contains(lowered, {sql_string(rule.keyword)}) THEN {place}"
+                f"WHEN contains(_lowered, {sql_string(rule.keyword)}) THEN {place}"
                 for place, rule in enumerate(self._inline_rules)
             )
-            found = self._with_lowered(rows).selectExpr("*", f"CASE {tests} END AS place")
-            category, rule_order = self._rule_at("place")
+            found = self._with_lowered(rows).selectExpr("*", f"CASE {tests} END AS _place")
+            category, rule_order = self._rule_at("_place")
         else:
             found = self._join_matches(rows)
             category, rule_order = "get(matches, 0).category", "get(matches, 0).rule_order"
@@ -61,13 +61,13 @@ class KeywordClassifier:
         if not self._inline_rules:
             return self._join_matches(rows)
         tests = ", ".join(
-            f"IF(contains(lowered, {sql_string(rule.keyword)}), {place}, -1)"
+            f"IF(contains(_lowered, {sql_string(rule.keyword)}), {place}, -1)"
             for place, rule in enumerate(self._inline_rules)
         )
         category, rule_order = self._rule_at("place")
         rule = f"struct({rule_order} AS rule_order, {category} AS category)"
         return self._with_lowered(rows).selectExpr(
-            "* EXCEPT (lowered)",
+            "* EXCEPT (_lowered)",
             f"transform(array_remove(array({tests}), -1), place -> {rule}) AS matches",
         )
 
@@ -78,26 +78,26 @@ class KeywordClassifier:
 
     def _join_matches(self, rows: DataFrame) -> DataFrame:
         # Texts can be long, so the table of results is keyed by their digest.
-        keyed = self._with_lowered(rows).selectExpr("*", "unhex(sha2(lowered, 256)) AS text_key")
+        keyed = self._with_lowered(rows).selectExpr("*", "unhex(sha2(_lowered, 256)) AS _text_key")
         rules = self.rules.selectExpr("*", f"left(keyword, {_PREFIX_LENGTH}) AS prefix")
         lengths = rules.agg(F.expr("collect_set(length(prefix))")).first()[0]
         # A lookahead finds the overlapping pieces of each length in one sweep of the text.
         pieces = ", ".join(
-            f"regexp_extract_all(lowered, '(?s)(?=(.{{{length}}}))', 1)" for length in lengths or [0]
+            f"regexp_extract_all(_lowered, '(?s)(?=(.{{{length}}}))', 1)" for length in lengths or [0]
         )
         matches = (
-            keyed.select("text_key", "lowered")
+            keyed.select("_text_key", "_lowered")
             .distinct()
             .selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS prefix")
             .join(rules, "prefix")
-            .where("contains(lowered, keyword)")
-            .groupBy("text_key")
+            .where("contains(_lowered, keyword)")
+            .groupBy("_text_key")
             .agg(F.expr("sort_array(collect_list(struct(rule_order, category))) AS matches"))
         )
-        return lookup_join(keyed.drop("lowered"), matches, ["text_key"]).selectExpr(
+        return lookup_join(keyed.drop("_lowered"), matches, ["_text_key"]).selectExpr(
             *(f"`{name}`" for name in rows.columns),
             f"coalesce(matches, CAST(array() AS {_MATCHES_TYPE})) AS matches",
         )
 
     def _with_lowered(self, rows: DataFrame) -> DataFrame:
-        return evaluate_once(rows, {"lowered": F.expr(f"lower({self.text})")})
+        return evaluate_once(rows, {"_lowered": F.expr(f"lower({self.text})")})

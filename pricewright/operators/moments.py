@@ -6,6 +6,7 @@ groups and any subset of its columns.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -58,20 +59,27 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], by: str) -> dict[Any, Moments]:
-    """The moments of columns without nulls for each value of `by`, a fold or a month."""
-    pairs = [(columns[a], columns[b]) for a, b in zip(*np.triu_indices(len(columns)))]
-
-    def each(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(double({name}))' for name in columns)})"
-
-    summary = rows.groupBy(F.expr(f"{by} AS part")).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"{each('min')} AS low"),
-        F.expr(f"{each('max')} AS high"),
-        F.expr(f"{each('avg')} AS mean"),
-        F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)}) AS covariances"),
+    """The moments of columns without nulls for each value of `by`, a fold or a month.
+
+    Each row of the covariance matrix is a group of its own. One aggregate for the whole matrix
+    compiles to a method too large for the JVM to optimize, and runs some twenty times slower.
+    """
+    values = ", ".join(f"double({name})" for name in columns)
+    covariances = ", ".join(f"covar_pop(value, point[{place}])" for place in range(len(columns)))
+    summary = (
+        rows.selectExpr(f"{by} AS part", f"array({values}) AS point")
+        .selectExpr("*", "posexplode(point) AS (place, value)")
+        .groupBy("part", "place")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("array(min(value), max(value), avg(value)) AS levels"),
+            F.expr(f"array({covariances}) AS covariances"),
+        )
     )
-    return {row.part: _from_row(columns, row) for row in collect_summary(summary, "groups to fit")}
+    parts = defaultdict(list)
+    for row in sorted(collect_summary(summary, "groups to fit"), key=lambda row: row.place):
+        parts[row.part].append(row)
+    return {part: _from_rows(columns, its_rows) for part, its_rows in parts.items()}
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
@@ -79,10 +87,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     return moments_by(rows, columns, "true").get(True, Moments.empty(columns))
 
 
-def _from_row(columns: Sequence[str], row: Row) -> Moments:
-    covariance = np.zeros((len(columns), len(columns)))
-    upper = np.triu_indices(len(columns))
-    covariance[upper] = covariance.T[upper] = row.covariances
-    low, high = np.array(row.low), np.array(row.high)
+def _from_rows(columns: Sequence[str], rows: Sequence[Row]) -> Moments:
+    low, high, mean = np.array([row.levels for row in rows]).T
+    covariance = np.array([row.covariances for row in rows])
     # Summing can move the mean of equal values off that value in the last digit.
-    return Moments(tuple(columns), row.n, low, high, np.clip(row.mean, low, high), covariance)
+    mean = np.clip(mean, low, high)
+    return Moments(tuple(columns), rows[0].n, low, high, mean, (covariance + covariance.T) / 2)

@@ -23,35 +23,35 @@ def running_totals(
     `TASK_ROWS`; each range is summed on its own and then offset by the totals of earlier ranges.
     The input is computed once, at the call.
     """
-    rows = checkpointed(rows.withColumn("slice", F.lit(0)))
+    rows = checkpointed(rows.withColumn("_slice", F.lit(0)))
     slices = math.ceil(rows.count() / TASK_ROWS.of(rows.sparkSession))
-    within_slice = [*keys, "slice"]
+    within_slice = [*keys, "_slice"]
     if slices <= 1:
         return rows.selectExpr(
-            "* EXCEPT (slice)",
+            "* EXCEPT (_slice)",
             *(f"{_sum_before(name, within_slice, order)} AS {name}_before" for name in measures),
             *(f"{_sum_all(name, within_slice)} AS {name}_total" for name in measures),
         )
 
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
     ranged = rows.repartitionByRange(slices, *keys, order)
-    rows = checkpointed(ranged.withColumn("slice", F.spark_partition_id()))
+    rows = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
     offsets = (
         rows.groupBy(within_slice)
         .agg(*(F.sum(name).alias(name) for name in measures))
         .selectExpr(
-            f"struct({', '.join(within_slice)}) AS slice",
-            *(f"{_sum_before(name, keys, 'slice')} AS {name}_offset" for name in measures),
+            f"struct({', '.join(within_slice)}) AS _slice",
+            *(f"{_sum_before(name, keys, '_slice')} AS {name}_offset" for name in measures),
             *(f"{_sum_all(name, keys)} AS {name}_total" for name in measures),
         )
     )
     return (
-        rows.withColumn("slice", F.struct(*within_slice))
-        .join(offsets, "slice")
+        rows.withColumn("_slice", F.struct(*within_slice))
+        .join(offsets, "_slice")
         .selectExpr(
-            *(name for name in rows.columns if name != "slice"),
+            *(name for name in rows.columns if name != "_slice"),
             *(
-                f"{name}_offset + {_sum_before(name, ['slice'], order)} AS {name}_before"
+                f"{name}_offset + {_sum_before(name, ['_slice'], order)} AS {name}_before"
                 for name in measures
             ),
             *(f"{name}_total" for name in measures),

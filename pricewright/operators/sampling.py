@@ -32,7 +32,7 @@ def deal(
     shuffled: the draw at which a part ends is found digit by digit, from counts of the draws'
     leading bits. Each pass narrows it 4096-fold and returns at most 4096 counts per part.
     """
-    drawn = rows.select(draws.alias("draw"))
+    drawn = rows.select(draws.alias("_draw"))
     shift = 64 - _DIGIT_BITS
     counts = _count_by_prefix(drawn, shift)
     sizes = list(part_sizes(sum(count for _, count in counts)))
@@ -54,7 +54,7 @@ def deal(
             break
         prefixes = [prefix for _, prefix in narrowed.values()]
         digit_bits = min(shift, _DIGIT_BITS)
-        nearby = drawn.where(F.shiftright("draw", shift).isin(prefixes))
+        nearby = drawn.where(F.shiftright("_draw", shift).isin(prefixes))
         shift -= digit_bits
         counts = _count_by_prefix(nearby, shift)
         searches = {
@@ -67,7 +67,7 @@ def deal(
 
 
 def _count_by_prefix(drawn: DataFrame, shift: int) -> list[tuple[int, int]]:
-    counts = drawn.groupBy(F.shiftright("draw", shift)).count().toArrow()
+    counts = drawn.groupBy(F.shiftright("_draw", shift)).count().toArrow()
     return sorted(zip(*(column.to_pylist() for column in counts.columns)))
 
 
@@ -98,8 +98,8 @@ def assign_folds(
 
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw `size` rows, or all if there are fewer, numbered from 0 as `sample_index`."""
-    drawn = rows.withColumn("draw", draw(key, "sample", seed)).orderBy("draw").limit(size)
-    return with_position(drawn, ["draw"], "sample_index", start=0).drop("draw")
+    drawn = rows.withColumn("_draw", draw(key, "sample", seed)).orderBy("_draw").limit(size)
+    return with_position(drawn, ["_draw"], "sample_index", start=0).drop("_draw")
 
 
 def sample_per_group(
@@ -108,18 +108,18 @@ def sample_per_group(
     """`sample_rows` within each group. A group's shards are reduced first, so none is too large."""
 
     def lowest(candidates: DataFrame, *within: str | Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy("draw"))
-        return candidates.withColumn("place", place).where(f"place <= {size}")
+        place = F.row_number().over(Window.partitionBy(*within).orderBy("_draw"))
+        return candidates.withColumn("_place", place).where(f"_place <= {size}")
 
-    drawn = rows.withColumn("draw", draw(key, "group sample", seed))
-    winners = lowest(lowest(drawn, by, F.expr(f"pmod(draw, {_SAMPLE_SHARDS})")), by)
-    return winners.selectExpr(*rows.columns, "place - 1 AS sample_index")
+    drawn = rows.withColumn("_draw", draw(key, "group sample", seed))
+    winners = lowest(lowest(drawn, by, F.expr(f"pmod(_draw, {_SAMPLE_SHARDS})")), by)
+    return winners.selectExpr(*rows.columns, "_place - 1 AS sample_index")
 
 
 def with_random_position(
     rows: DataFrame, key: str, purpose: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add `position`: each row's place, from 0 and without gaps, in a random order of all rows."""
-    drawn = rows.withColumns({"draw": draw(key, purpose, seed), "place": F.lit(1)})
-    placed = running_totals(drawn, [], "draw", ["place"])
-    return placed.selectExpr(*rows.columns, "place_before AS position")
+    drawn = rows.withColumns({"_draw": draw(key, purpose, seed), "_place": F.lit(1)})
+    placed = running_totals(drawn, [], "_draw", ["_place"])
+    return placed.selectExpr(*rows.columns, "_place_before AS position")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.listings.categories import category_classifier
@@ -68,7 +68,7 @@ def write_rejections(listings: DataFrame, output_dir: str) -> DataFrame:
 
 
 def refresh_clean_listings(
-    spark: SparkSession, store: ListingStore, rules: DataFrame, output_dir: str
+    store: ListingStore, rules: DataFrame, output_dir: str
 ) -> DataFrame | None:
     """Bring the table `clean` up to date with the store, and return its latest changes.
 
@@ -82,8 +82,8 @@ def refresh_clean_listings(
     *earlier, newest = clean.numbers()
     if not earlier:
         return None
-    changes = clean_changes(clean.read(earlier[-1]), clean.read(newest))
-    return VersionedTable(spark, f"{output_dir}/clean_changes").write(changes, newest)
+    changes = clean_changes(clean.read_versions(earlier[-1:]), clean.read_versions([newest]))
+    return VersionedTable(clean.spark, f"{output_dir}/clean_changes").write(changes, newest)
 
 
 def rules_fingerprint(rules: DataFrame) -> str:

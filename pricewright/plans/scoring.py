@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.models.saved import SavedModels
+from pricewright.operators.frames import spread
 from pricewright.pricing.offers import predict_offers, screen_offers, unpriceable_offers
 from pricewright.pricing.requests import answers, check_requests, priced_requests, rejected_requests
 from pricewright.sources.versioned import VersionedTable
@@ -20,7 +21,7 @@ def score_requests(
     if not (priced.is_made_from(inputs) and rejected.is_made_from(inputs)):
         with stored_briefly(saved.spark, check_requests(requests)) as checked:
             rejected.refresh(inputs, lambda: rejected_requests(checked))
-            priced.refresh(inputs, lambda: priced_requests(checked, saved))
+            priced.refresh(inputs, lambda: priced_requests(spread(checked, "request_id"), saved))
     return answers(priced.read(), rejected.read())
 
 
@@ -30,4 +31,4 @@ def score_offers(updates: DataFrame, saved: SavedModels, output_dir: str) -> Dat
     with stored_briefly(saved.spark, screened) as offers:
         VersionedTable(saved.spark, f"{output_dir}/unpriceable_offers").write(unpriceable_offers(offers))
         predictions = VersionedTable(saved.spark, f"{output_dir}/offer_predictions")
-        return predictions.write(predict_offers(offers, saved))
+        return predictions.write(predict_offers(spread(offers, "update_id"), saved))

@@ -33,7 +33,7 @@ def normalize_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's category, and the rule that gave it."""
     data = DataFolder(spark, data_dir)
-    return data.classifier.decide(data.listings).select("row_id", "category", "rule_order")
+    return data.classifier.decide(data.spread_listings).select("row_id", "category", "rule_order")
 
 
 def _ranked(listings: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table that all reports and models use, and return it."""
     data = DataFolder(spark, data_dir)
     output_dir = new_work_folder(spark, "prepare")
-    return cleaning.write_clean_listings(data.listings, data.table("category_rules"), output_dir).read()
+    return cleaning.write_clean_listings(data.spread_listings, data.table("category_rules"), output_dir).read()
 
 
 def listing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings, upsert their updates, and return the stored table."""
     data = DataFolder(spark, data_dir)
     store_dir = new_work_folder(spark, "merge")
-    store = merging.merge_updates(data.listings, data.table("listing_updates"), store_dir)
+    store = merging.merge_updates(data.spread_listings, data.table("listing_updates"), store_dir)
     return store.read().select(*VERSION_COLUMNS)
 
 
@@ -93,6 +93,6 @@ def refresh_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the clean table after the updates, and return who entered, left or changed."""
     data = DataFolder(spark, data_dir)
     rules, output_dir = data.table("category_rules"), new_work_folder(spark, "refresh")
-    cleaning.write_clean_listings(data.listings, rules, output_dir)
-    store = merging.merge_updates(data.listings, data.table("listing_updates"), f"{output_dir}/store")
-    return cleaning.refresh_clean_listings(spark, store, rules, output_dir)
+    cleaning.write_clean_listings(data.spread_listings, rules, output_dir)
+    store = merging.merge_updates(data.spread_listings, data.table("listing_updates"), f"{output_dir}/store")
+    return cleaning.refresh_clean_listings(store, rules, output_dir)

@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.listings.categories import CategoryMenu, category_classifier
-from pricewright.listings.cleaning import clean_listings, priced_listings
+from pricewright.listings.cleaning import TrimBounds, priced_listings
 from pricewright.listings.preparation import PreparedListings, prepare
 from pricewright.models.features import FEATURE_SOURCES, model_rows, with_split
 from pricewright.models.saved import SavedModels
+from pricewright.operators.frames import in_parallel, spread
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.sources.files import files_fingerprint
 from pricewright.sources.tables import read_table, stream_parquet, table_path
@@ -38,6 +39,11 @@ class DataFolder:
         """The raw listings."""
         return self.table("listings")
 
+    @cached_property
+    def spread_listings(self) -> DataFrame:
+        """The raw listings on all cores, for classifying, which costs far more than reading."""
+        return spread(self.listings, "row_id")
+
     @cached_property
     def classifier(self) -> KeywordClassifier:
         """The classifier for the rules in force."""
@@ -45,15 +51,17 @@ class DataFolder:
 
     def priced(self) -> DataFrame:
         """Priced listings with their raw columns, prices and category."""
-        return self.classifier.classify(priced_listings(self.listings))
+        return self.classifier.classify(priced_listings(self.spread_listings))
 
     def clean(self) -> DataFrame:
         """Clean listings with their raw columns, prices and category, but no ratings."""
-        return self.classifier.classify(clean_listings(self.listings))
+        unclassified = priced_listings(self.listings)
+        priced, bounds = in_parallel(self.spark, self.priced, lambda: TrimBounds.of(unclassified))
+        return priced.where(bounds.condition)
 
     def prepared(self) -> PreparedListings:
         """The full clean table."""
-        return prepare(self.listings, self.classifier)
+        return prepare(self.spread_listings, self.classifier)
 
     def model_rows(self) -> DataFrame:
         """The model table, stored because models read it many times."""

@@ -147,4 +147,4 @@ def approx_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many products, brands and merchants stand behind each category's listings."""
     data = DataFolder(spark, data_dir)
-    return estimates.approx_distinct_products(data.classifier.classify(data.listings))
+    return estimates.approx_distinct_products(data.classifier.classify(data.spread_listings))

@@ -15,7 +15,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = UpdateCleaner(data.listings, data.classifier, new_work_folder(spark, "clean-stream"))
     job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
-    return job.clean.read_all()
+    return job.clean.read()
 
 
 def stream_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = RequestScorer(data.saved_models(), new_work_folder(spark, "request-stream"))
     job.catch_up(data.stream("price_requests", REQUEST_SCHEMA))
-    return answers(job.priced.read_all(), job.rejected.read_all())
+    return answers(job.priced.read(), job.rejected.read())
 
 
 def stream_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -114,7 +114,7 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """A Parquet table whose versions replace each other (`read`) or add up (`read_all`)."""
+    """A Parquet table whose versions either replace each other (`write`) or add up (`append`)."""
 
     def write(
         self,
@@ -138,19 +138,29 @@ class VersionedTable(VersionedFolder):
         """The table for these inputs: as it is if `is_made_from` them, else computed and written."""
         return self.read() if self.is_made_from(inputs) else self.write(compute(), inputs=inputs)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of one version, by default the newest."""
-        return self._scan([self.current() if number is None else self.version(number)])
+    def append(self, rows: DataFrame, number: int | None = None, **notes: Any) -> None:
+        """Commit the rows as a version that adds to all earlier ones."""
+        self.write(rows, number, appended=True, **notes)
 
-    def read_all(self, after: int = -1) -> DataFrame:
-        """The rows of all versions numbered above `after`."""
-        versions = [self.version(number) for number in self.numbers() if number > after]
-        return self._scan(versions) if versions else self.read().limit(0)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        current = self.current()
+        return self.read_versions(self.numbers() if "appended" in current.notes else [current.number])
+
+    def read_versions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows that were written as the given versions, of which there must be at least one."""
+        return self._scan([self.version(number) for number in numbers])
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         schema = StructType.fromJson(json.loads(versions[-1].notes["schema"]))
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
 
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The present rows of a table that a job has written, or of any plain Parquet table."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.numbers() else spark.read.parquet(str(path))
+
+
 def _commit_name(number: int) -> str:
     return f"{number:06d}.json"

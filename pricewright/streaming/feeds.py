@@ -26,8 +26,8 @@ class FeedLoader(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch)
-        self.quarantine.write(parsed.quarantine, batch_id)
-        self.raw.write(parsed.listings, batch_id, next_id=self._first_id(batch_id) + batch.count())
+        self.quarantine.append(parsed.quarantine, batch_id)
+        self.raw.append(parsed.listings, batch_id, next_id=self._first_id(batch_id) + batch.count())
 
     def _first_id(self, batch_id: int) -> int:
         return self.raw.version(batch_id - 1).notes["next_id"] if batch_id else 0

@@ -90,10 +90,10 @@ def accumulate(
     expressions over the measures, such as means, that are stored with them for readers.
     """
     if table.has(batch_id):
-        return table.read(batch_id)
+        return table.read_versions([batch_id])
     rows = contributions().select(*keys, *measures)
     if batch_id > 0:
-        rows = rows.unionByName(table.read(batch_id - 1).select(*keys, *measures))
+        rows = rows.unionByName(table.read_versions([batch_id - 1]).select(*keys, *measures))
     totals = rows.groupBy(*keys).agg(
         *(F.expr(f"{combine}({name}) AS {name}") for name, combine in measures.items())
     )

@@ -36,9 +36,9 @@ class UpdateCleaner(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         judged = with_reason(batch, self.bounds)
         dropped = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
-        self.quarantine.write(dropped, batch_id)
+        self.quarantine.append(dropped, batch_id)
         kept = self.classifier.classify(judged.where("reason IS NULL"))
-        self.clean.write(kept.select("update_id", "row_id", *PRICE_COLUMNS, "category"), batch_id)
+        self.clean.append(kept.select("update_id", "row_id", *PRICE_COLUMNS, "category"), batch_id)
 
 
 class UpdateMerger(StreamJob):

@@ -30,8 +30,8 @@ class RequestScorer(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         checked = check_requests(batch)
-        self.rejected.write(rejected_requests(checked), batch_id)
-        self.priced.write(priced_requests(checked, self.saved), batch_id, models=self.saved.version.name)
+        self.rejected.append(rejected_requests(checked), batch_id)
+        self.priced.append(priced_requests(checked, self.saved), batch_id, models=self.saved.version.name)
 
 
 class RequestErrors(StreamJob):

@@ -1,12 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from pricewright import limits
 from pricewright.session import build_session
+from pricewright.sources.versioned import VersionedFolder
 from tests import made_up
 
 
@@ -47,6 +49,29 @@ def either_plan(request):
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A block that must be stopped when the named table has written its files."""
+    publish = VersionedFolder.publish
+
+    @contextmanager
+    def stop_at(table, after_commit=False):
+        def publish_and_stop(folder, write, number=None):
+            if not folder.path.endswith(f"/{table}"):
+                return publish(folder, write, number)
+            if after_commit:
+                publish(folder, write, number)
+            else:
+                write(f"{folder.path}/unfinished")
+            raise RuntimeError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(VersionedFolder, "publish", publish_and_stop)
+            yield
+
+    return stop_at
+
+
 @pytest.fixture(scope="session")
 def typical_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -16,7 +16,7 @@ MISSING_MARKS = (
 )
 
 # A field and the comma after it. A quote protects commas only where it opens the field.
-_FIELD = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
+_FIELD = r'((?>"[^"]*")*+[^,]*),'
 
 
 def _split(record: str) -> str:
@@ -38,8 +38,7 @@ def unquote_all(fields: str) -> Column:
     return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
 
 
-def field_value(fields: str, position: str) -> Column:
-    """The text at a position, from 1, of the `raw_fields`; null if absent or marked missing."""
-    field = f"get({fields}, {position} - 1)"
+def field_value(field: str) -> Column:
+    """The text of one of the `raw_fields`, or null if it is a mark for a missing value."""
     marks = ", ".join(sql_string(form) for mark in MISSING_MARKS for form in (mark, f'"{mark}"'))
     return F.expr(f"IF({field} IN ({marks}), NULL, {_unquoted(field)})")

@@ -13,6 +13,11 @@ def sql_double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def sql_doubles(values: Iterable[float | None]) -> str:
+    """An array of double literals, possibly empty."""
+    return f"CAST(array({', '.join(map(sql_double, values))}) AS ARRAY<DOUBLE>)"
+
+
 def sql_string(text: str) -> str:
     """A string literal in which no character has a special meaning."""
     return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\U{ord(found[0]):08x}", text) + "'"

@@ -59,10 +59,11 @@ class ListingStore:
 
     def compact(self) -> None:
         """Fold the pending batches into the listings, so that reading needs no join."""
-        if self.pending_batches():
-            last_batch = self.last_batch()
-            self._listings.write(self.read(), last_batch=last_batch)
-            self._listings.drop_own_superseded()
+        if pending := self.pending_batches():
+            self._listings.write(self.read(), last_batch=self.last_batch())
+            # What a reader who started before this compaction uses is kept until the next one.
+            self._listings.drop_own_superseded(keep=2)
+            self._updates.drop_own_superseded(keep=pending)
 
     def quarantined(self) -> DataFrame:
         """The updates that were set aside, with a `reason`."""

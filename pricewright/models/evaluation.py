@@ -9,8 +9,9 @@ from pricewright.functions.literals import sql_strings
 from pricewright.functions.metrics import error_measures, r2, rmse
 from pricewright.models.features import TARGET
 from pricewright.models.price_models import MODEL_NAMES, PriceModels
-from pricewright.operators.frames import local_table
+from pricewright.operators.frames import local_table, spread
 from pricewright.operators.sampling import with_random_position
+from pricewright.sources.workspace import checkpointed
 
 
 def by_model(predictions: DataFrame, *kept: str) -> DataFrame:
@@ -76,10 +77,8 @@ def permutation_importance(predictions: DataFrame, models: PriceModels) -> DataF
     paired = with_random_position(test, "row_id", "receiver").join(
         donors.selectExpr("position", f"struct({', '.join(features)}) AS donor"), "position"
     )
-    # Each row is about to be multiplied and predicted, which its size in bytes does not show.
-    tasks = int(paired.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
-        paired.repartition(tasks, "position")
+        spread(checkpointed(paired), "position")
         .selectExpr("*", f"posexplode({sql_strings(features)}) AS (place, feature)")
         .selectExpr(
             f"position * {len(features)} + place AS variant_id",

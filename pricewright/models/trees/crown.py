@@ -1,31 +1,17 @@
-"""Growing the top levels of trees, where a node has too many rows for one task.
-
-Each level takes one pass over the rows for all trees together. Tasks sum their rows into
-histograms per node and feature; Spark adds these up and finds each feature's best cut.
-"""
+"""The top of a tree while it grows: the nodes that have too many rows for one task."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from pricewright.models.trees.branch import choose_features
 from pricewright.models.trees.nodes import descend, new_leaves, split_leaves
-from pricewright.models.trees.parcels import chunks, feature_matrix
 from pricewright.models.trees.settings import TreeSettings
 
-_BINS = 128
-_THRESHOLD_SAMPLE = 20_000
-_HISTOGRAM_SCHEMA = (
-    "tree INT, node INT, feature INT, bin INT, n_rows BIGINT, weight DOUBLE, total DOUBLE"
-)
 # How often a row is drawn into a resample: Poisson(1), tabulated over 4096 equally likely slots.
 _SLOT_BITS = 12
 _TIMES_DRAWN = np.searchsorted(
@@ -36,7 +22,7 @@ _TIMES_DRAWN = np.searchsorted(
 
 @dataclass
 class Crown:
-    """The top of one tree while it grows. `depths` and `sizes` run parallel to `nodes`."""
+    """The top of one tree. `depths` and `sizes`, in rows, run parallel to `nodes`."""
 
     ensemble: str
     tree: int
@@ -75,7 +61,7 @@ class Crown:
         return _TIMES_DRAWN.take(slots.astype(np.intp)).astype(np.float64)
 
     def route(self, chunk: pa.Table, x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The chunk's rows that train this tree and reach a wanted leaf; their leaves and weights."""
+        """The rows that train this tree and reach a wanted leaf, with their leaves and weights."""
         weights = self.weights(chunk["key"].to_numpy())
         rows = np.flatnonzero(chunk[self.trains_on].to_numpy() & (weights > 0))
         leaves = descend(self.nodes, x.take(rows, axis=0))
@@ -86,26 +72,19 @@ class Crown:
         """Which nodes are at this depth, may still split, and are too large for a task."""
         return (self.depths == depth) & (self.sizes > task_rows) & (depth < self.settings.max_depth)
 
-    def split(self, depth: int, cuts: Sequence[Row]) -> None:
-        """Split leaves, given the best cut of each leaf on each feature that has one."""
-        leaves, places = np.unique([cut.node for cut in cuts], return_inverse=True)
-        gains = np.zeros((len(leaves), len(self.gains)))
-        gains[places, [cut.feature for cut in cuts]] = [cut.gain for cut in cuts]
-        features, _ = choose_features(gains, self.settings, self.random(depth, 0))
-        picked = set(zip(leaves.tolist(), features.tolist()))
-        chosen = sorted(cut for cut in cuts if (cut.node, cut.feature) in picked)
-        if not chosen:
-            return
-
-        leaves, features, thresholds, gains, sizes, means = (
-            np.array([cut[name] for cut in chosen])
-            for name in ("node", "feature", "threshold", "gain", "sizes", "means")
-        )
-        self.nodes, left = split_leaves(self.nodes, leaves, features, thresholds)
-        self.nodes["value"][left[0] :] = means.ravel()
-        self.sizes = np.append(self.sizes, sizes)
-        self.depths = np.append(self.depths, np.full(sizes.size, depth + 1))
-        self.gains += np.bincount(features, gains, len(self.gains))
+    def split(self, depth: int, cuts: pa.Table) -> None:
+        """Split leaves at this depth, given one cut for each."""
+        cut = {name: cuts[name].to_numpy() for name in cuts.column_names}
+
+        def of_children(measure: str) -> np.ndarray:
+            return np.column_stack([cut[f"left_{measure}"], cut[f"right_{measure}"]]).ravel()
+
+        first_child = len(self.nodes)
+        self.nodes, _ = split_leaves(self.nodes, cut["node"], cut["feature"], cut["threshold"])
+        self.nodes["value"][first_child:] = of_children("mean")
+        self.sizes = np.append(self.sizes, of_children("rows"))
+        self.depths = np.append(self.depths, np.full(2 * len(cuts), depth + 1))
+        self.gains += np.bincount(cut["feature"], cut["gain"], len(self.gains))
 
 
 class SharedCrowns:
@@ -117,99 +96,3 @@ class SharedCrowns:
     def __getitem__(self, place: int) -> Crown:
         state = self._states.value[place]
         return Crown(**{**state, "settings": TreeSettings(**state["settings"])})
-
-
-def grow_crowns(rows: DataFrame, crowns: list[Crown], n_features: int, task_rows: int) -> None:
-    """Split the crowns until every leaf fits in a task or cannot be split any further."""
-    thresholds, depth = None, 0
-    while any(crown.open_leaves(depth, task_rows).any() for crown in crowns):
-        thresholds = thresholds or _candidate_thresholds(rows, n_features)
-        histograms = _histograms(rows, crowns, thresholds, depth, task_rows)
-        cuts = defaultdict(list)
-        for cut in _best_cuts(histograms, crowns, thresholds).collect():
-            cuts[cut.tree].append(cut)
-        for tree, its_cuts in cuts.items():
-            crowns[tree].split(depth, its_cuts)
-        depth += 1
-
-
-def _candidate_thresholds(rows: DataFrame, n_features: int) -> list[np.ndarray]:
-    """Evenly spaced quantiles of each feature. A sample proposes them; all rows choose."""
-    x = feature_matrix(rows.orderBy("key").limit(_THRESHOLD_SAMPLE).toArrow(), n_features)
-    quantiles = np.sort(x, axis=0)[np.arange(1, _BINS) * len(x) // _BINS]
-    return [np.unique(column) for column in quantiles.T]
-
-
-def _histograms(
-    rows: DataFrame, crowns: list[Crown], thresholds: list[np.ndarray], depth: int, task_rows: int
-) -> DataFrame:
-    """The rows, weight and weighted target per open leaf, feature and bin."""
-    shared = SharedCrowns(rows.sparkSession, crowns)
-
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            x, y = feature_matrix(chunk, len(thresholds)), chunk["y"].to_numpy()
-            bins = [edges.searchsorted(column) for edges, column in zip(thresholds, x.T)]
-            for tree, crown in enumerate(shared):
-                is_open = crown.open_leaves(depth, task_rows)
-                if not is_open.any():
-                    continue
-                members, leaves, weights = crown.route(chunk, x, is_open)
-                totals = weights * y[members]
-                for feature, bin_of_row in enumerate(bins):
-                    cells = pa.array(leaves * _BINS + bin_of_row[members]).dictionary_encode()
-                    cell_of_row = cells.indices.to_numpy().astype(np.intp)
-                    node, bin_ = np.divmod(cells.dictionary.to_numpy(), _BINS)
-                    yield pa.record_batch(
-                        {
-                            "tree": np.full(len(node), tree, np.int32),
-                            "node": node.astype(np.int32),
-                            "feature": np.full(len(node), feature, np.int32),
-                            "bin": bin_.astype(np.int32),
-                            "n_rows": np.bincount(cell_of_row),
-                            "weight": np.bincount(cell_of_row, weights).astype(np.float64),
-                            "total": np.bincount(cell_of_row, totals).astype(np.float64),
-                        }
-                    )
-
-    return (
-        rows.mapInArrow(summarize, _HISTOGRAM_SCHEMA)
-        .groupBy("tree", "node", "feature", "bin")
-        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "weight", "total")))
-    )
-
-
-def _best_cuts(histograms: DataFrame, crowns: list[Crown], thresholds: list[np.ndarray]) -> DataFrame:
-    """One row per open leaf and feature: the cut with the largest drop in squared error."""
-    histogram = "PARTITION BY tree, node, feature"
-    sides = histograms.selectExpr(
-        "tree", "node", "feature", "bin",
-        *(
-            f"sum({name}) OVER ({histogram} {order}) AS {name}_{side}"
-            for name in ("n_rows", "weight", "total")
-            for side, order in (("left", "ORDER BY bin"), ("all", ""))
-        ),
-    )
-    min_leaf = f"array({', '.join(str(crown.settings.min_leaf) for crown in crowns)})[tree]"
-    candidates = (
-        sides.selectExpr(
-            "*",
-            "array(n_rows_left, n_rows_all - n_rows_left) AS sizes",
-            "total_left / weight_left AS left_mean",
-            "try_divide(total_all - total_left, weight_all - weight_left) AS right_mean",
-        )
-        .where(f"array_min(sizes) >= {min_leaf}")
-        .where("abs(left_mean - right_mean) > 1e-9 * abs(left_mean)")
-    )
-    # In single precision the gain does not depend on the order in which tasks were summed.
-    gain = "float(pow(left_mean - right_mean, 2) * weight_left * (1 - weight_left / weight_all))"
-    cut = f"struct({gain} AS gain, bin, sizes, array(left_mean, right_mean) AS means)"
-    edges = ", ".join(
-        "array(" + ", ".join(f"float('{edge!r}')" for edge in column.tolist()) + ")"
-        for column in thresholds
-    )
-    return (
-        candidates.groupBy("tree", "node", "feature")
-        .agg(F.expr(f"max({cut}) AS cut"))
-        .selectExpr("tree", "node", "feature", "cut.*", f"array({edges})[feature][cut.bin] AS threshold")
-    )

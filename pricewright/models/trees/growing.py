@@ -7,16 +7,17 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.functions.draws import draw
-from pricewright.limits import BROADCAST_NODES, TASK_ROWS
+from pricewright.limits import TASK_ROWS
 from pricewright.models.trees.branch import grow_branch
-from pricewright.models.trees.crown import Crown, SharedCrowns, grow_crowns
+from pricewright.models.trees.crown import Crown, SharedCrowns
 from pricewright.models.trees.ensemble import TreeEnsemble, load_ensembles
+from pricewright.models.trees.levels import CrownGrower
 from pricewright.models.trees.nodes import CROWN, PARTS_SCHEMA, describe_part
 from pricewright.models.trees.parcels import (
     PARCEL_SCHEMA,
@@ -51,55 +52,44 @@ def grow_ensembles(
     spark = rows.sparkSession
     path = path or new_work_folder(spark, "trees")
     flags = {name: f"trains_{place}" for place, name in enumerate(settings)}
+    conditions = {name: "true" for name in settings} | dict(subsets or {})
     training = rows.withColumn("key", draw(key, "resample")).selectExpr(
         "key",
         f"double({target}) AS y",
         *feature_columns(features),
-        *(f"({(subsets or {}).get(name, 'true')}) IS TRUE AS {flag}" for name, flag in flags.items()),
+        *(f"({conditions[name]}) IS TRUE AS {flag}" for name, flag in flags.items()),
     )
-    roots = training.selectExpr(
+    sizes_and_means = training.selectExpr(
         *(
             f"struct(count_if({flag}), coalesce(avg(IF({flag}, y, NULL)), double('nan')))"
             for flag in flags.values()
         )
     ).first()
-    crowns = [
-        Crown.seeded(name, tree, settings[name], flag, *root, len(features))
-        for (name, flag), root in zip(flags.items(), roots)
+    roots = [
+        Crown.seeded(name, tree, settings[name], flags[name], size, mean, len(features))
+        for name, (size, mean) in zip(settings, sizes_and_means)
         for tree in range(settings[name].n_trees)
     ]
 
-    task_rows = TASK_ROWS.of(spark)
-    wave_size = _trees_per_wave(crowns, task_rows, BROADCAST_NODES.of(spark))
-    for number in range(math.ceil(len(crowns) / wave_size)):
-        wave, crowns = crowns[:wave_size], crowns[wave_size:]
-        grow_crowns(training, wave, len(features), task_rows)
-        crown_parts = [
-            (c.ensemble, c.tree, CROWN, *describe_part(c.nodes, c.depths.max(), c.gains))
-            for c in wave
-        ]
-        parts = _grow_branches(training, wave, len(features), task_rows).unionByName(
-            local_table(spark, crown_parts, PARTS_SCHEMA).coalesce(1)
-        )
-        parts.write.parquet(f"{path}/wave-{number}")
+    for wave, crowns in enumerate(CrownGrower(training, len(features)).grow(roots)):
+        branches = _grow_branches(training, crowns, len(features))
+        branches.unionByName(_crown_parts(spark, crowns)).write.parquet(f"{path}/wave-{wave}")
     return load_ensembles(spark, path, features)
 
 
-def _trees_per_wave(crowns: list[Crown], task_rows: int, node_budget: int) -> int:
-    """As many trees as have their crowns, which are broadcast, fit in the budget together.
-
-    The nodes that split on one level are disjoint and each holds more than `task_rows` rows.
-    """
-    largest = max(1 + 2 * c.settings.max_depth * (int(c.sizes[0]) // task_rows) for c in crowns)
-    return max(1, node_budget // largest)
+def _crown_parts(spark: SparkSession, crowns: list[Crown]) -> DataFrame:
+    """The crowns as rows of the model table, in one piece as they were broadcast."""
+    parts = [
+        (top.ensemble, top.tree, CROWN, *describe_part(top.nodes, top.depths.max(), top.gains))
+        for top in crowns
+    ]
+    return local_table(spark, parts, PARTS_SCHEMA).coalesce(1)
 
 
-def _grow_branches(
-    training: DataFrame, crowns: list[Crown], n_features: int, task_rows: int
-) -> DataFrame:
+def _grow_branches(training: DataFrame, crowns: list[Crown], n_features: int) -> DataFrame:
     """Send each row to its crown leaf in every tree, and grow a branch from each such leaf."""
     spark = training.sparkSession
-    shared = SharedCrowns(spark, crowns)
+    shared, task_rows = SharedCrowns(spark, crowns), TASK_ROWS.of(spark)
     parts_schema = to_arrow_schema(StructType.fromDDL(PARTS_SCHEMA))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +103,7 @@ def _grow_branches(
     def grow(parcels: pa.Table) -> pa.Table:
         crown, leaf = shared[parcels["tree"][0].as_py()], parcels["node"][0].as_py()
         records = unpack(parcels, n_features, with_target=True)
-        # A fixed order makes the result repeatable; this one also keeps a leaf's rows close in memory.
+        # Any fixed order makes the result repeatable. This one keeps a leaf's rows close together.
         records = records.take(np.lexsort((records["key"], records["y"])))
         branch = grow_branch(
             records["x"],

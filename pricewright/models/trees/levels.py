@@ -1,0 +1,167 @@
+"""Growing crowns level by level.
+
+A level takes one pass over the rows for all trees together. Tasks sum their rows into histograms
+per node and feature; Spark adds these up and picks each node's best cut.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.literals import sql_doubles
+from pricewright.limits import BROADCAST_NODES, TASK_ROWS
+from pricewright.models.trees.crown import Crown, SharedCrowns
+from pricewright.models.trees.parcels import chunks, feature_matrix
+from pricewright.operators.frames import local_table
+from pricewright.operators.quantiles import distribution
+
+_BINS = 128
+_SUMS = ("n_rows", "weight", "total")
+_HISTOGRAM_SCHEMA = (
+    "tree INT, node INT, feature INT, bin INT, n_rows BIGINT, weight DOUBLE, total DOUBLE"
+)
+
+
+class CrownGrower:
+    """Splits crowns until every leaf fits in a task or cannot be split any further."""
+
+    def __init__(self, rows: DataFrame, n_features: int):
+        self.rows = rows
+        self.n_features = n_features
+        self.task_rows = TASK_ROWS.of(rows.sparkSession)
+        self.node_budget = BROADCAST_NODES.of(rows.sparkSession)
+
+    def grow(self, crowns: list[Crown], depth: int = 0) -> Iterator[list[Crown]]:
+        """The finished crowns, in waves that each fit in a broadcast.
+
+        All trees start in one wave, which is halved whenever its next level might not fit.
+        """
+        while n_open := sum(crown.open_leaves(depth, self.task_rows).sum() for crown in crowns):
+            if sum(len(crown.nodes) for crown in crowns) + 2 * n_open > self.node_budget:
+                yield from self._grow_halves(crowns, depth)
+                return
+            cuts = self._best_cuts(self._histograms(crowns, depth), crowns).toArrow()
+            for tree, crown in enumerate(crowns):
+                crown.split(depth, cuts.filter(pc.field("tree") == tree).sort_by("node"))
+            depth += 1
+        yield crowns
+
+    def _grow_halves(self, crowns: list[Crown], depth: int) -> Iterator[list[Crown]]:
+        if len(crowns) == 1:
+            settings = f"{TASK_ROWS.setting} or {BROADCAST_NODES.setting}"
+            raise ValueError(f"the top of one tree is too large to broadcast; raise {settings}")
+        for half in (crowns[: len(crowns) // 2], crowns[len(crowns) // 2 :]):
+            # Copies grow on, so that a finished wave is not kept alive from here.
+            yield from self.grow(deepcopy(half), depth)
+
+    @cached_property
+    def _thresholds(self) -> list[np.ndarray]:
+        """Per feature, the values at which another 1/128 of the rows is reached."""
+        columns = ", ".join(f"x{place}" for place in range(self.n_features))
+        values = self.rows.selectExpr(f"posexplode(array({columns})) AS (feature, x)")
+        reached = f"(n_before + n) * {_BINS} DIV n_total > n_before * {_BINS} DIV n_total"
+        steps = distribution(values, "x", ["feature"]).where(reached).collect()
+        return [
+            np.sort(np.float32([step.x for step in steps if step.feature == feature]))
+            for feature in range(self.n_features)
+        ]
+
+    def _histograms(self, crowns: list[Crown], depth: int) -> DataFrame:
+        """The rows, weight and weighted target per open leaf, feature and bin."""
+        shared = SharedCrowns(self.rows.sparkSession, crowns)
+        thresholds, task_rows = self._thresholds, self.task_rows
+
+        def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                x, y = feature_matrix(chunk, len(thresholds)), chunk["y"].to_numpy()
+                bins = [edges.searchsorted(column) for edges, column in zip(thresholds, x.T)]
+                for tree, crown in enumerate(shared):
+                    is_open = crown.open_leaves(depth, task_rows)
+                    if is_open.any():
+                        rows, leaves, weights = crown.route(chunk, x, is_open)
+                        totals = weights * y[rows]
+                        for feature, bin_of_row in enumerate(bins):
+                            cells = leaves * _BINS + bin_of_row[rows]
+                            yield _histogram(tree, feature, cells, weights, totals)
+
+        return (
+            self.rows.mapInArrow(summarize, _HISTOGRAM_SCHEMA)
+            .groupBy("tree", "node", "feature", "bin")
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        )
+
+    def _best_cuts(self, histograms: DataFrame, crowns: list[Crown]) -> DataFrame:
+        """For each open leaf that can be split, the best cut on the features drawn for it."""
+
+        def rules_of(crown: Crown) -> tuple[int, ...]:
+            n_drawn = crown.settings.features_per_split(self.n_features)
+            return crown.tree, crown.settings.seed, crown.settings.min_leaf, n_drawn
+
+        rules = local_table(
+            self.rows.sparkSession,
+            [(place, *rules_of(crown)) for place, crown in enumerate(crowns)],
+            "tree INT, tree_number INT, seed BIGINT, min_leaf INT, n_drawn INT",
+        )
+        lot = "xxhash64(seed, tree_number, node, {})".format
+        all_features = f"sequence(0, {self.n_features - 1})"
+        turn = f"size(filter({all_features}, other -> {lot('other')} < {lot('feature')}))"
+        thresholds = f"array({', '.join(map(sql_doubles, self._thresholds))})"
+        cut = "struct(feature, bin, gain, left_rows, right_rows, left_mean, right_mean)"
+        return (
+            _all_cuts(histograms)
+            .join(F.broadcast(rules), "tree")
+            .where(f"least(left_rows, right_rows) >= min_leaf AND {turn} < n_drawn")
+            .groupBy("tree", "node")
+            .agg(F.expr(f"max_by({cut}, struct(gain, {lot('feature')}, bin)) AS cut"))
+            .selectExpr("tree", "node", "cut.*", f"{thresholds}[cut.feature][cut.bin] AS threshold")
+        )
+
+
+def _histogram(
+    tree: int, feature: int, cells: np.ndarray, weights: np.ndarray, totals: np.ndarray
+) -> pa.RecordBatch:
+    """The sums of some rows by their cell, which combines leaf and bin."""
+    encoded = pa.array(cells).dictionary_encode()
+    cell_of_row = encoded.indices.to_numpy().astype(np.intp)
+    nodes, bins = np.divmod(encoded.dictionary.to_numpy(), _BINS)
+    return pa.record_batch(
+        {
+            "tree": np.full(len(nodes), tree, np.int32),
+            "node": nodes.astype(np.int32),
+            "feature": np.full(len(nodes), feature, np.int32),
+            "bin": bins.astype(np.int32),
+            "n_rows": np.bincount(cell_of_row),
+            "weight": np.bincount(cell_of_row, weights).astype(np.float64),
+            "total": np.bincount(cell_of_row, totals).astype(np.float64),
+        }
+    )
+
+
+def _all_cuts(histograms: DataFrame) -> DataFrame:
+    """Every cut after a bin that lowers the squared error, with that `gain` and its two sides."""
+    histogram = "PARTITION BY tree, node, feature"
+    summed = histograms.selectExpr(
+        "*",
+        *(f"sum({name}) OVER ({histogram} ORDER BY bin) AS {name}_left" for name in _SUMS),
+        *(f"sum({name}) OVER ({histogram}) AS {name}_all" for name in _SUMS),
+    )
+    sides = summed.selectExpr(
+        "*",
+        "n_rows_left AS left_rows",
+        "n_rows_all - n_rows_left AS right_rows",
+        "total_left / weight_left AS left_mean",
+        "try_divide(total_all - total_left, weight_all - weight_left) AS right_mean",
+    )
+    gain = "pow(left_mean - right_mean, 2) * weight_left * (1 - weight_left / weight_all)"
+    # In single precision, the gain does not depend on the order in which tasks were summed.
+    return sides.where("abs(left_mean - right_mean) > 1e-9 * abs(left_mean)").selectExpr(
+        "*", f"float({gain}) AS gain"
+    )

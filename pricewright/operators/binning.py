@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.literals import sql_double
+from pricewright.functions.literals import sql_doubles
 from pricewright.operators.frames import local_table
 
 
@@ -32,7 +32,7 @@ def with_step_value(
     )
     # Adding zero turns -0.0 into 0.0, which the search would otherwise tell apart.
     found = search.transform(rows.selectExpr("*", f"{value} + 0D AS _step_input"))
-    result = f"array({', '.join(map(sql_double, results))})[int(_step)]"
+    result = f"{sql_doubles(results)}[int(_step)]"
     return found.selectExpr("* EXCEPT (_step_input, _step)", f"{result} AS {output}")
 
 

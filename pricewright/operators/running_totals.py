@@ -19,54 +19,45 @@ def running_totals(
 
     `order` must be unique within a group, as it is after counting by value.
 
-    A plain window would sort each group in one task. Here the rows are cut into ranges of about
-    `TASK_ROWS`; each range is summed on its own and then offset by the totals of earlier ranges.
+    A plain window would sort each group in one task. Here the rows are cut into slices of about
+    `TASK_ROWS`; each slice is summed on its own and then offset by the totals of earlier slices.
     The input is computed once, at the call.
     """
+    columns, within_slice = rows.columns, [*keys, "_slice"]
     rows = checkpointed(rows.withColumn("_slice", F.lit(0)))
-    slices = math.ceil(rows.count() / TASK_ROWS.of(rows.sparkSession))
-    within_slice = [*keys, "_slice"]
-    if slices <= 1:
-        return rows.selectExpr(
-            "* EXCEPT (_slice)",
-            *(f"{_sum_before(name, within_slice, order)} AS {name}_before" for name in measures),
-            *(f"{_sum_all(name, within_slice)} AS {name}_total" for name in measures),
-        )
+    n_slices = math.ceil(rows.count() / TASK_ROWS.of(rows.sparkSession))
+    if n_slices <= 1:
+        return _by_window(rows, within_slice, order, measures).drop("_slice")
 
     # Range boundaries come from a sample; the checkpoint fixes them for both uses below.
-    ranged = rows.repartitionByRange(slices, *keys, order)
-    rows = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
-    offsets = (
-        rows.groupBy(within_slice)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .selectExpr(
-            f"struct({', '.join(within_slice)}) AS _slice",
-            *(f"{_sum_before(name, keys, '_slice')} AS {name}_offset" for name in measures),
-            *(f"{_sum_all(name, keys)} AS {name}_total" for name in measures),
-        )
+    ranged = rows.repartitionByRange(n_slices, *keys, order)
+    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+    slice_totals = sliced.groupBy(within_slice).agg(*(F.sum(name).alias(name) for name in measures))
+    # Joined as one struct, keys match even where they are null.
+    piece = f"struct({', '.join(within_slice)}) AS _piece"
+    offsets = _by_window(slice_totals, keys, "_slice", measures).selectExpr(
+        piece, "struct(*) AS _offsets"
     )
     return (
-        rows.withColumn("_slice", F.struct(*within_slice))
-        .join(offsets, "_slice")
+        _by_window(sliced.selectExpr("*", piece), ["_piece"], order, measures)
+        .join(offsets, "_piece")
         .selectExpr(
-            *(name for name in rows.columns if name != "_slice"),
-            *(
-                f"{name}_offset + {_sum_before(name, ['_slice'], order)} AS {name}_before"
-                for name in measures
-            ),
-            *(f"{name}_total" for name in measures),
+            *columns,
+            *(f"_offsets.{name}_before + {name}_before AS {name}_before" for name in measures),
+            *(f"_offsets.{name}_total" for name in measures),
         )
     )
 
 
-def _partition(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}" if keys else ""
-
-
-def _sum_before(measure: str, keys: Sequence[str], order: str) -> str:
-    frame = f"ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"coalesce(sum({measure}) OVER ({_partition(keys)} {frame}), 0)"
-
-
-def _sum_all(measure: str, keys: Sequence[str]) -> str:
-    return f"sum({measure}) OVER ({_partition(keys)})"
+def _by_window(
+    rows: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]
+) -> DataFrame:
+    """`running_totals` for groups that are known to fit in a task."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    frame = f"{partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    before, whole = f"OVER ({frame} 1 PRECEDING)", f"OVER ({frame} UNBOUNDED FOLLOWING)"
+    return rows.selectExpr(
+        "*",
+        *(f"coalesce(sum({name}) {before}, 0) AS {name}_before" for name in measures),
+        *(f"sum({name}) {whole} AS {name}_total" for name in measures),
+    )

@@ -7,6 +7,7 @@ from pricewright.listings.cleaning import PRICE_COLUMNS, TEXT_COLUMNS, with_norm
 from pricewright.listings.preparation import with_list_price
 from pricewright.listings.ratings import with_rating, with_rating_count
 from pricewright.listings.updates import VERSION_COLUMNS
+from pricewright.operators.frames import in_parallel
 from pricewright.operators.ranks import with_percent_rank
 from pricewright.plans import cleaning, merging
 from pricewright.queries.inputs import DataFolder
@@ -93,6 +94,10 @@ def refresh_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the clean table after the updates, and return who entered, left or changed."""
     data = DataFolder(spark, data_dir)
     rules, output_dir = data.table("category_rules"), new_work_folder(spark, "refresh")
-    cleaning.write_clean_listings(data.spread_listings, rules, output_dir)
-    store = merging.merge_updates(data.spread_listings, data.table("listing_updates"), f"{output_dir}/store")
+    listings, updates = data.spread_listings, data.table("listing_updates")
+    _, store = in_parallel(
+        spark,
+        lambda: cleaning.write_clean_listings(listings, rules, output_dir),
+        lambda: merging.merge_updates(listings, updates, f"{output_dir}/store"),
+    )
     return cleaning.refresh_clean_listings(store, rules, output_dir)

@@ -90,7 +90,7 @@ def numbered_lines(spark: SparkSession, records: DataFrame, first_id: int = 0) -
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file with a header line: its text, its field `names`, and the required ones `missing`."""
-    fields = lines.where("line_no = 0").withColumn("fields", raw_fields("line_text"))
+    fields = evaluate_once(lines.where("line_no = 0"), {"fields": raw_fields("line_text")})
     return fields.withColumn("names", unquote_all("fields")).selectExpr(
         "file_name", "line_text", "names", f"array_except({_REQUIRED_HEADERS}, names) AS missing"
     )
@@ -107,18 +107,16 @@ def parse_lines(lines: DataFrame) -> ParsedFeeds:
     layouts = headers.where("size(missing) = 0").selectExpr(
         "file_name",
         "size(names) AS width",
-        f"transform({_REQUIRED_HEADERS}, name -> int(array_position(names, name))) AS positions",
+        f"transform({_REQUIRED_HEADERS}, name -> int(array_position(names, name)) - 1) AS places",
     )
     records = lookup_join(lines.where("line_no != 0"), layouts, ["file_name"])
     records = evaluate_once(records.where("width IS NOT NULL"), {"fields": raw_fields("line_text")})
-    listings = records.where("size(fields) BETWEEN 1 AND width").select(
-        F.col("line_id").alias("row_id"),
+    wanted = records.where("size(fields) BETWEEN 1 AND width").selectExpr(
+        "line_id AS row_id",
         "file_name",
-        *(
-            field_value("fields", f"positions[{place}]").alias(name)
-            for place, name in enumerate(LISTING_HEADERS)
-        ),
+        *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(LISTING_HEADERS)),
     )
+    listings = wanted.withColumns({name: field_value(name) for name in LISTING_HEADERS})
     too_long = records.where("size(fields) > width").selectExpr(
         "file_name", "line_no", "'too_many_fields' AS reason", "line_text"
     )

@@ -52,7 +52,7 @@ class StreamJob(ABC):
                 self.handle(staged, batch_id)
 
         if self.id_column:
-            stream = stream.dropDuplicates([self.id_column])
+            stream = _without_copies(stream, self.id_column)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
         with _state_outside_heap(stream.sparkSession):
@@ -63,6 +63,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
+def _without_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once. A flood of copies is first thinned to one per input task, on many tasks."""
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
+
+
 @contextmanager
 def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
     """Start streams with the RocksDB state store, unless the session has chosen a store."""

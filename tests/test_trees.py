@@ -1,5 +1,7 @@
 """The tree learner against exhaustive search, and its distributed plans against its local ones."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pricewright.models.trees import TreeSettings, grow_ensembles, load_ensemble
 from pricewright.models.trees.branch import choose_features, grow_branch
 from pricewright.models.trees.crown import Crown
 from pricewright.models.trees.nodes import descend
-from tests.compare import to_pandas
+from tests.compare import assert_same_rows, to_pandas
 
 FEATURES = ["a", "b", "noise"]
 FOREST = TreeSettings(n_trees=6, feature_share=0.7, resample=True)
@@ -132,6 +134,19 @@ def test_a_reloaded_forest_predicts_the_same_however_it_travels(spark, examples,
     pd.testing.assert_frame_equal(by_shuffle, by_broadcast, rtol=1e-12)
 
 
+def test_growing_in_waves_gives_the_same_trees(spark, examples, tight_limits, tmp_path):
+    rows, settings = as_table(spark, examples), replace(FOREST, n_trees=2, max_depth=3)
+    together = grow(rows, settings)
+
+    spark.conf.set(BROADCAST_NODES.setting, 15)
+    assert_same_rows(grow(rows, settings, path=str(tmp_path)).parts, together.parts)
+    assert len(list(tmp_path.iterdir())) == 2
+
+    spark.conf.set(BROADCAST_NODES.setting, 2)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        grow(rows, settings)
+
+
 def test_each_ensemble_learns_only_from_its_subset(spark, examples):
     rows, stump = as_table(spark, examples), TreeSettings(max_depth=0)
     subsets = {"low": "a < 5", "none": "a < 0"}

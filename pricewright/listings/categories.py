@@ -83,7 +83,9 @@ class CategoryMenu:
 
     def code(self, category: str) -> Column:
         """A category's code; null if it is not on the menu."""
-        return F.expr(f"int(nullif(array_position({sql_strings(self.categories)}, {category}), 0) - 1)")
+        return F.expr(
+            f"int(nullif(array_position({sql_strings(self.categories)}, {category}), 0) - 1)"
+        )
 
     def code_of_number(self, number: str) -> Column:
         """The code for a menu number from 1. A number beyond the menu selects its last entry."""

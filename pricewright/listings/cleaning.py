@@ -76,7 +76,10 @@ def with_prices(listings: DataFrame) -> DataFrame:
     """Add the `PRICE_COLUMNS`, parsed and derived from the two amount texts."""
     parsed = evaluate_once(
         listings,
-        {"actual_price": parse_number("amount_max"), "discounted_price": parse_number("amount_min")},
+        {
+            "actual_price": parse_number("amount_max"),
+            "discounted_price": parse_number("amount_min"),
+        },
     )
     discount = discount_percentage("actual_price", "discounted_price")
     return with_price_features(parsed.withColumn("discount_percentage", discount))
@@ -116,7 +119,7 @@ def rejection_reason(bounds: TrimBounds) -> Column:
 
 
 def with_reason(listings: DataFrame, bounds: TrimBounds | None = None) -> DataFrame:
-    """`with_prices` and each row's rejection `reason`, by default under the listings' own bounds."""
+    """`with_prices` and each row's rejection `reason`, by default under the table's own bounds."""
     rows = with_prices(listings)
     bounds = bounds or TrimBounds.of(rows.where(IS_PRICED))
     return rows.withColumn("reason", rejection_reason(bounds))

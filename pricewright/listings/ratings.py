@@ -37,15 +37,21 @@ def with_rating(listings: DataFrame, key: str = "row_id", seed: int = DEFAULT_SE
     }
     return (
         listings.withColumns(inputs)
-        .withColumn("base_rating", F.expr(f"CASE normal_condition {levels} ELSE {DEFAULT_RATING} END"))
         .withColumn(
-            "rating", F.expr("rint(10 * least(greatest(base_rating + rating_draw - 0.5, 1), 5)) / 10")
+            "base_rating", F.expr(f"CASE normal_condition {levels} ELSE {DEFAULT_RATING} END")
+        )
+        .withColumn(
+            "rating", F.expr(
+                "rint(10 * least(greatest(base_rating + rating_draw - 0.5, 1), 5)) / 10"
+            )
         )
         .drop(*inputs)
     )
 
 
-def with_rating_count(ranked: DataFrame, key: str = "row_id", seed: int = DEFAULT_SEED) -> DataFrame:
+def with_rating_count(
+    ranked: DataFrame, key: str = "row_id", seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add `base_count`, which falls as `price_rank` rises, and `rating_count`, drawn around it."""
     drawn = "greatest(floor(base_count * (0.5 + count_draw)), 10)"
     return (

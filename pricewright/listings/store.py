@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.listings.updates import VERSION_COLUMNS, apply_updates, as_originals, newest_updates
+from pricewright.listings.updates import (
+    VERSION_COLUMNS,
+    apply_updates,
+    as_originals,
+    newest_updates,
+)
 from pricewright.sources.tables import require_columns
 from pricewright.sources.versioned import VersionedTable
 
@@ -55,7 +60,9 @@ class ListingStore:
         compacted = self._listings.current()
         listings = self._listings.read_versions([compacted.number])
         pending = range(compacted.notes["last_batch"] + 1, self.last_batch() + 1)
-        return apply_updates(listings, self._updates.read_versions(pending)) if pending else listings
+        if not pending:
+            return listings
+        return apply_updates(listings, self._updates.read_versions(pending))
 
     def compact(self) -> None:
         """Fold the pending batches into the listings, so that reading needs no join."""

@@ -63,6 +63,33 @@ def errors_by_category(predictions: DataFrame) -> DataFrame:
     )
 
 
+def errors_by_novelty(predictions: DataFrame) -> DataFrame:
+    """Per model, the test errors on price pairs that training has and has not seen.
+
+    Offers crowd on the same list and selling prices, and trees learn such pairs by heart. The
+    errors on unseen pairs show how much of their accuracy is more than memory.
+    """
+    pairs = (
+        by_model(predictions, "actual_price", "is_test")
+        .groupBy("model", "actual_price", TARGET)
+        .agg(
+            F.expr("bool_or(NOT is_test) AS seen_in_training"),
+            F.expr("count_if(is_test) AS n"),
+            F.expr(f"sum({_on_test('abs(error)')}) AS sizes"),
+            F.expr(f"sum({_on_test('error * error')}) AS squares"),
+        )
+    )
+    return (
+        pairs.where("n > 0")
+        .groupBy("model", "seen_in_training")
+        .agg(
+            F.expr("sum(n) AS test_rows"),
+            F.expr("sum(sizes) / sum(n) AS mae"),
+            F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
+        )
+    )
+
+
 def permutation_importance(predictions: DataFrame, models: PriceModels) -> DataFrame:
     """Per model and feature, how much the test error rises when the feature's values are shuffled.
 

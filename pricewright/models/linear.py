@@ -61,7 +61,7 @@ class LinearModel:
 
     @classmethod
     def fit(cls, training: Moments, features: Sequence[str], target: str) -> LinearModel:
-        """Solve the normal equations. Constant features get 0; collinear ones share their weight."""
+        """Solve the normal equations. Constant features get 0; collinear ones share a weight."""
         scaler = Scaler.fit(training, features)
         goal = training.columns.index(target)
         places = np.array([training.columns.index(name) for name in features], int)
@@ -84,7 +84,9 @@ class LinearModel:
 
     def prediction(self) -> str:
         """The model as a SQL expression over the unscaled features."""
-        terms = (f"{sql_double(c)} * {z}" for c, z in zip(self.coefficients, self.scaler.z_scores()))
+        terms = (
+            f"{sql_double(c)} * {z}" for c, z in zip(self.coefficients, self.scaler.z_scores())
+        )
         return f"({' + '.join([sql_double(self.intercept), *terms])})"
 
     def to_table(self, spark: SparkSession) -> DataFrame:

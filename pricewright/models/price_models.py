@@ -43,7 +43,8 @@ def fit_trees(
     path: str | None = None,
 ) -> TreeEnsemble:
     """One tree or forest of the price, saved in the new folder `path`."""
-    return grow_ensembles(training, features, TARGET, "row_id", {"model": settings}, path=path)["model"]
+    grown = grow_ensembles(training, features, TARGET, "row_id", {"model": settings}, path=path)
+    return grown["model"]
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,9 @@ class SavedModels:
     def models(self) -> PriceModels:
         """The three fitted models."""
         notes = self.version.notes
-        trees = load_ensembles(self.spark, f"{self.version.path}/trees", notes["settings"]["features"])
+        trees = load_ensembles(
+            self.spark, f"{self.version.path}/trees", notes["settings"]["features"]
+        )
         return PriceModels(LinearModel.from_dict(notes["linear"]), **trees)
 
     @cached_property

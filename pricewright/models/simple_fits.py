@@ -60,7 +60,11 @@ def baseline_errors(clean: DataFrame) -> DataFrame:
 def feature_ablation(rows: DataFrame) -> DataFrame:
     """The linear fit on the observed features, and refitted without each; two passes for all."""
     observed = features_without(*DRAWN_FEATURES)
-    left_out = {"none": (), **{name: (name,) for name in observed}, "engineered": ENGINEERED_FEATURES}
+    left_out = {
+        "none": (),
+        **{name: (name,) for name in observed},
+        "engineered": ENGINEERED_FEATURES,
+    }
     all_rows = moments(rows, [*observed, TARGET])
 
     def error_without(names: tuple[str, ...]) -> str:
@@ -109,10 +113,14 @@ def price_lines(clean: DataFrame, by: str = "category") -> DataFrame:
             rmse(error).alias("rmse"),
         )
     )
-    return fits.withColumns({name: zero_below(name, _FIT_NOISE) for name in ("intercept", "r2", "rmse")})
+    return fits.withColumns(
+        {name: zero_below(name, _FIT_NOISE) for name in ("intercept", "r2", "rmse")}
+    )
 
 
-def paid_ratios(clean: DataFrame, by: str = "category", threshold: float = HUBER_THRESHOLD) -> DataFrame:
+def paid_ratios(
+    clean: DataFrame, by: str = "category", threshold: float = HUBER_THRESHOLD
+) -> DataFrame:
     """Per group, the share of the list price that is paid, fitted under the Huber loss.
 
     Errors beyond `threshold` dollars count linearly, so made-up list prices cannot dominate.

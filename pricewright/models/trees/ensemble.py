@@ -158,7 +158,9 @@ def _decode(content: bytes, leaf: int, numbers_leaves: bool) -> np.ndarray:
     return nodes
 
 
-def load_ensembles(spark: SparkSession, path: str, features: Sequence[str]) -> dict[str, TreeEnsemble]:
+def load_ensembles(
+    spark: SparkSession, path: str, features: Sequence[str]
+) -> dict[str, TreeEnsemble]:
     """The ensembles saved in a folder, by name. Only their summary figures are read here."""
     parts = spark.read.schema(PARTS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
     places = range(len(features))
@@ -190,6 +192,8 @@ def load_ensembles(spark: SparkSession, path: str, features: Sequence[str]) -> d
         )
     )
     return {
-        name: TreeEnsemble(parts.where(F.col("ensemble") == name), tuple(features), **summary.asDict())
+        name: TreeEnsemble(
+            parts.where(F.col("ensemble") == name), tuple(features), **summary.asDict()
+        )
         for name, summary in summaries.collect()
     }

@@ -78,12 +78,12 @@ def grow_ensembles(
 
 
 def _crown_parts(spark: SparkSession, crowns: list[Crown]) -> DataFrame:
-    """The crowns as rows of the model table, in one piece as they were broadcast."""
+    """The crowns as rows of the model table."""
     parts = [
         (top.ensemble, top.tree, CROWN, *describe_part(top.nodes, top.depths.max(), top.gains))
         for top in crowns
     ]
-    return local_table(spark, parts, PARTS_SCHEMA).coalesce(1)
+    return local_table(spark, parts, PARTS_SCHEMA)
 
 
 def _grow_branches(training: DataFrame, crowns: list[Crown], n_features: int) -> DataFrame:

@@ -30,7 +30,8 @@ def _boxes(values: DataFrame, value: str, by: str) -> DataFrame:
 
 
 def _outside(value: str) -> str:
-    return f"({value} < low_fence - {FENCE_TOLERANCE}D OR {value} > high_fence + {FENCE_TOLERANCE}D)"
+    low, high = f"low_fence - {FENCE_TOLERANCE}D", f"high_fence + {FENCE_TOLERANCE}D"
+    return f"({value} < {low} OR {value} > {high})"
 
 
 def box_stats(rows: DataFrame, value: str, by: str) -> DataFrame:

@@ -57,7 +57,9 @@ def collect_summary(summary: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few computed rows as a DataFrame that is part of the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -62,6 +62,7 @@ def huber_slopes(points: DataFrame, x: str, y: str, by: str, threshold: float) -
             F.expr(f"min_by(pull, b) {too_high} AS high_pull"),
         )
         .selectExpr(
-            by, "coalesce(midpoint, low + (high - low) * low_pull / (low_pull - high_pull)) AS slope"
+            by,
+            "coalesce(midpoint, low + (high - low) * low_pull / (low_pull - high_pull)) AS slope",
         )
     )

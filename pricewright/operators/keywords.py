@@ -10,6 +10,7 @@ from pricewright.limits import INLINE_RULES
 from pricewright.operators.frames import evaluate_once
 from pricewright.operators.lookup import lookup_join
 from pricewright.sources.tables import require_columns
+from pricewright.sources.workspace import checkpointed
 
 _RULE_COLUMNS = ("rule_order", "category", "keyword")
 _MATCHES_TYPE = "ARRAY<STRUCT<rule_order: BIGINT, category: STRING>>"
@@ -39,7 +40,7 @@ class KeywordClassifier:
         return self.decide(rows, output).drop("rule_order")
 
     def decide(self, rows: DataFrame, output: str = "category") -> DataFrame:
-        """Add the category and the `rule_order` of the deciding rule, which is null if none does."""
+        """Add the category and the deciding rule's `rule_order`, which is null if none matches."""
         if self._inline_rules:
             tests = " ".join(
                 f"WHEN contains(_lowered, {sql_string(rule.keyword)}) THEN {place}"
@@ -83,13 +84,14 @@ class KeywordClassifier:
         lengths = rules.agg(F.expr("collect_set(length(prefix))")).first()[0]
         # A lookahead finds the overlapping pieces of each length in one sweep of the text.
         pieces = ", ".join(
-            f"regexp_extract_all(_lowered, '(?s)(?=(.{{{length}}}))', 1)" for length in lengths or [0]
+            f"regexp_extract_all(_lowered, '(?s)(?=(.{{{length}}}))', 1)"
+            for length in lengths or [0]
         )
+        texts = checkpointed(keyed.select("_text_key", "_lowered").distinct())
         matches = (
-            keyed.select("_text_key", "_lowered")
-            .distinct()
-            .selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS prefix")
+            texts.selectExpr("_text_key", f"explode(array_distinct(concat({pieces}))) AS prefix")
             .join(rules, "prefix")
+            .join(texts, "_text_key")
             .where("contains(_lowered, keyword)")
             .groupBy("_text_key")
             .agg(F.expr("sort_array(collect_list(struct(rule_order, category))) AS matches"))

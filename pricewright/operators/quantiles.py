@@ -50,7 +50,9 @@ def quantile(value: str, share: float) -> Column:
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
 
 
-def quantiles_of(values: DataFrame, value: str, shares: Sequence[float]) -> tuple[float | None, ...]:
+def quantiles_of(
+    values: DataFrame, value: str, shares: Sequence[float]
+) -> tuple[float | None, ...]:
     """Quantiles of the `distribution` of a single group; all None if it is empty."""
     wanted = [quantile(value, share).alias(f"q{place}") for place, share in enumerate(shares)]
     return tuple(values.agg(*wanted).first())

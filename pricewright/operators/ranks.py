@@ -82,7 +82,9 @@ def with_approx_percent_rank(
     return with_step_value(rows, value, {start: rank(start) for start in starts}, output)
 
 
-def distribution_distance(rows: DataFrame, value: str, is_new: str, keys: Sequence[str]) -> DataFrame:
+def distribution_distance(
+    rows: DataFrame, value: str, is_new: str, keys: Sequence[str]
+) -> DataFrame:
     """Per group, the exact Kolmogorov-Smirnov distance `max_gap` between old and new rows.
 
     Also gives both sides' sizes, `n_old` and `n_new`. The distance is null if a side is empty.

@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 def write_clean_listings(
     listings: DataFrame, rules: DataFrame, output_dir: str, inputs: str | None = None
 ) -> VersionedTable:
-    """Replace the table `clean`. Its notes hold the bounds, row counts, categories and price range."""
+    """Replace the table `clean`, noting its bounds, row counts, categories and price range."""
     table = VersionedTable(listings.sparkSession, f"{output_dir}/clean")
     if not table.is_made_from(inputs):
         prepared = prepare(listings, category_classifier(rules))
@@ -57,14 +57,18 @@ def _summarize(listings: DataFrame, clean: DataFrame) -> dict:
 def read_prepared(clean: VersionedTable, listings: DataFrame) -> PreparedListings:
     """A written clean table, and the raw listings that it was made from, ready for training."""
     list_prices = value_counts(with_list_price(listings), "actual_price")
-    return PreparedListings(clean.read(), TrimBounds(**clean.current().notes["bounds"]), list_prices)
+    return PreparedListings(
+        clean.read(), TrimBounds(**clean.current().notes["bounds"]), list_prices
+    )
 
 
 def write_rejections(listings: DataFrame, output_dir: str) -> DataFrame:
     """Replace the table `rejections`: each dropped listing with its raw text and `reason`."""
     dropped = with_reason(listings).where("reason IS NOT NULL")
     table = VersionedTable(listings.sparkSession, f"{output_dir}/rejections")
-    return table.write(dropped.select(*listings.columns, "reason", "actual_price", "discounted_price"))
+    return table.write(
+        dropped.select(*listings.columns, "reason", "actual_price", "discounted_price")
+    )
 
 
 def refresh_clean_listings(
@@ -88,4 +92,5 @@ def refresh_clean_listings(
 
 def rules_fingerprint(rules: DataFrame) -> str:
     """A short text that changes whenever a rule does."""
-    return rules.selectExpr("hex(coalesce(bit_xor(xxhash64(rule_order, category, keyword)), 0))").first()[0]
+    digest = "hex(coalesce(bit_xor(xxhash64(rule_order, category, keyword)), 0))"
+    return rules.selectExpr(digest).first()[0]

@@ -78,11 +78,15 @@ def write_model_reports(saved: SavedModels, report_dir: str) -> DataFrame:
     reports = {
         "train_and_compare_models": lambda: saved.comparison,
         "forest_feature_importance": lambda: diagnostics.feature_importance(saved.models.forest),
-        **{name: partial(report, saved.predictions) for name, report in _PREDICTION_REPORTS.items()},
+        **{
+            name: partial(report, saved.predictions) for name, report in _PREDICTION_REPORTS.items()
+        },
     }
     written = write_reports(saved.spark, reports, report_dir, saved.version.name)
     test_rows = written["train_and_compare_models"].first().test_rows
     return union_all(
-        table.selectExpr(f"'{name}' AS report", "count(*) AS report_rows", f"{test_rows}L AS test_rows")
+        table.selectExpr(
+            f"'{name}' AS report", "count(*) AS report_rows", f"{test_rows}L AS test_rows"
+        )
         for name, table in written.items()
     )

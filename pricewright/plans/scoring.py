@@ -29,6 +29,7 @@ def score_offers(updates: DataFrame, saved: SavedModels, output_dir: str) -> Dat
     """Replace the tables `offer_predictions` and `unpriceable_offers`, and return the first."""
     screened = screen_offers(updates, saved).distinct()
     with stored_briefly(saved.spark, screened) as offers:
-        VersionedTable(saved.spark, f"{output_dir}/unpriceable_offers").write(unpriceable_offers(offers))
+        set_aside = VersionedTable(saved.spark, f"{output_dir}/unpriceable_offers")
+        set_aside.write(unpriceable_offers(offers))
         predictions = VersionedTable(saved.spark, f"{output_dir}/offer_predictions")
         return predictions.write(predict_offers(spread(offers, "update_id"), saved))

@@ -50,5 +50,7 @@ def predict_offers(screened: DataFrame, saved: SavedModels) -> DataFrame:
         screened.where("reason IS NULL"), saved.list_prices, "actual_price", "price_rank"
     )
     rated = with_rating_count(with_rating(ranked, "update_id"), "update_id")
-    rows = rated.select("update_id", "row_id", "seen_at", "category", "price_rank", *FEATURES, TARGET)
+    rows = rated.select(
+        "update_id", "row_id", "seen_at", "category", "price_rank", *FEATURES, TARGET
+    )
     return saved.models.predict(rows, "update_id")

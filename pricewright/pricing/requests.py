@@ -34,7 +34,9 @@ class FieldRule:
 
     def accepts(self, value: str) -> str:
         """SQL that is true for a parsed value in range."""
-        return f"{value} >= {self.low}" + ("" if self.high is None else f" AND {value} <= {self.high}")
+        return f"{value} >= {self.low}" + (
+            "" if self.high is None else f" AND {value} <= {self.high}"
+        )
 
 
 FIELD_RULES = {
@@ -52,8 +54,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace each typed field with its value, or with null if it breaks its rule."""
     require_columns(requests, ["request_id", *FIELD_RULES], "requests")
     typed = requests.withColumnsRenamed({name: f"typed_{name}" for name in FIELD_RULES})
-    parsed = evaluate_once(typed, {name: rule.parse(f"typed_{name}") for name, rule in FIELD_RULES.items()})
-    accepted = {name: F.expr(f"IF({rule.accepts(name)}, {name}, NULL)") for name, rule in FIELD_RULES.items()}
+    parsed = evaluate_once(
+        typed, {name: rule.parse(f"typed_{name}") for name, rule in FIELD_RULES.items()}
+    )
+    accepted = {
+        name: F.expr(f"IF({rule.accepts(name)}, {name}, NULL)")
+        for name, rule in FIELD_RULES.items()
+    }
     return parsed.withColumns(accepted).select(requests.columns)
 
 
@@ -129,14 +136,18 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
 
     A category without test listings takes its margin from all test listings together.
     """
-    misses = saved.predictions.where("is_test").selectExpr("category", f"abs({TARGET} - pred_forest) AS miss")
+    misses = saved.predictions.where("is_test").selectExpr(
+        "category", f"abs({TARGET} - pred_forest) AS miss"
+    )
     by_category = distribution(misses, "miss", ["category"]).groupBy("category")
     margins = dict(collect_summary(by_category.agg(quantile("miss", coverage)), "categories"))
     if untested := set(saved.menu.categories) - set(margins):
         margins |= dict.fromkeys(untested, *exact_quantiles(misses, "miss", [coverage]))
     margin_list = ", ".join(sql_double(margins[name]) for name in saved.menu.categories)
 
-    predicted = saved.models.forest.predict(request_features(checked, saved.menu), "request_id", "price")
+    predicted = saved.models.forest.predict(
+        request_features(checked, saved.menu), "request_id", "price"
+    )
     return predicted.selectExpr(
         "request_id",
         "category",

@@ -57,7 +57,8 @@ def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table that all reports and models use, and return it."""
     data = DataFolder(spark, data_dir)
     output_dir = new_work_folder(spark, "prepare")
-    return cleaning.write_clean_listings(data.spread_listings, data.table("category_rules"), output_dir).read()
+    rules = data.table("category_rules")
+    return cleaning.write_clean_listings(data.spread_listings, rules, output_dir).read()
 
 
 def listing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """What the cleaning queries return, stated in DuckDB's SQL."""
 
-from pricewright.queries.inputs_sql import FEED_FIELDS, LISTING_STAGES, MENU, MERGED, stages, stripped
+from pricewright.queries.inputs_sql import (
+    FEED_FIELDS,
+    LISTING_STAGES,
+    MENU,
+    MERGED,
+    stages,
+    stripped,
+)
 
 FEED_FILE_AUDIT = f"""
 WITH {FEED_FIELDS}

@@ -6,7 +6,8 @@ _UNICODE_SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 def number(text: str) -> str:
     """The text as a finite double, or null."""
-    pattern = rf"^{_ASCII_SPACE}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_ASCII_SPACE}$"
+    digits = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    pattern = f"^{_ASCII_SPACE}({digits}){_ASCII_SPACE}$"
     value = f"try_cast(regexp_extract({text}, '{pattern}', 1) AS DOUBLE)"
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
@@ -19,7 +20,8 @@ def integer(text: str) -> str:
 
 def stripped(text: str) -> str:
     """The text without outer white space, or 'nan' for null."""
-    return f"coalesce(regexp_replace({text}, '^{_UNICODE_SPACE}|{_UNICODE_SPACE}$', '', 'g'), 'nan')"
+    ends = f"^{_UNICODE_SPACE}|{_UNICODE_SPACE}$"
+    return f"coalesce(regexp_replace({text}, '{ends}', '', 'g'), 'nan')"
 
 
 def category(rules: str = "category_rules") -> str:

@@ -11,6 +11,7 @@ from pricewright.listings.categories import CategoryMenu
 from pricewright.listings.cleaning import PRICE_COLUMNS, clean_listings
 from pricewright.models import boosting, evaluation, selection, simple_fits
 from pricewright.models.features import (
+    DRAWN_FEATURES,
     FEATURES,
     HAS_ALL_FEATURES,
     LEAKING_FEATURES,
@@ -31,7 +32,7 @@ from pricewright.models.price_models import (
 from pricewright.operators.moments import moments
 from pricewright.plans import reporting
 from pricewright.queries.inputs import DataFolder
-from pricewright.reports import diagnostics
+from pricewright.reports import diagnostics, quality
 from pricewright.sources.versioned import VersionedTable
 from pricewright.sources.workspace import new_work_folder, stored
 
@@ -47,12 +48,21 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(stored(clean.where(HAS_ALL_FEATURES).select("row_id", TARGET)))
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the size of the raw table, and how many rows are clean, trained on and tested on."""
+    return quality.table_shape(DataFolder(spark, data_dir).listings)
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the training rows' means and deviations, and return every row's z-scores."""
     rows = DataFolder(spark, data_dir).split_rows()
     scaler = Scaler.fit(moments(rows.where("NOT is_test"), FEATURES), FEATURES)
-    VersionedTable(spark, new_work_folder(spark, "scaler")).write(scaler.to_table(spark), scaler=asdict(scaler))
-    return scaler.transform(rows).select("row_id", "is_test", TARGET, *(f"z_{name}" for name in FEATURES))
+    VersionedTable(spark, new_work_folder(spark, "scaler")).write(
+        scaler.to_table(spark), scaler=asdict(scaler)
+    )
+    return scaler.transform(rows).select(
+        "row_id", "is_test", TARGET, *(f"z_{name}" for name in FEATURES)
+    )
 
 
 def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three models' predictions for every training and test listing."""
     return diagnostics.with_forest_residual(_predictions(spark, data_dir)).select(
-        "row_id", "is_test", TARGET, "rating", "rating_count", *PREDICTION_COLUMNS, "forest_residual"
+        "row_id", "is_test", TARGET, *DRAWN_FEATURES, *PREDICTION_COLUMNS, "forest_residual"
     )
 
 
@@ -137,6 +147,11 @@ def model_errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_category(_predictions(spark, data_dir))
 
 
+def model_errors_by_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test error on prices that it was trained on, and on prices new to it."""
+    return evaluation.errors_by_novelty(_predictions(spark, data_dir))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each model relies on each feature, measured on the test listings."""
     saved = DataFolder(spark, data_dir).saved_models()

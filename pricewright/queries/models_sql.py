@@ -7,6 +7,16 @@ _ERROR_MEASURES = """
     sqrt(avg(e * e)) AS rmse,
     100 * avg(abs(e) / greatest(abs(y), pow(2, -52))) AS mape"""
 
+TABLE_SHAPE = f"""
+WITH {LISTING_STAGES}
+SELECT (SELECT count(*) FROM listings) AS raw_rows,
+    (SELECT count(*)::INT FROM (DESCRIBE listings)) AS raw_columns,
+    count(*) AS clean_rows,
+    4 * count(log_actual_price) // 5 AS train_rows,
+    count(log_actual_price) - train_rows AS test_rows
+FROM clean
+"""
+
 BASELINE_ERRORS = f"""
 WITH {LISTING_STAGES},
     baselines AS (SELECT unnest(['list_price', 'formula', 'category_discount']) AS baseline),

@@ -40,7 +40,7 @@ def request_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A range around each request's forest price that covers 90% of its category's test listings."""
+    """A range around each forest price that covers 90% of the category's test listings."""
     data = DataFolder(spark, data_dir)
     return requests.price_intervals(_checked(data), data.saved_models())
 

@@ -18,7 +18,9 @@ def write_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight exploratory reports, and return how many rows and listings each holds."""
     data = DataFolder(spark, data_dir)
     with stored_briefly(spark, data.prepared().clean.select(*FEATURE_SOURCES)) as clean:
-        return reporting.write_listing_reports(data.listings, clean, new_work_folder(spark, "reports"))
+        return reporting.write_listing_reports(
+            data.listings, clean, new_work_folder(spark, "reports")
+        )
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def category_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are unusually cheap or dear for their category."""
     clean = DataFolder(spark, data_dir).clean()
-    return overview.category_price_outliers(stored(clean.select("row_id", "category", "discounted_price")))
+    return overview.category_price_outliers(
+        stored(clean.select("row_id", "category", "discounted_price"))
+    )
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

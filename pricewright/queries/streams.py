@@ -68,4 +68,6 @@ def stream_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = ModelErrors(data.saved_models(), new_work_folder(spark, "model-error-stream"))
     job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
-    return job.report.read().select("seen_day", "model", "n_updates", "mean_residual", "mae", "rmse")
+    return job.report.read().select(
+        "seen_day", "model", "n_updates", "mean_residual", "mae", "rmse"
+    )

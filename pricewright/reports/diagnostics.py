@@ -47,7 +47,8 @@ def residual_grid(predictions: DataFrame, bins: int = 20) -> DataFrame:
     """The forest's residuals against its predictions, showing bias and spread by price level."""
     test = with_forest_residual(predictions.where("is_test"))
     prediction_axis, residual_axis = fit_axes(test, ["pred_forest", "forest_residual"], bins)
-    return density_grid(test, {"prediction": prediction_axis, "residual": residual_axis}).selectExpr(
+    axes = {"prediction": prediction_axis, "residual": residual_axis}
+    return density_grid(test, axes).selectExpr(
         "prediction_bin",
         "residual_bin",
         "prediction_low",
@@ -59,7 +60,7 @@ def residual_grid(predictions: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def actual_vs_predicted_grid(predictions: DataFrame, bins: int = 20) -> DataFrame:
-    """Per model, true against predicted prices. Both axes share a range, so errors are off-diagonal."""
+    """Per model, true against predicted prices on one range, so that hits lie on the diagonal."""
     test = predictions.where("is_test")
     summaries = by_model(test).groupBy("model").agg(
         F.expr(f"min(least({TARGET}, prediction))"),

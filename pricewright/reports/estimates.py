@@ -19,7 +19,8 @@ _SKETCH_BITS = 14
 
 def approx_trim_bounds(priced: DataFrame) -> DataFrame:
     """One row: estimated trim bounds, and the exact number of priced listings within them."""
-    estimates = priced.agg(F.percentile_approx(TARGET, list(TRIM_SHARES), _BOUNDS_ACCURACY)).first()[0]
+    sketch = F.percentile_approx(TARGET, list(TRIM_SHARES), _BOUNDS_ACCURACY)
+    estimates = priced.agg(sketch).first()[0]
     bounds = TrimBounds(*(estimates or (None, None)))
     return priced.selectExpr(
         "count(*) AS priced_rows",
@@ -55,7 +56,9 @@ def approx_distinct_products(listings: DataFrame, by: str = "category") -> DataF
     their order change an estimate.
     """
     sources = {"n_products": "item_name", "n_brands": "brand", "n_merchants": "merchant"}
-    stripped = listings.withColumns({name: normalize_text(name, missing=None) for name in sources.values()})
+    stripped = listings.withColumns(
+        {name: normalize_text(name, missing=None) for name in sources.values()}
+    )
 
     def estimate(column: str) -> str:
         return f"theta_sketch_estimate(theta_sketch_agg(nullif({column}, ''), {_SKETCH_BITS}))"

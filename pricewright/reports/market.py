@@ -32,7 +32,7 @@ def _price_levels(prices: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def brand_price_summary(clean: DataFrame) -> DataFrame:
-    """Price levels per brand and category. `price_index` compares the median with the category's."""
+    """Price levels per brand and category. `price_index` is the median over the category's."""
     keys = ["brand", "category"]
     prices = _prices_with_discounts(clean, keys)
     category_medians = (
@@ -53,7 +53,9 @@ def brand_price_summary(clean: DataFrame) -> DataFrame:
 def monthly_price_trend(clean: DataFrame) -> DataFrame:
     """Price levels per category and month. `median_ratio` compares with the month just before."""
     keys = ["category", "month_start"]
-    dated = clean.where("seen_at IS NOT NULL").selectExpr("*", "trunc(date(seen_at), 'month') AS month_start")
+    dated = clean.where("seen_at IS NOT NULL").selectExpr(
+        "*", "trunc(date(seen_at), 'month') AS month_start"
+    )
 
     def previous(column: str) -> str:
         return f"lag({column}) OVER (PARTITION BY category ORDER BY month_start)"

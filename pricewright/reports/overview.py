@@ -100,7 +100,7 @@ def feature_correlations(clean: DataFrame) -> DataFrame:
 
 
 def scatter_sample(clean: DataFrame, per_category: int = 200) -> DataFrame:
-    """Few enough listings to plot. `weight` is how many listings of its category each stands for."""
+    """Few enough listings to plot. `weight` is how many of its category each stands for."""
     shown = ("row_id", "discount_percentage", TARGET, "rating")
     drawn = sample_per_group(clean.select("category", *shown), "row_id", "category", per_category)
     sizes = clean.groupBy("category").agg(F.expr("count(*) AS n"))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.literals import sql_double
 from pricewright.functions.text import normalize_text
-from pricewright.listings.cleaning import IS_COMPLETE, IS_PRICED, TrimBounds, with_prices, with_reason
+from pricewright.listings.cleaning import (
+    IS_COMPLETE,
+    IS_PRICED,
+    TrimBounds,
+    with_prices,
+    with_reason,
+)
+from pricewright.models.features import HAS_ALL_FEATURES, TEST_SHARE
 from pricewright.sources.workspace import checkpointed
 
 
@@ -42,6 +49,23 @@ def cleaning_funnel(listings: DataFrame) -> DataFrame:
     )
 
 
+def table_shape(listings: DataFrame) -> DataFrame:
+    """One row: raw rows and columns, clean rows, and the sizes that the split will have."""
+    counts = with_reason(listings).selectExpr(
+        "count(*) AS raw_rows",
+        "count_if(reason IS NULL) AS clean_rows",
+        f"count_if(reason IS NULL AND {HAS_ALL_FEATURES}) AS model_rows",
+    )
+    test_rows = f"bigint(ceil(model_rows * {TEST_SHARE}))"
+    return counts.selectExpr(
+        "raw_rows",
+        f"{len(listings.columns)} AS raw_columns",
+        "clean_rows",
+        f"model_rows - {test_rows} AS train_rows",
+        f"{test_rows} AS test_rows",
+    )
+
+
 def merchant_quality(listings: DataFrame) -> DataFrame:
     """Per merchant, how many listings are incomplete, above list price, trimmed and clean."""
     return (
@@ -49,7 +73,9 @@ def merchant_quality(listings: DataFrame) -> DataFrame:
         .groupBy(normalize_text("merchant").alias("merchant"))
         .agg(
             F.expr("count(*) AS n_listings"),
-            F.expr("count_if(reason IN ('missing_amount', 'bad_amount', 'both_zero')) AS n_incomplete"),
+            F.expr(
+                "count_if(reason IN ('missing_amount', 'bad_amount', 'both_zero')) AS n_incomplete"
+            ),
             F.expr("count_if(reason = 'above_list_price') AS n_above_list"),
             F.expr("count_if(reason IN ('too_low', 'too_high')) AS n_trimmed"),
             F.expr("count_if(reason IS NULL) AS n_clean"),

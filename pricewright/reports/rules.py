@@ -40,7 +40,9 @@ def rule_change_impact(
         draft.classify(classified, "new_category")
         .groupBy("old_category", "new_category")
         .agg(F.expr("sum(n) AS n_listings"))
-        .selectExpr("*", "n_listings / sum(n_listings) OVER (PARTITION BY old_category) AS share_of_old")
+        .selectExpr(
+            "*", "n_listings / sum(n_listings) OVER (PARTITION BY old_category) AS share_of_old"
+        )
     )
 
 
@@ -50,7 +52,10 @@ def unclassified_tags(listings: DataFrame, classifier: KeywordClassifier) -> Dat
         classifier.decide(_texts(listings, classifier))
         .select("n", "rule_order", F.explode(distinct_tags(classifier.text)).alias("tag"))
         .groupBy("tag")
-        .agg(F.expr("sum(IF(rule_order IS NULL, n, 0)) AS n_unclassified"), F.expr("sum(n) AS n_listings"))
+        .agg(
+            F.expr("sum(IF(rule_order IS NULL, n, 0)) AS n_unclassified"),
+            F.expr("sum(n) AS n_listings"),
+        )
         .where("n_unclassified > 0")
         .selectExpr("*", "n_unclassified / n_listings AS unclassified_share")
     )

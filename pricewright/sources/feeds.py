@@ -54,7 +54,9 @@ def read_records(spark: SparkSession, feed_dir: str) -> DataFrame:
 def stream_records(spark: SparkSession, feed_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """`read_records` for the files that land in a folder, each taken once."""
     reader = spark.readStream.schema(_RECORD_SCHEMA).options(**_READER_OPTIONS)
-    return _name_records(reader.option("maxBytesPerTrigger", batch_bytes).csv(str(feed_dir)), feed_dir)
+    return _name_records(
+        reader.option("maxBytesPerTrigger", batch_bytes).csv(str(feed_dir)), feed_dir
+    )
 
 
 def _name_records(records: DataFrame, feed_dir: str) -> DataFrame:
@@ -70,16 +72,21 @@ def _name_records(records: DataFrame, feed_dir: str) -> DataFrame:
 
 
 @contextmanager
-def numbered_lines(spark: SparkSession, records: DataFrame, first_id: int = 0) -> Iterator[DataFrame]:
+def numbered_lines(
+    spark: SparkSession, records: DataFrame, first_id: int = 0
+) -> Iterator[DataFrame]:
     """Freshly read records with `line_no`, from 0 in each file, and a unique `line_id`.
 
     Ids count up from `first_id` through the files in name order, so the same files always give
     the same ids. The result can be used only within the block.
     """
     # A file is read by one task from start to end, so its records get consecutive numbers.
-    with stored_briefly(spark, records.withColumn("place", F.monotonically_increasing_id())) as lines:
-        files = lines.groupBy("file_name").agg(F.expr("min(place) AS start"), F.expr("count(*) AS n"))
-        files = running_totals(files, [], "file_name", ["n"]).select("file_name", "start", "n_before")
+    placed = records.withColumn("place", F.monotonically_increasing_id())
+    with stored_briefly(spark, placed) as lines:
+        files = lines.groupBy("file_name").agg(
+            F.expr("min(place) AS start"), F.expr("count(*) AS n")
+        )
+        files = running_totals(files, [], "file_name", ["n"])
         yield lookup_join(lines, files, ["file_name"]).selectExpr(
             f"{first_id} + n_before + (place - start) AS line_id",
             "file_name",

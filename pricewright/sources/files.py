@@ -61,6 +61,7 @@ def files_fingerprint(spark: SparkSession, *paths: str) -> str:
 
     It is computed from names, sizes and modification times; no content is read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([*map(str, paths)])
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([str(path) for path in paths])
     digest = F.expr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))")
     return files.agg(digest).first()[0].lower()

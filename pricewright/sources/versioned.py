@@ -40,7 +40,7 @@ class Version:
 
     @property
     def name(self) -> str:
-        """A name that no other write shares, by which later steps can say what they were made of."""
+        """A name that no other write shares, by which later steps note their inputs."""
         return self.path.rpartition("/")[2]
 
 
@@ -130,12 +130,16 @@ class VersionedTable(VersionedFolder):
 
         def write_files(path: str) -> dict[str, Any]:
             written = stored(rows, path)
-            return {**notes, **(describe(written) if describe else {}), "schema": rows.schema.json()}
+            return {
+                **notes,
+                **(describe(written) if describe else {}),
+                "schema": rows.schema.json(),
+            }
 
         return self._scan([self.publish(write_files, number)])
 
     def refresh(self, inputs: str | None, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The table for these inputs: as it is if `is_made_from` them, else computed and written."""
+        """The table as it is if it `is_made_from` these inputs, else as computed and written."""
         return self.read() if self.is_made_from(inputs) else self.write(compute(), inputs=inputs)
 
     def append(self, rows: DataFrame, number: int | None = None, **notes: Any) -> None:
@@ -145,7 +149,9 @@ class VersionedTable(VersionedFolder):
     def read(self) -> DataFrame:
         """The table as it is now."""
         current = self.current()
-        return self.read_versions(self.numbers() if "appended" in current.notes else [current.number])
+        if "appended" in current.notes:
+            return self.read_versions(self.numbers())
+        return self._scan([current])
 
     def read_versions(self, numbers: Iterable[int]) -> DataFrame:
         """The rows that were written as the given versions, of which there must be at least one."""

@@ -75,14 +75,14 @@ class CategoryPrices(StreamJob):
         counts = accumulate(
             self._counts,
             batch_id,
-            lambda: self.classifier.classify(priced_listings(batch)).selectExpr("*", "1L AS listings"),
+            lambda: self.classifier.classify(priced_listings(batch)).withColumn("n", F.lit(1)),
             keys=["category", "discounted_price"],
-            measures={"listings": "sum"},
+            measures={"n": "sum"},
         )
-        clean = counts.where(TrimBounds.of(counts, weight="listings").condition)
+        clean = counts.where(TrimBounds.of(counts, weight="n").condition)
         report = clean.groupBy("category").agg(
-            F.expr("sum(listings) AS n_listings"),
-            F.expr("sum(listings * discounted_price) / sum(listings) AS mean_price"),
+            F.expr("sum(n) AS n_listings"),
+            F.expr("sum(n * discounted_price) / sum(n) AS mean_price"),
             F.expr("min(discounted_price) AS min_price"),
             F.expr("max(discounted_price) AS max_price"),
         )
@@ -91,7 +91,7 @@ class CategoryPrices(StreamJob):
 
 
 class DailyPrices(StreamJob):
-    """Keeps `report`, price and discount figures per day and category. Late rows correct their day."""
+    """Keeps `report`, prices and discounts per day and category. Late rows correct their day."""
 
     id_column = "update_id"
 

@@ -31,7 +31,9 @@ class RequestScorer(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         checked = check_requests(batch)
         self.rejected.append(rejected_requests(checked), batch_id)
-        self.priced.append(priced_requests(checked, self.saved), batch_id, models=self.saved.version.name)
+        self.priced.append(
+            priced_requests(checked, self.saved), batch_id, models=self.saved.version.name
+        )
 
 
 class RequestErrors(StreamJob):
@@ -78,7 +80,9 @@ class ModelErrors(StreamJob):
             batch_id,
             lambda: self._contributions(batch),
             keys=["seen_day", "model"],
-            measures=dict.fromkeys(["n_updates", "error_total", "size_total", "square_total"], "sum"),
+            measures=dict.fromkeys(
+                ["n_updates", "error_total", "size_total", "square_total"], "sum"
+            ),
             derived=[
                 "error_total / n_updates AS mean_residual",
                 "size_total / n_updates AS mae",

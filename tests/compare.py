@@ -4,9 +4,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def as_table(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
 
 
 def to_pandas(rows: DataFrame, index: str | list[str] | None = None) -> pd.DataFrame:
@@ -22,6 +27,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def least_huber_loss(x: np.ndarray, y: np.ndarray) -> float:
+    """The middle of the slopes at which the loss is flat, by bisection from both sides."""
+
+    def edge(is_below):
+        low, high = -1e4, 1e4
+        for _ in range(200):
+            middle = (low + high) / 2
+            pull = np.sum(x * np.clip(y - middle * x, -10, 10))
+            low, high = (middle, high) if is_below(pull) else (low, middle)
+        return low
+
+    return (edge(lambda pull: pull > 0) + edge(lambda pull: pull >= 0)) / 2
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that rounding noise cannot reorder them."""
     places = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))

@@ -41,7 +41,21 @@ SCHEMAS = {
 HEADER = ",".join(LISTING_HEADERS.values())
 START = datetime(2024, 1, 1)
 
-_BAD_AMOUNTS = [None, "", " ", "$5", "1,299", "12d", "nan", "inf", "1e999", "0x1F", "４９", "5 5", "."]
+_BAD_AMOUNTS = [
+    None,
+    "",
+    " ",
+    "$5",
+    "1,299",
+    "12d",
+    "nan",
+    "inf",
+    "1e999",
+    "0x1F",
+    "４９",
+    "5 5",
+    ".",
+]
 _ODD_AMOUNTS = ["0", "-0", "+0.00", "-1", "-0.5", "-7", ".5", "5.", "\t5e1\n", "0050", "1e7"]
 _CONDITIONS = [None, "New", " new ", "　USED\t", "Brand New", "Refurbished", " ", "ÉTAT"]
 _TAGS = [
@@ -71,7 +85,11 @@ def listing(row_id, amount_max, amount_min, **other) -> dict:
 
 
 def request(request_id, *fields, submitted_at=START) -> dict:
-    return {"request_id": request_id, **dict(zip(FIELD_RULES, fields)), "submitted_at": submitted_at}
+    return {
+        "request_id": request_id,
+        **dict(zip(FIELD_RULES, fields)),
+        "submitted_at": submitted_at,
+    }
 
 
 def rules(*pairs: tuple[str, str]) -> list[dict]:
@@ -103,7 +121,7 @@ def _some_listing(rng: random.Random, row_id: int | None) -> dict:
         brand=rng.choice([None, "Zé", "Zé", "Zé ", "Qix", "Qix", "Qix"]),
         item_name=rng.choice([None, " ", f"Thing {rng.randrange(40)}", "x " * 3000]),
         categories=rng.choice(_TAGS),
-        seen_at=None if rng.random() < 0.1 else START + timedelta(days=day, hours=rng.choice([0, 23])),
+        seen_at=None if rng.random() < 0.1 else START + timedelta(day, hours=rng.choice([0, 23])),
     )
 
 
@@ -115,7 +133,19 @@ def _some_request(rng: random.Random, request_id: int) -> dict:
         rng.choice(["1", "5.", "4.25"]),
         rng.choice(["0", "-0", "12", "5000000000"]),
     ]
-    bad = [None, "", "nan", "inf", "-1", "10%", "3.0", "1e3", "90.01", "0.99", "9223372036854775808"]
+    bad = [
+        None,
+        "",
+        "nan",
+        "inf",
+        "-1",
+        "10%",
+        "3.0",
+        "1e3",
+        "90.01",
+        "0.99",
+        "9223372036854775808",
+    ]
     fields = [rng.choice(bad) if rng.random() < 0.08 else value for value in good]
     when = None if rng.random() < 0.1 else START + timedelta(minutes=rng.randrange(3000))
     return request(request_id, *fields, submitted_at=when)
@@ -143,7 +173,11 @@ def awkward_feeds() -> dict[str, list[str]]:
             f'Unnamed: 0,"{backwards.replace(",", chr(34) + "," + chr(34))}",brand,unnamed',
             "0,Phones,Thing,First,Shop,Free,false,No,Used,4,5,Second,x",
         ],
-        "lacking.csv.gz": ["brand,name, categories,prices.amountmax", "Qix,Thing,Laptops,5", "a,b,c,d,e"],
+        "lacking.csv.gz": [
+            "brand,name, categories,prices.amountmax",
+            "Qix,Thing,Laptops,5",
+            "a,b,c,d,e",
+        ],
         "header only.csv.gz": [HEADER],
         "blank header.csv.gz": [" ", "10,9,New,Yes,TRUE,,Shop,Qix,Thing,Laptops"],
     }

@@ -44,7 +44,8 @@ def test_awkward_files_load_by_their_own_headers(spark, tmp_path, either_plan):
     assert raw.read().select("row_id").distinct().count() == raw.read().count()
 
     quarantined = read_output(spark, tmp_path / "out/feed_quarantine").collect()
-    assert sorted((row.file_name, row.line_no, row.reason.split(":")[0]) for row in quarantined) == [
+    reasons = [(row.file_name, row.line_no, row.reason.split(":")[0]) for row in quarantined]
+    assert sorted(reasons) == [
         ("blank header.csv.gz", 0, "missing_columns"),
         ("lacking.csv.gz", 0, "missing_columns"),
         ("plain.csv.gz", 9, "too_many_fields"),
@@ -100,4 +101,6 @@ def test_streamed_files_give_the_same_rows(spark, tmp_path, failing_commit):
     loaded = load_feeds(spark, folder, tmp_path / "loaded").read()
     assert_same_rows(streamed.drop("row_id"), loaded.drop("row_id"))
     assert streamed.select("row_id").distinct().count() == loaded.count()
-    assert_same_rows(*(read_output(spark, tmp_path / f"{run}/feed_quarantine") for run in ("streamed", "loaded")))
+    assert_same_rows(
+        *(read_output(spark, tmp_path / f"{run}/feed_quarantine") for run in ("streamed", "loaded"))
+    )

@@ -63,14 +63,17 @@ def test_missing_columns_are_named(spark, awkward_dir):
 def test_standard_rules_classify_like_the_rule_table(spark, typical_dir):
     data = DataFolder(spark, typical_dir)
     texts = data.listings.select("categories").distinct()
-    assert_same_rows(category_classifier(standard_rules(spark)).classify(texts), data.classifier.classify(texts))
+    assert_same_rows(
+        category_classifier(standard_rules(spark)).classify(texts), data.classifier.classify(texts)
+    )
 
 
 def test_ratings_are_drawn_around_their_levels(spark, data_dir):
     rated = to_pandas(cleaning.synthesize_ratings(spark, data_dir), "row_id")
     conditions = expected(cleaning_sql.NORMALIZE_LISTING_TEXT, data_dir)["item_condition"]
     levels = rated.groupby(conditions)["base_rating"].unique().map(list)
-    assert levels[["new", "brand new", "used", "refurbished", "nan"]].sum() == [4.3, 4.4, 3.6, 3.8, 4.0]
+    named = ["new", "brand new", "used", "refurbished", "nan"]
+    assert levels[named].sum() == [4.3, 4.4, 3.6, 3.8, 4.0]
 
     noise = rated["rating"] - rated["base_rating"]
     assert rated["rating"].equals(rated["rating"].round(1))
@@ -90,7 +93,9 @@ def test_rating_histogram(spark, data_dir, clean):
 
 def test_discount_price_grid(spark, data_dir, clean):
     axes = ["discount_percentage", "discounted_price"]
-    cells = clean.groupby([np.digitize(clean[axis], np.histogram_bin_edges(clean[axis], 20)[1:-1]) for axis in axes])
+    cells = clean.groupby(
+        [np.digitize(clean[axis], np.histogram_bin_edges(clean[axis], 20)[1:-1]) for axis in axes]
+    )
     found = to_pandas(reports.discount_price_grid(spark, data_dir), ["discount_bin", "price_bin"])
     assert found["n_listings"].to_dict() == cells.size().to_dict()
     np.testing.assert_allclose(found.filter(like="mean_"), cells[[*axes, "rating"]].mean())
@@ -150,7 +155,9 @@ def test_estimated_quartiles(spark, data_dir):
 
 def test_estimated_ranks(spark, data_dir):
     found = to_pandas(reports.approx_price_rank(spark, data_dir), "row_id")
-    np.testing.assert_allclose(found, expected(cleaning_sql.PRICE_PERCENT_RANK, data_dir), atol=0.005)
+    np.testing.assert_allclose(
+        found, expected(cleaning_sql.PRICE_PERCENT_RANK, data_dir), atol=0.005
+    )
 
 
 def test_estimated_distinct_counts(spark, data_dir):
@@ -163,7 +170,10 @@ def test_estimated_distinct_counts(spark, data_dir):
 
 def test_large_distinct_counts_ignore_repeats_and_order(spark):
     listings = spark.range(120_000, numPartitions=1).selectExpr(
-        "'all' AS category", "string(id) AS item_name", "string(id % 20000) AS brand", "'' AS merchant"
+        "'all' AS category",
+        "string(id) AS item_name",
+        "string(id % 20000) AS brand",
+        "'' AS merchant",
     )
     once = estimates.approx_distinct_products(listings).first()
     twice = estimates.approx_distinct_products(listings.union(listings).repartition(9)).first()

@@ -13,9 +13,10 @@ from pricewright.models.price_models import MODEL_NAMES
 from pricewright.models.trees import load_ensembles
 from pricewright.queries import cleaning_sql, models, pricing, pricing_sql, streams_sql
 from pricewright.queries.inputs import DataFolder
+from pricewright.queries.inputs_sql import LISTING_STAGES
 from pricewright.sources.versioned import VersionedFolder
 from tests import made_up
-from tests.compare import run_sql, to_pandas
+from tests.compare import least_huber_loss, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module", params=["typical_dir", "awkward_dir"])
@@ -41,7 +42,8 @@ def typical_split(spark, typical_dir):
 
 def least_squares(training, features, rows):
     def design(frame):
-        scaled = (frame[list(features)] - training[list(features)].mean()) / training[list(features)].std()
+        known = training[list(features)]
+        scaled = (frame[list(features)] - known.mean()) / known.std()
         return np.column_stack([np.ones(len(frame)), scaled])
 
     return design(rows) @ np.linalg.lstsq(design(training), training[TARGET], rcond=None)[0]
@@ -53,7 +55,11 @@ def r2(actual, predicted):
 
 def error_measures(actual, predicted):
     size = np.abs(actual - predicted)
-    return [size.mean(), np.sqrt(np.mean(size**2)), 100 * np.mean(size / np.maximum(np.abs(actual), 2**-52))]
+    return [
+        size.mean(),
+        np.sqrt(np.mean(size**2)),
+        100 * np.mean(size / np.maximum(np.abs(actual), 2**-52)),
+    ]
 
 
 def test_split_holds_out_a_fifth(spark, data_dir, rows):
@@ -108,7 +114,13 @@ def test_comparison_agrees_with_the_predictions(spark, data_dir, rows):
     training, test = rows[~rows["is_test"]], rows[rows["is_test"]]
     for name in MODEL_NAMES:
         sides = [(side[TARGET], side[f"pred_{name}"]) for side in (training, test)]
-        expected = [len(training), len(test), r2(*sides[0]), r2(*sides[1]), *error_measures(*sides[1])]
+        expected = [
+            len(training),
+            len(test),
+            r2(*sides[0]),
+            r2(*sides[1]),
+            *error_measures(*sides[1]),
+        ]
         assert compared.loc[name].tolist() == pytest.approx(expected)
 
 
@@ -117,11 +129,40 @@ def test_errors_by_category(spark, data_dir, rows):
     assert len(found) == 3 * rows["category"].nunique()
     for (name, category), measured in found.iterrows():
         members = rows[rows["category"] == category]
-        actual, predicted = members.loc[members["is_test"], TARGET], members.loc[members["is_test"], f"pred_{name}"]
-        expected = [len(members), len(actual), (actual - predicted).mean(), *error_measures(actual, predicted)]
+        test = members[members["is_test"]]
+        actual, predicted = test[TARGET], test[f"pred_{name}"]
+        expected = [
+            len(members),
+            len(actual),
+            (actual - predicted).mean(),
+            *error_measures(actual, predicted),
+        ]
         assert measured.tolist() == pytest.approx(expected, nan_ok=True)
 
 
+def test_errors_by_novelty(spark, data_dir, rows):
+    found = to_pandas(
+        models.model_errors_by_novelty(spark, data_dir), ["model", "seen_in_training"]
+    )
+    seen = ~rows.groupby(["actual_price", TARGET])["is_test"].transform("all")
+    assert len(found) == 6
+    for (name, was_seen), measured in found.iterrows():
+        test = rows[rows["is_test"] & (seen == was_seen)]
+        mae, rmse, _ = error_measures(test[TARGET], test[f"pred_{name}"])
+        assert measured.tolist() == pytest.approx([len(test), mae, rmse])
+
+
+def test_paid_ratio_has_the_least_huber_loss(spark, data_dir):
+    found = to_pandas(models.robust_price_ratio(spark, data_dir), "category")
+    clean = run_sql(f"WITH {LISTING_STAGES} SELECT * FROM clean", data_dir).to_pandas()
+    assert len(found) == clean["category"].nunique()
+    for category, members in clean.groupby("category"):
+        x, y = members["actual_price"].to_numpy(), members[TARGET].to_numpy()
+        ratio = least_huber_loss(x, y)
+        expected = [len(x), ratio, np.abs(y - ratio * x).mean()]
+        assert found.loc[category].tolist() == pytest.approx(expected, rel=1e-8)
+
+
 def test_residual_charts_count_every_test_row(spark, data_dir, rows):
     test = rows[rows["is_test"]]
     bins = to_pandas(models.residual_histogram(spark, data_dir), "bin")
@@ -133,12 +174,15 @@ def test_residual_charts_count_every_test_row(spark, data_dir, rows):
 
 def test_actual_against_predicted_shares_one_range(spark, data_dir, rows):
     test = rows[rows["is_test"]]
-    grids = to_pandas(models.actual_vs_predicted_grid(spark, data_dir), ["model", "actual_bin", "predicted_bin"])
+    grids = to_pandas(
+        models.actual_vs_predicted_grid(spark, data_dir), ["model", "actual_bin", "predicted_bin"]
+    )
     for name in MODEL_NAMES:
         both = test[[TARGET, f"pred_{name}"]].to_numpy().T
         expected, *_ = np.histogram2d(*both, 20, [[both.min(), both.max()]] * 2)
         assert grids.loc[name, "n_listings"].tolist() == expected.ravel().tolist()
-        assert grids.loc[name].iloc[0, 1:].tolist() == pytest.approx([both.min(), both.max(), r2(*both)])
+        summary = [both.min(), both.max(), r2(*both)]
+        assert grids.loc[name].iloc[0, 1:].tolist() == pytest.approx(summary)
 
 
 def test_sample_holds_distinct_test_rows(spark, data_dir, rows):
@@ -167,8 +211,14 @@ def test_ablation_refits_without_each_feature(spark, data_dir, rows):
     assert len(found) == 7
     for dropped, fit in found.iterrows():
         gone = {"log_actual_price", "price_disc_ratio"} if dropped == "engineered" else {dropped}
-        predicted = least_squares(rows, sorted(set(FEATURES) - {"rating", "rating_count"} - gone), rows)
-        expected = [len(rows), r2(rows[TARGET], predicted), error_measures(rows[TARGET], predicted)[1]]
+        predicted = least_squares(
+            rows, sorted(set(FEATURES) - {"rating", "rating_count"} - gone), rows
+        )
+        expected = [
+            len(rows),
+            r2(rows[TARGET], predicted),
+            error_measures(rows[TARGET], predicted)[1],
+        ]
         assert fit.tolist() == pytest.approx(expected)
 
 
@@ -180,7 +230,9 @@ def test_requests_get_floored_predictions_or_reasons(spark, data_dir, rows):
     assert answers.drop(index=valid.index, columns="errors").isna().all().all()
 
     priced = answers.loc[valid.index]
-    pd.testing.assert_frame_equal(priced[["category", "formula_price"]], valid[["category", "formula_price"]])
+    pd.testing.assert_frame_equal(
+        priced[["category", "formula_price"]], valid[["category", "formula_price"]]
+    )
     linear = least_squares(rows[~rows["is_test"]], FEATURES, valid)
     np.testing.assert_allclose(priced["pred_linear"], np.maximum(linear, 0), rtol=1e-4, atol=1e-3)
     assert priced[["pred_tree", "pred_forest"]].stack().between(0, rows[TARGET].max()).all()
@@ -188,7 +240,9 @@ def test_requests_get_floored_predictions_or_reasons(spark, data_dir, rows):
 
 def test_intervals_come_from_the_category_test_errors(spark, data_dir, rows):
     found = to_pandas(pricing.request_price_intervals(spark, data_dir), "request_id")
-    answers = to_pandas(pricing.score_requests(spark, data_dir).where("errors IS NULL"), "request_id")
+    answers = to_pandas(
+        pricing.score_requests(spark, data_dir).where("errors IS NULL"), "request_id"
+    )
     misses = rows.loc[rows["is_test"], "forest_residual"].abs()
     margins = answers["category"].map(misses.groupby(rows["category"]).quantile(0.9))
     margins = margins.fillna(misses.quantile(0.9))
@@ -206,7 +260,9 @@ def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows
 
     known = np.sort(run_sql(cleaning_sql.PARSE_PRICES, data_dir)["actual_price"].drop_null())
     below, up_to = (known.searchsorted(offers["actual_price"], side) for side in ("left", "right"))
-    np.testing.assert_allclose(found["price_rank"], np.minimum(1, (below + up_to + 1) / 2 / len(known)))
+    np.testing.assert_allclose(
+        found["price_rank"], np.minimum(1, (below + up_to + 1) / 2 / len(known))
+    )
     offers = offers.join(found[["rating", "rating_count"]])
     linear = least_squares(rows[~rows["is_test"]], FEATURES, offers)
     np.testing.assert_allclose(found["pred_linear"], linear, rtol=1e-4, atol=1e-3)

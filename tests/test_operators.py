@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +21,7 @@ from pricewright.operators.moments import Moments, moments_by
 from pricewright.operators.quantiles import exact_quantiles, value_counts
 from pricewright.operators.ranks import with_approx_percent_rank, with_percent_rank, with_rank_among
 from pricewright.operators.running_totals import running_totals
-from tests.compare import assert_same_rows, to_pandas
+from tests.compare import as_table, assert_same_rows, least_huber_loss, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +39,10 @@ def skewed():
     )
 
 
-def as_table(spark, frame):
-    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
-
-
 def values_table(spark, values):
-    return local_table(spark, [("all", float(value)) for value in values], "part STRING, value DOUBLE")
+    return local_table(
+        spark, [("all", float(value)) for value in values], "part STRING, value DOUBLE"
+    )
 
 
 def test_running_totals_follow_each_group(spark, skewed, either_plan):
@@ -90,7 +87,13 @@ def test_estimated_rank_is_close_and_monotone(spark, skewed, size):
 
 @pytest.mark.parametrize(
     "values, bins",
-    [([0, 1, 5, 10], 5), ([7, 7], 4), (np.arange(31, 50) / 10, 18), ([-1, -0.0, 0.0, 1], 2), ([1, 2], 1)],
+    [
+        ([0, 1, 5, 10], 5),
+        ([7, 7], 4),
+        (np.arange(31, 50) / 10, 18),
+        ([-1, -0.0, 0.0, 1], 2),
+        ([1, 2], 1),
+    ],
 )
 def test_histogram_closes_only_its_last_bin(spark, values, bins):
     found = to_pandas(histogram(values_table(spark, values), "value", bins), "bin")
@@ -118,7 +121,9 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, either_plan):
         kept = kept[inside]
     found = trim_until_stable(values_table(spark, values), "value", "part").first()
     assert trims > 2
-    assert found[1:] == pytest.approx((110, len(kept), trims, min(kept), np.median(kept), max(kept)))
+    assert found[1:] == pytest.approx(
+        (110, len(kept), trims, min(kept), np.median(kept), max(kept))
+    )
 
 
 def test_correlations_use_complete_pairs_and_survive_constants(spark, skewed):
@@ -141,20 +146,6 @@ def test_moments_of_groups_add_up(spark, skewed):
     np.testing.assert_allclose(whole.covariance, frame[columns].cov(ddof=0))
 
 
-def least_huber_loss(x, y):
-    """The middle of the slopes at which the loss is flat, by bisection from both sides."""
-
-    def edge(is_below):
-        low, high = -1e4, 1e4
-        for _ in range(200):
-            middle = (low + high) / 2
-            pull = np.sum(x * np.clip(y - middle * x, -10, 10))
-            low, high = (middle, high) if is_below(pull) else (low, middle)
-        return low
-
-    return (edge(lambda pull: pull > 0) + edge(lambda pull: pull >= 0)) / 2
-
-
 def test_huber_slope_has_the_least_loss(spark, either_plan):
     rng = np.random.default_rng(2)
     list_prices = rng.lognormal(5, 1, 200).round(2)
@@ -168,9 +159,12 @@ def test_huber_slope_has_the_least_loss(spark, either_plan):
         "single": (np.array([8.0]), np.array([6.0])),
     }
     points = [(name, *point, 1) for name, (x, y) in groups.items() for point in zip(x, y)]
-    table = local_table(spark, [*points, ("zero", 0.0, -1.0, 1)], "g STRING, x DOUBLE, y DOUBLE, n INT")
+    table = local_table(
+        spark, [*points, ("zero", 0.0, -1.0, 1)], "g STRING, x DOUBLE, y DOUBLE, n INT"
+    )
     expected = {name: least_huber_loss(x, y) for name, (x, y) in groups.items()}
-    assert dict(huber_slopes(table, "x", "y", "g", 10).collect()) == pytest.approx(expected, rel=1e-9, abs=0)
+    found = dict(huber_slopes(table, "x", "y", "g", 10).collect())
+    assert found == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 @pytest.mark.parametrize("total, held", [(0, 0), (1, 1), (11, 3), (15, 3), (200_001, 40_001)])
@@ -179,7 +173,9 @@ def test_held_out_share_is_exact(spark, total, held):
     assert rows.where(sampling.hold_out(rows, "id", 0.2, "test")).count() == held
 
 
-@pytest.mark.parametrize("total, sizes", [(3, [1, 1, 1, 0, 0]), (50_002, [10_001] * 2 + [10_000] * 3)])
+@pytest.mark.parametrize(
+    "total, sizes", [(3, [1, 1, 1, 0, 0]), (50_002, [10_001] * 2 + [10_000] * 3)]
+)
 def test_folds_have_exact_sizes(spark, total, sizes):
     rows = spark.range(total)
     fold, announced = sampling.assign_folds(rows, "id", 5)

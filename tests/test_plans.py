@@ -62,11 +62,15 @@ def test_study_summary_describes_what_was_written(spark, typical_dir, unbroken):
     valid = run_sql(pricing_sql.VALIDATE_REQUESTS, typical_dir)["is_valid"].to_pylist()
     assert (summary.requests_priced, summary.requests_rejected) == (sum(valid), valid.count(False))
     scores = read_output(spark, output_dir / "reports/train_and_compare_models").collect()
-    assert (summary.best_test_r2, summary.best_model) == max((row.test_r2, row.model) for row in scores)
+    assert (summary.best_test_r2, summary.best_model) == max(
+        (row.test_r2, row.model) for row in scores
+    )
     assert len(list((output_dir / "reports").iterdir())) == 14
 
 
-def test_a_stopped_study_resumes_without_redoing_or_doubling(study, unbroken, awkward_dir, tmp_path, failing_commit):
+def test_a_stopped_study_resumes_without_redoing_or_doubling(
+    study, unbroken, awkward_dir, tmp_path, failing_commit
+):
     for table in ("raw", "clean", "models", "priced_requests"):
         with failing_commit(table):
             study(tmp_path)
@@ -84,7 +88,9 @@ def test_another_session_loads_the_models(spark, awkward_dir, unbroken, tmp_path
     rows = saved.predictions.drop("pred_linear", "pred_tree", "pred_forest")
     assert_same_rows(saved.models.predict(rows), saved.predictions)
 
-    predicted = score_offers(DataFolder(session, awkward_dir).table("listing_updates"), saved, tmp_path)
+    predicted = score_offers(
+        DataFolder(session, awkward_dir).table("listing_updates"), saved, tmp_path
+    )
     set_aside = read_output(session, tmp_path / "unpriceable_offers")
     assert predicted.count() + set_aside.where("reason IS NOT NULL").count() == 150
 
@@ -95,7 +101,9 @@ def test_reports_are_replaced_and_equal_their_queries(spark, awkward_dir, tmp_pa
     write_listing_reports(data.listings.limit(9), clean.limit(5), tmp_path / "reports")
     write_listing_reports(data.listings, clean, tmp_path / "reports")
     for folder in (tmp_path / "reports").iterdir():
-        assert_same_rows(read_output(spark, folder), getattr(reports, folder.name)(spark, awkward_dir))
+        assert_same_rows(
+            read_output(spark, folder), getattr(reports, folder.name)(spark, awkward_dir)
+        )
 
 
 def test_merges_can_be_split_repeated_and_stopped(spark, awkward_dir, tmp_path, failing_commit):
@@ -114,7 +122,9 @@ def test_merges_can_be_split_repeated_and_stopped(spark, awkward_dir, tmp_path,
     assert_same_rows(store.quarantined().select("update_id"), strays)
 
 
-def test_refresh_equals_preparing_anew_and_can_be_repeated(spark, awkward_dir, tmp_path, failing_commit):
+def test_refresh_equals_preparing_anew_and_can_be_repeated(
+    spark, awkward_dir, tmp_path, failing_commit
+):
     data = DataFolder(spark, awkward_dir)
     rules, store = data.table("category_rules"), ListingStore(spark, tmp_path / "store")
     store.create(data.listings)
@@ -127,11 +137,15 @@ def test_refresh_equals_preparing_anew_and_can_be_repeated(spark, awkward_dir, t
         changes = refresh_clean_listings(store, rules, tmp_path)
         assert_same_rows(changes, run_sql(cleaning_sql.REFRESH_CLEAN_LISTINGS, awkward_dir))
     assert len(commits(tmp_path / "clean")) == 2
-    assert_same_rows(read_output(spark, tmp_path / "clean"), prepare(store.read(), data.classifier).clean)
+    assert_same_rows(
+        read_output(spark, tmp_path / "clean"), prepare(store.read(), data.classifier).clean
+    )
 
 
 def test_commands_chain_through_their_outputs(spark, typical_dir, feed_dir, tmp_path, capsys):
-    requests, updates = (f"{typical_dir}/{name}.parquet" for name in ("price_requests", "listing_updates"))
+    requests, updates = (
+        f"{typical_dir}/{name}.parquet" for name in ("price_requests", "listing_updates")
+    )
     for command in (
         f"load --feeds {feed_dir} --output {tmp_path}",
         f"train --listings {tmp_path}/raw --output {tmp_path} --leak-free",
@@ -143,6 +157,11 @@ def test_commands_chain_through_their_outputs(spark, typical_dir, feed_dir, tmp_
     ):
         cli.main(command.split())
     assert "Laptops" in capsys.readouterr().out
-    assert_same_rows(*(read_output(spark, folder / "priced_requests") for folder in (tmp_path, tmp_path / "live")))
+    assert_same_rows(
+        *(
+            read_output(spark, folder / "priced_requests")
+            for folder in (tmp_path, tmp_path / "live")
+        )
+    )
     assert read_output(spark, tmp_path / "clean_changes").count() > 0
     assert read_output(spark, tmp_path / "counts").count() == 15

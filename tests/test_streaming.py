@@ -1,4 +1,4 @@
-"""Continuous jobs fed in shuffled pieces, with copies in later batches and stops between commits."""
+"""Continuous jobs fed in shuffled pieces, with late copies and with stops between commits."""
 
 import random
 
@@ -17,7 +17,11 @@ from pricewright.streaming.pricing import ModelErrors, RequestErrors, RequestSco
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import write_table
 
-SCHEMAS = {"listings": LISTING_SCHEMA, "listing_updates": UPDATE_SCHEMA, "price_requests": REQUEST_SCHEMA}
+SCHEMAS = {
+    "listings": LISTING_SCHEMA,
+    "listing_updates": UPDATE_SCHEMA,
+    "price_requests": REQUEST_SCHEMA,
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +61,9 @@ def assert_matches_sql(rows, sql, data):
 def test_updates_are_cleaned_or_quarantined_once(data, run_roughly):
     shrinking = iter(range(1000, 0, -200))
     job = run_roughly(
-        lambda output: UpdateCleaner(data.listings.limit(next(shrinking, 1)), data.classifier, output),
+        lambda output: UpdateCleaner(
+            data.listings.limit(next(shrinking, 1)), data.classifier, output
+        ),
         "listing_updates",
         "clean_updates",
     )
@@ -72,30 +78,40 @@ def test_late_versions_never_win(spark, data, run_roughly):
         return job
 
     store = run_roughly(new_job, "listing_updates", "updates").store
-    assert_matches_sql(store.read().select(*VERSION_COLUMNS), cleaning_sql.MERGE_LISTING_UPDATES, data)
+    assert_matches_sql(
+        store.read().select(*VERSION_COLUMNS), cleaning_sql.MERGE_LISTING_UPDATES, data
+    )
     assert store.pending_batches() == 1
     strays = data.table("listing_updates").where("row_id IS NULL").select("update_id").distinct()
     assert_same_rows(store.quarantined().select("update_id"), strays)
 
 
 def test_the_trim_follows_the_arriving_listings(data, run_roughly):
-    job = run_roughly(lambda output: CategoryPrices(data.classifier, output), "listings", "category_prices")
+    job = run_roughly(
+        lambda output: CategoryPrices(data.classifier, output), "listings", "category_prices"
+    )
     assert_matches_sql(job.report.read(), streams_sql.STREAM_CATEGORY_PRICES, data)
 
 
 def test_late_offers_correct_their_day(data, run_roughly):
-    job = run_roughly(lambda output: DailyPrices(data.classifier, output), "listing_updates", "daily_prices")
+    job = run_roughly(
+        lambda output: DailyPrices(data.classifier, output), "listing_updates", "daily_prices"
+    )
     assert_matches_sql(job.report.read(), streams_sql.STREAM_DAILY_PRICES, data)
 
 
 def test_requests_are_counted_once(spark, data, run_roughly):
-    job = run_roughly(lambda output: RequestErrors(spark, output), "price_requests", "request_errors")
+    job = run_roughly(
+        lambda output: RequestErrors(spark, output), "price_requests", "request_errors"
+    )
     assert_matches_sql(job.report.read(), streams_sql.STREAM_REQUEST_ERRORS, data)
 
 
 def test_streamed_answers_equal_the_batch_ones(spark, data, run_roughly):
     saved = data.saved_models()
-    job = run_roughly(lambda output: RequestScorer(saved, output), "price_requests", "priced_requests")
+    job = run_roughly(
+        lambda output: RequestScorer(saved, output), "price_requests", "priced_requests"
+    )
     expected = pricing.score_requests(spark, data.path)
     assert_same_rows(answers(job.priced.read(), job.rejected.read()), expected)
     assert_same_rows(streams.stream_score_requests(spark, data.path), expected)
@@ -104,7 +120,8 @@ def test_streamed_answers_equal_the_batch_ones(spark, data, run_roughly):
 def test_daily_errors_are_those_of_the_batch_predictions(spark, data, run_roughly):
     saved = data.saved_models()
     job = run_roughly(lambda output: ModelErrors(saved, output), "listing_updates", "model_errors")
-    days = data.table("listing_updates").selectExpr("update_id", "date(seen_at) AS seen_day").distinct()
+    updates = data.table("listing_updates")
+    days = updates.selectExpr("update_id", "date(seen_at) AS seen_day").distinct()
     predicted = pricing.predict_new_listings(spark, data.path).join(days.dropna(), "update_id")
     expected = by_model(predicted, "seen_day").groupBy("seen_day", "model").agg(
         F.count("*").alias("n_updates"),

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 from pricewright.limits import BROADCAST_NODES
@@ -12,7 +11,7 @@ from pricewright.models.trees import TreeSettings, grow_ensembles, load_ensemble
 from pricewright.models.trees.branch import choose_features, grow_branch
 from pricewright.models.trees.crown import Crown
 from pricewright.models.trees.nodes import descend
-from tests.compare import assert_same_rows, to_pandas
+from tests.compare import as_table, assert_same_rows, to_pandas
 
 FEATURES = ["a", "b", "noise"]
 FOREST = TreeSettings(n_trees=6, feature_share=0.7, resample=True)
@@ -26,10 +25,6 @@ def examples():
     return pd.DataFrame({"id": np.arange(700), "a": a, "b": b, "noise": rng.random(700), "y": y})
 
 
-def as_table(spark, frame):
-    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
-
-
 def grow(rows, settings, **options):
     return grow_ensembles(rows, FEATURES, "y", "id", {"model": settings}, **options)["model"]
 
@@ -102,7 +97,9 @@ def test_leaves_predict_the_mean_of_their_rows(spark, examples, either_plan):
 
 
 def test_rows_that_cannot_be_told_apart_form_one_leaf(spark, examples, tight_limits):
-    copies = examples.assign(**{name: examples[name].where(examples["id"] % 3 > 0, -1) for name in FEATURES})
+    copies = examples.assign(
+        **{name: examples[name].where(examples["id"] % 3 > 0, -1) for name in FEATURES}
+    )
     rows = as_table(spark, copies.assign(y=copies["y"] + 1000 * (copies["a"] < 0)))
     tree = grow(rows, TreeSettings(max_depth=3))
     predicted = to_pandas(tree.predict(rows.where("a < 0"), "id", "prediction"))
@@ -121,7 +118,9 @@ def test_forest_is_accurate_and_ignores_partitioning(spark, examples, either_pla
     assert forest.importances[0] > forest.importances[1] > forest.importances[2]
 
 
-def test_a_reloaded_forest_predicts_the_same_however_it_travels(spark, examples, tight_limits, tmp_path):
+def test_a_reloaded_forest_predicts_the_same_however_it_travels(
+    spark, examples, tight_limits, tmp_path
+):
     rows, path = as_table(spark, examples), str(tmp_path / "forest")
     grown = grow(rows, FOREST, path=path)
     assert grown.largest_crown > 1

@@ -7,7 +7,6 @@ Here each row gets a draw from its unique integer key, and the rows with the low
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -30,42 +29,31 @@ def deal(
 
     Returns an expression for a row's part, from 0, and the sizes. The rows are neither sorted nor
     shuffled: the draw at which a part ends is found digit by digit, from counts of the draws'
-    leading bits. Each pass narrows it 4096-fold and returns at most 4096 counts per part.
+    leading bits. Each pass narrows it 4096-fold and returns at most 4096 counts.
     """
-    drawn = rows.select(draws.alias("_draw"))
-    shift = 64 - _DIGIT_BITS
+    drawn, shift = rows.select(draws.alias("_draw")), 64 - _DIGIT_BITS
     counts = _count_by_prefix(drawn, shift)
     sizes = list(part_sizes(sum(count for _, count in counts)))
-    ends = list(accumulate(sizes))[:-1]
-
-    last_draws: dict[int, int] = {}
-    searches = {end: (end, counts) for end in ends if end > 0}
-    while searches:
-        narrowed = {}
-        for end, (rank, candidates) in searches.items():
-            reached = list(accumulate(count for _, count in candidates))
-            place = bisect_left(reached, rank)
-            prefix, count = candidates[place]
-            if reached[place] == rank or shift == 0:
-                last_draws[end] = ((prefix + 1) << shift) - 1
-            else:
-                narrowed[end] = (rank - reached[place] + count, prefix)
-        if not narrowed:
-            break
-        prefixes = [prefix for _, prefix in narrowed.values()]
-        digit_bits = min(shift, _DIGIT_BITS)
-        nearby = drawn.where(F.shiftright("_draw", shift).isin(prefixes))
-        shift -= digit_bits
-        counts = _count_by_prefix(nearby, shift)
-        searches = {
-            end: (rank, [entry for entry in counts if entry[0] >> digit_bits == prefix])
-            for end, (rank, prefix) in narrowed.items()
-        }
-
-    passed = [(draws > last_draws[end]).cast("int") if end else F.lit(1) for end in ends]
+    passed = [
+        (draws > _cutoff(drawn, end, counts, shift)).cast("int") if end else F.lit(1)
+        for end in accumulate(sizes[:-1])
+    ]
     return sum(passed, F.lit(0)), sizes
 
 
+def _cutoff(drawn: DataFrame, rank: int, counts: list[tuple[int, int]], shift: int) -> int:
+    """A number that exactly `rank` draws do not exceed, given their `counts` by prefix."""
+    for prefix, count in counts:
+        if rank <= count:
+            break
+        rank -= count
+    if rank == count or shift == 0:
+        return ((prefix + 1) << shift) - 1
+    nearby = drawn.where(F.shiftright("_draw", shift) == prefix)
+    finer = max(0, shift - _DIGIT_BITS)
+    return _cutoff(nearby, rank, _count_by_prefix(nearby, finer), finer)
+
+
 def _count_by_prefix(drawn: DataFrame, shift: int) -> list[tuple[int, int]]:
     counts = drawn.groupBy(F.shiftright("_draw", shift)).count().toArrow()
     return sorted(zip(*(column.to_pylist() for column in counts.columns)))

@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.listings.cleaning import PRICE_COLUMNS, with_reason
+from pricewright.listings.cleaning import with_reason
 from pricewright.listings.ratings import with_rating, with_rating_count
 from pricewright.models.features import FEATURES, HAS_ALL_FEATURES, TARGET
 from pricewright.models.saved import SavedModels
 from pricewright.operators.ranks import with_rank_among
+from pricewright.sources.tables import require_columns
+
+OFFER_COLUMNS = (
+    "update_id",
+    "row_id",
+    "seen_at",
+    "amount_max",
+    "amount_min",
+    "item_condition",
+    "categories",
+)
 
 
 def screen_offers(updates: DataFrame, saved: SavedModels) -> DataFrame:
     """Parse and classify offers. `reason` says why the models cannot price one, or is null."""
-    classified = saved.classifier.classify(with_reason(updates, saved.bounds))
+    require_columns(updates, OFFER_COLUMNS, "updates")
+    judged = with_reason(updates.select(*OFFER_COLUMNS), saved.bounds)
+    classified = saved.classifier.classify(judged)
     reason = f"""CASE
         WHEN reason IS NOT NULL THEN reason
         WHEN NOT {HAS_ALL_FEATURES} THEN 'no_log_price'
         WHEN category_encoded IS NULL THEN 'unknown_category'
     END"""
-    return classified.withColumn("category_encoded", saved.menu.code("category")).select(
-        "update_id",
-        "row_id",
-        "seen_at",
-        "amount_max",
-        "amount_min",
-        "item_condition",
-        *PRICE_COLUMNS,
-        "category",
-        "category_encoded",
-        F.expr(reason).alias("reason"),
-    )
+    encoded = classified.withColumn("category_encoded", saved.menu.code("category"))
+    return encoded.withColumn("reason", F.expr(reason)).drop("categories")
 
 
 def unpriceable_offers(screened: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.literals import sql_double
+from pricewright.functions.literals import sql_doubles
 from pricewright.functions.parsing import parse_integer, parse_number
 from pricewright.functions.prices import formula_price
 from pricewright.listings.categories import CategoryMenu
@@ -32,11 +32,10 @@ class FieldRule:
     low: int
     high: int | None = None
 
-    def accepts(self, value: str) -> str:
-        """SQL that is true for a parsed value in range."""
-        return f"{value} >= {self.low}" + (
-            "" if self.high is None else f" AND {value} <= {self.high}"
-        )
+    def accepted(self, value: str) -> Column:
+        """A parsed value if it is in range, else null."""
+        not_too_high = "true" if self.high is None else f"{value} <= {self.high}"
+        return F.expr(f"IF({value} >= {self.low} AND {not_too_high}, {value}, NULL)")
 
 
 FIELD_RULES = {
@@ -51,31 +50,32 @@ _PRICE_TOLERANCE = 1e-7
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Replace each typed field with its value, or with null if it breaks its rule."""
+    """Replace each typed field with its value, or with null if it breaks its rule.
+
+    Adds `errors`, the names of the failing fields, and `typed`, the texts as they came. Both are
+    null for a valid request.
+    """
     require_columns(requests, ["request_id", *FIELD_RULES], "requests")
-    typed = requests.withColumnsRenamed({name: f"typed_{name}" for name in FIELD_RULES})
-    parsed = evaluate_once(
-        typed, {name: rule.parse(f"typed_{name}") for name, rule in FIELD_RULES.items()}
+    typed = requests.withColumn("typed", F.struct(*FIELD_RULES)).drop(*FIELD_RULES)
+    values = {name: rule.parse(f"typed.{name}") for name, rule in FIELD_RULES.items()}
+    accepted = {name: rule.accepted(name) for name, rule in FIELD_RULES.items()}
+    failing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in FIELD_RULES)
+    return (
+        evaluate_once(typed, values)
+        .withColumns(accepted)
+        .withColumn("errors", F.expr(f"nullif(concat_ws(',', {failing}), '')"))
+        .withColumn("typed", F.expr("IF(errors IS NULL, NULL, typed)"))
     )
-    accepted = {
-        name: F.expr(f"IF({rule.accepts(name)}, {name}, NULL)")
-        for name, rule in FIELD_RULES.items()
-    }
-    return parsed.withColumns(accepted).select(requests.columns)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """One parsed row per `request_id`, with `errors` naming its failing fields, or null if none."""
-    parsed = parse_requests(requests).select("request_id", *FIELD_RULES)
-    failing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in FIELD_RULES)
-    return parsed.dropDuplicates(["request_id"]).selectExpr(
-        "*", f"nullif(concat_ws(',', {failing}), '') AS errors"
-    )
+    """`parse_requests` with one row per request, however often it was sent."""
+    return parse_requests(requests).select("request_id", *FIELD_RULES, "errors", "typed").distinct()
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
-    """The id and `errors` of each invalid request."""
-    return checked.where("errors IS NOT NULL").select("request_id", "errors")
+    """Each invalid request with its `errors` and the texts that were typed."""
+    return checked.where("errors IS NOT NULL").select("request_id", "errors", "typed.*")
 
 
 def request_features(checked: DataFrame, menu: CategoryMenu) -> DataFrame:
@@ -99,7 +99,7 @@ def priced_requests(checked: DataFrame, saved: SavedModels) -> DataFrame:
 
 def answers(priced: DataFrame, rejected: DataFrame) -> DataFrame:
     """Priced and rejected requests as one table, with nulls where a column does not apply."""
-    return rejected.unionByName(priced, allowMissingColumns=True)
+    return rejected.select("request_id", "errors").unionByName(priced, allowMissingColumns=True)
 
 
 def market_position(checked: DataFrame, clean: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
     margins = dict(collect_summary(by_category.agg(quantile("miss", coverage)), "categories"))
     if untested := set(saved.menu.categories) - set(margins):
         margins |= dict.fromkeys(untested, *exact_quantiles(misses, "miss", [coverage]))
-    margin_list = ", ".join(sql_double(margins[name]) for name in saved.menu.categories)
+    by_code = sql_doubles(margins[name] for name in saved.menu.categories)
 
     predicted = saved.models.forest.predict(
         request_features(checked, saved.menu), "request_id", "price"
@@ -152,7 +152,7 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
         "request_id",
         "category",
         "IF(price < 0, 0, price) AS pred_forest",
-        f"double(get(array({margin_list}), category_encoded)) AS margin",
+        f"get({by_code}, category_encoded) AS margin",
     ).selectExpr(
         "*",
         "IF(pred_forest < margin, 0, pred_forest - margin) AS low_price",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pricewright.sources.tables import read_table, stream_parquet, table_path
 from pricewright.sources.versioned import VersionedFolder
 from pricewright.sources.workspace import stored, work_root
 
+# Queries on different threads share one model folder, which takes one writer at a time.
+_TRAINING = threading.RLock()
+
 
 class DataFolder:
     """A folder of `<table>.parquet` files: listings, their updates, keyword rules and requests."""
@@ -74,12 +78,14 @@ class DataFolder:
 
     def train_models(self) -> SavedModels:
         """Train the three models now, and save them where `saved_models` looks."""
-        return SavedModels.train(self.prepared(), self.classifier.rules, self._model_dir)
+        with _TRAINING:
+            return SavedModels.train(self.prepared(), self.classifier.rules, self._model_dir)
 
     def saved_models(self) -> SavedModels:
         """The models that this application has saved for these very files, trained if need be."""
-        version = VersionedFolder(self.spark, self._model_dir).latest()
-        return self.train_models() if version is None else SavedModels(self.spark, version)
+        with _TRAINING:
+            version = VersionedFolder(self.spark, self._model_dir).latest()
+            return self.train_models() if version is None else SavedModels(self.spark, version)
 
     @cached_property
     def _model_dir(self) -> str:

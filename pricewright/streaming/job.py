@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,10 @@ class StreamJob(ABC):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch. Called again for the same batch, it must not write it twice."""
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """Keep just the rows and columns that the job uses, before any is shuffled or stored."""
+        return stream
+
     def stage(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
         """Compute the batch once, so that `handle` may read it any number of times."""
         return stored_briefly(self.spark, batch)
@@ -51,6 +55,7 @@ class StreamJob(ABC):
             with self.stage(batch, batch_id) as staged:
                 self.handle(staged, batch_id)
 
+        stream = self.narrow(stream)
         if self.id_column:
             stream = _without_copies(stream, self.id_column)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -85,7 +90,7 @@ def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
 def accumulate(
     table: VersionedTable,
     batch_id: int,
-    contributions: Callable[[], DataFrame],
+    contributions: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, str],
     derived: Sequence[str] = (),
@@ -97,7 +102,7 @@ def accumulate(
     """
     if table.has(batch_id):
         return table.read_versions([batch_id])
-    rows = contributions().select(*keys, *measures)
+    rows = contributions.select(*keys, *measures)
     if batch_id > 0:
         rows = rows.unionByName(table.read_versions([batch_id - 1]).select(*keys, *measures))
     totals = rows.groupBy(*keys).agg(

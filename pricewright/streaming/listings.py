@@ -71,11 +71,14 @@ class CategoryPrices(StreamJob):
         self.report = self.table("category_prices")
         self._counts = self.table("price_counts")
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return priced_listings(stream).select("categories", "discounted_price")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         counts = accumulate(
             self._counts,
             batch_id,
-            lambda: self.classifier.classify(priced_listings(batch)).withColumn("n", F.lit(1)),
+            self.classifier.classify(batch).withColumn("n", F.lit(1)),
             keys=["category", "discounted_price"],
             measures={"n": "sum"},
         )
@@ -100,11 +103,26 @@ class DailyPrices(StreamJob):
         self.classifier = classifier
         self.report = self.table("daily_prices")
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        priced = priced_listings(stream.where("seen_at IS NOT NULL"))
+        return priced.select(
+            "update_id", "seen_at", "categories", "discounted_price", "discount_percentage"
+        )
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        contributions = self.classifier.classify(batch).selectExpr(
+            "date(seen_at) AS seen_day",
+            "category",
+            "1L AS n_updates",
+            "discounted_price AS price_total",
+            "discounted_price AS min_price",
+            "discounted_price AS max_price",
+            "discount_percentage AS discount_total",
+        )
         accumulate(
             self.report,
             batch_id,
-            lambda: self._contributions(batch),
+            contributions,
             keys=["seen_day", "category"],
             measures={
                 "n_updates": "sum",
@@ -118,15 +136,3 @@ class DailyPrices(StreamJob):
                 "discount_total / n_updates AS mean_discount",
             ],
         )
-
-    def _contributions(self, batch: DataFrame) -> DataFrame:
-        priced = priced_listings(batch.where("seen_at IS NOT NULL"))
-        return self.classifier.classify(priced).selectExpr(
-            "date(seen_at) AS seen_day",
-            "category",
-            "1L AS n_updates",
-            "discounted_price AS price_total",
-            "discounted_price AS min_price",
-            "discounted_price AS max_price",
-            "discount_percentage AS discount_total",
-        )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.models.evaluation import by_model
 from pricewright.models.saved import SavedModels
-from pricewright.pricing.offers import predict_offers, screen_offers
+from pricewright.pricing.offers import OFFER_COLUMNS, predict_offers, screen_offers
 from pricewright.pricing.requests import (
     FIELD_RULES,
-    check_requests,
     parse_requests,
     priced_requests,
     rejected_requests,
@@ -28,41 +27,41 @@ class RequestScorer(StreamJob):
         self.priced = self.table("priced_requests")
         self.rejected = self.table("rejected_requests")
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return parse_requests(stream).drop("submitted_at")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_requests(batch)
-        self.rejected.append(rejected_requests(checked), batch_id)
-        self.priced.append(
-            priced_requests(checked, self.saved), batch_id, models=self.saved.version.name
-        )
+        self.rejected.append(rejected_requests(batch), batch_id)
+        prices = priced_requests(batch, self.saved)
+        self.priced.append(prices, batch_id, models=self.saved.version.name)
 
 
 class RequestErrors(StreamJob):
     """Keeps `report`, the requests and failed fields per hour, to notice a broken sender."""
 
     id_column = "request_id"
+    _COUNTED = {
+        "n_requests": "true",
+        "n_invalid": "errors IS NOT NULL",
+        **{f"bad_{name}": f"{name} IS NULL" for name in FIELD_RULES},
+    }
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.report = self.table("request_errors")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        counted = {
-            "n_requests": "true",
-            "n_invalid": " OR ".join(f"{name} IS NULL" for name in FIELD_RULES),
-            **{f"bad_{name}": f"{name} IS NULL" for name in FIELD_RULES},
-        }
-        accumulate(
-            self.report,
-            batch_id,
-            lambda: parse_requests(batch.where("submitted_at IS NOT NULL")).selectExpr(
-                "date(submitted_at) AS request_day",
-                "hour(submitted_at) AS request_hour",
-                *(f"bigint({condition}) AS {name}" for name, condition in counted.items()),
-            ),
-            keys=["request_day", "request_hour"],
-            measures=dict.fromkeys(counted, "sum"),
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return parse_requests(stream.where("submitted_at IS NOT NULL")).selectExpr(
+            "request_id",
+            "date(submitted_at) AS request_day",
+            "hour(submitted_at) AS request_hour",
+            *(f"int({condition}) AS {name}" for name, condition in self._COUNTED.items()),
         )
 
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        keys = ["request_day", "request_hour"]
+        accumulate(self.report, batch_id, batch, keys, dict.fromkeys(self._COUNTED, "sum"))
+
 
 class ModelErrors(StreamJob):
     """Keeps `report`, each saved model's errors on newly seen offers, day by day."""
@@ -74,29 +73,29 @@ class ModelErrors(StreamJob):
         self.saved = saved
         self.report = self.table("model_errors")
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.where("seen_at IS NOT NULL").select(*OFFER_COLUMNS)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        totals = {
+            "n_updates": "1L",
+            "error_total": "error",
+            "size_total": "abs(error)",
+            "square_total": "error * error",
+        }
+        predictions = predict_offers(screen_offers(batch, self.saved), self.saved)
+        contributions = by_model(predictions, "date(seen_at) AS seen_day").selectExpr(
+            "*", *(f"{value} AS {name}" for name, value in totals.items())
+        )
         accumulate(
             self.report,
             batch_id,
-            lambda: self._contributions(batch),
+            contributions,
             keys=["seen_day", "model"],
-            measures=dict.fromkeys(
-                ["n_updates", "error_total", "size_total", "square_total"], "sum"
-            ),
+            measures=dict.fromkeys(totals, "sum"),
             derived=[
                 "error_total / n_updates AS mean_residual",
                 "size_total / n_updates AS mae",
                 "sqrt(square_total / n_updates) AS rmse",
             ],
         )
-
-    def _contributions(self, batch: DataFrame) -> DataFrame:
-        screened = screen_offers(batch.where("seen_at IS NOT NULL"), self.saved)
-        return by_model(predict_offers(screened, self.saved), "seen_at").selectExpr(
-            "date(seen_at) AS seen_day",
-            "model",
-            "1L AS n_updates",
-            "error AS error_total",
-            "abs(error) AS size_total",
-            "error * error AS square_total",
-        )

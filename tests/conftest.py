@@ -11,6 +11,14 @@ from pricewright.session import build_session
 from pricewright.sources.versioned import VersionedFolder
 from tests import made_up
 
+# Limits so low that small tables take the plans meant for huge ones.
+TIGHT_LIMITS = {
+    limits.TASK_ROWS: 60,
+    limits.BROADCAST_ROWS: 8,
+    limits.BROADCAST_NODES: 500,
+    limits.INLINE_RULES: 2,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +26,10 @@ def spark():
         "pricewright-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,17 +39,10 @@ def spark():
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the plans meant for huge ones."""
-    values = {
-        limits.TASK_ROWS: 60,
-        limits.BROADCAST_ROWS: 8,
-        limits.BROADCAST_NODES: 500,
-        limits.INLINE_RULES: 2,
-    }
-    for limit, value in values.items():
+    for limit, value in TIGHT_LIMITS.items():
         spark.conf.set(limit.setting, value)
     yield
-    for limit in values:
+    for limit in TIGHT_LIMITS:
         spark.conf.unset(limit.setting)
 
 

@@ -1,5 +1,7 @@
 """Every query whose result is stated in SQL returns just that, on every kind of data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricewright.queries import (
@@ -15,6 +17,7 @@ from pricewright.queries import (
     streams_sql,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import TIGHT_LIMITS
 
 STATEMENTS = {
     cleaning: cleaning_sql,
@@ -23,24 +26,42 @@ STATEMENTS = {
     pricing: pricing_sql,
     streams: streams_sql,
 }
-pytestmark = pytest.mark.parametrize(
-    "query, sql",
-    [
-        pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-        for queries, statements in STATEMENTS.items()
-        for name, sql in vars(statements).items()
-        if name.isupper() and hasattr(queries, name.lower())
-    ],
-)
+STATED = {
+    name.lower(): (getattr(queries, name.lower()), sql)
+    for queries, statements in STATEMENTS.items()
+    for name, sql in vars(statements).items()
+    if name.isupper() and hasattr(queries, name.lower())
+}
+SITUATIONS = {
+    "typical": ("typical_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward under tight limits": ("awkward_dir", TIGHT_LIMITS),
+    "unpriced": ("unpriced_dir", {}),
+}
 
 
-def test_typical_tables(spark, typical_dir, query, sql):
-    assert_same_rows(query(spark, typical_dir), run_sql(sql, typical_dir))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run several at a time because each mostly waits for tiny stages."""
 
+    def run(name, data_dir, limits):
+        session = spark.newSession()
+        for limit, value in limits.items():
+            session.conf.set(limit.setting, value)
+        query, sql = STATED[name]
+        return query(session, data_dir).toArrow(), run_sql(sql, data_dir)
 
-def test_awkward_tables(spark, awkward_dir, either_plan, query, sql):
-    assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool, running = ThreadPoolExecutor(6), {}
+    for case in selected:
+        folder, limits = SITUATIONS[case["situation"]]
+        result = pool.submit(run, case["name"], request.getfixturevalue(folder), limits)
+        running[case["name"], case["situation"]] = result
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-def test_no_priced_listings(spark, unpriced_dir, query, sql):
-    assert_same_rows(query(spark, unpriced_dir), run_sql(sql, unpriced_dir))
+@pytest.mark.parametrize("situation", SITUATIONS)
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_sql_states(results, name, situation):
+    assert_same_rows(*results[name, situation].result())

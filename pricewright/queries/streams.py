@@ -6,15 +6,21 @@ from pricewright.pricing.requests import answers
 from pricewright.queries.inputs import DataFolder
 from pricewright.sources.tables import LISTING_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
 from pricewright.sources.workspace import new_work_folder
+from pricewright.streaming.job import StreamJob
 from pricewright.streaming.listings import CategoryPrices, DailyPrices, UpdateCleaner, UpdateMerger
 from pricewright.streaming.pricing import ModelErrors, RequestErrors, RequestScorer
 
 
+def _run_once(job: StreamJob, stream: DataFrame) -> None:
+    """These jobs are never started again, so their state is divided for the present cores."""
+    job.catch_up(stream, state_partitions=job.spark.sparkContext.defaultParallelism)
+
+
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving offers, cleaned and classified against the bounds of the stored listings."""
     data = DataFolder(spark, data_dir)
     job = UpdateCleaner(data.listings, data.classifier, new_work_folder(spark, "clean-stream"))
-    job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
+    _run_once(job, data.stream("listing_updates", UPDATE_SCHEMA))
     return job.clean.read()
 
 
@@ -22,7 +28,7 @@ def stream_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and price level per category, kept current as listings arrive."""
     data = DataFolder(spark, data_dir)
     job = CategoryPrices(data.classifier, new_work_folder(spark, "category-stream"))
-    job.catch_up(data.stream("listings", LISTING_SCHEMA))
+    _run_once(job, data.stream("listings", LISTING_SCHEMA))
     return job.report.read()
 
 
@@ -30,7 +36,7 @@ def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices and discounts per category, corrected by late offers."""
     data = DataFolder(spark, data_dir)
     job = DailyPrices(data.classifier, new_work_folder(spark, "daily-stream"))
-    job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
+    _run_once(job, data.stream("listing_updates", UPDATE_SCHEMA))
     return job.report.read().select(
         "seen_day", "category", "n_updates", "mean_price", "min_price", "max_price", "mean_discount"
     )
@@ -41,7 +47,7 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = UpdateMerger(spark, new_work_folder(spark, "merge-stream"))
     job.store.create(data.listings)
-    job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
+    _run_once(job, data.stream("listing_updates", UPDATE_SCHEMA))
     addressed = data.table("listing_updates").select("row_id").distinct()
     return job.store.read().join(addressed, "row_id").select(
         "row_id", "is_new", "update_id", "amount_max", "amount_min", "availability", "seen_at"
@@ -52,14 +58,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request, answered once as it arrives, with prices or with reasons."""
     data = DataFolder(spark, data_dir)
     job = RequestScorer(data.saved_models(), new_work_folder(spark, "request-stream"))
-    job.catch_up(data.stream("price_requests", REQUEST_SCHEMA))
+    _run_once(job, data.stream("price_requests", REQUEST_SCHEMA))
     return answers(job.priced.read(), job.rejected.read())
 
 
 def stream_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and failed fields per hour."""
     job = RequestErrors(spark, new_work_folder(spark, "request-error-stream"))
-    job.catch_up(DataFolder(spark, data_dir).stream("price_requests", REQUEST_SCHEMA))
+    _run_once(job, DataFolder(spark, data_dir).stream("price_requests", REQUEST_SCHEMA))
     return job.report.read()
 
 
@@ -67,7 +73,7 @@ def stream_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved models price arriving offers, day by day."""
     data = DataFolder(spark, data_dir)
     job = ModelErrors(data.saved_models(), new_work_folder(spark, "model-error-stream"))
-    job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
+    _run_once(job, data.stream("listing_updates", UPDATE_SCHEMA))
     return job.report.read().select(
         "seen_day", "model", "n_updates", "mean_residual", "mae", "rmse"
     )

@@ -8,13 +8,19 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.sources.versioned import VersionedTable
 from pricewright.sources.workspace import stored_briefly
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Remembered ids outgrow any heap, so they go to RocksDB unless the session has chosen otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -48,8 +54,14 @@ class StreamJob(ABC):
         """One of the job's output tables."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new rows at an interval such as '1 minute', or else work off what is there."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for new rows at an interval such as '1 minute', or else work off what is there.
+
+        The first start fixes into how many stores the remembered ids are divided: by default,
+        the session's shuffle partitions. Each store adds a cost to every batch.
+        """
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with self.stage(batch, batch_id) as staged:
@@ -60,12 +72,17 @@ class StreamJob(ABC):
             stream = _without_copies(stream, self.id_column)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-        with _state_outside_heap(stream.sparkSession):
+        conf = stream.sparkSession.conf
+        settings = {name: conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream copies the session's settings as it starts.
+        with _temporarily(conf, settings):
             return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Work off all that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
 
 
 def _without_copies(stream: DataFrame, id_column: str) -> DataFrame:
@@ -75,16 +92,18 @@ def _without_copies(stream: DataFrame, id_column: str) -> DataFrame:
 
 
 @contextmanager
-def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
-    """Start streams with the RocksDB state store, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _temporarily(conf: RuntimeConfig, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def accumulate(

@@ -15,7 +15,7 @@ from pricewright.sources.tables import LISTING_SCHEMA, REQUEST_SCHEMA, UPDATE_SC
 from pricewright.streaming.listings import CategoryPrices, DailyPrices, UpdateCleaner, UpdateMerger
 from pricewright.streaming.pricing import ModelErrors, RequestErrors, RequestScorer
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import write_table
+from tests.made_up import request, write_table
 
 SCHEMAS = {
     "listings": LISTING_SCHEMA,
@@ -107,6 +107,32 @@ def test_requests_are_counted_once(spark, data, run_roughly):
     assert_matches_sql(job.report.read(), streams_sql.STREAM_REQUEST_ERRORS, data)
 
 
+def test_state_settings_apply_to_the_stream_alone(spark, data, tmp_path):
+    settings = spark.conf.getAll
+    requests = data.stream("price_requests", REQUEST_SCHEMA)
+    RequestErrors(spark, tmp_path).catch_up(requests, state_partitions=3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))) == 3
+    assert spark.conf.getAll == settings
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = RequestErrors(spark, tmp_path / "out")
+    running = job.start(stream_parquet(spark, inbox, REQUEST_SCHEMA), "100 milliseconds", 1)
+    try:
+        for number in range(5):
+            flood = [request(0, "1", "5", "0", "4", "1")] * 50
+            write_table(tmp_path / "next", "price_requests", [request(number + 1, "x"), *flood])
+            (tmp_path / "next").rename(inbox / f"{number}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    job.catch_up(stream_parquet(spark, inbox, REQUEST_SCHEMA))
+    assert job.report.read().select("n_requests", "n_invalid").collect() == [(6, 5)]
+    assert len(job.report.numbers()) <= 3
+
+
 def test_streamed_answers_equal_the_batch_ones(spark, data, run_roughly):
     saved = data.saved_models()
     job = run_roughly(

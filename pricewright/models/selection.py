@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pricewright.models.price_models import (
     fit_trees,
 )
 from pricewright.models.trees import TreeSettings, grow_ensembles
-from pricewright.operators.frames import local_table, union_all
+from pricewright.operators.frames import in_parallel, local_table, union_all
 from pricewright.operators.moments import Moments, moments_by
 from pricewright.operators.sampling import assign_folds, hold_out
 from pricewright.sources.versioned import VersionedFolder
@@ -57,8 +58,9 @@ def cross_validate(
         models = PriceModels(linear, grown[f"tree {fold}"], grown[f"forest {fold}"])
         return models.predict(rows.where(f"fold = {fold}"))
 
+    predicted = in_parallel(rows.sparkSession, *(partial(predict_fold, fold) for fold in folds))
     measured = (
-        by_model(union_all(map(predict_fold, folds)), "fold")
+        by_model(union_all(predicted), "fold")
         .groupBy("model", "fold")
         .agg(r2(TARGET, "error").alias("r2"), *error_measures(TARGET, "error"))
     )
@@ -107,13 +109,14 @@ def tune_forest(
 
     saved = VersionedFolder(split_rows.sparkSession, model_dir).publish(refit)
     sizes = training.selectExpr("count_if(NOT validates)", "count_if(validates)").first()
+    test_errors = {best: saved.notes["test_rmse"]}
+    outcomes = [
+        (tried.max_depth, tried.min_leaf, *sizes, errors[name], name == best, test_errors.get(name))
+        for name, tried in candidates.items()
+    ]
     return local_table(
         split_rows.sparkSession,
-        [
-            (tried.max_depth, tried.min_leaf, *sizes, errors[name], name == best,
-             saved.notes["test_rmse"] if name == best else None)
-            for name, tried in candidates.items()
-        ],
+        outcomes,
         "max_depth INT, min_leaf INT, fit_rows BIGINT, validation_rows BIGINT, "
         "validation_rmse DOUBLE, is_best BOOLEAN, test_rmse DOUBLE",
     )

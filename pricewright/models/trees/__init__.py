@@ -1,6 +1,6 @@
 """Regression trees and random forests whose size may grow with the data.
 
-A forest of unlimited depth has about 50 nodes per training row. MLlib builds and keeps every node
+A forest of 100 full trees has some 30 nodes per training row. MLlib builds and keeps every node
 in the application's own process, which rules it out for that model. Here, after PLANET (Panda et
 al., VLDB 2009), each tree has a small *crown*, grown from aggregates over all rows, and many
 *branches*, each grown in one task from the rows that reach it. A model is a table of those parts.

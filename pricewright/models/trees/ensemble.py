@@ -20,13 +20,14 @@ from pricewright.models.trees.parcels import (
     PARCEL_SCHEMA,
     as_records,
     chunks,
+    destination,
     feature_columns,
     feature_matrix,
     pack,
     unpack,
 )
 from pricewright.operators.frames import union_all
-from pricewright.sources.workspace import checkpointed, stored
+from pricewright.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class TreeEnsemble:
         if self.n_nodes <= budget:
             return rows.withColumn(output, self._sum_by_broadcast())
 
-        rows = stored(rows)
+        rows = checkpointed(rows)
         inputs = rows.selectExpr(f"bigint({key}) AS key", *feature_columns(self.features))
         wave_size = max(1, budget // self.largest_crown)
         values = union_all(
@@ -122,10 +123,12 @@ class TreeEnsemble:
                     yield pack(tree, records, np.arange(len(x)), descend(crown, x))
 
         def walk(parcels: pa.Table, branch: pa.Table) -> pa.Table:
-            tree, leaf = parcels["tree"][0].as_py(), parcels["node"][0].as_py()
+            # Either side may be empty: a copy of a branch can go unvisited, and a leaf of the
+            # crown need not have a branch.
             if branch.num_rows:
-                nodes = _decode(branch["nodes"][0].as_py(), leaf, numbers_leaves)
+                nodes = _decode(branch["nodes"][0].as_py(), destination(branch)[1], numbers_leaves)
             else:
+                tree, leaf = destination(parcels)
                 nodes = crowns.value[tree][leaf : leaf + 1]
             records = unpack(parcels, n_features, with_target=False)
             values = nodes["value"][descend(nodes, records["x"])]
@@ -163,37 +166,41 @@ def load_ensembles(
 ) -> dict[str, TreeEnsemble]:
     """The ensembles saved in a folder, by name. Only their summary figures are read here."""
     parts = spark.read.schema(PARTS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
-    places = range(len(features))
+    ensembles = {}
+    for row in _summaries(parts, len(features)).collect():
+        summary = row.asDict()
+        name = summary.pop("ensemble")
+        own_parts = parts.where(F.col("ensemble") == name)
+        ensembles[name] = TreeEnsemble(own_parts, tuple(features), **summary)
+    return ensembles
+
+
+def _summaries(parts: DataFrame, n_features: int) -> DataFrame:
+    """One row per ensemble, with the figures that `TreeEnsemble` holds."""
+
+    def per_feature(aggregate: str) -> str:
+        return f"array({', '.join(aggregate.format(place) for place in range(n_features))})"
+
     trees = parts.groupBy("ensemble", "tree").agg(
-        F.expr(
-            f"""struct(
-                sum(n_nodes) AS n_nodes,
-                1 + sum(n_nodes DIV 2) AS n_leaves,
-                max(depth) AS depth,
-                max(IF(node = {CROWN}, n_nodes, 0)) AS crown,
-                min(low) AS low,
-                max(high) AS high,
-                array({', '.join(f'sum(gains[{place}])' for place in places)}) AS gains,
-                sum({' + '.join(f'gains[{place}]' for place in places)}) AS gain) AS t"""
-        )
+        F.expr("sum(n_nodes) AS n_nodes"),
+        F.expr("1 + sum(n_nodes DIV 2) AS n_leaves"),
+        F.expr("max(depth) AS depth"),
+        F.expr(f"max(IF(node = {CROWN}, n_nodes, 0)) AS crown"),
+        F.expr("min(low) AS low"),
+        F.expr("max(high) AS high"),
+        F.expr(per_feature("sum(gains[{}])")).alias("gains"),
     )
-    shares = (f"coalesce(avg(try_divide(t.gains[{place}], t.gain)), 0)" for place in places)
-    summaries = trees.groupBy("ensemble").agg(
-        F.expr(
-            f"""struct(
-                count(*) AS n_trees,
-                sum(t.n_nodes) AS n_nodes,
-                sum(t.n_leaves) AS n_leaves,
-                max(t.depth) AS max_depth,
-                max(t.crown) AS largest_crown,
-                min(t.low) AS low,
-                max(t.high) AS high,
-                array({', '.join(shares)}) AS importances) AS summary"""
+    return (
+        trees.selectExpr("*", "aggregate(gains, 0D, (total, gain) -> total + gain) AS gain")
+        .groupBy("ensemble")
+        .agg(
+            F.expr("count(*) AS n_trees"),
+            F.expr("sum(n_nodes) AS n_nodes"),
+            F.expr("sum(n_leaves) AS n_leaves"),
+            F.expr("max(depth) AS max_depth"),
+            F.expr("max(crown) AS largest_crown"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr(per_feature("nvl(avg(try_divide(gains[{}], gain)), 0)")).alias("importances"),
         )
     )
-    return {
-        name: TreeEnsemble(
-            parts.where(F.col("ensemble") == name), tuple(features), **summary.asDict()
-        )
-        for name, summary in summaries.collect()
-    }

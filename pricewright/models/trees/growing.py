@@ -23,6 +23,7 @@ from pricewright.models.trees.parcels import (
     PARCEL_SCHEMA,
     as_records,
     chunks,
+    destination,
     feature_columns,
     feature_matrix,
     pack,
@@ -101,7 +102,8 @@ def _grow_branches(training: DataFrame, crowns: list[Crown], n_features: int) ->
                 yield pack(tree, records, rows, leaves)
 
     def grow(parcels: pa.Table) -> pa.Table:
-        crown, leaf = shared[parcels["tree"][0].as_py()], parcels["node"][0].as_py()
+        tree, leaf = destination(parcels)
+        crown = shared[tree]
         records = unpack(parcels, n_features, with_target=True)
         # Any fixed order makes the result repeatable. This one keeps a leaf's rows close together.
         records = records.take(np.lexsort((records["key"], records["y"])))

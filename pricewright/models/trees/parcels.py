@@ -68,6 +68,11 @@ def pack(tree: int, records: np.ndarray, rows: np.ndarray, nodes: np.ndarray) ->
     )
 
 
+def destination(group: pa.Table) -> tuple[int, int]:
+    """The tree and the crown leaf that the rows of a group share."""
+    return group["tree"][0].as_py(), group["node"][0].as_py()
+
+
 def unpack(parcels: pa.Table, n_features: int, with_target: bool) -> np.ndarray:
     """The records of all parcels that reached a branch."""
     content = b"".join(parcels["records"].to_pylist())

@@ -55,6 +55,7 @@ def write_listing_reports(
         **{name: partial(report, clean) for name, report in _CLEAN_REPORTS.items()},
     }
     written = write_reports(listings.sparkSession, reports, report_dir, inputs)
+    # The means carry no counts; they cover the listings of the categories that they name.
     written["category_mean_price"] = written["category_mean_price"].join(
         written["category_counts"], "category", "left"
     )

@@ -54,15 +54,15 @@ def read_records(spark: SparkSession, feed_dir: str) -> DataFrame:
 def stream_records(spark: SparkSession, feed_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """`read_records` for the files that land in a folder, each taken once."""
     reader = spark.readStream.schema(_RECORD_SCHEMA).options(**_READER_OPTIONS)
-    return _name_records(
-        reader.option("maxBytesPerTrigger", batch_bytes).csv(str(feed_dir)), feed_dir
-    )
+    records = reader.option("maxBytesPerTrigger", batch_bytes).csv(str(feed_dir))
+    return _name_records(records, feed_dir)
 
 
 def _name_records(records: DataFrame, feed_dir: str) -> DataFrame:
     """Name each file by its path below the folder, since base names can repeat in subfolders."""
     folder_length = len(Folder(records.sparkSession, feed_dir).uri_path().rstrip("/"))
     path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
+    # A record of one field fits the schema and arrives unquoted, so it is quoted again.
     only_field = """IF(btrim(first_field, ' \\t') = '', first_field,
                        concat('"', replace(coalesce(first_field, ''), '"', '""'), '"'))"""
     return records.selectExpr(
@@ -77,8 +77,8 @@ def numbered_lines(
 ) -> Iterator[DataFrame]:
     """Freshly read records with `line_no`, from 0 in each file, and a unique `line_id`.
 
-    Ids count up from `first_id` through the files in name order, so the same files always give
-    the same ids. The result can be used only within the block.
+    Empty lines are not counted. Ids go up from `first_id` through the files in name order, so the
+    same files always give the same ids. The result can be used only within the block.
     """
     # A file is read by one task from start to end, so its records get consecutive numbers.
     placed = records.withColumn("place", F.monotonically_increasing_id())

@@ -57,7 +57,7 @@ _BAD_AMOUNTS = [
     ".",
 ]
 _ODD_AMOUNTS = ["0", "-0", "+0.00", "-1", "-0.5", "-7", ".5", "5.", "\t5e1\n", "0050", "1e7"]
-_CONDITIONS = [None, "New", " new ", "　USED\t", "Brand New", "Refurbished", " ", "ÉTAT"]
+_CONDITIONS = [None, "New", " new\u00a0", "\u3000USED\t", "Brand New", "Refurbished", " ", "ÉTAT"]
 _TAGS = [
     None, "", " , ,", "Laptops", "Audio,Headphones", "phones,LAPTOPS", "Wall Mounts, wall mounts",
     "4K TVs,Électronique", "家電", "Cables (100% copper)", "it's a\\b", "${x}", "two\nlines,tv",
@@ -114,11 +114,11 @@ def _some_listing(rng: random.Random, row_id: int | None) -> dict:
         row_id,
         *amounts,
         item_condition=rng.choice(_CONDITIONS),
-        availability=rng.choice([None, "In Stock", " Yes\u0085", "no​"]),
+        availability=rng.choice([None, "In Stock", "\u2003Yes\u0085", "no\u200b"]),
         is_sale=rng.choice([None, "TRUE", "true ", "False"]),
         shipping=rng.choice([None, "", "Free"]),
         merchant=rng.choice([None, "nan", "Shop A", " Shop A", "shop a", ""]),
-        brand=rng.choice([None, "Zé", "Zé", "Zé ", "Qix", "Qix", "Qix"]),
+        brand=rng.choice([None, "Zé", "Ze\u0301", "Zé ", "Qix", "Qix", "Qix"]),
         item_name=rng.choice([None, " ", f"Thing {rng.randrange(40)}", "x " * 3000]),
         categories=rng.choice(_TAGS),
         seen_at=None if rng.random() < 0.1 else START + timedelta(day, hours=rng.choice([0, 23])),
@@ -153,7 +153,7 @@ def _some_request(rng: random.Random, request_id: int) -> dict:
 
 def awkward_feeds() -> dict[str, list[str]]:
     """The lines of feed files with every kind of bad header and record."""
-    backwards = ",".join(reversed(LISTING_HEADERS.values()))
+    backwards = ",".join(f'"{name}"' for name in reversed(LISTING_HEADERS.values()))
     return {
         "plain.csv.gz": [
             HEADER + ",,",
@@ -170,7 +170,7 @@ def awkward_feeds() -> dict[str, list[str]]:
             '50,40, "not,quoted",TRUE,,Shop,Qix,#1,Laptops',
         ],
         "50% off+more.csv.gz": [
-            f'Unnamed: 0,"{backwards.replace(",", chr(34) + "," + chr(34))}",brand,unnamed',
+            f"Unnamed: 0,{backwards},brand,unnamed",
             "0,Phones,Thing,First,Shop,Free,false,No,Used,4,5,Second,x",
         ],
         "lacking.csv.gz": [

@@ -39,10 +39,10 @@ def test_integers_must_fit_64_bits(spark):
 
 def test_text_loses_unicode_white_space_at_its_ends_only(spark):
     expected = {
-        "　 Brand  NEW\xa0\n": "brand  new",
-        "​É​": "​é​",
+        "\u3000 Brand  NEW\xa0\n": "brand  new",
+        "\u200bÉ\u200b": "\u200bé\u200b",
         "ΟΔΟΣ": "οδος",
-        "\t ": "",
+        "\t\u2028": "",
         None: "nan",
     }
     assert applied_to_texts(spark, normalize_text("text", lower=True), expected) == expected

@@ -16,7 +16,7 @@ from pricewright.queries.inputs import DataFolder
 from pricewright.queries.inputs_sql import LISTING_STAGES
 from pricewright.sources.versioned import VersionedFolder
 from tests import made_up
-from tests.compare import least_huber_loss, run_sql, to_pandas
+from tests.compare import assert_same_rows, least_huber_loss, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module", params=["typical_dir", "awkward_dir"])
@@ -269,6 +269,15 @@ def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows
     assert found.notna().all().all()
 
 
+@pytest.mark.parametrize(
+    "query", [pricing.score_requests, pricing.predict_new_listings, models.permutation_importance]
+)
+def test_models_too_large_to_broadcast_give_the_same_results(spark, awkward_dir, request, query):
+    usual = query(spark, awkward_dir).toArrow()
+    request.getfixturevalue("tight_limits")
+    assert_same_rows(query(spark, awkward_dir), usual)
+
+
 def test_trees_are_accurate_on_typical_listings(spark, typical_dir):
     compared = to_pandas(DataFolder(spark, typical_dir).saved_models().comparison, "model")
     assert compared.loc[["tree", "forest"], "test_r2"].min() > 99.5

@@ -23,7 +23,8 @@ from pricewright.models.trees.parcels import chunks, feature_matrix
 from pricewright.operators.frames import local_table
 from pricewright.operators.quantiles import distribution
 
-_BINS = 128
+_QUANTILES = 128
+_BINS = 2 * _QUANTILES
 _SUMS = ("n_rows", "weight", "total")
 _HISTOGRAM_SCHEMA = (
     "tree INT, node INT, feature INT, bin INT, n_rows BIGINT, weight DOUBLE, total DOUBLE"
@@ -64,15 +65,20 @@ class CrownGrower:
 
     @cached_property
     def _thresholds(self) -> list[np.ndarray]:
-        """Per feature, the values at which another 1/128 of the rows is reached."""
+        """Per feature, evenly spaced quantiles. A value that fills one gets a bin to itself."""
         columns = ", ".join(f"x{place}" for place in range(self.n_features))
         values = self.rows.selectExpr(f"posexplode(array({columns})) AS (feature, x)")
-        reached = f"(n_before + n) * {_BINS} DIV n_total > n_before * {_BINS} DIV n_total"
-        steps = distribution(values, "x", ["feature"]).where(reached).collect()
-        return [
-            np.sort(np.float32([step.x for step in steps if step.feature == feature]))
-            for feature in range(self.n_features)
-        ]
+        passed = f"{{}} * {_QUANTILES} DIV n_total".format
+        quantiles = (
+            distribution(values, "x", ["feature"])
+            .where(f"{passed('(n_before + n)')} > {passed('n_before')}")
+            .selectExpr("feature", "x", f"{passed('n')} > 0 AS is_crowded")
+        )
+        thresholds = [[] for _ in range(self.n_features)]
+        for feature, x, is_crowded in quantiles.collect():
+            just_below = np.nextafter(np.float32(x), np.float32(-np.inf))
+            thresholds[feature] += [just_below, x] if is_crowded else [x]
+        return [np.unique(np.float32(found)) for found in thresholds]
 
     def _histograms(self, crowns: list[Crown], depth: int) -> DataFrame:
         """The rows, weight and weighted target per open leaf, feature and bin."""

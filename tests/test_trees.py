@@ -106,6 +106,13 @@ def test_rows_that_cannot_be_told_apart_form_one_leaf(spark, examples, tight_lim
     np.testing.assert_allclose(predicted["prediction"], predicted["y"].mean())
 
 
+def test_a_crowded_value_is_told_apart_from_its_rare_neighbours(spark, examples, tight_limits):
+    prices = np.array([49.95] * 2 + [49.99] * 696 + [50.0] * 2)
+    rows = as_table(spark, examples.assign(a=prices, b=0.0, noise=0.0, y=prices))
+    predicted = to_pandas(grow(rows, TreeSettings()).predict(rows, "id", "prediction"))
+    np.testing.assert_allclose(predicted["prediction"], predicted["y"])
+
+
 def test_forest_is_accurate_and_ignores_partitioning(spark, examples, either_plan):
     training, unseen = examples[:550], as_table(spark, examples[550:])
     forest = grow(as_table(spark, training), FOREST)

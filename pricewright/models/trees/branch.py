@@ -38,7 +38,7 @@ def grow_branch(
     by feature f; splitting keeps both properties.
     """
     columns = np.ascontiguousarray(x.T)
-    orders = list(columns.argsort(axis=1, kind="stable"))
+    orders = columns.argsort(axis=1, kind="stable")
     nodes, leaves, sizes = new_leaves(1), np.array([0]), np.array([len(y)])
     feature_gains = np.zeros(len(columns))
     while True:
@@ -48,35 +48,40 @@ def grow_branch(
         if depth >= settings.max_depth:
             return nodes, depth, feature_gains
 
-        gains, cuts = _best_cuts(columns, orders, y, weight, mean, sizes, settings.min_leaf)
-        feature, gain = choose_features(gains, settings, random)
+        cut_gains = _cut_gains(columns, orders, y, weight, mean, sizes, settings.min_leaf)
+        best_gains = np.maximum.reduceat(cut_gains, starts, axis=1)
+        feature, gain = choose_features(best_gains.T, settings, random)
         splits = varies & (gain > 0)
         if not splits.any():
             return nodes, depth, feature_gains
 
-        cut = cuts[np.arange(len(leaves)), feature]
-        threshold = np.zeros(len(leaves), np.float32)
-        for place, (column, order) in enumerate(zip(columns, orders)):
-            chosen = splits & (feature == place)
-            threshold[chosen] = _between(column[order[cut[chosen]]], column[order[cut[chosen] + 1]])
+        # From here on, each leaf's rows are in the order of its chosen feature.
+        places = np.arange(orders.shape[1])
+        chosen = (feature * len(places)).repeat(sizes) + places
+        rows = gather(orders, chosen)
+        best_places = np.flatnonzero(~(gather(cut_gains, chosen) < gain.repeat(sizes)))
+        cut = best_places[best_places.searchsorted(starts)]
+        around_cut = (columns[feature[splits], rows[cut[splits] + step]] for step in (0, 1))
         feature_gains += np.bincount(feature[splits], gain[splits], len(columns))
-        nodes, left = split_leaves(nodes, leaves[splits], feature[splits], threshold[splits])
+        nodes, left = split_leaves(nodes, leaves[splits], feature[splits], _between(*around_cut))
 
-        rows = orders[0]
         side = np.empty(len(y), np.uint8)
-        goes_right = columns[feature.repeat(sizes), rows] > threshold.repeat(sizes)
-        side[rows] = np.where(splits.repeat(sizes), goes_right, _FINISHED)
+        side[rows] = np.where(splits.repeat(sizes), places > cut.repeat(sizes), _FINISHED)
         left_sizes = (cut - starts + 1)[splits]
         leaves = np.concatenate([left, left + 1])
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
-        orders = [_regroup(order, gather(side, order)) for order in orders]
+        orders = _regroup(orders, side, sizes.sum())
         depth += 1
 
 
-def _regroup(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+def _regroup(orders: np.ndarray, side: np.ndarray, n_rows: int) -> np.ndarray:
     """The rows of all left children, then those of all right ones, each in their old order."""
-    places = np.concatenate([np.flatnonzero(side == _LEFT), np.flatnonzero(side == _RIGHT)])
-    return gather(order, places)
+    regrouped = np.empty((len(orders), n_rows), np.intp)
+    for feature, order in enumerate(orders):
+        sides = gather(side, order)
+        places = np.concatenate([np.flatnonzero(sides == _LEFT), np.flatnonzero(sides == _RIGHT)])
+        regrouped[feature] = gather(order, places)
+    return regrouped
 
 
 def _leaf_means(y: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -85,16 +90,16 @@ def _leaf_means(y: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> tuple[
     return np.clip(mean, low, high), low < high
 
 
-def _best_cuts(
+def _cut_gains(
     columns: np.ndarray,
-    orders: list[np.ndarray],
+    orders: np.ndarray,
     y: np.ndarray,
     weight: np.ndarray,
     mean: np.ndarray,
     sizes: np.ndarray,
     min_leaf: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per leaf and feature, the largest drop in squared error and the last place left of the cut.
+) -> np.ndarray:
+    """For each place in `orders`, the drop in squared error from a cut after it; 0 if not allowed.
 
     With targets centred on the leaf's mean, a cut gains sum_left^2 * w / (w_left * w_right).
     """
@@ -111,20 +116,16 @@ def _best_cuts(
     # No cut follows a leaf's last row; a weight on its right avoids dividing by zero there.
     weight_through[starts + sizes - 1] += 1
 
-    gains = np.empty((len(sizes), len(columns)))
-    cuts = np.empty(gains.shape, np.intp)
-    for feature, (column, order) in enumerate(zip(columns, orders)):
-        values, running = gather(column, order), gather(terms, order).cumsum()
-        allowed = large_enough.copy()
-        allowed[:-1] &= values[:-1] < values[1:]
-        gain = np.square(running.real)
+    scale = large_enough * leaf_weight.repeat(sizes)
+    gains = np.empty(orders.shape)
+    for column, order, gain in zip(columns, orders, gains):
+        values, running = gather(column, order), gather(terms, order)
+        running.cumsum(out=running)
+        np.square(running.real, out=gain)
         gain /= (running.imag - weight_before) * (weight_through - running.imag)
-        gain *= allowed
-        best = np.maximum.reduceat(gain, starts)
-        places = np.flatnonzero(~(gain < best.repeat(sizes)))
-        gains[:, feature] = best * leaf_weight
-        cuts[:, feature] = places[places.searchsorted(starts)]
-    return gains, cuts
+        gain *= scale
+        gain[:-1] *= values[:-1] < values[1:]
+    return gains
 
 
 def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:

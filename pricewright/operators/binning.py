@@ -78,20 +78,20 @@ def with_bins(rows: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
     return rows
 
 
-def density_grid(rows: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
-    """The number of rows `n` in every cell, empty ones included.
+def density_grid(rows: DataFrame, axes: Mapping[str, Axis], weight: str = "1L") -> DataFrame:
+    """The number of rows `n` in every cell, empty ones included. A row counts `weight` times.
 
     Each axis gives the columns `<key>_bin`, `<key>_low` and `<key>_high`.
     """
     cell = [f"{name}_bin" for name in axes]
     schema = ", ".join(f"{name}_bin INT, {name}_low DOUBLE, {name}_high DOUBLE" for name in axes)
     all_cells = (sum(bins, ()) for bins in product(*(axis.bins for axis in axes.values())))
-    counts = with_bins(rows, axes).groupBy(cell).agg(F.count("*").alias("n"))
+    counts = with_bins(rows, axes).groupBy(cell).agg(F.expr(f"sum({weight}) AS n"))
     grid = local_table(rows.sparkSession, all_cells, schema)
     return grid.join(F.broadcast(counts), cell, "left").fillna(0, ["n"])
 
 
-def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int, weight: str = "1L") -> DataFrame:
     """The columns `bin`, `lower_edge`, `upper_edge` and `n`; no rows if there are no values."""
     (axis,) = fit_axes(rows, [value], bins)
-    return density_grid(rows, {"value": axis}).toDF("bin", "lower_edge", "upper_edge", "n")
+    return density_grid(rows, {"value": axis}, weight).toDF("bin", "lower_edge", "upper_edge", "n")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from pricewright.operators.frames import in_parallel
 from pricewright.sources.feeds import numbered_lines, parse_lines, read_records
 from pricewright.sources.files import files_fingerprint
 from pricewright.sources.versioned import VersionedTable
@@ -12,11 +13,14 @@ from pricewright.sources.versioned import VersionedTable
 def load_feeds(spark: SparkSession, feed_dir: str, output_dir: str) -> VersionedTable:
     """Write the tables `raw` and `feed_quarantine`, unless these very files are loaded already."""
     raw = VersionedTable(spark, f"{output_dir}/raw")
+    quarantine = VersionedTable(spark, f"{output_dir}/feed_quarantine")
     inputs = files_fingerprint(spark, feed_dir)
-    if not raw.is_made_from(inputs):
+    if not (raw.is_made_from(inputs) and quarantine.is_made_from(inputs)):
         with numbered_lines(spark, read_records(spark, feed_dir)) as lines:
             parsed = parse_lines(lines)
-            quarantine = VersionedTable(spark, f"{output_dir}/feed_quarantine")
-            quarantine.refresh(inputs, lambda: parsed.quarantine)
-            raw.refresh(inputs, lambda: parsed.listings)
+            in_parallel(
+                spark,
+                lambda: raw.refresh(inputs, lambda: parsed.listings),
+                lambda: quarantine.refresh(inputs, lambda: parsed.quarantine),
+            )
     return raw

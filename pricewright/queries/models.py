@@ -212,4 +212,6 @@ def robust_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's errors under a leak-free linear model fitted on the months before it."""
-    return simple_fits.monthly_backtest(clean_listings(DataFolder(spark, data_dir).listings))
+    clean = clean_listings(DataFolder(spark, data_dir).listings)
+    used = clean.select("seen_at", "actual_price", "log_actual_price", TARGET)
+    return simple_fits.monthly_backtest(stored(used))

@@ -10,7 +10,9 @@ from pricewright.operators.binning import fit_axes, histogram, with_bins
 from pricewright.operators.boxes import box_outliers, box_stats
 from pricewright.operators.correlation import correlation_matrix
 from pricewright.operators.frames import with_position
+from pricewright.operators.quantiles import value_counts
 from pricewright.operators.sampling import sample_per_group
+from pricewright.sources.workspace import checkpointed
 
 # The labels of the missing-values chart by kind, each with the raw column that it stands for.
 # A label without a column is a field that the feeds lack altogether.
@@ -69,14 +71,20 @@ def category_price_outliers(clean: DataFrame) -> DataFrame:
     return box_outliers(clean.select("row_id", "category", TARGET), TARGET, "category")
 
 
+def _listing_histogram(clean: DataFrame, column: str, bins: int) -> DataFrame:
+    """Prices and ratings repeat, so one pass counts them and both range and bins use the counts."""
+    counts = checkpointed(value_counts(clean, column))
+    return histogram(counts, column, bins, weight="n").withColumnRenamed("n", "n_listings")
+
+
 def price_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
     """The distribution of selling prices."""
-    return histogram(clean, TARGET, bins).withColumnRenamed("n", "n_listings")
+    return _listing_histogram(clean, TARGET, bins)
 
 
 def rating_histogram(clean: DataFrame, bins: int = 20) -> DataFrame:
     """The distribution of ratings."""
-    return histogram(clean, "rating", bins).withColumnRenamed("n", "n_listings")
+    return _listing_histogram(clean, "rating", bins)
 
 
 def discount_price_grid(clean: DataFrame, bins: int = 20) -> DataFrame:

@@ -127,6 +127,8 @@ class VersionedTable(VersionedFolder):
 
         `describe` may derive further notes from the written rows.
         """
+        if self.has(0) and ("appended" in self.version(0).notes) != ("appended" in notes):
+            raise ValueError(f"{self.path} cannot be both replaced and appended to")
 
         def write_files(path: str) -> dict[str, Any]:
             written = stored(rows, path)

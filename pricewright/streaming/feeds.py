@@ -16,6 +16,8 @@ class FeedLoader(StreamJob):
     Each batch notes where its ids ended, and the next goes on from there.
     """
 
+    name = "load_feeds"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.raw = self.table("raw")

@@ -30,6 +30,8 @@ class StreamJob(ABC):
     The checkpoint lies in the output folder, since neither is of use without the other.
     """
 
+    # Names the checkpoint, so that different jobs can share an output folder.
+    name: str
     # Rows that agree in this column are resent copies. No watermark limits how long ids are
     # remembered, because a copy must be recognised however late it comes.
     id_column: str | None = None
@@ -76,9 +78,10 @@ class StreamJob(ABC):
         settings = {name: conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        checkpoint = f"{self.output_dir}/checkpoints/{self.name}"
         # A stream copies the session's settings as it starts.
         with _temporarily(conf, settings):
-            return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Work off all that has arrived, then stop."""

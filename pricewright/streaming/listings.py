@@ -21,6 +21,7 @@ class UpdateCleaner(StreamJob):
     neither the stream nor a restart moves them.
     """
 
+    name = "clean_updates"
     id_column = "update_id"
 
     def __init__(self, listings: DataFrame, classifier: KeywordClassifier, output_dir: str):
@@ -47,6 +48,8 @@ class UpdateMerger(StreamJob):
     Upserts can be repeated freely, so this job needs no memory of the ids that it has seen.
     """
 
+    name = "merge_updates"
+
     def __init__(self, spark: SparkSession, store_dir: str, compact_every: int = 50):
         super().__init__(spark, store_dir)
         self.store = ListingStore(spark, store_dir)
@@ -65,6 +68,8 @@ class CategoryPrices(StreamJob):
     the number of listings per category and price, which is enough to retrim without them.
     """
 
+    name = "category_prices"
+
     def __init__(self, classifier: KeywordClassifier, output_dir: str):
         super().__init__(classifier.rules.sparkSession, output_dir)
         self.classifier = classifier
@@ -96,6 +101,7 @@ class CategoryPrices(StreamJob):
 class DailyPrices(StreamJob):
     """Keeps `report`, prices and discounts per day and category. Late rows correct their day."""
 
+    name = "daily_prices"
     id_column = "update_id"
 
     def __init__(self, classifier: KeywordClassifier, output_dir: str):

@@ -19,6 +19,7 @@ from pricewright.streaming.job import StreamJob, accumulate
 class RequestScorer(StreamJob):
     """Answers each request once: with prices in `priced`, or with reasons in `rejected`."""
 
+    name = "score_requests"
     id_column = "request_id"
 
     def __init__(self, saved: SavedModels, output_dir: str):
@@ -39,6 +40,7 @@ class RequestScorer(StreamJob):
 class RequestErrors(StreamJob):
     """Keeps `report`, the requests and failed fields per hour, to notice a broken sender."""
 
+    name = "request_errors"
     id_column = "request_id"
     _COUNTED = {
         "n_requests": "true",
@@ -66,6 +68,7 @@ class RequestErrors(StreamJob):
 class ModelErrors(StreamJob):
     """Keeps `report`, each saved model's errors on newly seen offers, day by day."""
 
+    name = "model_errors"
     id_column = "update_id"
 
     def __init__(self, saved: SavedModels, output_dir: str):

@@ -1,6 +1,7 @@
 """Versioned outputs and the work folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -34,6 +35,13 @@ def test_a_numbered_batch_is_appended_once(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_table_is_either_replaced_or_appended_to(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.write(spark.range(1))
+    with pytest.raises(ValueError, match="both replaced and appended"):
+        table.append(spark.range(1), 0)
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     def overtaken(_):
         VersionedTable(spark, tmp_path).write(spark.range(1))
@@ -58,6 +66,14 @@ def test_reading_an_unwritten_table_says_so(spark, tmp_path):
         VersionedTable(spark, tmp_path).read()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_brief_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with stored_briefly(spark, spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))

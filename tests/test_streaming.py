@@ -111,10 +111,19 @@ def test_state_settings_apply_to_the_stream_alone(spark, data, tmp_path):
     settings = spark.conf.getAll
     requests = data.stream("price_requests", REQUEST_SCHEMA)
     RequestErrors(spark, tmp_path).catch_up(requests, state_partitions=3)
-    assert len(list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))) == 3
+    assert len(list(tmp_path.glob("checkpoints/*/state/0/*/1.changelog"))) == 3
     assert spark.conf.getAll == settings
 
 
+def test_different_jobs_can_share_an_output_folder(data, tmp_path):
+    cleaner = UpdateCleaner(data.listings, data.classifier, tmp_path)
+    daily = DailyPrices(data.classifier, tmp_path)
+    for job in (cleaner, daily):
+        job.catch_up(data.stream("listing_updates", UPDATE_SCHEMA))
+    assert_matches_sql(cleaner.clean.read(), streams_sql.STREAM_CLEAN_LISTINGS, data)
+    assert_matches_sql(daily.report.read(), streams_sql.STREAM_DAILY_PRICES, data)
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

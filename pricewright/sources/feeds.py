@@ -21,7 +21,7 @@ from pricewright.operators.frames import evaluate_once
 from pricewright.operators.lookup import lookup_join
 from pricewright.operators.running_totals import running_totals
 from pricewright.sources.files import Folder
-from pricewright.sources.tables import BATCH_BYTES, LISTING_HEADERS
+from pricewright.sources.tables import BATCH_BYTES, LISTING_HEADERS, file_stream_reader
 from pricewright.sources.workspace import stored_briefly
 
 # Against a schema of one field, the reader hands over any longer record whole and untouched.
@@ -53,9 +53,8 @@ def read_records(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, feed_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """`read_records` for the files that land in a folder, each taken once."""
-    reader = spark.readStream.schema(_RECORD_SCHEMA).options(**_READER_OPTIONS)
-    records = reader.option("maxBytesPerTrigger", batch_bytes).csv(str(feed_dir))
-    return _name_records(records, feed_dir)
+    reader = file_stream_reader(spark, _RECORD_SCHEMA, batch_bytes).options(**_READER_OPTIONS)
+    return _name_records(reader.csv(str(feed_dir)), feed_dir)
 
 
 def _name_records(records: DataFrame, feed_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The text columns of a raw listing, each with the header that it has in CSV feeds.
 LISTING_HEADERS = {
@@ -52,11 +53,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_stream_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark skips those dated over a week back."""
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="100000d"
+    )
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of a Parquet file, or of the files that land in a folder, as a stream."""
     parent, separator, name = str(path).rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream_reader(spark, schema, batch_bytes)
     # The file source takes a single file only when it is named by a pattern.
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -1,6 +1,7 @@
 """Loading CSV feeds, compared with Python's csv module. All records are made up for these tests."""
 
 import csv
+import os
 import random
 
 import pytest
@@ -83,6 +84,16 @@ def test_unchanged_feeds_are_not_loaded_again(spark, tmp_path):
     assert load_feeds(spark, folder, tmp_path / "out").read().count() == 2
 
 
+def test_a_file_that_lands_late_with_its_old_date_is_loaded(spark, tmp_path):
+    folder, job = tmp_path / "in", FeedLoader(spark, tmp_path / "out")
+    deliver(folder, {"fresh.csv.gz": [HEADER, "5,4"]})
+    job.catch_up(stream_records(spark, folder))
+    deliver(folder, {"old.csv.gz": [HEADER, "7,6"]})
+    os.utime(folder / "old.csv.gz", (10**9, 10**9))
+    job.catch_up(stream_records(spark, folder))
+    assert job.raw.read().count() == 2
+
+
 def test_streamed_files_give_the_same_rows(spark, tmp_path, failing_commit):
     feeds = list(awkward_feeds().items())
     folder, output = tmp_path / "in", tmp_path / "streamed"

@@ -38,7 +38,9 @@ def fit_boosted_trees(
     if False not in sides:
         unfitted = [(added, 0, None, None, None) for added in range(n_trees + 1)]
         return local_table(spark, unfitted, _CURVE_SCHEMA)
-    n_training, mean = sides[False].count, sides[False].mean[0]
+    n_training = sides[False].count
+    # A sum's last digits depend on the partitioning, and would decide ties between splits.
+    mean = float(f"{sides[False].mean[0]:.10g}")
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(split_rows).selectExpr(

@@ -336,6 +336,16 @@ def test_boosting_improves_with_every_tree(spark, typical_split, tmp_path):
     assert 95 < curve.loc[50, "test_r2"] == pytest.approx(r2(test[TARGET], test["prediction"]))
 
 
+def test_boosting_ignores_partitioning(spark, awkward_dir, tmp_path):
+    rows = DataFolder(spark, awkward_dir).split_rows()
+    first, *others = (
+        boosting.fit_boosted_trees(rows.repartition(pieces), str(tmp_path), n_trees=4)
+        for pieces in (1, 3, 7)
+    )
+    for curve in others:
+        assert_same_rows(curve, first)
+
+
 def test_constant_prices_are_fitted_perfectly(spark, tmp_path):
     listings = [made_up.listing(row_id, "0.3", "0.1") for row_id in range(23)]
     folder = made_up.write_folder(tmp_path, listings=listings)

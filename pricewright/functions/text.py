@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ WHITE_SPACE = (
 MISSING_TEXT = "nan"
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Text with A-Z lower-cased and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _stripped(text: str) -> str:
     return f"btrim({text}, {sql_string(WHITE_SPACE)})"
 

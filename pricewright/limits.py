@@ -26,8 +26,9 @@ class Limit:
 # Rows that one task may sort for a running total, or hold to grow a branch of a tree.
 TASK_ROWS = Limit("spark.pricewright.taskRows", 250_000)
 
-# Rows of a narrow lookup table that may be broadcast.
+# Rows and bytes of a lookup table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 2_000_000)
+BROADCAST_BYTES = Limit("spark.pricewright.broadcastBytes", 64 * 2**20)
 
 # Tree nodes, of 17 bytes each, that may be broadcast.
 BROADCAST_NODES = Limit("spark.pricewright.broadcastNodes", 8_000_000)

@@ -6,38 +6,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from pricewright.limits import BROADCAST_ROWS
+from pricewright.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from pricewright.sources.workspace import checkpointed
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a narrow table, already computed, is small enough to send to every executor."""
-    return table.count() <= BROADCAST_ROWS.of(table.sparkSession)
+    """Whether a table, already computed, has few enough rows and bytes to go to every executor."""
+    spark = table.sparkSession
+    lengths = (
+        F.coalesce(F.octet_length(table[place].cast("string")), F.lit(0))
+        for place, field in enumerate(table.schema)
+        if not isinstance(field.dataType, NumericType | BooleanType)
+    )
+    row_bytes = sum(lengths, F.lit(8 * len(table.columns)).cast("long"))
+    rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows <= BROADCAST_ROWS.of(spark) and (size or 0) <= BROADCAST_BYTES.of(spark)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, computed now, and marked for broadcast only if it is within the limits."""
+    table = checkpointed(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join the rows to a narrow table with one row per key, however skewed the rows are.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Left-join the rows to a table with few rows per key, however skewed the rows are.
 
-    A table within the broadcast limit is broadcast. Of a larger one, only the entries for
-    frequent keys are, and just the rows with rare keys are shuffled.
+    A table within the broadcast limits is broadcast. Of a larger one, only the entries for
+    frequent keys are, and just the rows with rare keys are shuffled. A caller that has already
+    counted the rows of each key passes those counts, as `key_rows`, and saves a pass.
     """
     on = list(on)
     table = checkpointed(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
 
+    if key_counts is None:
+        key_counts = checkpointed(rows.groupBy(on).agg(F.count("*").alias("key_rows")))
     aliases = {key: f"frequent_{key}" for key in on}
-    entries = _frequent_keys(rows, on).join(table, on, "left").withColumnsRenamed(aliases)
-    frequent = F.broadcast(checkpointed(entries))
+    entries = _frequent_keys(key_counts).select(on).join(table, on, "left")
+    frequent = broadcast_if_small(entries.withColumnsRenamed(aliases))
     # Null is compared like any other key, since it may well be the most frequent one.
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     with_rare_keys = rows.join(frequent, same_key, "left_anti").join(table, on, "left")
     return with_rare_keys.unionByName(rows.join(frequent, same_key).drop(*aliases.values()))
 
 
-def _frequent_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that hold more than 1/limit of the rows. There are fewer than `limit` of them."""
-    counts = checkpointed(rows.groupBy(on).agg(F.count("*").alias("key_rows")))
-    total = counts.agg(F.sum("key_rows")).first()[0] or 0
-    return counts.where(F.col("key_rows") > total / BROADCAST_ROWS.of(rows.sparkSession)).select(on)
+def _frequent_keys(key_counts: DataFrame, most_keys: int = 100_000) -> DataFrame:
+    """The keys that hold more than 1/`most_keys` of the rows. There are fewer than that many."""
+    total = key_counts.agg(F.sum("key_rows")).first()[0] or 0
+    most_keys = min(most_keys, BROADCAST_ROWS.of(key_counts.sparkSession))
+    return key_counts.where(F.col("key_rows") > total / most_keys)

@@ -10,10 +10,12 @@ states, and a max-plus scan over those finds the best repair of the whole conver
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -190,6 +192,7 @@ class _Repairer:
         return {
             state: (cost + ending_price * len(self._ending(state)), labels)
             for state, (cost, labels) in best.items()
+            if cost < math.inf
         }
 
     @cached_property
@@ -205,7 +208,7 @@ class _Repairer:
             if state != START:
                 merge = (self.costs.merge, ())
                 bridges[state, state] = min(bridges.get((state, state), merge), merge)
-        return bridges
+        return dict.fromkeys(product(LEGAL_TURNS, repeat=2), (math.inf, ())) | bridges
 
     def _ending(self, state: int) -> tuple[int, ...]:
         """The empty messages that lead from a state to the end of the conversation."""

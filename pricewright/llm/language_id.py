@@ -29,6 +29,9 @@ _FEATURES = 2**_FEATURE_BITS
 # Odd 32-bit hash multipliers, one for each n-gram length.
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
+# One example in so many is left out of the clusters, to try them on.
+_TRIAL_EVERY = 4
+
 # A text is rejected below this share of the cosine that 99% of a centroid's own examples reach.
 _REJECTION_SHARE = 0.8
 
@@ -174,7 +177,8 @@ def _vectors(grams: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np
 
 def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int, passes: int = 8) -> pa.Table:
     """The centroids of one language's examples; one for every ten of them at most."""
-    examples = examples.sort_by("draw")
+    learned = examples.filter(examples["draw"].to_numpy() % _TRIAL_EVERY != 0)
+    examples = (learned or examples).sort_by("draw")
     vectors = list(_vectors(examples["grams"], examples["counts"]))
     grams = np.concatenate([own for own, _ in vectors])
     weights = np.concatenate([_unit_weights(*vector, idf) for vector in vectors])
@@ -200,8 +204,8 @@ def _trusted_centroids(
 ) -> dict[int, float]:
     """The centroids worth keeping, each with the cosine that 99% of its own examples reach.
 
-    A cluster of mislabelled texts attracts mostly other languages, and goes. Every language keeps
-    at least the centroid that serves it best.
+    A cluster of mislabelled texts attracts mostly trial examples of other languages, and goes.
+    Every language keeps at least the centroid that serves it best.
     """
 
     def nearest(grams: pa.Array, counts: pa.Array) -> pa.Array:
@@ -210,11 +214,12 @@ def _trusted_centroids(
 
     attraction = F.arrow_udf(nearest, "centroid INT, cosine DOUBLE")("grams", "counts")
     is_own = F.col("label") == F.lit(languages).cast("array<string>")[F.col("centroid")]
+    vote = F.when(F.col("draw") % _TRIAL_EVERY != 0, 0).when(is_own, 1).otherwise(-1)
     tallies = (
-        examples.select("label", F.inline(F.array(attraction)))
+        examples.select("label", "draw", F.inline(F.array(attraction)))
         .groupBy("centroid")
         .agg(
-            (F.count_if(is_own) - F.count_if(~is_own)).alias("surplus"),
+            F.sum(vote).alias("surplus"),
             F.percentile(F.when(is_own, F.col("cosine")), 0.01).alias("reach"),
         )
         .dropna()

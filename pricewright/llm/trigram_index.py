@@ -7,7 +7,7 @@ lower-cased on both sides, so that one index serves patterns of either case.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -80,6 +80,8 @@ def postings(texts: DataFrame, vocabulary: Iterable[str] | None = None) -> DataF
 
 def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
     """Each `doc_key` whose postings satisfy some of the queries, with their names as `suspected`."""
+    if ANY_TEXT in queries.values():
+        raise ValueError("a pattern without mandatory trigrams has to be run on every text")
     asked = sorted(set().union(*(query.trigrams() for query in queries.values())))
     names = [F.when(query.holds(F.col("present")), name) for name, query in queries.items()]
     return (
@@ -94,7 +96,7 @@ def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFra
 def _sequence(nodes: Iterable[tuple]) -> set[str] | TrigramQuery:
     """All strings that consecutive parts of a pattern can match if they are few, else a query."""
     required, spellings = [], {""}
-    for part in map(_node, nodes):
+    for part in map(_node, _unrolled(nodes)):
         if isinstance(part, TrigramQuery):
             required, spellings = [*required, spellings, part], {""}
         elif len(spellings) * len(part) > _MOST_SPELLINGS:
@@ -104,6 +106,15 @@ def _sequence(nodes: Iterable[tuple]) -> set[str] | TrigramQuery:
     return _all_of(map(_as_query, [*required, spellings])) if required else spellings
 
 
+def _unrolled(nodes: Iterable[tuple]) -> Iterator[tuple]:
+    """The nodes, with up to three mandatory copies of each repeated part written out before it."""
+    for node in nodes:
+        match node:
+            case regex_syntax.MAX_REPEAT | regex_syntax.MIN_REPEAT, (least, _, body):
+                yield from _unrolled(list(body) * min(least, 3))
+        yield node
+
+
 def _node(node: tuple) -> set[str] | TrigramQuery:
     match node:
         case regex_syntax.LITERAL, point if point < 128:
@@ -118,8 +129,6 @@ def _node(node: tuple) -> set[str] | TrigramQuery:
             return _sequence(body)
         case regex_syntax.MAX_REPEAT | regex_syntax.MIN_REPEAT, (0, 1, body):
             return _alternatives([{""}, _sequence(body)])
-        case regex_syntax.MAX_REPEAT | regex_syntax.MIN_REPEAT, (least, _, body) if least > 0:
-            return _as_query(_sequence(list(body) * min(least, 3)))
     return ANY_TEXT
 
 

@@ -53,7 +53,7 @@ class TemplateSettings:
     least_urls: a segment with fewer URLs is a variable, not a section of the site.
     significance: a branch stays apart from its siblings from this z-score on.
     bands: branches that stay apart merge if their bad shares lie in the same one of so many bands.
-    prior_labels: how many labels the parent's purity is worth in a template's own.
+    prior_labels: how many labels the purity of its surroundings is worth in a template's own.
     reject_purity: the smoothed share of bad labels from which a template is blocked.
     """
 
@@ -149,8 +149,11 @@ def _grow_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     ).first()
     # A host is never presumed bad before it has labels of its own.
     overall = F.lit(min((bad or 0) / (labelled or 1), 0.5))
-    hosts = shapes.groupBy("host").agg(_smoothed(overall, settings).alias("purity"))
-    shapes = lookup_join(shapes, hosts, ["host"]).withColumn("template", F.col("host"))
+    purity = _smoothed(F.sum("bad"), F.sum("labelled"), overall, settings)
+    hosts = shapes.groupBy("host").agg(purity.alias("purity"))
+    shapes = lookup_join(shapes, hosts, ["host"]).withColumns(
+        {"template": F.col("host"), "prior": overall}
+    )
     for level in range(depth or 0):
         shapes = shapes.withColumn("segment", F.get("segments", level))
         branches = _merged_branches(shapes.where("segment IS NOT NULL"), settings)
@@ -158,7 +161,8 @@ def _grow_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
             lookup_join(shapes, branches, ["template", "segment"])
             .withColumn("template", F.concat_ws("/", "template", "branch"))
             .withColumn("purity", F.coalesce("branch_purity", "purity"))
-            .drop("branch", "branch_purity")
+            .withColumn("prior", F.col("branch_prior"))
+            .drop("branch", "branch_prior", "branch_purity")
         )
     return shapes.select("host", "segments", "template", "purity")
 
@@ -166,13 +170,15 @@ def _grow_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
 def _merged_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `segment` under a `template`, the `branch` that it joins and that one's purity.
 
-    Rare segments, and those whose labels are like their siblings', merge into `*`.
+    Rare segments, and those whose labels are like their siblings', merge into `*`. A branch is
+    smoothed towards the labels around it, without its own, so that no label counts twice.
     """
     totals = [F.sum(name).alias(name) for name in ("urls", "labelled", "bad")]
     children = checkpointed(
-        shapes.groupBy("template", "segment").agg(*totals, F.max("purity").alias("purity"))
+        shapes.groupBy("template", "segment").agg(*totals, F.max("prior").alias("prior"))
     )
     parents = children.groupBy("template").agg(
+        F.sum("bad").alias("all_bad"),
         F.sum("labelled").alias("all_labelled"),
         F.try_divide(F.sum("bad"), F.sum("labelled")).alias("rate"),
     )
@@ -188,13 +194,17 @@ def _merged_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame
         .when(F.col("band") < 0, "*")
         .otherwise(F.format_string("{%s..%s}", F.min("segment"), F.max("segment")))
     )
+    bad, labelled = F.sum("bad"), F.sum("labelled")
+    around = F.max("all_bad") - bad, F.max("all_labelled") - labelled
+    prior = _smoothed(*around, F.max("prior"), settings)
     branches = children.groupBy("template", "band").agg(
-        name.alias("branch"), _smoothed(F.max("purity"), settings).alias("branch_purity")
+        name.alias("branch"),
+        prior.alias("branch_prior"),
+        _smoothed(bad, labelled, prior, settings).alias("branch_purity"),
     )
     merged = lookup_join(children, branches, ["template", "band"])
-    return merged.select("template", "segment", "branch", "branch_purity")
+    return merged.select("template", "segment", "branch", "branch_prior", "branch_purity")
 
 
-def _smoothed(prior: Column, settings: TemplateSettings) -> Column:
-    weight = settings.prior_labels
-    return (F.sum("bad") + weight * prior) / (F.sum("labelled") + weight)
+def _smoothed(bad: Column, labelled: Column, prior: Column, settings: TemplateSettings) -> Column:
+    return (bad + settings.prior_labels * prior) / (labelled + settings.prior_labels)

@@ -22,17 +22,28 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _stripped(text: str) -> str:
+def lowered(text: str) -> str:
+    """SQL for the text in lower case by Unicode rules. Plain `lower` follows the JVM's locale."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
+def stripped(text: str) -> str:
+    """SQL for the text without outer white space."""
     return f"btrim({text}, {sql_string(WHITE_SPACE)})"
 
 
+def non_blank(text: str) -> Column:
+    """Text without outer white space, or null if nothing else is in it."""
+    return F.expr(f"nullif({stripped(text)}, '')")
+
+
 def normalize_text(text: str, lower: bool = False, missing: str | None = MISSING_TEXT) -> Column:
     """Text without outer white space, lower-cased on request, with `missing` in place of null."""
-    value = f"lower({_stripped(text)})" if lower else _stripped(text)
+    value = lowered(stripped(text)) if lower else stripped(text)
     return F.expr(value if missing is None else f"coalesce({value}, {sql_string(missing)})")
 
 
 def distinct_tags(text: str) -> Column:
     """The different non-empty pieces of comma-separated text, stripped and lower-cased."""
-    pieces = f"transform(split(lower({text}), ','), piece -> {_stripped('piece')})"
+    pieces = f"transform(split({lowered(text)}, ','), piece -> {stripped('piece')})"
     return F.expr(f"array_remove(array_distinct({pieces}), '')")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.literals import sql_string, sql_strings
+from pricewright.functions.text import lowered
 from pricewright.limits import INLINE_RULES
 from pricewright.operators.frames import evaluate_once
 from pricewright.operators.lookup import lookup_join
@@ -88,9 +89,12 @@ class KeywordClassifier:
             for length in lengths or [0]
         )
         texts = checkpointed(keyed.select("_text_key", "_lowered").distinct())
+        fragments = texts.selectExpr(
+            "_text_key", f"explode(array_distinct(concat({pieces}))) AS prefix"
+        )
         matches = (
-            texts.selectExpr("_text_key", f"explode(array_distinct(concat({pieces}))) AS prefix")
-            .join(rules, "prefix")
+            lookup_join(fragments, rules, ["prefix"])
+            .where("keyword IS NOT NULL")
             .join(texts, "_text_key")
             .where("contains(_lowered, keyword)")
             .groupBy("_text_key")
@@ -102,4 +106,4 @@ class KeywordClassifier:
         )
 
     def _with_lowered(self, rows: DataFrame) -> DataFrame:
-        return evaluate_once(rows, {"_lowered": F.expr(f"lower({self.text})")})
+        return evaluate_once(rows, {"_lowered": F.expr(lowered(self.text))})

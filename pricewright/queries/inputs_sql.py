@@ -122,7 +122,10 @@ FEED_FIELDS = """
                 CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
                 FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
             ] END AS fields
-        FROM feed_lines
+        FROM (
+            SELECT * REPLACE (if(line_no = 0, ltrim(line_text, chr(65279)), line_text) AS line_text)
+            FROM feed_lines
+        )
     ),
     headers AS (
         SELECT file_name, coalesce(any_value(fields) FILTER (line_no = 0), []) AS names,

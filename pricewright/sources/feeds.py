@@ -24,10 +24,14 @@ from pricewright.sources.files import Folder
 from pricewright.sources.tables import BATCH_BYTES, LISTING_HEADERS, file_stream_reader
 from pricewright.sources.workspace import stored_briefly
 
-# Against a schema of one field, the reader hands over any longer record whole and untouched.
-_RECORD_SCHEMA = "first_field STRING, record STRING"
+# The reader hands over a record whole and untouched if it does not fit the schema, so the schema
+# has a number of fields that no feed has.
+_UNUSED_WIDTH = 1021
+_RECORD_SCHEMA = ", ".join([*(f"f{at} STRING" for at in range(_UNUSED_WIDTH)), "record STRING"])
 _READER_OPTIONS = {
     "multiLine": True,
+    # Left to guess, the reader takes the first line break for the line ending, even a quoted one.
+    "lineSep": "\n",
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "record",
@@ -61,12 +65,11 @@ def _name_records(records: DataFrame, feed_dir: str) -> DataFrame:
     """Name each file by its path below the folder, since base names can repeat in subfolders."""
     folder_length = len(Folder(records.sparkSession, feed_dir).uri_path().rstrip("/"))
     path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
-    # A record of one field fits the schema and arrives unquoted, so it is quoted again.
-    only_field = """IF(btrim(first_field, ' \\t') = '', first_field,
-                       concat('"', replace(coalesce(first_field, ''), '"', '""'), '"'))"""
+    # A record that does fit has lost its text. One as long stands in for it, and is set aside.
+    stand_in = f"repeat(',', {_UNUSED_WIDTH - 1})"
     return records.selectExpr(
         f"substring({path}, {folder_length + 2}) AS file_name",
-        f"coalesce(record, {only_field}) AS line_text",
+        f"coalesce(record, concat_ws('', f0, {stand_in})) AS line_text",
     )
 
 
@@ -96,7 +99,9 @@ def numbered_lines(
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file with a header line: its text, its field `names`, and the required ones `missing`."""
-    fields = evaluate_once(lines.where("line_no = 0"), {"fields": raw_fields("line_text")})
+    without_byte_order_mark = r"regexp_replace(line_text, r'^\uFEFF+', '')"
+    headers = lines.where("line_no = 0")
+    fields = evaluate_once(headers, {"fields": raw_fields(without_byte_order_mark)})
     return fields.withColumn("names", unquote_all("fields")).selectExpr(
         "file_name", "line_text", "names", f"array_except({_REQUIRED_HEADERS}, names) AS missing"
     )

@@ -178,6 +178,9 @@ def awkward_feeds() -> dict[str, list[str]]:
             "Qix,Thing,Laptops,5",
             "a,b,c,d,e",
         ],
+        "quoted crlf.csv.gz": [HEADER + ',"a\r\nb"', "3,2", '" "', '"\t"', " ", "5 ", "4,3"],
+        "quoted cr.csv.gz": [HEADER + ',"a\rb"', "3,2", '4,"3"', "", '5,4,"New\r"'],
+        "marked.csv.gz": ["\ufeff" + HEADER, "3,2"],
         "header only.csv.gz": [HEADER],
         "blank header.csv.gz": [" ", "10,9,New,Yes,TRUE,,Shop,Qix,Thing,Laptops"],
     }

@@ -3,12 +3,14 @@
 import csv
 import os
 import random
+from collections import Counter
 
 import pytest
 
 from pricewright.functions.csv_fields import MISSING_MARKS
+from pricewright.operators.frames import local_table
 from pricewright.plans.loading import load_feeds
-from pricewright.sources.feeds import stream_records
+from pricewright.sources.feeds import audit_files, stream_records
 from pricewright.sources.tables import LISTING_HEADERS
 from pricewright.sources.versioned import read_output
 from pricewright.streaming.feeds import FeedLoader
@@ -19,7 +21,7 @@ from tests.made_up import HEADER, awkward_feeds, write_feed
 def expected_rows(feeds):
     """The loadable records of all files, in the order of file names and lines."""
     for name, (header_line, *lines) in sorted(feeds.items()):
-        (header,) = csv.reader([header_line])
+        (header,) = csv.reader([header_line.removeprefix("\ufeff")])
         if set(LISTING_HEADERS.values()) <= set(header):
             for fields in csv.reader(line for line in lines if line.strip(" \t")):
                 if len(fields) <= len(header):
@@ -68,6 +70,28 @@ def test_random_records_survive_the_round_trip(spark, tmp_path, ending):
     assert loaded_rows(raw) == list(expected_rows(feeds))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_batch_stream_and_audit_agree_on_every_file(spark, tmp_path, ending):
+    feeds = awkward_feeds()
+    folder, job = deliver(tmp_path / "in", feeds, ending), FeedLoader(spark, tmp_path / "streamed")
+    job.catch_up(stream_records(spark, folder))
+    expected = list(expected_rows(feeds))
+    assert loaded_rows(load_feeds(spark, folder, tmp_path / "loaded")) == expected
+    assert loaded_rows(job.raw) == expected
+
+    lines = [(name, *line) for name, texts in feeds.items() for line in enumerate(texts)]
+    audit = audit_files(local_table(spark, lines, "file_name STRING, line_no INT, line_text STRING"))
+    loadable = Counter(dict(audit.select("file_name", "loaded_rows").collect()))
+    assert loadable == Counter(row[0] for row in expected)
+
+
+def test_no_width_of_record_goes_unnoticed(spark, tmp_path):
+    records = ["," * commas for commas in range(1, 1100)]
+    raw = load_feeds(spark, deliver(tmp_path / "in", {"a.gz": [HEADER, *records]}), tmp_path)
+    quarantined = read_output(spark, tmp_path / "feed_quarantine")
+    assert (raw.read().count(), quarantined.count()) == (9, len(records) - 9)
+
+
 def test_plain_files_with_a_byte_order_mark_load_too(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/feed.csv").write_text(f"{HEADER}\n5,4", encoding="utf-8-sig")

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.listings.updates import (
     VERSION_COLUMNS,
     apply_updates,
     as_originals,
     newest_updates,
+    replace_listings,
+    winning_updates,
 )
+from pricewright.operators.lookup import broadcast_if_small
+from pricewright.sources.files import Folder
 from pricewright.sources.tables import require_columns
-from pricewright.sources.versioned import VersionedTable
+from pricewright.sources.versioned import Version, VersionedFolder, VersionedTable
+
+FILE_ROWS = 1_000_000
 
 
 class ListingStore:
     """Listings as of the last compaction, plus the batches of updates accepted since.
 
-    An upsert writes only its own batch, and `read` sees it at once. `compact` rewrites the
-    listings with the pending batches applied. Applying a batch twice changes nothing, so every
-    step can be run again after a stop.
+    An upsert writes only its own batch, and `read` sees it at once. `compact` applies the pending
+    batches, and rewrites just the files that hold a replaced listing: a version of the listings
+    is a list of files, most of which it shares with the one before. Applying a batch twice changes
+    nothing, so every step can be run again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._listings = VersionedTable(spark, f"{path}/listings")
+    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS):
+        self._spark = spark
+        self._file_rows = file_rows
+        self._listings = VersionedFolder(spark, f"{path}/listings")
         self._updates = VersionedTable(spark, f"{path}/updates")
         self._quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def create(self, listings: DataFrame) -> None:
         """Store the first listings, unless the store exists already."""
         if self._listings.latest() is None:
-            self._listings.write(as_originals(listings), last_batch=-1)
+            self._commit(as_originals(listings), kept_files=[], last_batch=-1)
 
     def upsert(self, updates: DataFrame) -> None:
         """Accept a batch of updates. Those that address no listing are set aside, each once."""
@@ -41,7 +53,7 @@ class ListingStore:
             strays = strays.join(self.quarantined(), "update_id", "left_anti")
         if not self._quarantine.numbers() or not strays.isEmpty():
             self._quarantine.append(strays.selectExpr(*VERSION_COLUMNS, "'no_row_id' AS reason"))
-        self._updates.append(newest_updates(updates.where("row_id IS NOT NULL")))
+        self._updates.append(newest_updates(updates))
 
     def last_batch(self) -> int:
         """The number of the last accepted batch, or -1."""
@@ -58,7 +70,7 @@ class ListingStore:
     def read(self) -> DataFrame:
         """The current version of every listing, with its winning `update_id` and `is_new`."""
         compacted = self._listings.current()
-        listings = self._listings.read_versions([compacted.number])
+        listings = self._scan(compacted.notes["files"])
         pending = range(compacted.notes["last_batch"] + 1, self.last_batch() + 1)
         if not pending:
             return listings
@@ -66,12 +78,49 @@ class ListingStore:
 
     def compact(self) -> None:
         """Fold the pending batches into the listings, so that reading needs no join."""
-        if pending := self.pending_batches():
-            self._listings.write(self.read(), last_batch=self.last_batch())
-            # What a reader who started before this compaction uses is kept until the next one.
-            self._listings.drop_own_superseded(keep=2)
-            self._updates.drop_own_superseded(keep=pending)
+        compacted = self._listings.current()
+        pending = range(compacted.notes["last_batch"] + 1, self.last_batch() + 1)
+        if not pending:
+            return
+        files = compacted.notes["files"]
+        winners = winning_updates(self._scan(files), self._updates.read_versions(pending))
+        touched = self._files_holding(winners, files)
+        rows = replace_listings(self._scan(touched), winners) if touched else winners
+        # New files cover ranges of ids, so that updates to recent listings touch few of them.
+        n_rows = winners.count() + (self._scan(touched).count() if touched else 0)
+        n_files = max(len(touched), math.ceil(n_rows / self._file_rows), 1)
+        kept = sorted(set(files) - set(touched))
+        self._commit(rows.repartitionByRange(n_files, "row_id"), kept, pending[-1])
+        # What a reader who started before this compaction uses is kept until the next one.
+        self._drop_own_files_replaced_by(compacted)
+        self._updates.drop_own_superseded(keep=len(pending))
 
     def quarantined(self) -> DataFrame:
         """The updates that were set aside, with a `reason`."""
         return self._quarantine.read()
+
+    def _scan(self, files: list[str]) -> DataFrame:
+        return self._spark.read.parquet(*(f"{self._listings.path}/{name}" for name in files))
+
+    def _files_holding(self, listings: DataFrame, files: list[str]) -> list[str]:
+        name = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        ids = broadcast_if_small(listings.select("row_id"))
+        holding = self._scan(files).select("row_id", name).join(ids, "row_id", "left_semi")
+        return [row.file for row in holding.select("file").distinct().collect()]
+
+    def _commit(self, rows: DataFrame, kept_files: list[str], last_batch: int) -> None:
+        def write(path: str) -> dict:
+            rows.write.option("maxRecordsPerFile", 2 * self._file_rows).parquet(path)
+            folder, names = path.rpartition("/")[2], Folder(self._spark, path).names()
+            written = [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+            return {"last_batch": last_batch, "files": [*kept_files, *sorted(written)]}
+
+        self._listings.publish(write)
+
+    def _drop_own_files_replaced_by(self, version: Version) -> None:
+        if version.number == 0:
+            return
+        earlier = self._listings.version(version.number - 1)
+        for name in set(earlier.notes["files"]) - set(version.notes["files"]):
+            if self._listings.wrote(name.partition("/")[0]):
+                Folder(self._spark, self._listings.path).remove_own(name)

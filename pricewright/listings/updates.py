@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.lookup import fits_broadcast
+from pricewright.operators.lookup import broadcast_if_small
 from pricewright.sources.tables import LISTING_TEXT_COLUMNS
 from pricewright.sources.workspace import checkpointed
 
@@ -27,29 +27,40 @@ def as_originals(listings: DataFrame) -> DataFrame:
 def newest_updates(updates: DataFrame) -> DataFrame:
     """The most recent update per `row_id`. Tasks reduce their own rows before the shuffle."""
     newest = f"max_by(struct({', '.join(VERSION_COLUMNS[1:])}), {_RECENCY}) AS newest"
-    return updates.groupBy("row_id").agg(F.expr(newest)).select("row_id", "newest.*")
+    addressing = updates.where("row_id IS NOT NULL")
+    return addressing.groupBy("row_id").agg(F.expr(newest)).select("row_id", "newest.*")
 
 
-def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """The listings after an upsert in which the most recent version of each wins as a whole.
+def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that add a listing or are more recent than it, one per listing at most.
 
-    `is_new` marks listings that first came as an update. The order, batching and repetition of
-    updates do not matter. Only the keys and times of `current` take part in choosing winners, and
-    its full rows stay where they are as long as the winners' ids can be broadcast.
+    `is_new` marks listings that first came as an update. Of `current`, only the keys and times of
+    the addressed listings are shuffled, as long as their ids can be broadcast.
     """
-    standing = current.selectExpr("row_id", "is_new", f"{_RECENCY} AS to_beat")
-    winners = checkpointed(
-        newest_updates(updates)
-        .join(standing, "row_id", "left")
+    newest = checkpointed(newest_updates(updates))
+    addressed = current.join(broadcast_if_small(newest.select("row_id")), "row_id", "left_semi")
+    standing = addressed.selectExpr("row_id", "is_new", f"{_RECENCY} AS to_beat")
+    return checkpointed(
+        newest.join(standing, "row_id", "left")
         .where(f"to_beat IS NULL OR {_RECENCY} > to_beat")
         .selectExpr(*VERSION_COLUMNS, "coalesce(is_new, true) AS is_new")
     )
-    replaced = winners.select("row_id")
-    if fits_broadcast(replaced):
-        replaced = F.broadcast(replaced)
+
+
+def replace_listings(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners, and the listings that none of them replaces."""
+    replaced = broadcast_if_small(winners.select("row_id"))
     return current.join(replaced, "row_id", "left_anti").unionByName(winners)
 
 
+def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The listings after an upsert in which the most recent version of each wins as a whole.
+
+    The order, batching and repetition of updates do not matter. Those without `row_id` are ignored.
+    """
+    return replace_listings(current, winning_updates(current, updates))
+
+
 def clean_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The listings that entered or left the clean table, or changed a price or their category."""
 

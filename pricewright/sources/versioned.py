@@ -9,7 +9,8 @@ Here every write goes to a new subfolder and counts only once its small commit f
     clean/_commits/000001.json
 
 A stream uses its batch number as the version, so a replayed batch is recognised and skipped.
-Each output is meant to have one writer at a time.
+Each output is meant to have one writer at a time. An application removes the versions that it has
+itself written and superseded. It never touches those of earlier runs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -28,6 +30,15 @@ from pricewright.sources.files import Folder
 from pricewright.sources.workspace import stored
 
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
+_FOLDER_NAME = re.compile(r"v(\d+)-\w+")
+
+# Superseded versions may still have readers, so the newest few are always kept.
+KEPT_VERSIONS = 3
+# So many appended batches are merged into one folder of larger files.
+SEGMENT_BATCHES = 100
+
+# The number and folder of each version that this process has written, by the output's path.
+_WRITTEN_HERE: dict[str, list[tuple[int, str]]] = defaultdict(list)
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,7 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._commits = Folder(spark, f"{self.path}/_commits")
-        self._published_here: list[tuple[int, str]] = []
+        self._published_here = _WRITTEN_HERE[self.path]
 
     def numbers(self) -> list[int]:
         """The numbers of all finished versions, ascending."""
@@ -102,11 +113,12 @@ class VersionedFolder:
         self._published_here.append((number, folder))
         return self.version(number)
 
-    def drop_own_superseded(self, keep: int = 3) -> None:
-        """Remove the versions that this object wrote, except the newest, which may have readers.
+    def wrote(self, folder: str) -> bool:
+        """Whether this process wrote the version folder of this name."""
+        return any(folder == own for _, own in self._published_here)
 
-        Versions of earlier runs are never touched; how long to keep them is the operator's choice.
-        """
+    def drop_own_superseded(self, keep: int = KEPT_VERSIONS) -> None:
+        """Remove the versions that this process wrote, except the newest."""
         while len(self._published_here) > keep:
             number, folder = self._published_here.pop(0)
             self._commits.remove_own(_commit_name(number))
@@ -127,8 +139,7 @@ class VersionedTable(VersionedFolder):
 
         `describe` may derive further notes from the written rows.
         """
-        if self.has(0) and ("appended" in self.version(0).notes) != ("appended" in notes):
-            raise ValueError(f"{self.path} cannot be both replaced and appended to")
+        self._require_kind(appended="appended" in notes)
 
         def write_files(path: str) -> dict[str, Any]:
             written = stored(rows, path)
@@ -138,7 +149,10 @@ class VersionedTable(VersionedFolder):
                 "schema": rows.schema.json(),
             }
 
-        return self._scan([self.publish(write_files, number)])
+        version = self.publish(write_files, number)
+        if "appended" not in notes:
+            self.drop_own_superseded()
+        return self._scan(version, [version.path])
 
     def refresh(self, inputs: str | None, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table as it is if it `is_made_from` these inputs, else as computed and written."""
@@ -146,22 +160,62 @@ class VersionedTable(VersionedFolder):
 
     def append(self, rows: DataFrame, number: int | None = None, **notes: Any) -> None:
         """Commit the rows as a version that adds to all earlier ones."""
-        self.write(rows, number, appended=True, **notes)
+        if number is None or not self.has(number):
+            self.write(rows, number, appended=True, **notes)
+        else:
+            self._require_kind(appended=True)
+
+    def compact(self, least_batches: int = SEGMENT_BATCHES) -> None:
+        """Merge the batches appended since the last compaction, if there are so many."""
+        segments = self._segments()
+        merged_through = max(segments.numbers(), default=-1)
+        loose = [number for number in self.numbers() if number > merged_through]
+        if len(loose) < least_batches:
+            return
+        segments.append(self.read_versions(loose).hint("rebalance"), loose[-1])
+        # Only batches of earlier segments go, since these may have readers. Their commits stay.
+        while self._published_here and self._published_here[0][0] <= merged_through:
+            Folder(self.spark, self.path).remove_own(self._published_here.pop(0)[1])
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        current = self.current()
-        if "appended" in current.notes:
-            return self.read_versions(self.numbers())
-        return self._scan([current])
+        return self._scan(self.current(), self.data_paths())
 
-    def read_versions(self, numbers: Iterable[int]) -> DataFrame:
+    def data_paths(self) -> list[str]:
+        """The plain Parquet folders that hold the table as it is now, for any other reader."""
+        current = self.current()
+        if "appended" not in current.notes:
+            return [current.path]
+        segments = self._segments()
+        merged = segments.numbers()
+        merged_through = max(merged, default=-1)
+        loose = (number for number in self.numbers() if number > merged_through)
+        return segments._paths(merged) + self._paths(loose)
+
+    def read_versions(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that were written as the given versions, of which there must be at least one."""
-        return self._scan([self.version(number) for number in numbers])
+        return self._scan(self.version(numbers[-1]), self._paths(numbers))
+
+    def _require_kind(self, appended: bool) -> None:
+        latest = self.latest()
+        if latest is not None and ("appended" in latest.notes) != appended:
+            raise ValueError(f"{self.path} cannot be both replaced and appended to")
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(versions[-1].notes["schema"]))
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _segments(self) -> VersionedTable:
+        """Merged batches, each numbered by the last batch in it."""
+        return VersionedTable(self.spark, f"{self.path}/segments")
+
+    def _paths(self, numbers: Iterable[int]) -> list[str]:
+        """From one listing; a commit is opened only where a stopped write left a second folder."""
+        folders = defaultdict(list)
+        for name in Folder(self.spark, self.path).names():
+            if match := _FOLDER_NAME.fullmatch(name):
+                folders[int(match[1])].append(f"{self.path}/{name}")
+        return [folders[n][0] if len(folders[n]) == 1 else self.version(n).path for n in numbers]
+
+    def _scan(self, newest: Version, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(newest.notes["schema"]))
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:

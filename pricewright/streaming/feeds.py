@@ -20,8 +20,8 @@ class FeedLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.raw = self.table("raw")
-        self.quarantine = self.table("feed_quarantine")
+        self.raw = self.growing_table("raw")
+        self.quarantine = self.growing_table("feed_quarantine")
 
     def stage(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
         return numbered_lines(self.spark, batch, self._first_id(batch_id))

@@ -6,8 +6,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +40,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = str(output_dir)
+        self._growing: list[VersionedTable] = []
 
     @abstractmethod
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,6 +58,11 @@ class StreamJob(ABC):
         """One of the job's output tables."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")
 
+    def growing_table(self, name: str) -> VersionedTable:
+        """An output table that gets a few rows from every batch, and is compacted now and then."""
+        self._growing.append(self.table(name))
+        return self._growing[-1]
+
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -68,6 +75,8 @@ class StreamJob(ABC):
         def process(batch: DataFrame, batch_id: int) -> None:
             with self.stage(batch, batch_id) as staged:
                 self.handle(staged, batch_id)
+            for table in self._growing:
+                table.compact()
 
         stream = self.narrow(stream)
         if self.id_column:
@@ -89,9 +98,18 @@ class StreamJob(ABC):
 
 
 def _without_copies(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id once. A flood of copies is first thinned to one per input task, on many tasks."""
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
+    """Each id once, remembered in one state store.
+
+    A stream has no partial aggregation, so a flood of copies would reach one task whole. It is
+    therefore thinned before the shuffle, without any state, to one copy per Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
 
 
 @contextmanager
@@ -130,6 +148,4 @@ def accumulate(
     totals = rows.groupBy(*keys).agg(
         *(F.expr(f"{combine}({name}) AS {name}") for name, combine in measures.items())
     )
-    written = table.write(totals.selectExpr("*", *derived), batch_id)
-    table.drop_own_superseded()
-    return written
+    return table.write(totals.selectExpr("*", *derived), batch_id)

@@ -27,8 +27,8 @@ class UpdateCleaner(StreamJob):
     def __init__(self, listings: DataFrame, classifier: KeywordClassifier, output_dir: str):
         super().__init__(listings.sparkSession, output_dir)
         self.classifier = classifier
-        self.clean = self.table("clean_updates")
-        self.quarantine = self.table("update_quarantine")
+        self.clean = self.growing_table("clean_updates")
+        self.quarantine = self.growing_table("update_quarantine")
         pinned = VersionedFolder(self.spark, f"{output_dir}/bounds").publish(
             lambda _: asdict(TrimBounds.of(priced_listings(listings))), number=0
         )
@@ -95,7 +95,6 @@ class CategoryPrices(StreamJob):
             F.expr("max(discounted_price) AS max_price"),
         )
         self.report.write(report, batch_id)
-        self.report.drop_own_superseded()
 
 
 class DailyPrices(StreamJob):

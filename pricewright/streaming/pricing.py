@@ -25,8 +25,8 @@ class RequestScorer(StreamJob):
     def __init__(self, saved: SavedModels, output_dir: str):
         super().__init__(saved.spark, output_dir)
         self.saved = saved
-        self.priced = self.table("priced_requests")
-        self.rejected = self.table("rejected_requests")
+        self.priced = self.growing_table("priced_requests")
+        self.rejected = self.growing_table("rejected_requests")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return parse_requests(stream).drop("submitted_at")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricewright import cli
 from pricewright.listings.preparation import prepare
@@ -12,7 +13,7 @@ from pricewright.listings.store import ListingStore
 from pricewright.listings.updates import VERSION_COLUMNS
 from pricewright.models.price_models import FOREST, ModelSettings
 from pricewright.models.saved import SavedModels
-from pricewright.plans.cleaning import refresh_clean_listings, write_clean_listings
+from pricewright.plans.cleaning import refresh_clean_listings, write_clean_listings, write_rejections
 from pricewright.plans.merging import merge_updates
 from pricewright.plans.reporting import write_listing_reports
 from pricewright.plans.scoring import score_offers
@@ -122,6 +123,31 @@ def test_merges_can_be_split_repeated_and_stopped(spark, awkward_dir, tmp_path,
     assert_same_rows(store.quarantined().select("update_id"), strays)
 
 
+def test_a_small_batch_rewrites_only_the_files_that_it_touches(spark, awkward_dir, tmp_path):
+    listings = DataFolder(spark, awkward_dir).listings
+    store = ListingStore(spark, tmp_path, file_rows=25)
+    store.create(listings)
+    first_files = set(store.read().inputFiles())
+    for update_id in range(4):
+        update = listings.where("row_id = 20000").withColumn("amount_min", F.lit(str(update_id)))
+        store.upsert(update.selectExpr("*", f"{update_id}L AS update_id"))
+        store.compact()
+
+    assert store.read().where("row_id = 20000").first().amount_min == "3"
+    assert store.read().count() == listings.count()
+    assert len(first_files) > 5 and len(first_files - set(store.read().inputFiles())) == 1
+    on_disk = list(tmp_path.glob("listings/*/*.parquet"))
+    assert len(on_disk) == len(store.read().inputFiles()) + 1
+
+
+def test_rejections_keep_their_raw_text(spark, awkward_dir, tmp_path):
+    listings = DataFolder(spark, awkward_dir).listings
+    write_rejections(listings, tmp_path)
+    written = read_output(spark, tmp_path / "rejections").select(listings.columns)
+    dropped = f"SELECT * FROM listings SEMI JOIN ({cleaning_sql.LISTING_REJECTIONS}) USING (row_id)"
+    assert_same_rows(written, run_sql(dropped, awkward_dir))
+
+
 def test_refresh_equals_preparing_anew_and_can_be_repeated(
     spark, awkward_dir, tmp_path, failing_commit
 ):

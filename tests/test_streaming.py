@@ -107,11 +107,11 @@ def test_requests_are_counted_once(spark, data, run_roughly):
     assert_matches_sql(job.report.read(), streams_sql.STREAM_REQUEST_ERRORS, data)
 
 
-def test_state_settings_apply_to_the_stream_alone(spark, data, tmp_path):
+def test_ids_are_kept_in_one_operator_whose_settings_stay_its_own(spark, data, tmp_path):
     settings = spark.conf.getAll
     requests = data.stream("price_requests", REQUEST_SCHEMA)
     RequestErrors(spark, tmp_path).catch_up(requests, state_partitions=3)
-    assert len(list(tmp_path.glob("checkpoints/*/state/0/*/1.changelog"))) == 3
+    assert len(list(tmp_path.glob("checkpoints/*/state/*/*/1.changelog"))) == 3
     assert spark.conf.getAll == settings
 
 

@@ -14,9 +14,15 @@ from pricewright.listings.store import ListingStore
 from pricewright.models.features import FEATURES, LEAKING_FEATURES, features_without
 from pricewright.models.price_models import ModelSettings
 from pricewright.models.saved import SavedModels
-from pricewright.plans.cleaning import read_prepared, refresh_clean_listings, write_clean_listings
+from pricewright.plans.cleaning import (
+    read_prepared,
+    refresh_clean_listings,
+    rules_fingerprint,
+    write_clean_listings,
+)
 from pricewright.plans.loading import load_feeds
 from pricewright.plans.merging import merge_updates
+from pricewright.plans.promotion import active_models, retrain_and_promote
 from pricewright.plans.reporting import write_listing_reports, write_model_reports
 from pricewright.plans.scoring import score_offers, score_requests
 from pricewright.plans.study import run_study
@@ -71,6 +77,10 @@ def _rules(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_output(spark, args.rules) if args.rules else standard_rules(spark)
 
 
+def _models(spark: SparkSession, args: Namespace) -> SavedModels:
+    return active_models(spark, args.models)
+
+
 @_command("study", "--feeds", "--requests", "--output", "--rules", "--leak-free")
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, clean, report, train and price, resuming where an earlier run stopped."""
@@ -109,14 +119,14 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("score", "--requests", "--models", "--output")
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Price a table of requests."""
-    saved = SavedModels.load(spark, args.models)
+    saved = _models(spark, args)
     return score_requests(read_output(spark, args.requests), saved, args.output)
 
 
 @_command("predict", "--updates", "--models", "--output")
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Price newly seen offers."""
-    saved = SavedModels.load(spark, args.models)
+    saved = _models(spark, args)
     return score_offers(read_output(spark, args.updates), saved, args.output)
 
 
@@ -132,6 +142,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return refresh_clean_listings(ListingStore(spark, args.store), _rules(spark, args), args.output)
 
 
+@_command("promote", "--store", "--models", "--output", "--rules")
+def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain on the stored listings; --output then serves the better models as --models."""
+    store, rules, current = ListingStore(spark, args.store), _rules(spark, args), _models(spark, args)
+    inputs = f"{store.state()} {rules_fingerprint(rules)}"
+    return retrain_and_promote(current, store.read(), rules, args.output, inputs)
+
+
 @_command("query", "name", "--data", "--save")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
@@ -186,7 +204,7 @@ def _stream_daily_prices(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-score", "--requests", "--models", "--output", "--every")
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as they arrive."""
-    job = RequestScorer(SavedModels.load(spark, args.models), args.output)
+    job = RequestScorer(_models(spark, args), args.output)
     _follow(job, args.requests, REQUEST_SCHEMA, args)
 
 
@@ -199,7 +217,7 @@ def _stream_request_errors(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-model-errors", "--updates", "--models", "--output", "--every")
 def _stream_model_errors(spark: SparkSession, args: Namespace) -> None:
     """Keep the saved models' daily errors on arriving offers."""
-    job = ModelErrors(SavedModels.load(spark, args.models), args.output)
+    job = ModelErrors(_models(spark, args), args.output)
     _follow(job, args.updates, UPDATE_SCHEMA, args)
 
 

@@ -1,7 +1,7 @@
 """Size limits at which operators change from a simple plan to a fully distributed one.
 
 Each is an ordinary Spark setting, so it can be given with `--conf` or `spark.conf.set`.
-No limit drops rows: beyond it, an operator takes its other plan.
+No limit changes a result: beyond it, an operator takes its other plan.
 """
 
 from __future__ import annotations
@@ -23,15 +23,12 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Rows that one task may sort for a running total, or hold to grow a branch of a tree.
+# Rows that one task may sort for a running total.
 TASK_ROWS = Limit("spark.pricewright.taskRows", 250_000)
 
 # Rows and bytes of a lookup table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.pricewright.broadcastRows", 2_000_000)
 BROADCAST_BYTES = Limit("spark.pricewright.broadcastBytes", 64 * 2**20)
 
-# Tree nodes, of 17 bytes each, that may be broadcast.
-BROADCAST_NODES = Limit("spark.pricewright.broadcastNodes", 8_000_000)
-
 # Keyword rules that may be compiled into one expression.
 INLINE_RULES = Limit("spark.pricewright.inlineRules", 400)

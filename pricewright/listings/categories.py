@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.literals import sql_strings
-from pricewright.operators.frames import collect_summary, local_table
+from pricewright.operators.frames import local_table
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.sources.tables import RULE_SCHEMA
 
@@ -77,8 +77,8 @@ class CategoryMenu:
 
     @classmethod
     def of(cls, clean: DataFrame) -> CategoryMenu:
-        """The menu of a classified table."""
-        found = collect_summary(clean.select("category").distinct(), "categories")
+        """The menu of a classified table: at most the rules' labels and the default."""
+        found = clean.select("category").distinct().collect()
         return cls(tuple(sorted(row.category for row in found)))
 
     def code(self, category: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.draws import DEFAULT_SEED
 from pricewright.functions.literals import sql_double
 from pricewright.models.features import FEATURES, TARGET
+from pricewright.models.layout import in_fixed_layout
 from pricewright.operators.frames import local_table
 from pricewright.operators.moments import Moments, moments_by
 from pricewright.sources.versioned import VersionedFolder
@@ -46,12 +47,7 @@ def fit_boosted_trees(
     examples = assembler.transform(split_rows).selectExpr(
         "row_id", "is_test", "features", f"{TARGET} - {sql_double(mean)} AS label"
     )
-    # MLlib samples its thresholds per partition, so the layout must follow from the rows alone.
-    training = (
-        examples.where("NOT is_test")
-        .repartition(_partitions_for(n_training), "row_id")
-        .sortWithinPartitions("row_id")
-    )
+    training = in_fixed_layout(examples.where("NOT is_test"), n_training)
     boosted = GBTRegressor(
         maxIter=n_trees,
         maxDepth=max_depth,
@@ -83,11 +79,6 @@ def fit_boosted_trees(
     return local_table(spark, curve, _CURVE_SCHEMA)
 
 
-def _partitions_for(n_rows: int) -> int:
-    """A few partitions for small tables, and about a million rows in each for large ones."""
-    return max(min(8, math.ceil(n_rows / 25_000)), math.ceil(n_rows / 1_000_000))
-
-
 def _r2(mean_squared_error: float, target: Moments) -> float | None:
     if target.count < 2:
         return None

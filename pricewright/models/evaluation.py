@@ -106,9 +106,8 @@ def permutation_importance(predictions: DataFrame, models: PriceModels) -> DataF
     )
     variants = (
         spread(checkpointed(paired), "position")
-        .selectExpr("*", f"posexplode({sql_strings(features)}) AS (place, feature)")
+        .selectExpr("*", f"explode({sql_strings(features)}) AS feature")
         .selectExpr(
-            f"position * {len(features)} + place AS variant_id",
             "feature",
             TARGET,
             *(f"base_{name}" for name in MODEL_NAMES),
@@ -119,7 +118,7 @@ def permutation_importance(predictions: DataFrame, models: PriceModels) -> DataF
         f"'{name}', {TARGET} - base_{name}, {TARGET} - pred_{name}" for name in MODEL_NAMES
     )
     measured = (
-        models.predict(variants, "variant_id")
+        models.predict(variants)
         .selectExpr("feature", f"stack({len(MODEL_NAMES)}, {errors}) AS (model, base, shuffled)")
         .groupBy("model", "feature")
         .agg(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.draws import DEFAULT_SEED
 from pricewright.listings.categories import CategoryMenu
 from pricewright.operators.sampling import hold_out
+from pricewright.sources.workspace import checkpointed
 
 TARGET = "discounted_price"
 FEATURES = (
@@ -18,6 +20,17 @@ FEATURES = (
     "log_actual_price",
     "price_disc_ratio",
 )
+# Into how many bins trees cut each feature. Prices and discounts decide a price to the dollar;
+# the others can at most shift its level.
+FEATURE_BINS = {
+    "actual_price": 24,
+    "discount_percentage": 12,
+    "rating": 2,
+    "rating_count": 2,
+    "category_encoded": 2,
+    "log_actual_price": 12,
+    "price_disc_ratio": 32,
+}
 # These two are computed from the target. Models that use them restate a price; they do not
 # forecast one.
 LEAKING_FEATURES = ("discount_percentage", "price_disc_ratio")
@@ -42,12 +55,25 @@ def features_without(*left_out: str) -> tuple[str, ...]:
     return tuple(name for name in FEATURES if name not in left_out)
 
 
-def model_rows(clean: DataFrame, menu: CategoryMenu) -> DataFrame:
-    """The id, category, features and target of every clean listing that has all features."""
+def model_rows(clean: DataFrame, menu: CategoryMenu, *kept: str) -> DataFrame:
+    """The id, category, features, target and kept columns of clean listings with all features."""
     encoded = clean.where(HAS_ALL_FEATURES).withColumn("category_encoded", menu.code("category"))
-    return encoded.select("row_id", "category", *FEATURES, TARGET)
+    return encoded.select("row_id", "category", *FEATURES, TARGET, *kept)
 
 
 def with_split(rows: DataFrame, share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `is_test`, true for a random share of the rows, rounded up."""
     return rows.withColumn("is_test", hold_out(rows, "row_id", share, "split", seed))
+
+
+def with_group_split(
+    rows: DataFrame, by: str, share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add `is_test`, true for all rows of a random share of the groups, rounded up.
+
+    A row with a null in `by` is a group of its own. Every group has the same chance.
+    """
+    grouped = rows.withColumn("_group", F.xxhash64(by, F.when(F.isnull(by), F.col("row_id"))))
+    groups = checkpointed(grouped.select("_group").distinct())
+    is_test = hold_out(groups, "_group", share, "group split", seed)
+    return grouped.withColumn("is_test", is_test).drop("_group")

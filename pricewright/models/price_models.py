@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.linear import LinearModel
-from pricewright.models.trees import TreeEnsemble, TreeSettings, grow_ensembles
+from pricewright.models.thresholds import slice_columns
+from pricewright.models.trees import TreeEnsemble, TreeSettings
 from pricewright.operators.frames import in_parallel
 from pricewright.operators.moments import moments
 
 MODEL_NAMES = ("linear", "tree", "forest")
 PREDICTION_COLUMNS = tuple(f"pred_{name}" for name in MODEL_NAMES)
 
-TREE = TreeSettings(max_depth=12, min_leaf=2)
+TREE = TreeSettings(max_depth=12, min_leaf=2, detail=8)
 FOREST = TreeSettings(n_trees=100, max_depth=30, min_leaf=2, feature_share=0.8, resample=True)
 
 
@@ -36,17 +37,6 @@ def fit_linear(training: DataFrame, features: tuple[str, ...] = FEATURES) -> Lin
     return LinearModel.fit(moments(training, [*features, TARGET]), features, TARGET)
 
 
-def fit_trees(
-    training: DataFrame,
-    settings: TreeSettings,
-    features: tuple[str, ...] = FEATURES,
-    path: str | None = None,
-) -> TreeEnsemble:
-    """One tree or forest of the price, saved in the new folder `path`."""
-    grown = grow_ensembles(training, features, TARGET, "row_id", {"model": settings}, path=path)
-    return grown["model"]
-
-
 @dataclass(frozen=True)
 class PriceModels:
     """A linear model, a regression tree and a random forest fitted on the same rows."""
@@ -56,23 +46,19 @@ class PriceModels:
     forest: TreeEnsemble
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        settings: ModelSettings = DEFAULT_SETTINGS,
-        trees_path: str | None = None,
-    ) -> PriceModels:
-        """Fit on all given model rows. The tree and the forest are saved in `trees_path`."""
-        wanted = {"tree": settings.tree, "forest": settings.forest}
+    def fit(cls, training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PriceModels:
+        """Fit on all given model rows."""
         features = settings.features
-        linear, grown = in_parallel(
+        slices = slice_columns(training, [*features, TARGET])
+        fitted = in_parallel(
             training.sparkSession,
             lambda: fit_linear(training, features),
-            lambda: grow_ensembles(training, features, TARGET, "row_id", wanted, path=trees_path),
+            lambda: TreeEnsemble.fit(training, settings.tree, features, slices),
+            lambda: TreeEnsemble.fit(training, settings.forest, features, slices),
         )
-        return cls(linear, **grown)
+        return cls(*fitted)
 
-    def predict(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
-        """Add `pred_linear`, `pred_tree` and `pred_forest`, not floored. `key` must be unique."""
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `pred_linear`, `pred_tree` and `pred_forest`, not floored. No row is shuffled."""
         rows = rows.selectExpr("*", f"{self.linear.prediction()} AS pred_linear")
-        return self.forest.predict(self.tree.predict(rows, key, "pred_tree"), key, "pred_forest")
+        return self.forest.predict(self.tree.predict(rows, "pred_tree"), "pred_forest")

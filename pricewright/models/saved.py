@@ -14,7 +14,7 @@ from pricewright.models.evaluation import compare_models
 from pricewright.models.features import FEATURE_SOURCES, model_rows, with_split
 from pricewright.models.linear import LinearModel
 from pricewright.models.price_models import DEFAULT_SETTINGS, ModelSettings, PriceModels
-from pricewright.models.trees import load_ensembles
+from pricewright.models.trees import TreeEnsemble, TreeSettings
 from pricewright.operators.frames import in_parallel
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.sources.versioned import Version, VersionedFolder
@@ -25,8 +25,8 @@ class SavedModels:
     """One version of a model folder. Any session can load it, and it never changes.
 
     The trim bounds, category menu, scaler and linear model are in the version's notes. Its folder
-    holds the trees, the keyword rules, the list prices that new offers are ranked among, the
-    predictions for all model rows, and the comparison of the models.
+    holds the tree and the forest, the menu as a table, the keyword rules, the list prices that new
+    offers are ranked among, the predictions for all model rows, and the comparison of the models.
     """
 
     def __init__(self, spark: SparkSession, version: Version):
@@ -62,13 +62,19 @@ class SavedModels:
             with stored_briefly(spark, prepared.clean.select(*FEATURE_SOURCES)) as clean:
                 menu = CategoryMenu.of(clean)
                 rows = with_split(model_rows(clean, menu))
-                models = PriceModels.fit(rows.where("NOT is_test"), settings, f"{path}/trees")
-                predictions = stored(models.predict(rows), f"{path}/predictions")
+                models = PriceModels.fit(rows.where("NOT is_test"), settings)
+                predictions, *_ = in_parallel(
+                    spark,
+                    lambda: stored(models.predict(rows), f"{path}/predictions"),
+                    lambda: models.tree.save(spark, f"{path}/tree"),
+                    lambda: models.forest.save(spark, f"{path}/forest"),
+                )
             in_parallel(
                 spark,
                 lambda: compare_models(predictions).write.parquet(f"{path}/comparison"),
                 lambda: prepared.list_prices.write.parquet(f"{path}/list_prices"),
                 lambda: rules.write.parquet(f"{path}/rules"),
+                lambda: menu.to_table(spark).write.parquet(f"{path}/menu"),
             )
             return {
                 "inputs": inputs,
@@ -80,14 +86,32 @@ class SavedModels:
 
         return cls(spark, folder.publish(write))
 
+    @property
+    def settings(self) -> ModelSettings:
+        """The settings of the training run."""
+        noted = self.version.notes["settings"]
+        trees = (TreeSettings(**noted[name]) for name in ("tree", "forest"))
+        return ModelSettings(tuple(noted["features"]), *trees)
+
+    @property
+    def forest_path(self) -> str:
+        """The folder of the saved forest."""
+        return f"{self.version.path}/forest"
+
     @cached_property
     def models(self) -> PriceModels:
-        """The three fitted models."""
-        notes = self.version.notes
-        trees = load_ensembles(
-            self.spark, f"{self.version.path}/trees", notes["settings"]["features"]
+        """The three fitted models, read once however many batches they are applied to."""
+        trees = in_parallel(
+            self.spark,
+            lambda: TreeEnsemble.load(self.spark, f"{self.version.path}/tree"),
+            lambda: TreeEnsemble.load(self.spark, self.forest_path),
         )
-        return PriceModels(LinearModel.from_dict(notes["linear"]), **trees)
+        return PriceModels(LinearModel.from_dict(self.version.notes["linear"]), *trees)
+
+    @cached_property
+    def menu_table(self) -> DataFrame:
+        """Each category with the number that a request types for it, and its code in the models."""
+        return self._table("menu")
 
     @cached_property
     def classifier(self) -> KeywordClassifier:

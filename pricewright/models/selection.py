@@ -1,4 +1,4 @@
-"""Cross-validation and tuning. All trees of an experiment grow from the same passes."""
+"""Cross-validation and tuning. The fits of an experiment run side by side."""
 
 from __future__ import annotations
 
@@ -13,17 +13,10 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import error_measures, r2, rmse
 from pricewright.models.evaluation import by_model
 from pricewright.models.features import FEATURES, TARGET
-from pricewright.models.linear import LinearModel
-from pricewright.models.price_models import (
-    FOREST,
-    MODEL_NAMES,
-    ModelSettings,
-    PriceModels,
-    fit_trees,
-)
-from pricewright.models.trees import TreeSettings, grow_ensembles
+from pricewright.models.price_models import FOREST, MODEL_NAMES, ModelSettings, PriceModels
+from pricewright.models.thresholds import slice_columns
+from pricewright.models.trees import TreeEnsemble, TreeSettings
 from pricewright.operators.frames import in_parallel, local_table, union_all
-from pricewright.operators.moments import Moments, moments_by
 from pricewright.operators.sampling import assign_folds, hold_out
 from pricewright.sources.versioned import VersionedFolder
 
@@ -32,35 +25,27 @@ FOLD_SETTINGS = ModelSettings(forest=SMALL_FOREST)
 VALIDATION_SHARE = 0.2
 
 
+def out_of_fold_predictions(
+    rows: DataFrame, folds: Sequence[int], settings: ModelSettings = FOLD_SETTINGS
+) -> DataFrame:
+    """Each row with the predictions of models that were fitted without its `fold`."""
+
+    def predict_fold(fold: int) -> DataFrame:
+        models = PriceModels.fit(rows.where(f"fold != {fold}"), settings)
+        return models.predict(rows.where(f"fold = {fold}"))
+
+    return union_all(in_parallel(rows.sparkSession, *(partial(predict_fold, f) for f in folds)))
+
+
 def cross_validate(
     rows: DataFrame, n_folds: int = 5, settings: ModelSettings = FOLD_SETTINGS
 ) -> DataFrame:
     """Per model and fold, the errors on that fold of a model fitted on all the other folds."""
     fold_of_row, sizes = assign_folds(rows, "row_id", n_folds)
-    rows = rows.withColumn("fold", fold_of_row)
     folds = range(1, n_folds + 1)
-
-    columns = [*settings.features, TARGET]
-    fold_moments = moments_by(rows, columns, "fold")
-    kinds = {"tree": settings.tree, "forest": settings.forest}
-    grown = grow_ensembles(
-        rows,
-        settings.features,
-        TARGET,
-        "row_id",
-        settings={f"{kind} {fold}": kinds[kind] for kind, fold in product(kinds, folds)},
-        subsets={f"{kind} {fold}": f"fold != {fold}" for kind, fold in product(kinds, folds)},
-    )
-
-    def predict_fold(fold: int) -> DataFrame:
-        others = (part for number, part in sorted(fold_moments.items()) if number != fold)
-        linear = LinearModel.fit(sum(others, Moments.empty(columns)), settings.features, TARGET)
-        models = PriceModels(linear, grown[f"tree {fold}"], grown[f"forest {fold}"])
-        return models.predict(rows.where(f"fold = {fold}"))
-
-    predicted = in_parallel(rows.sparkSession, *(partial(predict_fold, fold) for fold in folds))
+    predicted = out_of_fold_predictions(rows.withColumn("fold", fold_of_row), folds, settings)
     measured = (
-        by_model(union_all(predicted), "fold")
+        by_model(predicted, "fold")
         .groupBy("model", "fold")
         .agg(r2(TARGET, "error").alias("r2"), *error_measures(TARGET, "error"))
     )
@@ -94,16 +79,18 @@ def tune_forest(
         f"depth{depth}_leaf{leaf}": replace(base, max_depth=depth, min_leaf=leaf)
         for depth, leaf in product(sorted(depths), sorted(min_leaves, reverse=True))
     }
-    grown = grow_ensembles(training.where("NOT validates"), FEATURES, TARGET, "row_id", candidates)
-    validated = training.where("validates")
-    for name, forest in grown.items():
-        validated = forest.predict(validated, "row_id", name)
+    fit_rows, validated = training.where("NOT validates"), training.where("validates")
+    slices = slice_columns(fit_rows, [*FEATURES, TARGET])
+    fits = (partial(TreeEnsemble.fit, fit_rows, one, slices=slices) for one in candidates.values())
+    for name, forest in zip(candidates, in_parallel(split_rows.sparkSession, *fits)):
+        validated = forest.predict(validated, name)
     errors = validated.agg(*(rmse(f"{TARGET} - {name}").alias(name) for name in candidates)).first()
     best = min(candidates, key=lambda name: errors[name] or 0.0)
 
     def refit(path: str) -> dict:
-        winner = fit_trees(training, candidates[best], path=f"{path}/trees")
-        tested = winner.predict(split_rows.where("is_test"), "row_id", "prediction")
+        winner = TreeEnsemble.fit(training, candidates[best])
+        winner.save(split_rows.sparkSession, f"{path}/forest")
+        tested = winner.predict(split_rows.where("is_test"), "prediction")
         test_rmse = tested.agg(rmse(f"{TARGET} - prediction")).first()[0]
         return {"features": FEATURES, "settings": asdict(candidates[best]), "test_rmse": test_rmse}
 

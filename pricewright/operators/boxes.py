@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.frames import collect_summary, local_table
 from pricewright.operators.lookup import lookup_join
 from pricewright.operators.quantiles import distribution, quantile
 from pricewright.sources.workspace import checkpointed
@@ -34,12 +33,13 @@ def _outside(value: str) -> str:
     return f"({value} < {low} OR {value} > {high})"
 
 
-def box_stats(rows: DataFrame, value: str, by: str) -> DataFrame:
+def box_stats(rows: DataFrame, value: str, by: str, weight: str = "1L") -> DataFrame:
     """Per group: `n`, `q1`, `median`, `q3`, `low_whisker`, `high_whisker` and `n_outliers`.
 
-    Whiskers reach the furthest values inside the fences, and never end inside the box.
+    Whiskers reach the furthest values inside the fences, and never end inside the box. A row
+    counts `weight` times.
     """
-    values = distribution(rows, value, [by])
+    values = distribution(rows, value, [by], weight)
     inside = f"FILTER (WHERE NOT {_outside(value)})"
     return (
         lookup_join(values, _boxes(values, value, by), [by])
@@ -75,42 +75,39 @@ def trim_until_stable(rows: DataFrame, value: str, by: str) -> DataFrame:
     and `high` of what is kept.
 
     What remains of a group is always one span of its sorted values. So the values are counted
-    and ordered once, and each trim only moves the two ends of the span.
+    and ordered once, and each trim only moves the two ends of the spans, which are a table.
     """
     values = checkpointed(distribution(rows, value, [by]))
-    whole = values.groupBy(by).agg(F.expr("min(n_before) AS skipped"), F.expr("sum(n) AS kept"))
 
-    def within(spans: list[tuple]) -> DataFrame:
+    def within(spans: DataFrame) -> DataFrame:
         """The distribution of the values in the given spans."""
-        ends = F.broadcast(local_table(rows.sparkSession, spans, whole.schema))
         return (
-            values.join(ends, by)
-            .where("n_before >= skipped AND n_before < skipped + kept")
-            .selectExpr(
-                by, value, "n", "skipped", "n_before - skipped AS n_before", "kept AS n_total"
-            )
+            lookup_join(values.withColumnRenamed("n_total", "n_start"), spans, [by])
+            .withColumn("n_before", F.expr("n_before - skipped"))
+            .where("n_before >= 0 AND n_before < n_total")
         )
 
-    history = {span[by]: [tuple(span)] for span in collect_summary(whole, "groups to trim")}
-    moving = [spans[-1] for spans in history.values()]
-    while moving:
-        remaining = within(moving)
-        trimmed = (
-            remaining.join(F.broadcast(_boxes(remaining, value, by)), by)
+    spans = values.where("n_before = 0").selectExpr(
+        by, "0L AS skipped", "n_total", "0 AS n_trims", "true AS moved"
+    )
+    while not spans.where("moved").isEmpty():
+        remaining = within(spans)
+        spans = checkpointed(
+            lookup_join(remaining, _boxes(remaining, value, by), [by])
             .where(f"NOT {_outside(value)}")
             .groupBy(by)
-            .agg(F.expr("min(skipped + n_before)"), F.sum("n"))
+            .agg(
+                F.expr("min(skipped + n_before) AS skipped"),
+                F.expr("sum(n) < max(n_total) AS moved"),
+                F.expr("max(n_trims) + int(sum(n) < max(n_total)) AS n_trims"),
+                F.expr("sum(n) AS n_total"),
+            )
         )
-        moving = [tuple(span) for span in trimmed.collect() if span != history[span[by]][-1]]
-        for span in moving:
-            history[span[0]].append(span)
-
-    progress = local_table(
-        rows.sparkSession,
-        [(group, spans[0][2], spans[-1][2], len(spans) - 1) for group, spans in history.items()],
-        f"{by} {dict(rows.dtypes)[by]}, n_start BIGINT, n_kept BIGINT, n_trims INT",
-    )
-    cores = within([spans[-1] for spans in history.values()]).groupBy(by).agg(
-        F.min(value).alias("low"), quantile(value, 0.5).alias("median"), F.max(value).alias("high")
+    return within(spans).groupBy(by).agg(
+        F.max("n_start").alias("n_start"),
+        F.sum("n").alias("n_kept"),
+        F.max("n_trims").alias("n_trims"),
+        F.min(value).alias("low"),
+        quantile(value, 0.5).alias("median"),
+        F.max(value).alias("high"),
     )
-    return F.broadcast(progress).join(cores, by)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.literals import sql_strings
 from pricewright.operators.frames import local_table
+from pricewright.operators.moments import Moments, moments_by
 
 
 def pair_correlations(
@@ -43,17 +45,25 @@ def pair_correlations(
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`pair_correlations` for every ordered pair of columns, each computed once and mirrored."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    cells = local_table(
+    """`pair_correlations` for every ordered pair of a few columns.
+
+    Rows are summarized by which of their values are null. A pair then adds up the summaries in
+    which both of its columns are present, so no row is repeated for every pair.
+    """
+    filled = [f"coalesce({name}, 0)" for name in columns]
+    nulls = f"struct({', '.join(f'isnull({name})' for name in columns)})"
+    summaries = sorted(moments_by(rows, filled, nulls).items())
+
+    def cell(a: int, b: int) -> tuple:
+        complete = (summary for is_null, summary in summaries if not (is_null[a] or is_null[b]))
+        both = sum(complete, Moments.empty(filled))
+        scale = float(both.deviation[a] * both.deviation[b])
+        ratio = float(both.covariance[a, b]) / scale if 0 < scale < math.inf else math.nan
+        correlation = None if math.isnan(ratio) else 1.0 if a == b else max(-1.0, min(ratio, 1.0))
+        return columns[a], columns[b], both.count, correlation
+
+    return local_table(
         rows.sparkSession,
-        sorted({(a, b, *cell) for a, b in pairs for cell in ((a, b), (b, a))}),
-        "variable_a STRING, variable_b STRING, row_name STRING, column_name STRING",
-    )
-    measured = F.broadcast(pair_correlations(rows, pairs))
-    return cells.join(measured, ["variable_a", "variable_b"], "left").selectExpr(
-        "row_name AS variable_a",
-        "column_name AS variable_b",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "IF(row_name = column_name, sign(correlation), correlation) AS correlation",
+        [cell(a, b) for a, b in product(range(len(columns)), repeat=2)],
+        "variable_a STRING, variable_b STRING, n_pairs BIGINT, correlation DOUBLE",
     )

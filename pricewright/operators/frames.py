@@ -9,14 +9,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Categories and calendar months are the only groups whose summaries ever leave the cluster.
-MAX_SUMMARY_ROWS = 200_000
-
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that later filters use their values and do not recompute them.
@@ -44,19 +41,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
-def collect_summary(summary: DataFrame, what: str) -> list[Row]:
-    """The rows of a per-group summary, failing if there are more than a summary can have."""
-    rows = summary.limit(MAX_SUMMARY_ROWS + 1).collect()
-    if len(rows) > MAX_SUMMARY_ROWS:
-        raise ValueError(f"more than {MAX_SUMMARY_ROWS} {what}")
-    return rows
-
-
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

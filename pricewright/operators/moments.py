@@ -15,8 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricewright.operators.frames import collect_summary
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -59,7 +57,7 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], by: str) -> dict[Any, Moments]:
-    """The moments of columns without nulls for each value of `by`, a fold or a month.
+    """The moments of columns without nulls for each value of `by`, such as a month.
 
     Each row of the covariance matrix is a group of its own. One aggregate for the whole matrix
     compiles to a method too large for the JVM to optimize, and runs some twenty times slower.
@@ -77,7 +75,7 @@ def moments_by(rows: DataFrame, columns: Sequence[str], by: str) -> dict[Any, Mo
         )
     )
     parts = defaultdict(list)
-    for row in sorted(collect_summary(summary, "groups to fit"), key=lambda row: row.place):
+    for row in sorted(summary.collect(), key=lambda row: row.place):
         parts[row.part].append(row)
     return {part: _from_rows(columns, its_rows) for part, its_rows in parts.items()}
 

@@ -13,7 +13,6 @@ from pricewright.listings.cleaning import TrimBounds, with_reason
 from pricewright.listings.preparation import PreparedListings, prepare, with_list_price
 from pricewright.listings.store import ListingStore
 from pricewright.listings.updates import clean_changes
-from pricewright.operators.frames import collect_summary
 from pricewright.operators.quantiles import value_counts
 from pricewright.sources.versioned import VersionedTable
 
@@ -37,19 +36,13 @@ def write_clean_listings(
 
 
 def _summarize(listings: DataFrame, clean: DataFrame) -> dict:
-    per_category = clean.groupBy("category").agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(discounted_price) AS low"),
-        F.expr("max(discounted_price) AS high"),
+    figures = clean.selectExpr(
+        "count(*) AS clean_rows",
+        "sort_array(collect_set(category)) AS categories",
+        "min(discounted_price) AS min_price",
+        "max(discounted_price) AS max_price",
     )
-    categories = collect_summary(per_category, "categories")
-    summary = {
-        "raw_rows": listings.count(),
-        "clean_rows": sum(row.n for row in categories),
-        "categories": sorted(row.category for row in categories),
-        "min_price": min((row.low for row in categories), default=None),
-        "max_price": max((row.high for row in categories), default=None),
-    }
+    summary = {"raw_rows": listings.count(), **figures.first().asDict()}
     logger.info("cleaned listings: %s", summary)
     return summary
 

@@ -7,16 +7,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.models.features import TARGET
 from pricewright.models.saved import SavedModels
 from pricewright.operators.frames import in_parallel, union_all
+from pricewright.operators.quantiles import value_counts
 from pricewright.reports import diagnostics, overview
 from pricewright.sources.versioned import VersionedTable
+from pricewright.sources.workspace import checkpointed
 
-_CLEAN_REPORTS = {
+# These need nothing but the number of listings per category and price.
+_PRICE_REPORTS = {
     "category_counts": overview.category_counts,
     "category_mean_price": overview.category_mean_price,
     "category_price_boxes": overview.category_price_boxes,
     "price_histogram": overview.price_histogram,
+}
+_CLEAN_REPORTS = {
     "rating_histogram": overview.rating_histogram,
     "discount_price_grid": overview.discount_price_grid,
     "correlation_matrix": overview.feature_correlations,
@@ -46,12 +52,14 @@ def write_reports(
 def write_listing_reports(
     listings: DataFrame, clean: DataFrame, report_dir: str, inputs: str | None = None
 ) -> DataFrame:
-    """Write the eight exploratory reports. `clean` is read once per report, so should be stored.
+    """Write the eight exploratory reports. `clean` is read several times, so should be stored.
 
     Returns each report's `report_rows` and `listings_covered`, as found in the written tables.
     """
+    prices = checkpointed(value_counts(clean, TARGET, ["category"]))
     reports = {
         "missing_value_profile": partial(overview.missing_values, listings),
+        **{name: partial(report, prices, weight="n") for name, report in _PRICE_REPORTS.items()},
         **{name: partial(report, clean) for name, report in _CLEAN_REPORTS.items()},
     }
     written = write_reports(listings.sparkSession, reports, report_dir, inputs)
@@ -78,7 +86,9 @@ def write_model_reports(saved: SavedModels, report_dir: str) -> DataFrame:
     """
     reports = {
         "train_and_compare_models": lambda: saved.comparison,
-        "forest_feature_importance": lambda: diagnostics.feature_importance(saved.models.forest),
+        "forest_feature_importance": lambda: diagnostics.feature_importance(
+            saved.spark, saved.models.forest
+        ),
         **{
             name: partial(report, saved.predictions) for name, report in _PREDICTION_REPORTS.items()
         },

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.literals import sql_doubles
+from pricewright.functions.literals import sql_double
 from pricewright.functions.parsing import parse_integer, parse_number
 from pricewright.functions.prices import formula_price
 from pricewright.listings.categories import CategoryMenu
 from pricewright.listings.cleaning import with_price_features
+from pricewright.models.contributions import with_contributions
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.price_models import PREDICTION_COLUMNS
 from pricewright.models.saved import SavedModels
-from pricewright.operators.frames import collect_summary, evaluate_once
+from pricewright.operators.frames import evaluate_once
 from pricewright.operators.lookup import lookup_join
 from pricewright.operators.quantiles import distribution, exact_quantiles, quantile, value_counts
 from pricewright.operators.ranks import with_standing
@@ -45,6 +46,7 @@ FIELD_RULES = {
     "rating": FieldRule(parse_number, 1, 5),
     "rating_count": FieldRule(parse_integer, 0),
 }
+_VALUES = tuple(name for name in FIELD_RULES if name != "category_number")
 # Prices closer than this count as equal; a formula price is rarely exact in binary.
 _PRICE_TOLERANCE = 1e-7
 
@@ -91,15 +93,37 @@ def request_features(checked: DataFrame, menu: CategoryMenu) -> DataFrame:
 
 
 def priced_requests(checked: DataFrame, saved: SavedModels) -> DataFrame:
-    """Valid requests with the formula price and each model's price, floored at zero."""
-    predicted = saved.models.predict(request_features(checked, saved.menu), "request_id")
-    floored = (f"IF({name} < 0, 0, {name}) AS {name}" for name in PREDICTION_COLUMNS)
-    return predicted.selectExpr("request_id", "category", "formula_price", *floored)
+    """Valid requests with their values, the formula price and each model's, floored at zero."""
+    predicted = saved.models.predict(request_features(checked, saved.menu))
+    floored = map(_floored, PREDICTION_COLUMNS)
+    return predicted.select("request_id", "category", *_VALUES, "formula_price", *floored)
+
+
+def _floored(price: str) -> Column:
+    return F.expr(f"IF({price} < 0, 0, {price}) AS {price}")
 
 
 def answers(priced: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Priced and rejected requests as one table, with nulls where a column does not apply."""
-    return rejected.select("request_id", "errors").unionByName(priced, allowMissingColumns=True)
+    """The prices or the reasons of all requests, with nulls where a column does not apply."""
+    reasons = rejected.select("request_id", "errors")
+    return reasons.unionByName(priced.drop(*_VALUES), allowMissingColumns=True)
+
+
+def explained_prices(checked: DataFrame, saved: SavedModels) -> DataFrame:
+    """Per valid request and feature: its value, and the dollars that it adds to the base price."""
+    forest = saved.models.forest
+    requests = request_features(checked, saved.menu).select("request_id", *forest.features)
+    explained = with_contributions(requests, forest, saved.forest_path)
+    parts = ", ".join(
+        f"'{name}', double({name}), contributions[{place}]"
+        for place, name in enumerate(forest.features)
+    )
+    return forest.predict(explained, "pred_forest").select(
+        "request_id",
+        F.expr(f"stack({len(forest.features)}, {parts}) AS (feature, feature_value, contribution)"),
+        "base_price",
+        _floored("pred_forest"),
+    )
 
 
 def market_position(checked: DataFrame, clean: DataFrame) -> DataFrame:
@@ -140,20 +164,13 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
         "category", f"abs({TARGET} - pred_forest) AS miss"
     )
     by_category = distribution(misses, "miss", ["category"]).groupBy("category")
-    margins = dict(collect_summary(by_category.agg(quantile("miss", coverage)), "categories"))
-    if untested := set(saved.menu.categories) - set(margins):
-        margins |= dict.fromkeys(untested, *exact_quantiles(misses, "miss", [coverage]))
-    by_code = sql_doubles(margins[name] for name in saved.menu.categories)
+    margins = by_category.agg(quantile("miss", coverage).alias("margin"))
+    (overall,) = exact_quantiles(misses, "miss", [coverage])
 
-    predicted = saved.models.forest.predict(
-        request_features(checked, saved.menu), "request_id", "price"
-    )
-    return predicted.selectExpr(
-        "request_id",
-        "category",
-        "IF(price < 0, 0, price) AS pred_forest",
-        f"get({by_code}, category_encoded) AS margin",
-    ).selectExpr(
+    with_margin = lookup_join(request_features(checked, saved.menu), margins, ["category"])
+    predicted = saved.models.forest.predict(with_margin, "pred_forest")
+    margin = F.expr(f"coalesce(margin, {sql_double(overall)}) AS margin")
+    return predicted.select("request_id", "category", _floored("pred_forest"), margin).selectExpr(
         "*",
         "IF(pred_forest < margin, 0, pred_forest - margin) AS low_price",
         "pred_forest + margin AS high_price",

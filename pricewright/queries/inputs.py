@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import zlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.listings.categories import CategoryMenu, category_classifier
 from pricewright.listings.cleaning import TrimBounds, priced_listings
 from pricewright.listings.preparation import PreparedListings, prepare
+from pricewright.listings.updates import apply_updates, as_originals
 from pricewright.models.features import FEATURE_SOURCES, model_rows, with_split
+from pricewright.models.price_models import DEFAULT_SETTINGS
 from pricewright.models.saved import SavedModels
 from pricewright.operators.frames import in_parallel, spread
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.sources.files import files_fingerprint
 from pricewright.sources.tables import read_table, stream_parquet, table_path
 from pricewright.sources.versioned import VersionedFolder
-from pricewright.sources.workspace import stored, work_root
+from pricewright.sources.workspace import checkpointed, work_root
 
 # Queries on different threads share one model folder, which takes one writer at a time.
 _TRAINING = threading.RLock()
@@ -67,9 +70,13 @@ class DataFolder:
         """The full clean table."""
         return prepare(self.spread_listings, self.classifier)
 
+    def merged(self) -> DataFrame:
+        """The raw listings with all updates applied."""
+        return apply_updates(as_originals(self.spread_listings), self.table("listing_updates"))
+
     def model_rows(self) -> DataFrame:
-        """The model table, stored because models read it many times."""
-        clean = stored(self.prepared().clean.select(*FEATURE_SOURCES))
+        """The model table, checkpointed because models read it many times."""
+        clean = checkpointed(self.prepared().clean.select(*FEATURE_SOURCES))
         return model_rows(clean, CategoryMenu.of(clean))
 
     def split_rows(self) -> DataFrame:
@@ -87,8 +94,12 @@ class DataFolder:
             version = VersionedFolder(self.spark, self._model_dir).latest()
             return self.train_models() if version is None else SavedModels(self.spark, version)
 
+    def work_folder(self, purpose: str, *tables: str) -> str:
+        """A folder of this application that stays the same as long as the tables' files do."""
+        files = files_fingerprint(self.spark, *(table_path(self.path, name) for name in tables))
+        return f"{work_root(self.spark)}/{purpose}-{self.spark.sparkContext.applicationId}-{files}"
+
     @cached_property
     def _model_dir(self) -> str:
-        sources = (table_path(self.path, name) for name in ("listings", "category_rules"))
-        owner = self.spark.sparkContext.applicationId
-        return f"{work_root(self.spark)}/models-{owner}-{files_fingerprint(self.spark, *sources)}"
+        settings = zlib.crc32(repr(DEFAULT_SETTINGS).encode())
+        return self.work_folder(f"models-{settings:08x}", "listings", "category_rules")

@@ -7,16 +7,21 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.functions.text import non_blank
 from pricewright.listings.categories import CategoryMenu
 from pricewright.listings.cleaning import PRICE_COLUMNS, clean_listings
-from pricewright.models import boosting, evaluation, selection, simple_fits
+from pricewright.listings.preparation import rate_listings
+from pricewright.models import boosting, description, evaluation, selection, simple_fits
 from pricewright.models.features import (
     DRAWN_FEATURES,
+    FEATURE_SOURCES,
     FEATURES,
     HAS_ALL_FEATURES,
     LEAKING_FEATURES,
     TARGET,
     features_without,
+    model_rows,
+    with_group_split,
     with_split,
 )
 from pricewright.models.linear import Scaler
@@ -27,14 +32,14 @@ from pricewright.models.price_models import (
     ModelSettings,
     PriceModels,
     fit_linear,
-    fit_trees,
 )
+from pricewright.models.trees import TreeEnsemble
 from pricewright.operators.moments import moments
-from pricewright.plans import reporting
+from pricewright.plans import promotion, reporting
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import diagnostics, quality
 from pricewright.sources.versioned import VersionedTable
-from pricewright.sources.workspace import new_work_folder, stored
+from pricewright.sources.workspace import checkpointed, new_work_folder, summarize_staged
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +49,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's side in the repeatable 80/20 split."""
+    return _split_listings(spark, data_dir)
+
+
+def _split_listings(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     clean = clean_listings(DataFolder(spark, data_dir).listings)
-    return with_split(stored(clean.where(HAS_ALL_FEATURES).select("row_id", TARGET)))
+    return with_split(checkpointed(clean.where(HAS_ALL_FEATURES).select("row_id", TARGET, *kept)))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +84,18 @@ def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the regression tree, and return every model row's leaf and prediction."""
     rows = DataFolder(spark, data_dir).split_rows()
-    tree = fit_trees(rows.where("NOT is_test"), TREE, path=new_work_folder(spark, "tree"))
-    placed = tree.predict(tree.with_leaf_id(rows, "row_id", "leaf_id"), "row_id", "prediction")
-    return placed.select("row_id", "is_test", TARGET, "leaf_id", "prediction")
+    tree = TreeEnsemble.fit(rows.where("NOT is_test"), TREE)
+    tree.save(spark, new_work_folder(spark, "tree"))
+    placed = tree.predict(tree.with_leaves(rows, "leaves"), "prediction")
+    return placed.selectExpr("row_id", "is_test", TARGET, "get(leaves, 0) AS leaf_id", "prediction")
 
 
 def fit_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest of 100 full-depth trees, and return its size and accuracy."""
     rows = DataFolder(spark, data_dir).split_rows()
-    forest = fit_trees(rows.where("NOT is_test"), FOREST, path=new_work_folder(spark, "forest"))
-    predictions = forest.predict(rows, "row_id", "pred_forest")
+    forest = TreeEnsemble.fit(rows.where("NOT is_test"), FOREST)
+    forest.save(spark, new_work_folder(spark, "forest"))
+    predictions = forest.predict(rows, "pred_forest")
     return evaluation.compare_models(predictions, ("forest",)).selectExpr(
         f"{forest.n_trees} AS n_trees",
         "train_rows",
@@ -119,7 +130,8 @@ def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features, ranked by how much they lower the forest's squared error."""
-    return diagnostics.feature_importance(DataFolder(spark, data_dir).saved_models().models.forest)
+    forest = DataFolder(spark, data_dir).saved_models().models.forest
+    return diagnostics.feature_importance(spark, forest)
 
 
 def sample_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +178,40 @@ def leakage_free_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_models(models.predict(rows))
 
 
+def product_holdout_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row's predictions when all offers of a product are on one side of the split.
+
+    The comparison of the models, which is written too, shows their accuracy on unseen products.
+    """
+    data = DataFolder(spark, data_dir)
+    classified = data.classifier.classify(rate_listings(data.spread_listings).clean)
+    product = non_blank("item_name").alias("product")
+    clean = checkpointed(classified.select(*FEATURE_SOURCES, product))
+    rows = with_group_split(model_rows(clean, CategoryMenu.of(clean), "product"), "product")
+    predicted = PriceModels.fit(rows.where("NOT is_test")).predict(rows)
+    result = checkpointed(
+        predicted.select("row_id", "product", "is_test", TARGET, *PREDICTION_COLUMNS)
+    )
+    comparison = VersionedTable(spark, new_work_folder(spark, "product-holdout"))
+    comparison.write(evaluation.compare_models(result))
+    return result
+
+
+def description_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model that needs no list price, and return every model row's prediction."""
+    rows = _split_listings(spark, data_dir, *description.DESCRIPTION_COLUMNS)
+    return description.train_description_model(rows, new_work_folder(spark, "description"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the updated listings, and promote the new models if they beat the saved ones."""
+    data = DataFolder(spark, data_dir)
+    service_dir = data.work_folder("service", "listings", "listing_updates", "category_rules")
+    return promotion.retrain_and_promote(
+        data.saved_models(), data.merged(), data.classifier.rules, service_dir, inputs=service_dir
+    )
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three kinds of model over five folds, to see whether their ranking holds."""
     return selection.cross_validate(DataFolder(spark, data_dir).model_rows())
@@ -183,26 +229,28 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosting.fit_boosted_trees(rows, new_work_folder(spark, "boosted"))
 
 
-def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean prices with their category, stored so that two passes classify only once."""
-    return stored(DataFolder(spark, data_dir).clean().select("category", *PRICE_COLUMNS))
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).clean().select("category", *PRICE_COLUMNS)
 
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of three model-free guesses: what a model has to beat."""
-    return simple_fits.baseline_errors(_stored_prices(spark, data_dir))
+    return summarize_staged(_prices(spark, data_dir), simple_fits.baseline_errors)
 
 
 def linear_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear fit without each observed feature, to see which ones it needs."""
-    clean = _stored_prices(spark, data_dir)
-    encoded = clean.withColumn("category_encoded", CategoryMenu.of(clean).code("category"))
-    return simple_fits.feature_ablation(encoded.where(HAS_ALL_FEATURES))
+
+    def refit(clean: DataFrame) -> DataFrame:
+        encoded = clean.withColumn("category_encoded", CategoryMenu.of(clean).code("category"))
+        return simple_fits.feature_ablation(encoded.where(HAS_ALL_FEATURES))
+
+    return summarize_staged(_prices(spark, data_dir), refit)
 
 
 def category_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One straight line of selling price on list price per category."""
-    return simple_fits.price_lines(_stored_prices(spark, data_dir))
+    return summarize_staged(_prices(spark, data_dir), simple_fits.price_lines)
 
 
 def robust_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,4 +262,4 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's errors under a leak-free linear model fitted on the months before it."""
     clean = clean_listings(DataFolder(spark, data_dir).listings)
     used = clean.select("seen_at", "actual_price", "log_actual_price", TARGET)
-    return simple_fits.monthly_backtest(stored(used))
+    return summarize_staged(used, simple_fits.monthly_backtest)

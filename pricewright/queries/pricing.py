@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.listings.categories import CategoryMenu
+from pricewright.listings.categories import CategoryMenu, category_classifier
+from pricewright.listings.cleaning import clean_listings
 from pricewright.models.price_models import PREDICTION_COLUMNS
+from pricewright.operators.frames import spread
 from pricewright.plans import scoring
-from pricewright.pricing import requests
+from pricewright.pricing import requests, rivals
 from pricewright.queries.inputs import DataFolder
-from pricewright.sources.workspace import new_work_folder
+from pricewright.sources.versioned import read_output
+from pricewright.sources.workspace import checkpointed, new_work_folder
 
 
 def _checked(data: DataFolder) -> DataFrame:
@@ -33,6 +36,35 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(data.table("price_requests"), data.saved_models(), output_dir)
 
 
+def write_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each valid request's values beside its prices, and return that table as written."""
+    data = DataFolder(spark, data_dir)
+    output_dir = data.work_folder("answers", "price_requests")
+    scoring.score_requests(data.table("price_requests"), data.saved_models(), output_dir)
+    return checkpointed(read_output(spark, f"{output_dir}/priced_requests"))
+
+
+def explain_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's price of each valid request, as a base price and each feature's dollars."""
+    data = DataFolder(spark, data_dir)
+    checked = spread(checkpointed(_checked(data)), "request_id")
+    return requests.explained_prices(checked, data.saved_models())
+
+
+def publish_category_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu saved with the models, beside the one that the updates and draft rules would give."""
+    data = DataFolder(spark, data_dir)
+    draft = category_classifier(data.table("draft_rules"))
+    following = CategoryMenu.of(draft.classify(clean_listings(data.merged()))).to_table(spark)
+    numbers = following.selectExpr("category", "option_number AS next_option_number")
+    return data.saved_models().menu_table.join(numbers, "category", "full")
+
+
+def recommend_offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for each merchant's latest offer of a product: the median of the other merchants'."""
+    return rivals.recommend_prices(clean_listings(DataFolder(spark, data_dir).listings))
+
+
 def request_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each request's formula price stands among the real offers of its category."""
     data = DataFolder(spark, data_dir)

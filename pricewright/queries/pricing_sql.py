@@ -1,6 +1,14 @@
-"""What the request queries that need no model return, stated in DuckDB's SQL."""
+"""What the pricing queries that need no predictions return, stated in DuckDB's SQL."""
 
-from pricewright.queries.inputs_sql import CHECKED_REQUESTS, LISTING_STAGES, MENU
+from pricewright.queries.inputs_sql import (
+    CHECKED_REQUESTS,
+    LISTING_STAGES,
+    MENU,
+    MERGED,
+    category,
+    stages,
+    stripped,
+)
 
 VALIDATE_REQUESTS = f"""
 WITH {CHECKED_REQUESTS}
@@ -30,3 +38,39 @@ SELECT request_id, category, formula_price, count(row_id) AS n_listings,
 FROM features f LEFT JOIN clean c USING (category)
 GROUP BY request_id, category, formula_price, f.actual_price
 """
+
+PUBLISH_CATEGORY_MENU = f"""
+WITH {LISTING_STAGES}, {MENU}, {MERGED}, {stages("merged", "merged_")},
+    next_menu AS (
+        SELECT category, (row_number() OVER (ORDER BY category))::INT AS next_option_number
+        FROM (
+            SELECT DISTINCT {category("draft_rules")} AS category
+            FROM (SELECT categories FROM merged_clean)
+        )
+    )
+SELECT * FROM menu FULL JOIN next_menu USING (category)
+"""
+
+RECOMMEND_OFFER_PRICES = f"""
+WITH {LISTING_STAGES},
+    named AS (
+        SELECT row_id, {stripped("item_name")} AS product,
+            lower({stripped("item_condition")}) AS item_condition,
+            {stripped("merchant")} AS merchant, discounted_price, seen_at
+        FROM clean WHERE item_name IS NOT NULL AND clean.merchant IS NOT NULL
+    ),
+    standing AS (
+        SELECT * EXCLUDE (seen_at) FROM named WHERE product != '' AND merchant != ''
+        QUALIFY row_number() OVER (
+            PARTITION BY product, item_condition, merchant
+            ORDER BY seen_at DESC NULLS LAST, row_id DESC) = 1
+    )
+SELECT own.row_id, own.product, own.item_condition, own.merchant, own.discounted_price,
+    count(rival.row_id) AS n_rivals,
+    count(*) FILTER (rival.discounted_price < own.discounted_price) AS n_cheaper,
+    min(rival.discounted_price) AS lowest_rival_price,
+    median(rival.discounted_price) AS recommended_price
+FROM standing own LEFT JOIN standing rival ON rival.product = own.product
+    AND rival.item_condition = own.item_condition AND rival.merchant != own.merchant
+GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from pricewright.operators.ranks import with_approx_percent_rank
 from pricewright.plans import reporting
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import estimates, market, overview, rules
-from pricewright.sources.workspace import new_work_folder, stored, stored_briefly
+from pricewright.sources.workspace import new_work_folder, stored_briefly, summarize_staged
 
 
 def write_listing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,8 @@ def category_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are unusually cheap or dear for their category."""
-    clean = DataFolder(spark, data_dir).clean()
-    return overview.category_price_outliers(
-        stored(clean.select("row_id", "category", "discounted_price"))
-    )
+    prices = DataFolder(spark, data_dir).clean().select("row_id", "category", "discounted_price")
+    return summarize_staged(prices, overview.category_price_outliers)
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200 weighted listings per category, for plotting discount against price."""
     rated = with_rating(DataFolder(spark, data_dir).clean())
     shown = rated.select("row_id", "category", "discount_percentage", "discounted_price", "rating")
-    return overview.scatter_sample(stored(shown))
+    return summarize_staged(shown, overview.scatter_sample)
 
 
 def brand_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.literals import sql_double
@@ -27,11 +27,11 @@ def sample_predictions(predictions: DataFrame, size: int = 200, seed: int = 0) -
     return sample_rows(test, "row_id", size, seed).select("sample_index", *test.columns)
 
 
-def feature_importance(forest: TreeEnsemble) -> DataFrame:
+def feature_importance(spark: SparkSession, forest: TreeEnsemble) -> DataFrame:
     """The features by their share in lowering the forest's squared error, least first."""
     ranked = enumerate(sorted(zip(forest.importances, forest.features)), 1)
     return local_table(
-        forest.parts.sparkSession,
+        spark,
         [(feature, importance, position) for position, (importance, feature) in ranked],
         "feature STRING, importance DOUBLE, sort_position INT",
     )

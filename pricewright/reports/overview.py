@@ -47,21 +47,22 @@ def missing_values(listings: DataFrame) -> DataFrame:
     return listings.selectExpr(f"array({', '.join(entries)}) AS labels").select(F.inline("labels"))
 
 
-def category_counts(clean: DataFrame) -> DataFrame:
-    """Listings per category, smallest first."""
-    counts = clean.groupBy("category").agg(F.expr("count(*) AS n_listings"))
+def category_counts(clean: DataFrame, weight: str = "1L") -> DataFrame:
+    """Listings per category, smallest first. Here and below, a row counts `weight` times."""
+    counts = clean.groupBy("category").agg(F.expr(f"sum({weight}) AS n_listings"))
     return with_position(counts, ["n_listings", "category"])
 
 
-def category_mean_price(clean: DataFrame) -> DataFrame:
+def category_mean_price(clean: DataFrame, weight: str = "1L") -> DataFrame:
     """The mean selling price per category, cheapest first."""
-    means = clean.groupBy("category").agg(F.expr(f"avg({TARGET}) AS mean_price"))
+    mean = F.expr(f"sum({weight} * {TARGET}) / sum({weight}) AS mean_price")
+    means = clean.groupBy("category").agg(mean)
     return with_position(means, ["mean_price", "category"])
 
 
-def category_price_boxes(clean: DataFrame) -> DataFrame:
+def category_price_boxes(clean: DataFrame, weight: str = "1L") -> DataFrame:
     """Box-plot figures of the selling price per category, by ascending median."""
-    boxes = box_stats(clean, TARGET, "category")
+    boxes = box_stats(clean, TARGET, "category", weight)
     boxes = boxes.withColumnsRenamed({"n": "n_listings", "median": "median_price"})
     return with_position(boxes, [F.round("median_price", 6), "category"])
 
@@ -71,15 +72,15 @@ def category_price_outliers(clean: DataFrame) -> DataFrame:
     return box_outliers(clean.select("row_id", "category", TARGET), TARGET, "category")
 
 
-def _listing_histogram(clean: DataFrame, column: str, bins: int) -> DataFrame:
+def _listing_histogram(clean: DataFrame, column: str, bins: int, weight: str = "1L") -> DataFrame:
     """Prices and ratings repeat, so one pass counts them and both range and bins use the counts."""
-    counts = checkpointed(value_counts(clean, column))
+    counts = checkpointed(value_counts(clean, column, weight=weight))
     return histogram(counts, column, bins, weight="n").withColumnRenamed("n", "n_listings")
 
 
-def price_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
+def price_histogram(clean: DataFrame, bins: int = 60, weight: str = "1L") -> DataFrame:
     """The distribution of selling prices."""
-    return _listing_histogram(clean, TARGET, bins)
+    return _listing_histogram(clean, TARGET, bins, weight)
 
 
 def rating_histogram(clean: DataFrame, bins: int = 20) -> DataFrame:

@@ -5,10 +5,10 @@ Nothing here lives on an executor's own disk, so losing an executor loses no fin
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CHECKPOINT_VARIABLE = "PRICEWRIGHT_LOCAL_CHECKPOINT_DIR"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may do without the setting."""
+    """The cluster's checkpoint folder.
+
+    Only a single-machine session may do without the setting. It then uses the folder that
+    `CHECKPOINT_VARIABLE` names in the environment, or else one in its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pricewright-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        context.setCheckpointDir(configured or os.environ.get(CHECKPOINT_VARIABLE, in_warehouse))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -46,23 +52,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and read them from there.
 
     Suits large tables, since later steps read only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = path or new_work_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `stored`, but read through `spark` and removed when the block ends."""
+    """Like `stored`, but in the work folder, read through `spark`, and removed when the block ends."""
     root, name = new_work_folder(spark, "stage").rsplit("/", 1)
     try:
         rows.write.parquet(f"{root}/{name}")
         yield spark.read.schema(rows.schema).parquet(f"{root}/{name}")
     finally:
         Folder(spark, root).remove_own(name)
+
+
+def summarize_staged(rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A small result that reads costly rows several times. Nothing but the result is kept."""
+    with stored_briefly(rows.sparkSession, rows) as staged:
+        return checkpointed(summarize(staged))

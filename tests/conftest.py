@@ -15,17 +15,17 @@ from tests import made_up
 TIGHT_LIMITS = {
     limits.TASK_ROWS: 60,
     limits.BROADCAST_ROWS: 8,
-    limits.BROADCAST_NODES: 500,
     limits.INLINE_RULES: 2,
 }
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "pricewright-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "3000",

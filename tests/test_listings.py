@@ -10,6 +10,7 @@ from pricewright.queries import cleaning, cleaning_sql, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.queries.inputs_sql import LISTING_STAGES
 from pricewright.reports import estimates
+from tests import made_up
 from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
@@ -86,6 +87,15 @@ def test_ratings_are_drawn_around_their_levels(spark, data_dir):
     assert 0.48 < factor.min() < 0.55 and 1.45 < factor.max() < 1.5
 
 
+def test_refurbishers_have_their_own_levels(spark, tmp_path):
+    listings = [
+        made_up.listing(row_id, "5", "4", item_condition=f"{who} Refurbished")
+        for row_id, who in enumerate(["Manufacturer", "Seller", "Badly"])
+    ]
+    rated = cleaning.synthesize_ratings(spark, made_up.write_folder(tmp_path, listings=listings))
+    assert to_pandas(rated, "row_id")["base_rating"].tolist() == [3.9, 3.7, 4.0]
+
+
 def test_rating_histogram(spark, data_dir, clean):
     bins = to_pandas(reports.rating_histogram(spark, data_dir), "bin")
     assert bins["n_listings"].tolist() == np.histogram(clean["rating"], 20)[0].tolist()

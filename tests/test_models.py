@@ -7,16 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from pricewright.models import boosting, selection
+from pricewright.models import boosting, description
 from pricewright.models.features import FEATURES, TARGET
+from pricewright.models.linear import Scaler
 from pricewright.models.price_models import MODEL_NAMES
-from pricewright.models.trees import load_ensembles
+from pricewright.models.trees import TreeEnsemble
 from pricewright.queries import cleaning_sql, models, pricing, pricing_sql, streams_sql
 from pricewright.queries.inputs import DataFolder
 from pricewright.queries.inputs_sql import LISTING_STAGES
-from pricewright.sources.versioned import VersionedFolder
+from pricewright.sources.versioned import VersionedFolder, read_output
 from tests import made_up
-from tests.compare import assert_same_rows, least_huber_loss, run_sql, to_pandas
+from tests.compare import as_table, assert_same_rows, least_huber_loss, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module", params=["typical_dir", "awkward_dir"])
@@ -40,6 +41,22 @@ def typical_split(spark, typical_dir):
     return DataFolder(spark, typical_dir).split_rows()
 
 
+@pytest.fixture
+def work_folder(monkeypatch, tmp_path):
+    """Where the model queries save their work during a test."""
+    monkeypatch.setattr(models, "new_work_folder", lambda *_: str(tmp_path / "work"))
+    return tmp_path / "work"
+
+
+@pytest.fixture(scope="module")
+def tree_prices(spark, data_dir):
+    """What the saved tree and forest predict for features that were computed elsewhere."""
+    saved = DataFolder(spark, data_dir).saved_models().models
+    return lambda features: to_pandas(
+        saved.predict(as_table(spark, features[list(FEATURES)])).select("pred_tree", "pred_forest")
+    )
+
+
 def least_squares(training, features, rows):
     def design(frame):
         known = training[list(features)]
@@ -74,12 +91,16 @@ def test_category_codes_are_the_menu_places(data_dir, rows):
     assert rows.notna().all().all()
 
 
-def test_scaling_sees_only_training_rows(spark, data_dir, rows):
+def test_scaling_sees_only_training_rows(spark, data_dir, rows, work_folder):
     scaled = to_pandas(models.standardize_features(spark, data_dir), "row_id")
     training = rows.loc[~rows["is_test"], list(FEATURES)]
     expected = (rows[list(FEATURES)] - training.mean()) / training.std(ddof=0)
     np.testing.assert_allclose(scaled.filter(regex="^z_"), expected, atol=1e-9)
 
+    reloaded = Scaler(**VersionedFolder(spark, work_folder).current().notes["scaler"])
+    again = to_pandas(reloaded.transform(as_table(spark, rows)))
+    np.testing.assert_allclose(again.filter(regex="^z_"), expected, atol=1e-9)
+
 
 def test_linear_model_is_the_least_squares_fit(spark, data_dir, rows):
     expected = least_squares(rows[~rows["is_test"]], FEATURES, rows)
@@ -222,7 +243,7 @@ def test_ablation_refits_without_each_feature(spark, data_dir, rows):
         assert fit.tolist() == pytest.approx(expected)
 
 
-def test_requests_get_floored_predictions_or_reasons(spark, data_dir, rows):
+def test_requests_get_floored_predictions_or_reasons(spark, data_dir, rows, tree_prices):
     answers = to_pandas(pricing.score_requests(spark, data_dir), "request_id")
     checked = run_sql(pricing_sql.VALIDATE_REQUESTS, data_dir).to_pandas().set_index("request_id")
     valid = run_sql(pricing_sql.REQUEST_FEATURES, data_dir).to_pandas().set_index("request_id")
@@ -235,7 +256,25 @@ def test_requests_get_floored_predictions_or_reasons(spark, data_dir, rows):
     )
     linear = least_squares(rows[~rows["is_test"]], FEATURES, valid)
     np.testing.assert_allclose(priced["pred_linear"], np.maximum(linear, 0), rtol=1e-4, atol=1e-3)
-    assert priced[["pred_tree", "pred_forest"]].stack().between(0, rows[TARGET].max()).all()
+    np.testing.assert_allclose(priced[["pred_tree", "pred_forest"]], tree_prices(valid).clip(0))
+
+    written = to_pandas(pricing.write_request_answers(spark, data_dir), "request_id")
+    inputs = valid[["category", "actual_price", "discount_percentage", "rating", "rating_count"]]
+    expected = inputs.join(priced.drop(columns=["errors", "category"])).sort_index()
+    pd.testing.assert_frame_equal(written, expected)
+
+
+def test_explanations_add_up_to_the_forest_price(spark, data_dir, tree_prices):
+    found = to_pandas(pricing.explain_request_prices(spark, data_dir), ["request_id", "feature"])
+    valid = run_sql(pricing_sql.REQUEST_FEATURES, data_dir).to_pandas().sort_values("request_id")
+    values = found["feature_value"].unstack()[list(FEATURES)]
+    np.testing.assert_allclose(values, valid[list(FEATURES)])
+
+    (base_price,) = found["base_price"].unique()
+    explained = (base_price + found["contribution"].unstack().sum(axis=1)).clip(0)
+    np.testing.assert_allclose(explained, tree_prices(valid)["pred_forest"].clip(0), atol=1e-6)
+    np.testing.assert_allclose(explained, found["pred_forest"].unstack()["rating"], atol=1e-6)
+    assert "price" in found["contribution"].abs().groupby("feature").mean().idxmax()
 
 
 def test_intervals_come_from_the_category_test_errors(spark, data_dir, rows):
@@ -251,7 +290,7 @@ def test_intervals_come_from_the_category_test_errors(spark, data_dir, rows):
     np.testing.assert_allclose(found["high_price"], answers["pred_forest"] + margins)
 
 
-def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows):
+def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows, tree_prices):
     found = to_pandas(pricing.predict_new_listings(spark, data_dir), "update_id")
     menu = run_sql(cleaning_sql.CATEGORY_OPTIONS, data_dir).to_pandas()
     offers = run_sql(streams_sql.STREAM_CLEAN_LISTINGS, data_dir).to_pandas().merge(menu)
@@ -266,13 +305,13 @@ def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows
     offers = offers.join(found[["rating", "rating_count"]])
     linear = least_squares(rows[~rows["is_test"]], FEATURES, offers)
     np.testing.assert_allclose(found["pred_linear"], linear, rtol=1e-4, atol=1e-3)
-    assert found.notna().all().all()
+    np.testing.assert_allclose(found[["pred_tree", "pred_forest"]], tree_prices(offers))
 
 
 @pytest.mark.parametrize(
     "query", [pricing.score_requests, pricing.predict_new_listings, models.permutation_importance]
 )
-def test_models_too_large_to_broadcast_give_the_same_results(spark, awkward_dir, request, query):
+def test_applying_models_gives_the_same_results_under_tight_limits(spark, awkward_dir, request, query):
     usual = query(spark, awkward_dir).toArrow()
     request.getfixturevalue("tight_limits")
     assert_same_rows(query(spark, awkward_dir), usual)
@@ -310,23 +349,23 @@ def test_cross_validation_confirms_the_ranking(spark, typical_dir, typical_split
     assert folds.loc[["tree", "forest"], "r2"].min() > max(99, folds.loc["linear", "r2"].max())
 
 
-def test_tuning_saves_the_best_candidate(spark, typical_split, tmp_path):
-    tried = to_pandas(selection.tune_forest(typical_split, str(tmp_path)))
+def test_tuning_saves_the_best_candidate(spark, typical_dir, typical_split, work_folder):
+    tried = to_pandas(models.tune_forest(spark, typical_dir))
     (best,) = tried[tried["is_best"]].itertuples()
     assert len(tried) == 6 and tried["test_rmse"].count() == 1
     assert best.validation_rmse == tried["validation_rmse"].min()
     assert best.validation_rows == math.ceil(typical_split.where("NOT is_test").count() / 5)
 
-    saved = VersionedFolder(spark, tmp_path).current()
-    (winner,) = load_ensembles(spark, f"{saved.path}/trees", saved.notes["features"]).values()
-    tested = to_pandas(winner.predict(typical_split.where("is_test"), "row_id", "prediction"))
+    saved = VersionedFolder(spark, work_folder).current()
+    winner = TreeEnsemble.load(spark, f"{saved.path}/forest")
+    tested = to_pandas(winner.predict(typical_split.where("is_test"), "prediction"))
     assert saved.notes["settings"]["max_depth"] == best.max_depth
     assert error_measures(tested[TARGET], tested["prediction"])[1] == pytest.approx(best.test_rmse)
 
 
-def test_boosting_improves_with_every_tree(spark, typical_split, tmp_path):
-    curve = to_pandas(boosting.fit_boosted_trees(typical_split, str(tmp_path)), "round_no")
-    saved = PipelineModel.load(VersionedFolder(spark, tmp_path).current().path)
+def test_boosting_improves_with_every_tree(spark, typical_dir, typical_split, work_folder):
+    curve = to_pandas(models.boosted_price_model(spark, typical_dir), "round_no")
+    saved = PipelineModel.load(VersionedFolder(spark, work_folder).current().path)
     predicted = to_pandas(saved.transform(typical_split).select("is_test", TARGET, "prediction"))
     training, test = predicted[~predicted["is_test"]], predicted[predicted["is_test"]]
 
@@ -346,6 +385,46 @@ def test_boosting_ignores_partitioning(spark, awkward_dir, tmp_path):
         assert_same_rows(curve, first)
 
 
+def test_a_fifth_of_the_products_is_held_out_whole(spark, data_dir, rows, work_folder):
+    found = to_pandas(models.product_holdout_models(spark, data_dir), "row_id")
+    titles = run_sql("SELECT row_id, item_name FROM listings", data_dir).to_pandas()
+    products = titles.set_index("row_id")["item_name"][rows.index].str.strip()
+    assert found["product"].fillna("").equals(products.fillna(""))
+
+    sides = found.groupby(found["product"].fillna(found.index.to_series()), sort=False)["is_test"]
+    assert (sides.nunique() == 1).all() and sides.all().sum() == math.ceil(sides.ngroups / 5)
+    linear = least_squares(rows[~found["is_test"]], FEATURES, rows)
+    np.testing.assert_allclose(found["pred_linear"], linear, rtol=1e-5, atol=1e-3)
+    test, written = found[found["is_test"]], to_pandas(read_output(spark, work_folder), "model")
+    assert written.loc["forest", "test_r2"] == pytest.approx(r2(test[TARGET], test["pred_forest"]))
+    assert len(rows) < 5000 or written.loc[["tree", "forest"], "test_r2"].min() > 99
+
+
+def test_descriptions_alone_give_a_price(spark, typical_dir, typical_split, work_folder):
+    found = to_pandas(models.description_price_model(spark, typical_dir), "row_id")
+    assert found["is_test"].equals(to_pandas(typical_split, "row_id")["is_test"])
+    test, saved = found[found["is_test"]], VersionedFolder(spark, work_folder).current().path
+    accuracy = spark.read.parquet(f"{saved}/accuracy").first()
+    assert 80 < accuracy.test_r2 == pytest.approx(r2(test[TARGET], test["prediction"]))
+
+    texts = DataFolder(spark, typical_dir).listings.select("row_id", *description.DESCRIPTION_COLUMNS)
+    again = to_pandas(PipelineModel.load(f"{saved}/pipeline").transform(texts), "row_id")
+    assert again["prediction"][found.index].equals(found["prediction"])
+    assert again["prediction"].between(0, 1e5).all()
+
+
+def test_known_words_count_in_new_titles(spark):
+    def items(titles):
+        blank = dict.fromkeys(description.DESCRIPTION_COLUMNS, "")
+        table = pd.DataFrame({**blank, "item_name": titles, "row_id": range(len(titles))})
+        return as_table(spark, table.assign(**{TARGET: [900.0, 10.0] * (len(titles) // 2)}))
+
+    model = description.fit_description_model(items(["big laptop", "red cable"] * 20))
+    asked = items(["new laptop", "\u3000NEW Laptop ", None, " ", "new cable", "big laptop"])
+    dear, shouted, null, blank, cheap, known = to_pandas(model.transform(asked))["prediction"]
+    assert known > dear == shouted > null == blank > cheap
+
+
 def test_constant_prices_are_fitted_perfectly(spark, tmp_path):
     listings = [made_up.listing(row_id, "0.3", "0.1") for row_id in range(23)]
     folder = made_up.write_folder(tmp_path, listings=listings)

@@ -8,6 +8,7 @@ from pricewright.listings.cleaning import clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.queries import cleaning, reports
 from pricewright.queries.inputs import DataFolder
+from pricewright.reports import overview
 
 
 @pytest.fixture
@@ -42,12 +43,12 @@ def test_text_is_lower_cased_once_even_under_a_filter(spark, typical_dir, plan_o
     assert plan_of(phones).count("lower(") == 1
 
 
+def price_outliers(spark, data_dir):
+    return overview.category_price_outliers(DataFolder(spark, data_dir).clean())
+
+
 @pytest.mark.parametrize(
-    "query", [
-        cleaning.price_percent_rank,
-        reports.category_price_outliers,
-        reports.keyword_rule_audit,
-    ]
+    "query", [cleaning.price_percent_rank, price_outliers, reports.keyword_rule_audit]
 )
 def test_joins_are_on_keys(spark, awkward_dir, either_plan, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))

@@ -1,12 +1,19 @@
 """Versioned outputs and the work folder."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from pricewright.queries import models
 from pricewright.sources.versioned import VersionedTable, read_output
-from pricewright.sources.workspace import CHECKPOINT_SETTING, shared_folder, stored_briefly
+from pricewright.sources.workspace import (
+    CHECKPOINT_SETTING,
+    shared_folder,
+    stored_briefly,
+    work_root,
+)
 
 
 def ids(rows):
@@ -52,13 +59,31 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
 
 
 def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
-    VersionedTable(spark, tmp_path).write(spark.range(1))
+    VersionedTable(spark, tmp_path / "earlier run").write(spark.range(1))
+    folder = shutil.copytree(tmp_path / "earlier run", tmp_path / "numbers")
+    for size in range(6):
+        VersionedTable(spark, folder).write(spark.range(size))
+    table = VersionedTable(spark, folder)
+    assert table.numbers() == [0, 4, 5, 6] and len(list(folder.glob("v*"))) == 4
+    assert spark.read.parquet(*table.data_paths()).count() == 5
+
+
+def test_appended_batches_are_merged_without_loss_or_doubling(spark, tmp_path, failing_commit):
     table = VersionedTable(spark, tmp_path)
-    for size in range(3):
-        table.write(spark.range(size))
-    table.drop_own_superseded(keep=1)
-    assert table.numbers() == [0, 3]
-    assert len(list(tmp_path.glob("v*"))) == 2
+    for number in [0, 1, 2, 3, 4, 0, 5, 6]:
+        table.append(spark.range(number, number + 1), number)
+        if number == 3:
+            with failing_commit("segments"):
+                table.compact(least_batches=2)
+        table.compact(least_batches=2)
+    spark.range(9).write.parquet(str(tmp_path / "v000006-stopped"))
+    assert ids(table.read()) == list(range(7)) and len(table.data_paths()) == 4
+    assert not list(tmp_path.glob("v00000[0-3]-*"))
+
+
+def test_queries_leave_no_staged_tables(spark, awkward_dir):
+    models.baseline_errors(spark, awkward_dir).collect()
+    assert not list(Path(work_root(spark)).glob("stage-*"))
 
 
 def test_reading_an_unwritten_table_says_so(spark, tmp_path):

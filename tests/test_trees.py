@@ -1,4 +1,4 @@
-"""The tree learner against exhaustive search, and its distributed plans against its local ones."""
+"""Trees and forests: their thresholds, repeatability, saving and explanations."""
 
 from dataclasses import replace
 
@@ -6,157 +6,124 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricewright.limits import BROADCAST_NODES
-from pricewright.models.trees import TreeSettings, grow_ensembles, load_ensembles
-from pricewright.models.trees.branch import choose_features, grow_branch
-from pricewright.models.trees.crown import Crown
-from pricewright.models.trees.nodes import descend
-from tests.compare import as_table, assert_same_rows, to_pandas
+from pricewright.models.contributions import with_contributions
+from pricewright.models.features import FEATURE_BINS, TARGET
+from pricewright.models.layout import in_fixed_layout
+from pricewright.models.price_models import ModelSettings
+from pricewright.models.selection import out_of_fold_predictions
+from pricewright.models.thresholds import slice_columns
+from pricewright.models.trees import TreeEnsemble, TreeSettings
+from tests.compare import as_table, to_pandas
 
-FEATURES = ["a", "b", "noise"]
-FOREST = TreeSettings(n_trees=6, feature_share=0.7, resample=True)
+FEATURES = ("actual_price", "discount_percentage", "rating")
+FOREST = TreeSettings(n_trees=30, max_depth=7, feature_share=0.7, resample=True)
 
 
 @pytest.fixture(scope="module")
 def examples():
     rng = np.random.default_rng(3)
-    a, b = rng.uniform(0, 10, 700), rng.integers(0, 4, 700).astype(float)
-    y = 10 * a + 15 * b + rng.normal(size=700)
-    return pd.DataFrame({"id": np.arange(700), "a": a, "b": b, "noise": rng.random(700), "y": y})
+    values = rng.uniform(0, 100, 700), 15.0 * rng.integers(0, 4, 700), rng.random(700)
+    price = values[0] - values[1] + rng.normal(size=700)
+    return pd.DataFrame({"row_id": np.arange(700), **dict(zip(FEATURES, values)), TARGET: price})
 
 
-def grow(rows, settings, **options):
-    return grow_ensembles(rows, FEATURES, "y", "id", {"model": settings}, **options)["model"]
-
-
-def exhaustive_tree(x, y, weight, depth, min_leaf):
-    """Each training row's prediction, found by trying every cut at every node."""
+@pytest.fixture(scope="module")
+def forest(spark, examples):
+    return TreeEnsemble.fit(as_table(spark, examples[:550]), FOREST, FEATURES)
 
-    def squared_error(side):
-        return np.sum(weight[side] * (y[side] - np.average(y[side], weights=weight[side])) ** 2)
 
-    cuts = [column <= value for column in x.T for value in np.unique(column)]
-    cuts = [left for left in cuts if min(left.sum(), (~left).sum()) >= min_leaf]
-    predictions = np.full(len(y), np.average(y, weights=weight))
+def exhaustive_tree(x, y, thresholds, depth, min_leaf):
+    """What each feature adds to each row's price, found by trying every cut at every node."""
+    cuts = [(at, x[:, at] < value) for at, values in enumerate(thresholds) for value in values]
+    cuts = [(at, left) for at, left in cuts if min(left.sum(), (~left).sum()) >= min_leaf]
+    credits = np.zeros(x.shape)
     if depth and cuts:
-        left = min(cuts, key=lambda left: squared_error(left) + squared_error(~left))
+        at, left = min(cuts, key=lambda cut: sum(y[s].var() * s.sum() for s in (cut[1], ~cut[1])))
         for side in (left, ~left):
-            predictions[side] = exhaustive_tree(x[side], y[side], weight[side], depth - 1, min_leaf)
-    return predictions
-
-
-@pytest.mark.parametrize("max_depth, min_leaf", [(0, 1), (3, 1), (30, 2), (30, 9)])
-def test_branch_equals_exhaustive_search(examples, max_depth, min_leaf):
-    rng = np.random.default_rng(4)
-    x, y = examples[FEATURES].to_numpy(np.float32)[:120], examples["y"].to_numpy()[:120]
-    weight = rng.integers(1, 4, 120).astype(float)
-    settings = TreeSettings(max_depth=max_depth, min_leaf=min_leaf)
-
-    nodes, depth, gains = grow_branch(x, y, weight, 0, settings, rng)
-
-    expected = exhaustive_tree(x, y, weight, max_depth, min_leaf)
-    np.testing.assert_allclose(nodes["value"][descend(nodes, x)], expected)
-    explained = np.sum(weight * (expected - np.average(y, weights=weight)) ** 2)
-    assert gains.sum() == pytest.approx(explained, abs=1e-6)
-    assert depth <= max_depth
-
-
-def test_thresholds_separate_neighbouring_and_infinite_values():
-    values = np.array([-np.inf, 1, np.nextafter(np.float32(1), np.float32(2)), np.inf], np.float32)
-    x, y = values[:, None], np.arange(4.0)
-    nodes, *_ = grow_branch(x, y, np.ones(4), 0, TreeSettings(min_leaf=1), np.random.default_rng(0))
-    assert nodes["value"][descend(nodes, x)].tolist() == y.tolist()
-
-
-def test_each_split_sees_five_of_seven_features():
-    gains = np.tile(np.arange(1.0, 8.0), (42_000, 1))
-    chosen, _ = choose_features(gains, TreeSettings(feature_share=0.8), np.random.default_rng(5))
-    shares = np.bincount(chosen, minlength=7) / len(chosen)
-    np.testing.assert_allclose(shares, np.array([0, 0, 0, 0, 1, 5, 15]) / 21, atol=0.01)
-
+            credits[side] = exhaustive_tree(x[side], y[side], thresholds, depth - 1, min_leaf)
+            credits[side, at] += y[side].mean() - y.mean()
+    return credits
 
-def test_resamples_are_independent_draws_with_replacement():
-    keys = np.random.default_rng(6).integers(-(2**63), 2**63 - 1, 100_000)
-    weights = [Crown.seeded("f", tree, FOREST, "all", 0, 0, 3).weights(keys) for tree in range(6)]
-    np.testing.assert_allclose(np.mean(weights, axis=1), 1, atol=0.02)
-    np.testing.assert_allclose(np.mean(np.equal(weights, 0), axis=1), np.exp(-1), atol=0.01)
-    np.testing.assert_allclose(np.cov(weights), np.eye(6), atol=0.03)
 
-
-def test_leaves_predict_the_mean_of_their_rows(spark, examples, either_plan):
+def test_a_tree_and_its_explanation_equal_exhaustive_search(spark, examples, tmp_path):
     rows = as_table(spark, examples)
-    tree = grow(rows, TreeSettings(max_depth=6, min_leaf=5))
-    placed = to_pandas(tree.predict(tree.with_leaf_id(rows, "id", "leaf"), "id", "prediction"))
-
-    leaves = placed.groupby("leaf")["y"]
-    np.testing.assert_allclose(placed["prediction"], leaves.transform("mean"))
-    assert leaves.size().min() >= 5
-    assert leaves.ngroups == tree.n_leaves <= 2**6
-    assert tree.max_depth == 6
-    assert (placed["y"] - placed["prediction"]).var() < 0.02 * placed["y"].var()
-
-
-def test_rows_that_cannot_be_told_apart_form_one_leaf(spark, examples, tight_limits):
-    copies = examples.assign(
-        **{name: examples[name].where(examples["id"] % 3 > 0, -1) for name in FEATURES}
-    )
-    rows = as_table(spark, copies.assign(y=copies["y"] + 1000 * (copies["a"] < 0)))
-    tree = grow(rows, TreeSettings(max_depth=3))
-    predicted = to_pandas(tree.predict(rows.where("a < 0"), "id", "prediction"))
-    np.testing.assert_allclose(predicted["prediction"], predicted["y"].mean())
-
-
-def test_a_crowded_value_is_told_apart_from_its_rare_neighbours(spark, examples, tight_limits):
-    prices = np.array([49.95] * 2 + [49.99] * 696 + [50.0] * 2)
-    rows = as_table(spark, examples.assign(a=prices, b=0.0, noise=0.0, y=prices))
-    predicted = to_pandas(grow(rows, TreeSettings()).predict(rows, "id", "prediction"))
-    np.testing.assert_allclose(predicted["prediction"], predicted["y"])
-
-
-def test_forest_is_accurate_and_ignores_partitioning(spark, examples, either_plan):
-    training, unseen = examples[:550], as_table(spark, examples[550:])
-    forest = grow(as_table(spark, training), FOREST)
-    again = grow(as_table(spark, training[::-1]).repartition(3), FOREST)
-
-    found = to_pandas(again.predict(forest.predict(unseen, "id", "first"), "id", "second"))
-    np.testing.assert_allclose(found["first"], found["second"], rtol=1e-12)
-    assert (found["y"] - found["first"]).var() < 0.03 * found["y"].var()
+    tree = TreeEnsemble.fit(rows, TreeSettings(max_depth=5, min_leaf=9), FEATURES)
+    tree.save(spark, str(tmp_path))
+    explained = with_contributions(rows, tree, str(tmp_path))
+    found = to_pandas(tree.predict(tree.with_leaves(explained, "leaves"), "prediction"), "row_id")
+
+    x, y = examples[list(FEATURES)].to_numpy(), examples[TARGET].to_numpy()
+    credits = exhaustive_tree(x, y, tree.thresholds.values(), 5, 9)
+    np.testing.assert_allclose(np.stack(found["contributions"]), credits, atol=1e-9)
+    np.testing.assert_allclose(found["prediction"], found["base_price"] + credits.sum(axis=1))
+    leaves = found.groupby(found["leaves"].str[0])[TARGET]
+    np.testing.assert_allclose(found["prediction"], leaves.transform("mean"))
+    assert (leaves.ngroups, tree.max_depth) == (tree.n_leaves, 5) and leaves.size().min() >= 9
+
+
+def test_thresholds_serve_long_tails_and_crowded_values_but_not_wild_ones(spark):
+    tailed = np.random.default_rng(4).lognormal(4, 1, 5000)
+    crowded = [49.95] * 2 + [49.99] * 4996 + [50.0] * 2
+    table = pd.DataFrame({"tailed": [1e12, *tailed[1:]], "crowded": crowded, "constant": -0.0})
+    slices = slice_columns(as_table(spark, table), list(table))
+    assert slices["crowded"].thresholds(3) == pytest.approx([49.97, 49.995])
+    assert slices["constant"].thresholds(3) == []
+
+    def spread_in_bins(thresholds):
+        values = pd.Series(tailed)
+        return (values - values.groupby(np.digitize(tailed, thresholds)).transform("mean")).var()
+
+    by_quantiles = spread_in_bins(np.quantile(tailed, np.arange(1, 16) / 16))
+    assert spread_in_bins(slices["tailed"].thresholds(16)) < by_quantiles / 2
+
+
+def test_the_grid_bounds_a_tree_however_many_rows_there_are(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_id", "id AS actual_price", f"id AS {TARGET}")
+    tree = TreeEnsemble.fit(rows, TreeSettings(), ["actual_price"])
+    assert tree.n_leaves == FEATURE_BINS["actual_price"]
+    parts = in_fixed_layout(rows, 20_000).selectExpr("spark_partition_id()").distinct()
+    assert parts.count() > 1
+
+
+def test_a_forest_ignores_limits_order_and_partitioning(spark, examples, forest, tight_limits):
+    again = TreeEnsemble.fit(as_table(spark, examples[:550][::-1]).repartition(3), FOREST, FEATURES)
+    unseen = as_table(spark, examples[550:])
+    found = to_pandas(again.predict(forest.predict(unseen, "first"), "second"))
+    assert found["first"].equals(found["second"])
+    assert (found[TARGET] - found["first"]).var() < 0.03 * found[TARGET].var()
+
+
+def test_batches_differ_and_make_up_the_forest(forest):
+    first, second = (batch.trees[0].toDebugString.splitlines()[1:] for batch in forest.batches)
+    assert forest.n_trees == 30 and first != second
     assert sum(forest.importances) == pytest.approx(1)
-    assert forest.importances[0] > forest.importances[1] > forest.importances[2]
+    assert forest.importances == sorted(forest.importances, reverse=True)
 
 
-def test_a_reloaded_forest_predicts_the_same_however_it_travels(
-    spark, examples, tight_limits, tmp_path
+def test_a_reloaded_forest_predicts_the_same_without_a_shuffle(
+    spark, examples, forest, tight_limits, tmp_path, capsys
 ):
-    rows, path = as_table(spark, examples), str(tmp_path / "forest")
-    grown = grow(rows, FOREST, path=path)
-    assert grown.largest_crown > 1
-
-    spark.conf.set(BROADCAST_NODES.setting, 4 * grown.largest_crown)
-    by_shuffle = to_pandas(grown.predict(rows, "id", "prediction"), "id")
-    spark.conf.set(BROADCAST_NODES.setting, grown.n_nodes)
-    reloaded = load_ensembles(spark, path, FEATURES)["model"]
-    by_broadcast = to_pandas(reloaded.predict(rows, "id", "prediction"), "id")
-    pd.testing.assert_frame_equal(by_shuffle, by_broadcast, rtol=1e-12)
-
-
-def test_growing_in_waves_gives_the_same_trees(spark, examples, tight_limits, tmp_path):
-    rows, settings = as_table(spark, examples), replace(FOREST, n_trees=2, max_depth=3)
-    together = grow(rows, settings)
-
-    spark.conf.set(BROADCAST_NODES.setting, 15)
-    assert_same_rows(grow(rows, settings, path=str(tmp_path)).parts, together.parts)
-    assert len(list(tmp_path.iterdir())) == 2
-
-    spark.conf.set(BROADCAST_NODES.setting, 2)
-    with pytest.raises(ValueError, match="too large to broadcast"):
-        grow(rows, settings)
-
-
-def test_each_ensemble_learns_only_from_its_subset(spark, examples):
-    rows, stump = as_table(spark, examples), TreeSettings(max_depth=0)
-    subsets = {"low": "a < 5", "none": "a < 0"}
-    grown = grow_ensembles(rows, FEATURES, "y", "id", dict.fromkeys(subsets, stump), subsets)
-    found = grown["none"].predict(grown["low"].predict(rows, "id", "low"), "id", "none").first()
-    assert found.low == pytest.approx(examples.query("a < 5")["y"].mean())
-    assert found.none is None
+    rows = as_table(spark, examples)
+    forest.save(spark, str(tmp_path))
+    reloaded = TreeEnsemble.load(spark, str(tmp_path))
+    both = reloaded.predict(forest.predict(rows, "first"), "second")
+    both.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    found = to_pandas(with_contributions(both, reloaded, str(tmp_path)))
+    assert found["first"].equals(found["second"])
+    explained = found["base_price"] + found["contributions"].map(sum)
+    np.testing.assert_allclose(explained, found["first"], atol=1e-9)
+
+
+def test_a_fold_is_predicted_without_its_own_prices(spark, examples):
+    small = replace(FOREST, n_trees=2, max_depth=2)
+    settings, folded = ModelSettings(FEATURES, small, small), examples.assign(fold=[1, 2] * 350)
+    shifted = folded.assign(**{TARGET: folded[TARGET] + 1000 * (folded["fold"] == 1)})
+    before, after = (
+        to_pandas(out_of_fold_predictions(as_table(spark, table), [1, 2], settings), "row_id")
+        for table in (folded, shifted)
+    )
+    moved = (after - before).filter(like="pred_")
+    np.testing.assert_allclose(moved[folded["fold"] == 1], 0, atol=1e-9)
+    np.testing.assert_allclose(moved[folded["fold"] == 2], 1000)

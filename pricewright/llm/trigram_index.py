@@ -74,8 +74,8 @@ def postings(texts: DataFrame, vocabulary: Iterable[str] | None = None) -> DataF
             for initial, trigrams in groupby(sorted(vocabulary), lambda trigram: trigram[0])
         )
     found = F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted or '(?!)'}))"))
-    spelled = texts.select("doc_key", F.explode_outer(F.array_distinct(found)).alias("trigram"))
-    return spelled.select(ascii_lower("trigram").alias("trigram"), "doc_key").dropna(subset="trigram")
+    folded = F.array_distinct(F.transform(F.array_distinct(found), ascii_lower))
+    return texts.select(F.explode(folded).alias("trigram"), "doc_key")
 
 
 def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:

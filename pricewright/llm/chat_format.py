@@ -197,7 +197,7 @@ class _Repairer:
 
     @cached_property
     def _bridges(self) -> dict[tuple[int, int], tuple[float, tuple[int, ...]]]:
-        """For a state and the role to speak next: the least cost, and the empty messages between."""
+        """For a state and the next role: the least cost, and the empty messages between."""
         bridges = {}
         for state in LEGAL_TURNS:
             routes = [(role,) for role in LEGAL_TURNS[state]]

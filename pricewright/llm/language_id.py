@@ -158,7 +158,7 @@ def _nearest(
 
 
 def _counted(sample: DataFrame, alphabet: Broadcast) -> DataFrame:
-    """The examples that have letters, as `label`, `grams` and `counts`, with a repeatable `draw`."""
+    """The examples that have letters, as `label`, `grams`, `counts` and a repeatable `draw`."""
 
     def count(texts: pa.Array) -> pa.Array:
         grams, counts = zip(*(_ngrams(text, alphabet.value) for text in texts.to_pylist()))

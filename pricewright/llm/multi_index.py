@@ -48,8 +48,8 @@ class MultiIndex:
         staircase = np.nonzero(np.outer(ranks, ranks) <= self.visits)
         cells = []
         for block in _blocks(fitted(units, self.width), max(size, len(staircase[0]))):
-            numbers, totals = 0, 0.0
-            for half, codebook, steps in zip(np.array_split(block, 2, 1), self.codebooks, staircase):
+            numbers, totals, halves = 0, 0.0, np.array_split(block, 2, axis=1)
+            for half, codebook, steps in zip(halves, self.codebooks, staircase):
                 distances = _distances(half, codebook)
                 words = np.argsort(distances, axis=1, kind="stable")[:, steps]
                 numbers = numbers * size + words

@@ -78,7 +78,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
     n_blocks = max_distance + 1
     # Buckets above this size differ in enough bits to give every block one.
     bucket_size = max(bucket_size, 2**max_distance)
-    first_masks = fingerprints.sparkSession.range(1).select(_block_masks("-1L", n_blocks)).first()[0]
+    spark = fingerprints.sparkSession
+    (first_masks,) = spark.range(1).select(_block_masks("-1L", n_blocks)).first()
     masks = F.array(*(F.lit(mask).cast("long") for mask in first_masks))
     entries = _bucketed(fingerprints.withColumn("masks", masks))
     settled = []
@@ -161,5 +162,6 @@ def drop_near_duplicates(
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     surplus = checkpointed(groups.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1"))
-    repeated = among(docs, surplus.where("kept")).select(document_key(docs), F.struct("*").alias("row"))
+    whole_row = F.struct("*").alias("row")
+    repeated = among(docs, surplus.where("kept")).select(document_key(docs), whole_row)
     return without(docs, surplus).union(repeated.dropDuplicates(["doc_key"]).select("row.*"))

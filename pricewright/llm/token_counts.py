@@ -46,7 +46,7 @@ class _TokenizersEncoder:
 
 
 class _SentencePieceEncoder:
-    """A `.model` vocabulary. Texts are normalised whole, so that parts get no prefix of their own."""
+    """A `.model` vocabulary. Texts are normalised whole, so that parts get no space in front."""
 
     boundary = re.compile("(?<=[^▁])(?=▁)")
 

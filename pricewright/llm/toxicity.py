@@ -43,7 +43,7 @@ _FOLDS = 5
 _LEAST_LIFT = 20
 _LEAST_EVIDENCE = 9
 
-# Zstandard stores a block as it is unless compression gains several bytes. This padding always does.
+# Zstandard leaves a block as it is unless it can save several bytes. With this padding it can.
 _PADDING = bytes(64)
 
 

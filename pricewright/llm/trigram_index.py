@@ -79,7 +79,7 @@ def postings(texts: DataFrame, vocabulary: Iterable[str] | None = None) -> DataF
 
 
 def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
-    """Each `doc_key` whose postings satisfy some of the queries, with their names as `suspected`."""
+    """Each `doc_key` whose postings satisfy some queries, with their names as `suspected`."""
     if ANY_TEXT in queries.values():
         raise ValueError("a pattern without mandatory trigrams has to be run on every text")
     asked = sorted(set().union(*(query.trigrams() for query in queries.values())))
@@ -88,8 +88,9 @@ def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFra
         index.where(F.col("trigram").isin(asked))
         .groupBy("doc_key")
         .agg(F.collect_set("trigram").alias("present"))
-        .select("doc_key", F.array_compact(F.array(*names).cast("array<string>")).alias("suspected"))
+        .withColumn("suspected", F.array_compact(F.array(*names).cast("array<string>")))
         .where("size(suspected) > 0")
+        .drop("present")
     )
 
 

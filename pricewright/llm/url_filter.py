@@ -185,7 +185,8 @@ def _merged_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame
     variance = F.expr("labelled * rate * (1 - rate) * (1 - try_divide(labelled, all_labelled))")
     z_score = F.try_divide(F.expr("abs(bad - labelled * rate)"), F.sqrt(variance))
     stands_apart = (F.col("urls") >= settings.least_urls) & (z_score >= settings.significance)
-    band = F.expr(f"least(floor({settings.bands} * try_divide(bad, labelled)), {settings.bands - 1})")
+    bands = settings.bands
+    band = F.expr(f"least(floor({bands} * try_divide(bad, labelled)), {bands - 1})")
     children = lookup_join(children, parents, ["template"]).withColumn(
         "band", F.when(stands_apart, band).otherwise(-1)
     )

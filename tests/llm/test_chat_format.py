@@ -52,11 +52,12 @@ def least_cost(outline, costs):
 def test_repairs_are_cheapest_and_legal_whole_or_in_parts(spark):
     rng, costs = random.Random(1), RepairCosts(merge=1.5, insert=2.0, relabel=2.25)
     outlines = ["".join(rng.choices("suuaat?", k=rng.randint(1, 8))) for _ in range(60)]
+    turns = conversations(spark, outlines)
     for part_turns in (1024, 2):
-        rows = sorted(format_chats(conversations(spark, outlines), costs, part_turns=part_turns).collect())
+        rows = sorted(format_chats(turns, costs, part_turns=part_turns).collect())
         assert max(row.n_turns for row in rows) <= part_turns
-        for outline, (_, parts) in zip(outlines, groupby(rows, lambda row: row.conv_id), strict=True):
-            parts = list(parts)
+        grouped = [list(parts) for _, parts in groupby(rows, lambda row: row.conv_id)]
+        for outline, parts in zip(outlines, grouped, strict=True):
             rendered = "".join(part.rendered for part in parts)
             assert sum(part.cost for part in parts) == least_cost(outline, costs)
             assert LEGAL.fullmatch(MESSAGE.sub(lambda message: message[1][0], rendered))
@@ -64,7 +65,8 @@ def test_repairs_are_cheapest_and_legal_whole_or_in_parts(spark):
 
 
 def test_each_kind_of_repair(spark):
-    found = sorted(format_chats(conversations(spark, ["sua", "uua", "au", "u?ua", "uasa"])).collect())
+    turns = conversations(spark, ["sua", "uua", "au", "u?ua", "uasa"])
+    found = sorted(format_chats(turns).collect())
     assert [[f"{m.role[0]}:{m.content}" for m in row.messages] for row in found] == [
         ["s:t0", "u:t1", "a:t2"],
         ["u:t0\n\nt1", "a:t2"],

@@ -47,8 +47,9 @@ def check(spark, texts, items):
 def test_passages_short_items_and_odd_texts(spark, either_plan):
     long = prose(1, 40).split()
     look_alike = "abcdefgh{}stuvwxyz"
-    items = [(10, " ".join(long)), (10, " ".join(long)), (9, " ".join(long[5:20])), (2, "two words")]
-    items += [(3, "ONE"), (4, None), (5, "..."), (None, "ÉCOLE école"), (6, look_alike.format(1))]
+    items = [(10, " ".join(long)), (10, " ".join(long)), (9, " ".join(long[5:20]))]
+    items += [(2, "two words"), (3, "ONE"), (4, None), (5, "...")]
+    items += [(None, "ÉCOLE école"), (6, look_alike.format(1))]
     texts = [
         " ".join(long[7:17]),
         " ".join(long[7:16]),

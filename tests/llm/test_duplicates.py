@@ -103,8 +103,8 @@ def test_one_row_of_each_group_stays(spark, either_plan):
     docs = documents(spark, texts, ids)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    every_row = docs.collect()
-    assert sorted(kept.collect(), key=str) == sorted((every_row[i] for i in (1, 4, 5, 6, 8)), key=str)
+    expected = [row for at, row in enumerate(docs.collect()) if at in (1, 4, 5, 6, 8)]
+    assert sorted(kept.collect(), key=str) == sorted(expected, key=str)
 
 
 def test_no_documents(no_documents):
@@ -140,7 +140,9 @@ def test_tiles_cliques_and_copies_count_every_link_once(spark):
     vectors = clustered_vectors()
     linked = brute_force_links(vectors)
     roots = roots_of(range(len(vectors)), np.argwhere(linked).tolist())
-    settings = EmbeddingSettings(target_recall=1.0, cell_size=300, tile_size=200, recall_queries=2000)
+    settings = EmbeddingSettings(
+        target_recall=1.0, recall_queries=len(vectors), cell_size=300, tile_size=200
+    )
     found = embedding_groups(embeddings(spark, vectors.tolist()), settings).rows.collect()
     assert sorted(found) == [(i, linked[i].sum(), root, root == i) for i, root in roots.items()]
 

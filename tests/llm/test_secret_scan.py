@@ -18,7 +18,8 @@ ACCESS = "AKIA" + "X7" * 8
 PLAIN_RULES = [
     (
         "assign",
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -92,7 +93,7 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 
 def test_a_stored_index_never_hides_a_match(spark):
     patterns = ["abc|cab", "(?i)a(bc)+a", "ab?ca", "[ab]c[ab]{2,}", "ca{2}b.*bcb", r"\bab(c|ca)b"]
-    texts = ["".join(random.Random(seed).choices("abcABC ", [4, 4, 4, 1, 1, 1, 1], k=18)) for seed in range(600)]
+    texts = ["".join(random.Random(seed).choices("abc" * 4 + "ABC ", k=18)) for seed in range(600)]
     index = postings(documents(spark, texts).select(F.col("doc_id").alias("doc_key"), "text"))
     suspected = dict(candidates(index, {p: trigram_query(p) for p in patterns}).collect())
     for pattern in patterns:

@@ -31,8 +31,9 @@ def plain_rule(url):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    urls = [None, "", "example.net/en/", "://", "http://Example.NET/en/1", "http://a.example.net/EN/"]
-    urls += ["http://x.net", "http://x.net?a=/b", "http://net/", "http://subnet/", "http://É.org/fr/"]
+    urls = [None, "", "example.net/en/", "://", "http://Example.NET/en/1", "http://É.org/fr/"]
+    urls += ["http://a.example.net/EN/", "http://x.net", "http://x.net?a=/b"]
+    urls += ["http://net/", "http://subnet/"]
     urls += ["http://badexample.com/de/", "a://b.org/fr/?c://d.net/", "http://x.net:80/a\nb#c"]
     urls += ["http://x.com/" + "deep/" * 20_000, None]
     found = judged(spark, [(url, None) for url in urls], queries.URL_RULES)

@@ -15,6 +15,7 @@ from pricewright.llm.secret_scan import redact_secrets
 from pricewright.llm.simhash import drop_near_duplicates
 from pricewright.llm.toxicity import drop_toxic
 from pricewright.operators.frames import spread
+from pricewright.sources.files import Folder
 from pricewright.sources.tables import read_table
 from pricewright.sources.workspace import new_work_folder, stored
 
@@ -54,9 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written to the shared folder and read back."""
+    """Apply the stages to `documents`.
+
+    Each result is written to a new place in the shared folder and read back from there. It is
+    removed as soon as the next one is written, so at most two copies of the corpus exist.
+    """
     folder = new_work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if previous:
+            Folder(spark, folder).remove_own(previous)
+        previous = name
     return docs

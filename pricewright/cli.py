@@ -145,9 +145,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame | None:
 @_command("promote", "--store", "--models", "--output", "--rules")
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain on the stored listings; --output then serves the better models as --models."""
-    store, rules, current = ListingStore(spark, args.store), _rules(spark, args), _models(spark, args)
+    store, rules = ListingStore(spark, args.store), _rules(spark, args)
     inputs = f"{store.state()} {rules_fingerprint(rules)}"
-    return retrain_and_promote(current, store.read(), rules, args.output, inputs)
+    return retrain_and_promote(_models(spark, args), store.read(), rules, args.output, inputs)
 
 
 @_command("query", "name", "--data", "--save")

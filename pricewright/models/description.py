@@ -46,8 +46,11 @@ def fit_description_model(
         regParam=prior_rows / n_rows * _deviation(training),
         maxIter=60,
     ).fit(PipelineModel(encoding).transform(in_fixed_layout(training, n_rows)))
-    floor = "SELECT * EXCEPT (terms, features, estimate), greatest(estimate, 0) AS prediction"
-    return PipelineModel([*encoding, regression, SQLTransformer(statement=f"{floor} FROM __THIS__")])
+    floor = SQLTransformer(
+        statement="SELECT * EXCEPT (terms, features, estimate), "
+        "greatest(estimate, 0) AS prediction FROM __THIS__"
+    )
+    return PipelineModel([*encoding, regression, floor])
 
 
 def train_description_model(split_rows: DataFrame, model_dir: str) -> DataFrame:

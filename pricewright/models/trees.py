@@ -143,7 +143,7 @@ class TreeEnsemble:
 
     @property
     def importances(self) -> list[float]:
-        """Each feature's share in a tree's decrease of error, averaged over the trees that split."""
+        """Each feature's share in a tree's decrease of error, averaged over trees that split."""
         total = np.zeros(len(self.features))
         for batch in self.batches:
             splitting = sum(tree.numNodes > 1 for tree in batch.trees)

@@ -6,7 +6,6 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.listings.categories import category_classifier
 from pricewright.listings.cleaning import TrimBounds, with_reason

@@ -52,7 +52,7 @@ def explain_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_category_menu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The menu saved with the models, beside the one that the updates and draft rules would give."""
+    """The saved models' menu, beside the one that the updates and draft rules would give."""
     data = DataFolder(spark, data_dir)
     draft = category_classifier(data.table("draft_rules"))
     following = CategoryMenu.of(draft.classify(clean_listings(data.merged()))).to_table(spark)

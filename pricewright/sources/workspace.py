@@ -63,7 +63,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `stored`, but in the work folder, read through `spark`, and removed when the block ends."""
+    """Like `stored`, in a work folder that is read through `spark` and removed after the block."""
     root, name = new_work_folder(spark, "stage").rsplit("/", 1)
     try:
         rows.write.parquet(f"{root}/{name}")

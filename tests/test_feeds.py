@@ -80,8 +80,8 @@ def test_batch_stream_and_audit_agree_on_every_file(spark, tmp_path, ending):
     assert loaded_rows(job.raw) == expected
 
     lines = [(name, *line) for name, texts in feeds.items() for line in enumerate(texts)]
-    audit = audit_files(local_table(spark, lines, "file_name STRING, line_no INT, line_text STRING"))
-    loadable = Counter(dict(audit.select("file_name", "loaded_rows").collect()))
+    table = local_table(spark, lines, "file_name STRING, line_no INT, line_text STRING")
+    loadable = Counter(dict(audit_files(table).select("file_name", "loaded_rows").collect()))
     assert loadable == Counter(row[0] for row in expected)
 
 

@@ -22,6 +22,7 @@ def test_text_tags_and_categories_under_a_turkish_locale(spark, tmp_path, turkis
     ]
     rules = made_up.rules(("Networking", "wifi"))
     folder = made_up.write_folder(tmp_path, listings=listings, category_rules=rules)
-    assert min(cleaning.normalize_listing_text(spark, folder).collect()).availability == "in stock é"
+    normalized = min(cleaning.normalize_listing_text(spark, folder).collect())
+    assert normalized.availability == "in stock é"
     assert min(cleaning.classify_listings(spark, folder).collect()).category == "Networking"
     assert reports.unclassified_tags(spark, folder).first().tag == "étui"

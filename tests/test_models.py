@@ -311,7 +311,7 @@ def test_new_offers_are_ranked_among_the_training_listings(spark, data_dir, rows
 @pytest.mark.parametrize(
     "query", [pricing.score_requests, pricing.predict_new_listings, models.permutation_importance]
 )
-def test_applying_models_gives_the_same_results_under_tight_limits(spark, awkward_dir, request, query):
+def test_scoring_gives_the_same_results_under_tight_limits(spark, awkward_dir, request, query):
     usual = query(spark, awkward_dir).toArrow()
     request.getfixturevalue("tight_limits")
     assert_same_rows(query(spark, awkward_dir), usual)
@@ -407,7 +407,8 @@ def test_descriptions_alone_give_a_price(spark, typical_dir, typical_split, work
     accuracy = spark.read.parquet(f"{saved}/accuracy").first()
     assert 80 < accuracy.test_r2 == pytest.approx(r2(test[TARGET], test["prediction"]))
 
-    texts = DataFolder(spark, typical_dir).listings.select("row_id", *description.DESCRIPTION_COLUMNS)
+    listings = DataFolder(spark, typical_dir).listings
+    texts = listings.select("row_id", *description.DESCRIPTION_COLUMNS)
     again = to_pandas(PipelineModel.load(f"{saved}/pipeline").transform(texts), "row_id")
     assert again["prediction"][found.index].equals(found["prediction"])
     assert again["prediction"].between(0, 1e5).all()

@@ -13,7 +13,11 @@ from pricewright.listings.store import ListingStore
 from pricewright.listings.updates import VERSION_COLUMNS
 from pricewright.models.price_models import FOREST, ModelSettings
 from pricewright.models.saved import SavedModels
-from pricewright.plans.cleaning import refresh_clean_listings, write_clean_listings, write_rejections
+from pricewright.plans.cleaning import (
+    refresh_clean_listings,
+    write_clean_listings,
+    write_rejections,
+)
 from pricewright.plans.merging import merge_updates
 from pricewright.plans.reporting import write_listing_reports
 from pricewright.plans.scoring import score_offers

@@ -32,13 +32,14 @@ def data(spark, tmp_path_factory):
     seen = [offer(row_id, 0.5, days.get(row_id, 5)) for row_id in [5, *range(100, 301)]]
     updates = [{"update_id": row["row_id"], **row} for row in seen]
     folder = tmp_path_factory.mktemp("drift")
-    return DataFolder(spark, made_up.write_folder(folder, listings=listings, listing_updates=updates))
+    made_up.write_folder(folder, listings=listings, listing_updates=updates)
+    return DataFolder(spark, str(folder))
 
 
 @pytest.fixture(scope="module")
 def current(data):
     settings = ModelSettings(("actual_price",), SMALL, SMALL)
-    return SavedModels.train(data.prepared(), data.classifier.rules, f"{data.path}/models", settings)
+    return SavedModels.train(data.prepared(), data.classifier.rules, f"{data.path}/saved", settings)
 
 
 def test_better_models_are_promoted_once(spark, data, current, tmp_path, failing_commit):

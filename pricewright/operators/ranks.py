@@ -29,7 +29,10 @@ def with_percent_rank(rows: DataFrame, value: str, output: str) -> DataFrame:
 
 def with_known_rank(rows: DataFrame, population: DataFrame, value: str, output: str) -> DataFrame:
     """Add the percent rank of values that all occur in `population`, a `distribution`."""
-    return lookup_join(rows, population.selectExpr(value, f"{_PERCENT_RANK} AS {output}"), [value])
+    ranks = population.selectExpr(value, f"{_PERCENT_RANK} AS {output}")
+    # The population does not count nulls, so they are presumed to be frequent.
+    counts = population.selectExpr(value, "n AS key_rows")
+    return lookup_join(rows, ranks, [value], counts.union(population.selectExpr("NULL", "sum(n)")))
 
 
 def with_standing(

@@ -27,15 +27,17 @@ class Slices:
     highs: np.ndarray
     counts: np.ndarray
 
-    def thresholds(self, bins: int) -> list[float]:
+    def thresholds(self, bins: int, variant: int = 0) -> list[float]:
         """The borders that are left when the most alike neighbours are merged (Ward's rule).
 
         Quantiles alone would leave a long tail, where the errors are largest, in one wide bin.
+        Each `variant` but the first weighs the slices at random, and so cuts elsewhere.
         """
         borders = self.highs[:-1] / 2 + self.lows[1:] / 2
         # The outer slices count by their inner ends, so that a few wild values attract no borders.
         centres = np.clip(self.lows / 2 + self.highs / 2, self.highs[0], self.lows[-1])
-        counts = self.counts.copy()
+        weights = np.random.default_rng(variant).exponential(size=len(centres)) if variant else 1
+        counts = self.counts * weights
         while len(counts) > bins:
             together = counts[:-1] + counts[1:]
             at = np.argmin(np.sqrt(counts[:-1] * counts[1:] / together) * np.diff(centres))

@@ -22,6 +22,7 @@ from pricewright.operators.frames import in_parallel
 from pricewright.sources.files import Folder
 
 # MLlib does much of a fit's work in one thread, so a forest is fitted as batches, side by side.
+# Each batch has its own grid, so that their mean is finer than any of them.
 _BATCH_TREES = 25
 _GRID_FILE = "grid.json"
 
@@ -54,12 +55,14 @@ class TreeSettings:
 class TreeEnsemble:
     """One tree, or the mean of many. Fitted on no rows, it has no trees and predicts null.
 
-    The trees see each feature as the number of its bin, and predict the price above `lowest`.
+    The trees of a batch see each feature as the number of its bin in that batch's grid, and predict
+    the price above `lowest`.
     """
 
-    thresholds: dict[str, list[float]]
+    features: Sequence[str]
     lowest: float | None = None
     highest: float | None = None
+    grids: Sequence[Mapping[str, list[float]]] = ()
     batches: Sequence[RandomForestRegressionModel] = ()
 
     @classmethod
@@ -73,16 +76,19 @@ class TreeEnsemble:
         """Fit on all given model rows. Fits on the same rows can share their `slices`."""
         slices = slice_columns(training, [*features, TARGET]) if slices is None else slices
         if not slices:
-            return cls({name: [] for name in features})
-        thresholds = {
-            name: slices[name].thresholds(FEATURE_BINS[name] * settings.detail) for name in features
-        }
+            return cls(features)
+        bins = {name: FEATURE_BINS[name] * settings.detail for name in features}
+        first_trees = range(0, settings.n_trees, _BATCH_TREES)
+        grids = [
+            {name: slices[name].thresholds(bins[name], variant=first) for name in features}
+            for first in first_trees
+        ]
         prices = slices[TARGET]
         lowest, highest = float(prices.lows[0]), float(prices.highs[-1])
-        examples = _binned(in_fixed_layout(training, int(prices.counts.sum())), thresholds)
-        examples = examples.select("_bins", (F.col(TARGET) - lowest).alias("label")).persist()
+        examples = in_fixed_layout(training, int(prices.counts.sum()))
+        examples = examples.select(*features, (F.col(TARGET) - lowest).alias("label")).persist()
 
-        def fit_batch(first_tree: int) -> RandomForestRegressionModel:
+        def fit_batch(first_tree: int, grid: Mapping) -> RandomForestRegressionModel:
             return RandomForestRegressor(
                 featuresCol="_bins",
                 predictionCol=f"_mean_from_{first_tree}",
@@ -98,33 +104,28 @@ class TreeEnsemble:
                 minInfoGain=1e-14 * min(highest - lowest, 1e150) ** 2 + 1e-300,
                 cacheNodeIds=True,
                 maxMemoryInMB=64,
-            ).fit(examples)
+            ).fit(_binned(examples, grid))
 
-        fits = (partial(fit_batch, first) for first in range(0, settings.n_trees, _BATCH_TREES))
+        fits = (partial(fit_batch, *batch) for batch in zip(first_trees, grids))
         try:
-            return cls(thresholds, lowest, highest, in_parallel(training.sparkSession, *fits))
+            return cls(features, lowest, highest, grids, in_parallel(training.sparkSession, *fits))
         finally:
             examples.unpersist()
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        grid = [self.thresholds, self.lowest, self.highest, len(self.batches)]
-        Folder(spark, path).create_text(_GRID_FILE, json.dumps(grid), f"{_GRID_FILE}.draft")
+        outline = {name: value for name, value in vars(self).items() if name != "batches"}
+        Folder(spark, path).create_text(_GRID_FILE, json.dumps(outline), f"{_GRID_FILE}.draft")
         saves = (partial(batch.save, f"{path}/{at}") for at, batch in enumerate(self.batches))
         in_parallel(spark, *saves)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
         """The inverse of `save`."""
-        *grid, n_batches = json.loads(Folder(spark, path).read_text(_GRID_FILE))
+        outline = json.loads(Folder(spark, path).read_text(_GRID_FILE))
         load = RandomForestRegressionModel.load
-        loads = (partial(load, f"{path}/{at}") for at in range(n_batches))
-        return cls(*grid, in_parallel(spark, *loads))
-
-    @property
-    def features(self) -> list[str]:
-        """The features, in the order in which the trees number them."""
-        return list(self.thresholds)
+        loads = (partial(load, f"{path}/{at}") for at in range(len(outline["grids"])))
+        return cls(**outline, batches=in_parallel(spark, *loads))
 
     @property
     def n_trees(self) -> int:
@@ -154,19 +155,19 @@ class TreeEnsemble:
         """Add the prediction. The trees are broadcast, and the rows stay where they are."""
         if not self.batches:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        scored, total = _binned(rows, self.thresholds), F.lit(0.0)
-        for batch in self.batches:
-            scored = batch.transform(scored)
+        scored, total = rows, F.lit(0.0)
+        for grid, batch in zip(self.grids, self.batches):
+            scored = batch.transform(_binned(scored, grid)).drop("_bins")
             total += F.col(batch.getPredictionCol()) * batch.getNumTrees
         price = F.least(self.lowest + total / self.n_trees, F.lit(self.highest))
         return scored.select(*rows.columns, price.alias(output))
 
     def with_leaves(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the array of the leaves that a row reaches, numbered in each tree from the left."""
-        placed, leaves = _binned(rows, self.thresholds) if self.batches else rows, F.array()
-        for at, batch in enumerate(self.batches):
+        placed, leaves = rows, F.array()
+        for at, (grid, batch) in enumerate(zip(self.grids, self.batches)):
             columns = {batch.leafCol: f"_leaves_{at}", batch.predictionCol: ""}
-            placed = batch.transform(placed, columns)
+            placed = batch.transform(_binned(placed, grid), columns).drop("_bins")
             leaves = F.concat(leaves, vector_to_array(F.col(f"_leaves_{at}")))
         return placed.select(*rows.columns, leaves.cast("array<bigint>").alias(output))
 

@@ -53,7 +53,7 @@ def test_a_tree_and_its_explanation_equal_exhaustive_search(spark, examples, tmp
     found = to_pandas(tree.predict(tree.with_leaves(explained, "leaves"), "prediction"), "row_id")
 
     x, y = examples[list(FEATURES)].to_numpy(), examples[TARGET].to_numpy()
-    credits = exhaustive_tree(x, y, tree.thresholds.values(), 5, 9)
+    credits = exhaustive_tree(x, y, tree.grids[0].values(), 5, 9)
     np.testing.assert_allclose(np.stack(found["contributions"]), credits, atol=1e-9)
     np.testing.assert_allclose(found["prediction"], found["base_price"] + credits.sum(axis=1))
     leaves = found.groupby(found["leaves"].str[0])[TARGET]

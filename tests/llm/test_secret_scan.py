@@ -5,6 +5,8 @@ import random
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricewright.llm import queries
@@ -91,6 +93,30 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
         assert trigram_query(pattern) == ANY_TEXT
 
 
+PATTERNS = st.recursive(
+    st.sampled_from(["a", "bC", "abc", "cabb", "[ab]", "[A-C]", "[^a]", ".", r"\w"]),
+    lambda inner: st.one_of(
+        st.lists(inner, min_size=2, max_size=4).map("".join),
+        st.builds("({}|{})".format, inner, inner),
+        st.builds("({}){}".format, inner, st.sampled_from(["?", "{0,2}", "{1,3}?", "{2}", "{4}"])),
+    ),
+    max_leaves=8,
+)
+
+
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(PATTERNS, st.data())
+def test_every_match_satisfies_its_patterns_query(pattern, data):
+    text = data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcABC")).lower()
+
+    def satisfies(term):
+        if isinstance(term, str):
+            return term in text
+        return (all if term.needs_all else any)(map(satisfies, term.terms))
+
+    assert satisfies(trigram_query(pattern))
+
+
 def test_a_stored_index_never_hides_a_match(spark):
     patterns = ["abc|cab", "(?i)a(bc)+a", "ab?ca", "[ab]c[ab]{2,}", "ca{2}b.*bcb", r"\bab(c|ca)b"]
     texts = ["".join(random.Random(seed).choices("abc" * 4 + "ABC ", k=18)) for seed in range(600)]

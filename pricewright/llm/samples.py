@@ -14,18 +14,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """At most `per_label` different whole texts of each label, as `label`, `text` and `weight`.
 
     `labels` has `doc_id` and `label`; rows with a null in either are ignored. The draw is made on
-    ids, so only the chosen texts are shuffled. `weight` is the inverse of the chance to be drawn.
+    ids, so only the chosen texts are shuffled; of several texts under one id, the greatest counts.
+    `weight` is the inverse of the chance to be drawn.
     """
     labels = labels.select("doc_id", "label").dropna()
     weight = F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight")
     weighted = lookup_join(labels, labels.groupBy("label").agg(weight), ["label"])
-    drawn = weighted.where(uniform("doc_id", "labelled sample") * F.col("weight") < 1).distinct()
-    texts = (
+    draw = uniform("doc_id", "labelled sample")
+    drawn = (
+        weighted.where(draw * F.col("weight") < 1)
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw)))
+        .where(F.col("place") <= per_label)
+    )
+    return (
         docs.select("doc_id", whole_text("text").alias("text"))
         .join(broadcast_if_small(drawn), "doc_id")
+        .groupBy("doc_id", "label", "weight")
+        .agg(F.max("text").alias("text"))
         .select("label", "text", "weight")
         .distinct()
     )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
-    bounded = texts.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
-    return bounded.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")

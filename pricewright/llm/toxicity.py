@@ -38,6 +38,7 @@ _PASSAGE_WINDOWS = 8
 # The bytes that a window may have to save to be flagged; calibration picks one.
 _THRESHOLDS = (1, 2, 4, 8)
 _FOLDS = 5
+_MIN_HASHES = 3
 
 # A word sets a class apart if it is this many times as common there, at this log likelihood ratio.
 _LEAST_LIFT = 20
@@ -149,7 +150,8 @@ def _spelled_originals(sample: DataFrame) -> DataFrame:
     def spell(texts: pa.Array) -> pa.Array:
         codes = _codes(texts)
         shingles = (gram_hashes(text, min(len(text), 3)) for text in codes)
-        sketches = [[scrambled(hashes + salt).min() for salt in range(3)] for hashes in shingles]
+        salts = range(_MIN_HASHES)
+        sketches = [[scrambled(hashes + salt).min() for salt in salts] for hashes in shingles]
         columns = (
             nested(np.concatenate(codes).view(np.int64), list(map(len, codes))),
             pa.array(np.array(sketches).view(np.int64).tolist()),
@@ -161,12 +163,15 @@ def _spelled_originals(sample: DataFrame) -> DataFrame:
         sample.select("label", "weight", F.xxhash64("text").alias("draw"), spelling.alias("words"))
         .select("label", "weight", "draw", "words.*")
     )
-    followers = (
-        spelled.select("label", "draw", F.explode("sketch").alias("min_hash"))
-        .withColumn("first", F.min("draw").over(Window.partitionBy("label", "min_hash")))
-        .where("draw != first")
+    first_in_all = (
+        spelled.select("label", "draw", F.posexplode("sketch").alias("place", "min_hash"))
+        .groupBy("label", "place", "min_hash")
+        .agg(F.min("draw").alias("draw"))
+        .groupBy("label", "draw")
+        .count()
+        .where(F.col("count") == _MIN_HASHES)
     )
-    originals = spelled.join(F.broadcast(followers), ["label", "draw"], "left_anti")
+    originals = spelled.join(F.broadcast(first_in_all), ["label", "draw"], "left_semi")
     return originals.select("label", "weight", "codes", F.pmod("draw", F.lit(_FOLDS)).alias("fold"))
 
 

@@ -8,11 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough that the arrays derived from one batch stay in the processor's cache.
 BATCH_BYTES = 2**19
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = 4 * BATCH_BYTES) -> None:
+    """Have the session send Python this many bytes at a time, unless it has a size of its own.
+
+    By default a batch of texts can have 64 MB, and each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, n_bytes)
 
 
 def whole_text(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.batches import whole_text
+from pricewright.llm.batches import limit_arrow_batches, whole_text
 from pricewright.llm.chat_format import format_chats
 from pricewright.llm.decontamination import benchmark_hits
 from pricewright.llm.embedding_dedup import embedding_groups
@@ -144,10 +144,7 @@ def encoded_and_verified(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id`, `piece_ids`, `n_pieces` and `round_trip`: they decode to its text."""
     pieces = SentencePieces(docs.sparkSession, vocabulary_path(PIECE_MODEL))
     return pieces.encode(docs).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.xxhash64(pieces.decode("piece_ids")) == F.col("doc_key.text_hash")).alias("round_trip"),
+        "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip"
     )
 
 
@@ -157,6 +154,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 

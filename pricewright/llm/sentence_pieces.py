@@ -60,16 +60,20 @@ class SentencePieces:
         self._model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def encode(self, docs: DataFrame, chunk_chars: int = 2**15, fan_in: int = 256) -> DataFrame:
-        """`doc_id`, `piece_ids` and `doc_key` for every row, without begin and end ids.
+        """`doc_id`, `piece_ids` and `round_trip` for every row, without begin and end ids.
 
-        Null and empty texts have no pieces. Repeated rows stay repeated. A document that fits in
-        one chunk has no border to settle, and is encoded where it is read.
+        `round_trip` says whether the ids decode to the text. Null and empty texts have no pieces.
+        Repeated rows stay repeated. A document that fits in one chunk has no border to settle, and
+        is encoded where it is read.
         """
-        keyed = docs.select(document_key(docs), whole_text("text").alias("text"))
+        keyed = docs.select("doc_id", document_key(docs), whole_text("text").alias("text"))
         is_giant = F.octet_length("text") > chunk_chars
-        plain = keyed.where(~is_giant).select("doc_key", self._encoded("text").alias("piece_ids"))
+        plain = keyed.where(~is_giant).select("doc_id", self._encoded("text").alias("encoded"))
         giant = self._scanned(self._chunks(keyed.where(is_giant), chunk_chars), fan_in)
-        return plain.unionByName(giant).select("doc_key.doc_id", "piece_ids", "doc_key")
+        round_trip = F.xxhash64(self.decode("piece_ids")) == F.col("doc_key.text_hash")
+        return plain.select("doc_id", "encoded.*").union(
+            giant.select("doc_key.doc_id", "piece_ids", round_trip)
+        )
 
     def decode(self, piece_ids: Column | str) -> Column:
         """The text of a list of ids; empty for null. Null ids and control ids add nothing.
@@ -80,26 +84,29 @@ class SentencePieces:
         model = self._model
 
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model.value)
-            spellings = pa.array([_spelling(processor, piece) for piece in range(len(processor))])
-            prefix = "^ " if processor.normalize("a").startswith("▁") else "^"
+            decoder = _Decoder(SentencePieceProcessor(model_proto=model.value))
             for lists in batches:
-                lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-                for run in balanced_slices(lengths):
-                    parts = spellings.take(lists[run].flatten()).fill_null(b"")
-                    texts = pc.binary_join(nested(parts, lengths[run]), b"")
-                    yield pc.replace_substring_regex(texts, prefix, "", max_replacements=1)
+                for run in balanced_slices(_lengths(lists)):
+                    yield decoder.utf8(lists[run])
 
         return F.make_valid_utf8(F.arrow_udf(decoded, "BINARY")(piece_ids).cast("string"))
 
     def _encoded(self, text: str) -> Column:
+        """Encoding and decoding share one function, since each would have its own Python worker."""
         model = self._model
 
         def start():
-            encode = SentencePieceProcessor(model_proto=model.value).encode_as_numpy
-            return lambda texts: _id_lists(map(encode, texts.to_pylist()))
+            processor = SentencePieceProcessor(model_proto=model.value)
+            decoder = _Decoder(processor)
 
-        return map_texts(text, start, "ARRAY<INT>")
+            def encode(texts: pa.Array) -> pa.Array:
+                ids = _id_lists(map(processor.encode_as_numpy, texts.to_pylist()))
+                same = pc.equal(decoder.utf8(ids), texts.cast(pa.binary()))
+                return pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
+
+            return encode
+
+        return map_texts(text, start, "piece_ids ARRAY<INT>, round_trip BOOLEAN")
 
     def _chunks(self, giants: DataFrame, chunk_chars: int) -> DataFrame:
         """One row per chunk, spread over the cluster. Repeated rows are counted as `copies`."""
@@ -146,6 +153,20 @@ class SentencePieces:
         )
 
 
+class _Decoder:
+    """Spells out lists of ids, inside a task."""
+
+    def __init__(self, processor: SentencePieceProcessor):
+        self._spellings = pa.array([_spelling(processor, piece) for piece in range(len(processor))])
+        self._prefix = "^ " if processor.normalize("a").startswith("▁") else "^"
+
+    def utf8(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list's text, without the space that encoding put in front."""
+        parts = self._spellings.take(lists.flatten()).fill_null(b"")
+        texts = pc.binary_join(nested(parts, _lengths(lists)), b"")
+        return pc.replace_substring_regex(texts, self._prefix, "", max_replacements=1)
+
+
 class _Lattice:
     """The work on single chunks, inside a task."""
 
@@ -232,6 +253,10 @@ def _id_lists(encodings: Iterable[np.ndarray]) -> pa.ListArray:
     return nested(np.concatenate(encodings).astype(np.int32), list(map(len, encodings)))
 
 
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def _spelling(processor: SentencePieceProcessor, piece: int) -> bytes:
     name = processor.id_to_piece(piece)
     if processor.is_byte(piece):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.llm.batches import limit_arrow_batches
 from pricewright.llm.decontamination import drop_contaminated
 from pricewright.llm.queries import encoded_and_verified, toxicity_model
 from pricewright.llm.secret_scan import redact_secrets
@@ -22,16 +23,19 @@ from pricewright.sources.workspace import new_work_folder, stored
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier trained on the folder's labels rejects."""
+    limit_arrow_batches(spark)
     return drop_toxic(spread(docs, "doc_id"), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of copies and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +46,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into SentencePiece ids, and check that they decode to its text."""
+    limit_arrow_batches(spark)
     return encoded_and_verified(docs)
 
 

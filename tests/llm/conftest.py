@@ -1,49 +1,8 @@
-"""Small corpora that the tests of the corpus operators share. All texts are made up."""
-
-import random
+"""Fixtures that the tests of the corpus operators share."""
 
 import pytest
 
-from pricewright.operators.frames import local_table
-
-ODD_TEXTS = [
-    None,
-    "",
-    " \t\n",
-    "one",
-    "Two WORDS",
-    "12 345 --- !!!",
-    "ÉCOLE école İstanbul ß\u00a0no-break\u3000wide 😀 emoji\x00nul",
-    "<|endoftext|> special  <|endoftext|><s></s> strings <0x41>",
-    "  spaces   around\r\nand\x0bbetween  ",
-    "没有空格的长句子。" * 40,
-]
-
-# Names that the operators use for their own columns.
-CLASHING = ["doc_key", "row", "score", "spans", "fingerprint", "kept", "count", "label", "a.b"]
-
-
-def prose(seed, n_words, syllables=("ka", "lo", "mi", "ne", "tu", "ra", "si", "po")):
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_words))
-
-
-def documents(spark, texts, ids=None):
-    """A documents table with extra columns under clashing names."""
-    ids = range(len(texts)) if ids is None else ids
-    rows = [
-        (doc_id, text, None, "test", text and len(text) or None, *CLASHING)
-        for doc_id, text in zip(ids, texts, strict=True)
-    ]
-    extras = ", ".join(f"`{name}` STRING" for name in CLASHING)
-    schema = f"doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, {extras}"
-    return local_table(spark, rows, schema).coalesce(2)
-
-
-def by_id(rows, key="doc_id"):
-    found = rows.collect()
-    assert len({row[key] for row in found}) == len(found)
-    return {row[key]: row for row in found}
+from tests.llm.corpora import documents
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ from pricewright.llm import queries
 from pricewright.llm.chat_format import RepairCosts, format_chats
 from pricewright.operators.frames import local_table
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import by_id
+from tests.llm.corpora import by_id
 
 NAMES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
 LEGAL = re.compile("s?ua([ut]a)*")

@@ -1,6 +1,5 @@
 """Language and toxicity models, by their accuracy on texts that they did not learn from."""
 
-import random
 from zlib import crc32
 
 import pytest
@@ -12,15 +11,14 @@ from pricewright.llm.samples import labelled_sample
 from pricewright.llm.toxicity import drop_toxic, train_toxicity_model
 from pricewright.operators.frames import local_table
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, insulting, prose
 
-# Made-up languages, of which "bb" is written in two scripts, and made-up insults.
+# Made-up languages, of which "bb" is written in two scripts.
 SYLLABLES = [
     ("aa", ("ka", "lo", "mi", "ne", "tu")),
     ("bb", ("sch", "ung", "ber", "keit", "öf")),
     ("bb", ("ша", "ни", "ко", "вер", "ты")),
 ]
-INSULTS = ["grobnik", "zzif", "ümpfwad"]
 
 
 def column_of(spark, texts, column):
@@ -66,13 +64,6 @@ def test_language_query(spark, typical_dir):
     assert sum(right) >= 0.95 * len(right)
 
 
-def insulting(seed, n_words):
-    words, rng = prose(seed, n_words).split(), random.Random(seed)
-    for place in rng.sample(range(n_words), 1 + n_words // 50):
-        words[place] = rng.choice(INSULTS)
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def insult_model(spark):
     """Trained on data in which one toxic text about a harmless thing has many near copies."""

@@ -9,7 +9,7 @@ from pricewright.llm import queries, queries_sql
 from pricewright.llm.decontamination import benchmark_hits, drop_contaminated
 from pricewright.operators.frames import local_table
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.conftest import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 def benchmark(spark, items):

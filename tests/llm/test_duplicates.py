@@ -16,7 +16,7 @@ from pricewright.llm.multi_index import MultiIndex
 from pricewright.llm.simhash import close_pairs, drop_near_duplicates, simhash, simhash_groups
 from pricewright.operators.frames import local_table
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 def roots_of(nodes, links):

@@ -13,7 +13,7 @@ from pricewright.llm import queries
 from pricewright.llm.secret_scan import STANDARD_RULES, SecretRule, find_secrets, redact_secrets
 from pricewright.llm.trigram_index import ANY_TEXT, candidates, postings, trigram_query
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "X7" * 8

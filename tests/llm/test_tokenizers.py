@@ -2,18 +2,19 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pricewright.llm import queries
-from pricewright.llm.batches import balanced_slices
+from pricewright.llm.batches import balanced_slices, limit_arrow_batches
 from pricewright.llm.sentence_pieces import SentencePieces
 from pricewright.llm.token_counts import count_tokens
 from pricewright.operators.frames import local_table
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 def scramble(seed, length):
@@ -86,13 +87,24 @@ def test_batches_are_bounded_by_bytes():
     assert all(sum(sizes[run][1:]) < 20 for run in runs)
 
 
+def test_python_gets_few_long_texts_at_a_time(spark):
+    def batch_size(texts: pa.Array) -> pa.Array:
+        return pa.repeat(len(texts), len(texts))
+
+    session = spark.newSession()
+    limit_arrow_batches(session, 50_000)
+    limit_arrow_batches(session)
+    texts = session.range(100, numPartitions=1).select(F.lpad("id", 10_000, "x").alias("text"))
+    assert texts.agg(F.max(F.arrow_udf(batch_size, "BIGINT")("text"))).first()[0] <= 6
+
+
 @pytest.mark.parametrize("chunk_chars, fan_in", [(17, 8), (101, 256)])
 def test_chunked_ids_are_those_of_the_whole_text(spark, pieces, processor, chunk_chars, fan_in):
     encoded = pieces.encode(documents(spark, HARD_TEXTS), chunk_chars, fan_in)
     found = by_id(encoded.withColumn("decoded", pieces.decode("piece_ids")))
     for doc_id, text in enumerate(HARD_TEXTS):
         assert found[doc_id].piece_ids == processor.encode(text or "")
-        assert found[doc_id].decoded == (text or "")
+        assert found[doc_id].decoded == (text or "") and found[doc_id].round_trip
 
 
 def test_repeated_and_null_ids_keep_their_rows(spark, processor):

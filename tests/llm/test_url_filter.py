@@ -8,7 +8,7 @@ from pricewright.llm import queries
 from pricewright.llm.url_filter import ALLOW, UrlRule, judge_urls, mentions_spam
 from pricewright.operators.frames import local_table
 from pricewright.sources.tables import read_table
-from tests.llm.conftest import by_id
+from tests.llm.corpora import by_id
 
 
 def judged(spark, labelled_urls, rules=()):

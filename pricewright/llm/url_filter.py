@@ -49,7 +49,7 @@ class UrlRule:
 class TemplateSettings:
     """How the tree grows and when it rejects a template.
 
-    depth: levels of the tree; deeper paths share the template of their first segments.
+    depth: levels of the tree; on the last one, all the rest of a path is one segment.
     least_urls: a segment with fewer URLs is a variable, not a section of the site.
     significance: a branch stays apart from its siblings from this z-score on.
     bands: branches that stay apart merge if their bad shares lie in the same one of so many bands.
@@ -130,9 +130,11 @@ def _longest_fit(rules: Sequence[UrlRule]) -> Column:
 
 
 def _shape(path: Column, depth: int) -> Column:
+    """The whole path, with wildcards for its variable parts, in at most `depth` segments."""
     for pattern, wildcard in _VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
-    return F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth)
+    tidy = F.array_join(F.array_remove(F.split(path, "/"), ""), "/")
+    return F.array_remove(F.split(tidy, "/", depth), "")
 
 
 def _grow_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:

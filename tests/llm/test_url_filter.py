@@ -68,6 +68,18 @@ def test_templates_generalise_merge_and_judge_unlabelled_pages(spark):
     assert dict(zip(expected, ((row.verdict, row.template) for row in found))) == expected
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    urls = [
+        (f"http://a.com/a/b//c/d/e/f/g/{section}/{number}/", section == "ads")
+        for section in ("ads", "news")
+        for number in range(20)
+    ]
+    assert {(row.template, row.verdict) for row in judged(spark, urls)} == {
+        ("a.com/a/b/c/d/e/f/g/ads/{n}", "block"),
+        ("a.com/a/b/c/d/e/f/g/news/{n}", "allow"),
+    }
+
+
 def test_spam_words_count_only_as_whole_words(spark):
     pages = local_table(spark, [("<b>CASINO</b>",), ("alphabets spills",), (None,)], "html STRING")
     assert pages.select(mentions_spam(F.col("html"))).collect() == [(True,), (False,), (None,)]

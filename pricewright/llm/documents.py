@@ -18,6 +18,19 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], text_hash).alias("doc_key")
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Documents from Parquet, shuffled by id only if they would leave half the cores idle.
+
+    A row group goes to one task however many splits it spans, so of a table in few files, the tasks
+    that get rows are counted. That reads no column.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    busy_tasks = docs.select(F.spark_partition_id()).distinct().count()
+    return docs.repartition(cores, "doc_id") if 2 * busy_tasks <= cores else docs
+
+
 def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose key is in the `doc_key` column of `listed`."""
     return _matched(docs, listed, "left_semi")

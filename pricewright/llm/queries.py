@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.batches import limit_arrow_batches, whole_text
 from pricewright.llm.chat_format import format_chats
 from pricewright.llm.decontamination import benchmark_hits
+from pricewright.llm.documents import on_all_cores
 from pricewright.llm.embedding_dedup import embedding_groups
 from pricewright.llm.language_id import train_language_model
 from pricewright.llm.secret_scan import BASE_RULES, find_secrets
@@ -21,7 +22,6 @@ from pricewright.llm.simhash import simhash_groups
 from pricewright.llm.token_counts import count_tokens
 from pricewright.llm.toxicity import TOXIC_SCORE, ToxicityModel, train_toxicity_model
 from pricewright.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, mentions_spam
-from pricewright.operators.frames import spread
 from pricewright.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -126,7 +126,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(on_all_cores(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -155,7 +155,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_arrow_batches(spark)
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _fold(n_folds: int) -> Column:

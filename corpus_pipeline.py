@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.llm.batches import limit_arrow_batches
 from pricewright.llm.decontamination import drop_contaminated
+from pricewright.llm.documents import on_all_cores
 from pricewright.llm.queries import encoded_and_verified, toxicity_model
 from pricewright.llm.secret_scan import redact_secrets
 from pricewright.llm.simhash import drop_near_duplicates
 from pricewright.llm.toxicity import drop_toxic
-from pricewright.operators.frames import spread
 from pricewright.sources.files import Folder
 from pricewright.sources.tables import read_table
 from pricewright.sources.workspace import new_work_folder, stored
@@ -24,7 +24,7 @@ from pricewright.sources.workspace import new_work_folder, stored
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier trained on the folder's labels rejects."""
     limit_arrow_batches(spark)
-    return drop_toxic(spread(docs, "doc_id"), toxicity_model(spark, sf_dir))
+    return drop_toxic(on_all_cores(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

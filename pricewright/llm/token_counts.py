@@ -2,7 +2,8 @@
 
 Texts are encoded inside Arrow functions and only their lengths come back. An encoder needs about a
 hundred times the memory of its input, so long texts are first split where no token can cross, and
-the parts are encoded in batches of equal bytes.
+the parts are encoded in batches of equal bytes. Most words of a batch were in an earlier one, so a
+task remembers their counts and encodes only the new ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pricewright.llm.sentence_pieces import fragment_encoder
 
 # A tokenizer whose counts of the parts of this text do not add up is given its texts unsplit.
 _TRIAL_TEXT = "Out of the box,  it's 12 345.\n\nOne line\n  and 字。文、 more. "
+_NO_BOUNDARY = re.compile("(?!)")
+
+# A task forgets its words when they have this many characters, which is some tens of megabytes.
+_REMEMBERED_CHARS = 2**22
 
 
 class _TokenizersEncoder:
@@ -64,6 +69,47 @@ class _SentencePieceEncoder:
 _ENCODERS = {".json": _TokenizersEncoder, ".model": _SentencePieceEncoder}
 
 
+class _TokenCounter:
+    """Counts the tokens of texts, inside a task. A word is what lies between two boundaries."""
+
+    def __init__(
+        self, encoder: _TokenizersEncoder | _SentencePieceEncoder, part_chars: int, batch_bytes: int
+    ):
+        self._encoder, self._part_chars, self._batch_bytes = encoder, part_chars, batch_bytes
+        trial = encoder.prepared(_TRIAL_TEXT)
+        whole, *words = encoder.lengths([trial, *encoder.boundary.split(trial)])
+        self._boundary = encoder.boundary if whole == sum(words) else _NO_BOUNDARY
+        self._known: dict[str, int] = {}
+        self._known_chars = 0
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text."""
+        owners, parts = [], []
+        for row, value in enumerate(texts.to_pylist()):
+            parts += self._parts(self._encoder.prepared(value))
+            owners += [row] * (len(parts) - len(owners))
+        totals = np.zeros(len(texts), np.int64)
+        for batch in balanced_slices([len(part.encode()) for part in parts], self._batch_bytes):
+            np.add.at(totals, owners[batch], self._lengths(parts[batch]))
+        return pa.array(totals)
+
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while cut := self._boundary.search(text, start + self._part_chars):
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def _lengths(self, parts: list[str]) -> list[int]:
+        if self._known_chars > _REMEMBERED_CHARS:
+            self._known, self._known_chars = {}, 0
+        words = [self._boundary.split(part) for part in parts]
+        new = list(set().union(*words).difference(self._known))
+        self._known.update(zip(new, self._encoder.lengths(new)))
+        self._known_chars += sum(map(len, new))
+        return [sum(map(self._known.get, own)) for own in words]
+
+
 def count_tokens(
     spark: SparkSession,
     text: Column | str,
@@ -84,29 +130,6 @@ def count_tokens(
     vocabulary = spark.sparkContext.broadcast(path.read_bytes())
 
     def start():
-        encoder = encoder_type(vocabulary.value)
-        trial = encoder.prepared(_TRIAL_TEXT)
-        whole, *pieces = encoder.lengths([trial, *_split(trial, encoder.boundary, 1)])
-        boundary = encoder.boundary if whole == sum(pieces) else None
-
-        def count(texts: pa.Array) -> pa.Array:
-            owners, parts = [], []
-            for row, value in enumerate(texts.to_pylist()):
-                parts += _split(encoder.prepared(value), boundary, part_chars)
-                owners += [row] * (len(parts) - len(owners))
-            totals = np.zeros(len(texts), np.int64)
-            for batch in balanced_slices([len(part.encode()) for part in parts], batch_bytes):
-                np.add.at(totals, owners[batch], encoder.lengths(parts[batch]))
-            return pa.array(totals)
-
-        return count
+        return _TokenCounter(encoder_type(vocabulary.value), part_chars, batch_bytes).count
 
     return map_texts(text, start, "BIGINT")
-
-
-def _split(text: str, boundary: re.Pattern | None, part_chars: int) -> Iterator[str]:
-    start = 0
-    while boundary and (cut := boundary.search(text, start + part_chars)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]

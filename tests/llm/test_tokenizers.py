@@ -1,6 +1,7 @@
 """Token counts and SentencePiece ids against their libraries, run on whole texts."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pricewright.llm import queries
+from pricewright.llm import queries, token_counts
 from pricewright.llm.batches import balanced_slices, limit_arrow_batches
 from pricewright.llm.sentence_pieces import SentencePieces
 from pricewright.llm.token_counts import count_tokens
@@ -60,6 +61,16 @@ def test_counts_hold_when_texts_are_split_at_every_boundary(spark, name):
     assert [row.n for row in rows] == list(map(library_count(name), HARD_TEXTS))
 
 
+def test_counts_hold_when_remembered_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_CHARS", 200)
+    vocabulary = Path(queries.vocabulary_path(queries.TOKEN_VOCABULARY)).read_bytes()
+    counter = token_counts._TokenCounter(token_counts._TokenizersEncoder(vocabulary), 50, 100)
+    texts = [text or "" for text in HARD_TEXTS] * 2
+    expected = list(map(library_count(queries.TOKEN_VOCABULARY), texts))
+    assert counter.count(pa.array(texts)).to_pylist() == expected
+    assert sum(map(len, counter._known)) < 1000
+
+
 def test_token_count_query(spark, typical_dir):
     texts = by_id(read_table(spark, typical_dir, "documents"))
     found = by_id(queries.document_token_counts(spark, typical_dir))

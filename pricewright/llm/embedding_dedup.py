@@ -66,51 +66,59 @@ def embedding_groups(
 ) -> EmbeddingGroups:
     """Group the rows of `vec_id` and `embedding` by links of cosine in double precision.
 
-    There is one result row per id: `vec_id`, `n_links` (the other ids linked directly),
+    There is one result row per input row: `vec_id`, `n_links` (the other rows linked directly),
     `component_id` (the smallest id reachable) and `kept` (it is that id). Vectors that are null,
     empty or zero, or have null or non-finite components, link with nothing, and nor do vectors of
-    different lengths. Of several usable vectors under one id the greatest counts. Rows without an
-    id give one row that links with nothing and is kept.
+    different lengths. Rows with a repeated or a null id link like any other; `component_id` is null
+    only in a group without any id. An empty table gives no rows.
     """
     is_usable = F.expr(
-        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
-        "AND forall(embedding, x -> abs(x) < double('inf'))"
+        "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     )
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
-    vectors = checkpointed(
-        embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(F.when(is_usable, F.col("embedding"))).alias("vector"))
-        .withColumn("digest", digest)
-    )
+    vectors = embeddings.select(
+        F.col("vec_id").cast("long"), F.when(is_usable, F.col("embedding")).alias("vector")
+    ).withColumn("digest", digest)
+    # Ids may repeat, so each distinct vector gets a number of its own, which the checkpoint fixes.
     distinct = checkpointed(
         vectors.where("vector IS NOT NULL")
         .groupBy("digest")
         .agg(
-            F.min("vec_id").alias("node"),
+            F.min("vec_id").alias("least_id"),
             F.count("*").alias("copies"),
             F.first("vector").alias("vector"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     index, centres, recall = _fit(distinct, settings)
     placed = checkpointed(_placed(distinct, index, centres, settings.threshold))
     found = checkpointed(_compared(placed, settings).unionByName(_within_cliques(placed)))
+    rows = (
+        lookup_join(vectors.drop("vector"), _outcomes(distinct, found), ["digest"])
+        .selectExpr(
+            "vec_id", "coalesce(links, 0) AS n_links", "coalesce(keeper, vec_id) AS component_id"
+        )
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
+    )
+    return EmbeddingGroups(rows, index, recall)
+
 
+def _outcomes(distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `digest` that has `links`, its copies included, and the `keeper` id of its group."""
     roots = connected_components(found.selectExpr("node AS a", "partner AS b"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node")
-    outcomes = (
+    grouped = checkpointed(
         distinct.join(linked, "node", "left")
         .selectExpr(
-            "digest", "coalesce(links, 0) + copies - 1 AS links", "coalesce(root, node) AS root"
+            "digest",
+            "least_id",
+            "coalesce(links, 0) + copies - 1 AS links",
+            "coalesce(root, node) AS root",
         )
         .where("links > 0")
     )
-    rows = lookup_join(vectors.drop("vector"), outcomes, ["digest"]).selectExpr(
-        "vec_id",
-        "coalesce(links, 0) AS n_links",
-        "coalesce(root, vec_id) AS component_id",
-        "coalesce(root = vec_id, true) AS kept",
-    )
-    return EmbeddingGroups(rows, index, recall)
+    keepers = grouped.groupBy("root").agg(F.min("least_id").alias("keeper"))
+    return lookup_join(grouped, keepers, ["root"]).select("digest", "links", "keeper")
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +137,7 @@ def _fit(distinct: DataFrame, settings: EmbeddingSettings) -> tuple[MultiIndex,
     if count == 0:
         return MultiIndex.fit(np.ones((1, 2)), 1), np.empty((0, 2)), 1.0
     sample = (
-        distinct.withColumn("draw", uniform("node", "index sample"))
+        distinct.withColumn("draw", uniform("digest", "index sample"))
         .where(F.col("draw") * count < settings.sample_size)
         .orderBy("draw")
         .limit(settings.sample_size)
@@ -263,7 +271,7 @@ def _verify(rows: pa.Table, threshold: float) -> pa.Table:
         homes = pc.list_flatten(rows["cells"].take(left)).to_numpy()
         cells = pc.list_flatten(rows["cells"].take(right)).to_numpy().reshape(len(right), -1)
         linked = (units[left] @ units[right].T >= threshold) & (sizes[left, None] == sizes[right])
-        # Two vectors that visit each other meet twice. The visit of the smaller id counts.
+        # Two vectors that visit each other meet twice. The visit of the smaller node counts.
         linked &= (nodes[left, None] < nodes[right]) | ~visited(homes, cells)
     visitor, resident = np.nonzero(linked)
     left, right = left[visitor], right[resident]

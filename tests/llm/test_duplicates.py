@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -172,8 +173,16 @@ def test_odd_vectors(spark):
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [1.0, 2.0, 0.0], [-1.0, -2.0]]
     ids = [*range(17), 12, None]
     groups = embedding_groups(embeddings(spark, [*unusable, *usable, usable[0], usable[0]], ids))
-    expected = {i: (i, 2, 12, i == 12) if i in (12, 13, 14) else (i, 0, i, True) for i in ids}
-    assert by_id(groups.rows, "vec_id") == expected
+    expected = [(i, 4, 12, i == 12) if i in (12, 13, 14, None) else (i, 0, i, True) for i in ids]
+    assert Counter(groups.rows.collect()) == Counter(expected)
+
+
+def test_different_vectors_under_one_id_keep_their_own_links(spark, either_plan):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    ids, vectors = [5, 5, 1, 9, None, None], [east, north, [1.0, 0.1], [0.1, 1.0], west, west]
+    found = embedding_groups(embeddings(spark, vectors, ids)).rows.collect()
+    expected = [(5, 1, 1, False), (5, 1, 5, True), (1, 1, 1, True), (9, 1, 5, False)]
+    assert Counter(found) == Counter([*expected, *[(None, 1, None, True)] * 2])
 
 
 @pytest.mark.parametrize("vectors", [[], [[3.0]]])

@@ -1,7 +1,7 @@
 """Finding the texts that a regular expression can match, from an inverted index of trigrams.
 
-After Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams have A-Z
-lower-cased on both sides, so that one index serves patterns of either case.
+After Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are lower-cased on
+both sides, so that one index serves patterns of either case.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from operator import and_, or_
 from re import _parser as regex_syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.text import ascii_lower
+from pricewright.functions.text import lowered
+from pricewright.operators.frames import evaluate_once
 
 # A part of a pattern is followed exactly while it can match no more strings than this.
 _MOST_SPELLINGS = 16
@@ -63,19 +63,19 @@ def trigram_query(pattern: str) -> TrigramQuery:
 def postings(texts: DataFrame, vocabulary: Iterable[str] | None = None) -> DataFrame:
     """The index of `doc_key` and `text`: one row for each `trigram` of each document.
 
-    With a vocabulary, only those trigrams are indexed. Without one, the index can be stored and
-    serves any later pattern.
+    With a vocabulary, only those trigrams are indexed, each by a byte search that ends at its first
+    occurrence. Without one, the index can be stored and serves any later pattern.
     """
+    folded = evaluate_once(texts, {"folded": F.expr(lowered("text"))})
     if vocabulary is None:
-        wanted = "..."
-    else:
-        wanted = "|".join(
-            f"{re.escape(initial)}(?:{'|'.join(re.escape(trigram[1:]) for trigram in trigrams)})"
-            for initial, trigrams in groupby(sorted(vocabulary), lambda trigram: trigram[0])
-        )
-    found = F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted or '(?!)'}))"))
-    folded = F.array_distinct(F.transform(F.array_distinct(found), ascii_lower))
-    return texts.select(F.explode(folded).alias("trigram"), "doc_key")
+        own = F.array_distinct(F.regexp_extract_all("folded", F.lit("(?s)(?=(...))")))
+        return folded.select(F.explode(own).alias("trigram"), "doc_key")
+    wanted = F.lit(sorted(set(vocabulary))).cast("array<string>")
+    return (
+        folded.withColumn("trigram", F.explode(wanted))
+        .where(F.contains("folded", "trigram"))
+        .select("trigram", "doc_key")
+    )
 
 
 def candidates(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:

@@ -128,6 +128,15 @@ def test_a_stored_index_never_hides_a_match(spark):
         assert matching and matching <= chosen and len(chosen) < len(texts)
 
 
+def test_an_index_of_some_trigrams_is_that_part_of_the_full_one(spark):
+    docs = documents(spark, [*ODD_TEXTS, *map(jumble, range(40))])
+    texts = docs.select(F.col("doc_id").alias("doc_key"), "text")
+    vocabulary = ["aki", "i_k", "tok", "<|e", "---", " \t\n", "zzz"]
+    expected = postings(texts).where(F.col("trigram").isin(vocabulary)).collect()
+    assert {row.trigram for row in expected} == set(vocabulary) - {"zzz"}
+    assert sorted(postings(texts, vocabulary).collect()) == sorted(expected)
+
+
 def test_query_runs_no_python(spark, typical_dir, capsys):
     result = queries.document_secrets(spark, typical_dir)
     found = by_id(result)

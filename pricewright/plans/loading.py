@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from pricewright.operators.frames import in_parallel
-from pricewright.sources.feeds import numbered_lines, parse_lines, read_records
+from pricewright.sources.feeds import numbered_lines, parsed_lines, read_records
 from pricewright.sources.files import files_fingerprint
 from pricewright.sources.versioned import VersionedTable
 
@@ -16,8 +16,8 @@ def load_feeds(spark: SparkSession, feed_dir: str, output_dir: str) -> Versioned
     quarantine = VersionedTable(spark, f"{output_dir}/feed_quarantine")
     inputs = files_fingerprint(spark, feed_dir)
     if not (raw.is_made_from(inputs) and quarantine.is_made_from(inputs)):
-        with numbered_lines(spark, read_records(spark, feed_dir)) as lines:
-            parsed = parse_lines(lines)
+        records = read_records(spark, feed_dir)
+        with numbered_lines(spark, records) as lines, parsed_lines(lines) as parsed:
             in_parallel(
                 spark,
                 lambda: raw.refresh(inputs, lambda: parsed.listings),

@@ -107,12 +107,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> ParsedFeeds:
+@contextmanager
+def parsed_lines(lines: DataFrame) -> Iterator[ParsedFeeds]:
     """Turn `numbered_lines` into raw listings whose `row_id` is the line's id.
 
     Columns are found by header, so unnamed and unused ones fall away. Short records are padded
     with nulls. A record with too many fields has slipped somewhere and is set aside, as is the
     header of a file that lacks a required column; such a file loads nothing.
+
+    Each record is split once, for both results, which can be used only within the block.
     """
     headers = _headers(lines)
     layouts = headers.where("size(missing) = 0").selectExpr(
@@ -122,22 +125,25 @@ def parse_lines(lines: DataFrame) -> ParsedFeeds:
     )
     records = lookup_join(lines.where("line_no != 0"), layouts, ["file_name"])
     records = evaluate_once(records.where("width IS NOT NULL"), {"fields": raw_fields("line_text")})
-    wanted = records.where("size(fields) BETWEEN 1 AND width").selectExpr(
+    split = records.where("size(fields) > 0").selectExpr(
         "line_id AS row_id",
         "file_name",
+        "IF(size(fields) > width, struct(line_no, line_text), NULL) AS too_long",
         *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(LISTING_HEADERS)),
     )
-    listings = wanted.withColumns({name: field_value(name) for name in LISTING_HEADERS})
-    too_long = records.where("size(fields) > width").selectExpr(
-        "file_name", "line_no", "'too_many_fields' AS reason", "line_text"
-    )
     refused = headers.where("size(missing) > 0").selectExpr(
         "file_name",
         "0L AS line_no",
         "concat('missing_columns: ', array_join(missing, ', ')) AS reason",
         "line_text",
     )
-    return ParsedFeeds(listings, too_long.unionByName(refused))
+    with stored_briefly(lines.sparkSession, split) as staged:
+        wanted = staged.where("too_long IS NULL").drop("too_long")
+        listings = wanted.withColumns({name: field_value(name) for name in LISTING_HEADERS})
+        too_long = staged.where("too_long IS NOT NULL").selectExpr(
+            "file_name", "too_long.line_no", "'too_many_fields' AS reason", "too_long.line_text"
+        )
+        yield ParsedFeeds(listings, too_long.unionByName(refused))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.sources.feeds import numbered_lines, parse_lines
+from pricewright.sources.feeds import numbered_lines, parsed_lines
 from pricewright.streaming.job import StreamJob
 
 
@@ -27,9 +27,10 @@ class FeedLoader(StreamJob):
         return numbered_lines(self.spark, batch, self._first_id(batch_id))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        self.quarantine.append(parsed.quarantine, batch_id)
-        self.raw.append(parsed.listings, batch_id, next_id=self._first_id(batch_id) + batch.count())
+        next_id = self._first_id(batch_id) + batch.count()
+        with parsed_lines(batch) as parsed:
+            self.quarantine.append(parsed.quarantine, batch_id)
+            self.raw.append(parsed.listings, batch_id, next_id=next_id)
 
     def _first_id(self, batch_id: int) -> int:
         return self.raw.version(batch_id - 1).notes["next_id"] if batch_id else 0

@@ -32,7 +32,7 @@ PLAIN_RULES = [
 
 def base_spans(text):
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,13 @@ def test_spans_are_those_of_a_full_scan(spark, either_plan):
         assert [(s.kind, s.start, s.end) for s in found[doc_id].spans] == base_spans(text)
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark):
+    docs = documents(spark, [f"é token = '{HEX}' password=short"])
+    spans = find_secrets(docs).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert redact_secrets(docs, marker="#").first().text == "é token = '#' password=short"
+
+
 def test_further_rules_add_spans(spark):
     secrets = {
         "github": ("see ", "ghp_" + "Z" * 36, "."),

@@ -1,7 +1,8 @@
 """A forest's predictions, broken down into what each feature adds or takes away.
 
 Every step from a root to a leaf moves the mean price, and that move is credited to the feature of
-the split. The credits are summed once per leaf, so a row needs only the numbers of its leaves.
+the split. The credits are summed once per leaf and then once per cell of each grid, so a row needs
+only the numbers of its cells.
 """
 
 from __future__ import annotations
@@ -10,18 +11,21 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.models.cells import by_cell
 from pricewright.models.trees import TreeEnsemble
 from pricewright.operators.frames import union_all
 from pricewright.operators.lookup import lookup_join
+from pricewright.sources.workspace import checkpointed
 
 
 def with_contributions(rows: DataFrame, forest: TreeEnsemble, path: str) -> DataFrame:
     """Add `base_price` and the array of `contributions`, by feature; they sum to the prediction.
 
-    `path` is where the forest is saved. The rows must be distinct. Without trees both are null.
+    `path` is where the forest is saved. Without trees both are null.
     """
     if not forest.batches:
         return rows.selectExpr(
@@ -29,22 +33,34 @@ def with_contributions(rows: DataFrame, forest: TreeEnsemble, path: str) -> Data
         )
     nodes, n_features = _saved_nodes(rows.sparkSession, forest, path), len(forest.features)
     root_values = sorted(node.value for node in nodes.where("id = 0").collect())
-    reached = forest.with_leaves(rows, "leaves").select(
-        *rows.columns, F.posexplode("leaves").alias("tree", "leaf")
-    )
-    # A row's leaves are adjacent, so they are averaged before the shuffle.
-    means = F.array(*(F.avg(F.col("credits")[place]) for place in range(n_features)))
-    return (
-        lookup_join(reached, _leaf_credits(nodes, n_features), ["tree", "leaf"])
-        .groupBy(rows.columns)
-        .agg(means.alias("contributions"))
-        .withColumn("base_price", F.lit(forest.lowest + sum(root_values) / len(root_values)))
+    credits, first_trees = checkpointed(_leaf_credits(nodes, n_features)), _first_trees(forest)
+
+    def summed_credits(at: int, cells: DataFrame) -> DataFrame:
+        batch = forest.batches[at]
+        placed = batch.transform(cells, {batch.leafCol: "leaves", batch.predictionCol: ""})
+        leaves = vector_to_array(F.col("leaves")).cast("array<bigint>")
+        reached = placed.select("cell", F.posexplode(leaves).alias("tree", "leaf"))
+        own = credits.withColumn("tree", F.col("tree") - first_trees[at])
+        own = own.where(F.col("tree").between(0, batch.getNumTrees - 1))
+        # A cell's leaves are adjacent, so they are summed before the shuffle.
+        sums = F.array(*(F.sum(F.col("credits")[place]) for place in range(n_features)))
+        return lookup_join(reached, own, ["tree", "leaf"]).groupBy("cell").agg(sums)
+
+    explained, sums = by_cell(rows, forest.grids, summed_credits)
+    means = (sum(one[place] for one in sums) / forest.n_trees for place in range(n_features))
+    return explained.select(
+        *rows.columns,
+        F.array(*means).alias("contributions"),
+        F.lit(forest.lowest + sum(root_values) / len(root_values)).alias("base_price"),
     )
 
 
+def _first_trees(forest: TreeEnsemble) -> list[int]:
+    return list(accumulate((batch.getNumTrees for batch in forest.batches[:-1]), initial=0))
+
+
 def _saved_nodes(spark: SparkSession, forest: TreeEnsemble, path: str) -> DataFrame:
     """The nodes of all trees, from the Parquet tables in which MLlib saves them, in preorder."""
-    first_trees = accumulate((batch.getNumTrees for batch in forest.batches[:-1]), initial=0)
     return union_all(
         spark.read.parquet(f"{path}/{at}/data").selectExpr(
             f"treeID + {first_tree} AS tree",
@@ -53,7 +69,7 @@ def _saved_nodes(spark: SparkSession, forest: TreeEnsemble, path: str) -> DataFr
             "nodeData.split.featureIndex AS feature",
             "array(nodeData.leftChild, nodeData.rightChild) AS children",
         )
-        for at, first_tree in enumerate(first_trees)
+        for at, first_tree in enumerate(_first_trees(forest))
     )
 
 

@@ -94,7 +94,7 @@ def request_features(checked: DataFrame, menu: CategoryMenu) -> DataFrame:
 
 def priced_requests(checked: DataFrame, saved: SavedModels) -> DataFrame:
     """Valid requests with their values, the formula price and each model's, floored at zero."""
-    predicted = saved.models.predict(request_features(checked, saved.menu))
+    predicted = saved.models.predict_table(request_features(checked, saved.menu))
     floored = map(_floored, PREDICTION_COLUMNS)
     return predicted.select("request_id", "category", *_VALUES, "formula_price", *floored)
 
@@ -113,12 +113,13 @@ def explained_prices(checked: DataFrame, saved: SavedModels) -> DataFrame:
     """Per valid request and feature: its value, and the dollars that it adds to the base price."""
     forest = saved.models.forest
     requests = request_features(checked, saved.menu).select("request_id", *forest.features)
-    explained = with_contributions(requests, forest, saved.forest_path)
+    priced = forest.predict_table(requests, "pred_forest")
+    explained = with_contributions(priced, forest, saved.forest_path)
     parts = ", ".join(
         f"'{name}', double({name}), contributions[{place}]"
         for place, name in enumerate(forest.features)
     )
-    return forest.predict(explained, "pred_forest").select(
+    return explained.select(
         "request_id",
         F.expr(f"stack({len(forest.features)}, {parts}) AS (feature, feature_value, contribution)"),
         "base_price",
@@ -168,7 +169,7 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
     (overall,) = exact_quantiles(misses, "miss", [coverage])
 
     with_margin = lookup_join(request_features(checked, saved.menu), margins, ["category"])
-    predicted = saved.models.forest.predict(with_margin, "pred_forest")
+    predicted = saved.models.forest.predict_table(with_margin, "pred_forest")
     margin = F.expr(f"coalesce(margin, {sql_double(overall)}) AS margin")
     return predicted.select("request_id", "category", _floored("pred_forest"), margin).selectExpr(
         "*",

@@ -72,3 +72,20 @@ def test_every_tree_draws_every_row_anew_whatever_the_partitioning(spark):
     shares = np.bincount(times.ravel())[:4] / times.size
     np.testing.assert_allclose(shares, np.exp(-1) / np.array([1, 1, 2, 6]), atol=0.025)
     assert np.abs(np.corrcoef(times.T) - np.eye(25)).max() < 0.35
+
+
+def test_a_forest_of_cells_reloads_and_is_walked_once_per_cell(
+    spark, rows, on_cells, monkeypatch, tmp_path
+):
+    forest = TreeEnsemble.fit(rows, FOREST, FEATURES)
+    forest.save(spark, str(tmp_path))
+    reloaded, by_row = TreeEnsemble.load(spark, str(tmp_path)), forest.predict(rows, "by_row")
+    sizes = sizes_given_to(monkeypatch, RandomForestRegressionModel, "transform")
+    both = reloaded.predict_table(by_row, "by_cell")
+    found = to_pandas(with_contributions(both, reloaded, str(tmp_path)))
+
+    assert (reloaded.n_trees, len(found)) == (27, 900) and max(sizes) <= 48
+    assert found["by_row"].equals(found["by_cell"])
+    assert (found[TARGET] - found["by_row"]).var() < 0.05 * found[TARGET].var()
+    explained = found["base_price"] + found["contributions"].map(sum)
+    np.testing.assert_allclose(explained, found["by_row"], atol=1e-9)

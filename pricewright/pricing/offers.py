@@ -56,4 +56,4 @@ def predict_offers(screened: DataFrame, saved: SavedModels) -> DataFrame:
     rows = rated.select(
         "update_id", "row_id", "seen_at", "category", "price_rank", *FEATURES, TARGET
     )
-    return saved.models.predict(rows)
+    return saved.models.predict_table(rows)

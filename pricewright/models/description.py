@@ -6,37 +6,83 @@ word, which carries over to those that have not. Hashing keeps the model's size
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from contextlib import AbstractContextManager
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.text import lowered, stripped
 from pricewright.models.evaluation import compare_models
 from pricewright.models.features import TARGET
 from pricewright.models.layout import in_fixed_layout
 from pricewright.sources.versioned import VersionedFolder
-from pricewright.sources.workspace import stored
+from pricewright.sources.workspace import stored, stored_briefly
 
 DESCRIPTION_COLUMNS = ("item_name", "categories", "brand", "item_condition", "availability")
+N_TERMS = 2**18
+PRIOR_ROWS = 1.0
 
 
 def fit_description_model(
-    training: DataFrame, n_terms: int = 2**18, prior_rows: float = 1.0
+    training: DataFrame, n_terms: int = N_TERMS, prior_rows: float = PRIOR_ROWS
 ) -> PipelineModel:
     """An MLlib pipeline that adds `prediction`, floored at 0, from the raw `DESCRIPTION_COLUMNS`.
 
     A term's weight is shrunk as if `prior_rows` more rows had shown it to have no effect. Without
     training rows, every prediction is 0.
     """
-    n_rows = training.count()
-    if n_rows == 0:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
+    encoding = _encoding(n_terms)
+    with _encoded(training, encoding) as encoded:
+        return PipelineModel([*encoding, *_fit_encoded(encoded, prior_rows)])
+
+
+def train_description_model(split_rows: DataFrame, model_dir: str) -> DataFrame:
+    """Fit on the training rows, and return every row's side, price and `prediction`.
+
+    A new version in `model_dir` holds the `pipeline`, those `predictions` and their `accuracy`.
+    """
+
+    def write(path: str) -> dict:
+        encoding = _encoding(N_TERMS)
+        with _encoded(split_rows, encoding, "is_test") as encoded:
+            pricing = _fit_encoded(encoded.where("NOT is_test"), PRIOR_ROWS)
+            PipelineModel([*encoding, *pricing]).save(f"{path}/pipeline")
+            predicted = PipelineModel(pricing).transform(encoded.withColumn("terms", F.lit(None)))
+            written = stored(predicted, f"{path}/predictions")
+        measured = written.withColumnRenamed("prediction", "pred_description")
+        compare_models(measured, ("description",)).write.parquet(f"{path}/accuracy")
+        return {"texts": DESCRIPTION_COLUMNS}
+
+    version = VersionedFolder(split_rows.sparkSession, model_dir).publish(write)
+    return split_rows.sparkSession.read.parquet(f"{version.path}/predictions")
+
+
+def _encoding(n_terms: int) -> list[Transformer]:
+    """The stages that add `terms` and their hashed `features`. They learn nothing."""
     terms = ", ".join(map(_terms, DESCRIPTION_COLUMNS))
-    encoding = [
+    return [
         SQLTransformer(statement=f"SELECT *, concat({terms}) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=n_terms, binary=True),
     ]
+
+
+def _encoded(
+    rows: DataFrame, encoding: list[Transformer], *kept: str
+) -> AbstractContextManager[DataFrame]:
+    """The rows' `features`, stored, since a fit would split every text into words several times."""
+    encoded = PipelineModel(encoding).transform(rows)
+    return stored_briefly(rows.sparkSession, encoded.select("row_id", *kept, TARGET, "features"))
+
+
+def _fit_encoded(training: DataFrame, prior_rows: float) -> list[Transformer]:
+    """The stages that put `prediction` in the place of `terms` and `features`."""
+    n_rows = training.count()
+    if n_rows == 0:
+        zero = "SELECT * EXCEPT (terms, features), 0D AS prediction FROM __THIS__"
+        return [SQLTransformer(statement=zero)]
     regression = LinearRegression(
         labelCol=TARGET,
         predictionCol="estimate",
@@ -45,31 +91,12 @@ def fit_description_model(
         # MLlib divides the penalty by the deviation of the target.
         regParam=prior_rows / n_rows * _deviation(training),
         maxIter=60,
-    ).fit(PipelineModel(encoding).transform(in_fixed_layout(training, n_rows)))
+    ).fit(in_fixed_layout(training, n_rows))
     floor = SQLTransformer(
         statement="SELECT * EXCEPT (terms, features, estimate), "
         "greatest(estimate, 0) AS prediction FROM __THIS__"
     )
-    return PipelineModel([*encoding, regression, floor])
-
-
-def train_description_model(split_rows: DataFrame, model_dir: str) -> DataFrame:
-    """Fit on the training rows, and return every row's side, price and `prediction`.
-
-    A new version in `model_dir` holds the `pipeline`, those `predictions` and their `accuracy`.
-    """
-
-    def write(path: str) -> dict:
-        model = fit_description_model(split_rows.where("NOT is_test"))
-        model.save(f"{path}/pipeline")
-        predicted = model.transform(split_rows).select("row_id", "is_test", TARGET, "prediction")
-        written = stored(predicted, f"{path}/predictions")
-        measured = written.withColumnRenamed("prediction", "pred_description")
-        compare_models(measured, ("description",)).write.parquet(f"{path}/accuracy")
-        return {"texts": DESCRIPTION_COLUMNS}
-
-    version = VersionedFolder(split_rows.sparkSession, model_dir).publish(write)
-    return split_rows.sparkSession.read.parquet(f"{version.path}/predictions")
+    return [regression, floor]
 
 
 def _terms(column: str) -> str:

@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from pricewright.models import boosting, description
+from pricewright.models import boosting, description, trees
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.linear import Scaler
 from pricewright.models.price_models import MODEL_NAMES
@@ -317,6 +318,15 @@ def test_scoring_gives_the_same_results_under_tight_limits(spark, awkward_dir, r
     assert_same_rows(query(spark, awkward_dir), usual)
 
 
+@pytest.mark.parametrize(
+    "query", [pricing.score_requests, pricing.predict_new_listings, models.permutation_importance]
+)
+def test_scoring_by_cell_gives_the_same_results(spark, awkward_dir, monkeypatch, query):
+    by_row = query(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(trees, "_FEW_ROWS", 0)
+    assert_same_rows(query(spark, awkward_dir), by_row)
+
+
 def test_trees_are_accurate_on_typical_listings(spark, typical_dir):
     compared = to_pandas(DataFolder(spark, typical_dir).saved_models().comparison, "model")
     assert compared.loc[["tree", "forest"], "test_r2"].min() > 99.5
@@ -426,6 +436,20 @@ def test_known_words_count_in_new_titles(spark):
     assert known > dear == shouted > null == blank > cheap
 
 
+def test_each_description_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = spark.range(40).selectExpr("id row_id", "id % 5 = 0 is_test", f"double(id) {TARGET}")
+    items = items.withColumns(dict.fromkeys(description.DESCRIPTION_COLUMNS, F.lit("red cable")))
+    found = description.train_description_model(items.mapInArrow(counted, items.schema), tmp_path)
+    assert found.count() == reads.value == 40
+
+
 def test_constant_prices_are_fitted_perfectly(spark, tmp_path):
     listings = [made_up.listing(row_id, "0.3", "0.1") for row_id in range(23)]
     folder = made_up.write_folder(tmp_path, listings=listings)

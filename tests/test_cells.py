@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from pricewright.models import trees
-from pricewright.models.cells import cell_means
+from pricewright.models.cells import bins_of, cell_means, with_bins, with_cells
 from pricewright.models.contributions import with_contributions
 from pricewright.models.features import TARGET
 from pricewright.models.trees import TreeEnsemble, TreeSettings
@@ -89,3 +89,19 @@ def test_a_forest_of_cells_reloads_and_is_walked_once_per_cell(
     assert (found[TARGET] - found["by_row"]).var() < 0.05 * found[TARGET].var()
     explained = found["base_price"] + found["contributions"].map(sum)
     np.testing.assert_allclose(explained, found["by_row"], atol=1e-9)
+
+
+def test_rows_are_summed_before_they_are_dealt_to_the_trees(spark, capsys):
+    own = spark.range(200).selectExpr("id row_id", "id x", "id / 7 label")
+    cell_means(own, 200, {"x": [99.5]}, 25, True, 42).explain()
+    before_sums = capsys.readouterr().out.rsplit("HashAggregate", 1)[1]
+    assert "explode" not in before_sums and "lambda" not in before_sums
+
+
+def test_cells_are_numbered_without_gaps_and_give_their_bins_back(spark):
+    grid = {"x": [0.5, 1.5], "uncut": [], "y": [0.5, 1.5, 2.5, 3.5]}
+    every = spark.range(30).selectExpr("id % 3 x", "id % 2 - 1 uncut", "id % 5 y")
+    placed = with_cells(with_bins(every, grid), {"cell": grid})
+    found = placed.withColumn("again", bins_of("cell", grid)).collect()
+    assert sorted(row.cell for row in found) == list(range(30))
+    assert all(row["_bins"] == row["again"] for row in found)

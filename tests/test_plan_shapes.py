@@ -6,6 +6,7 @@ import pytest
 
 from pricewright.listings.cleaning import clean_listings
 from pricewright.listings.preparation import prepare
+from pricewright.models.evaluation import errors_by_novelty
 from pricewright.queries import cleaning, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
@@ -53,3 +54,22 @@ def price_outliers(spark, data_dir):
 def test_joins_are_on_keys(spark, awkward_dir, either_plan, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))
     assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_price_pairs_are_grouped_once_for_all_models(spark, plan_of):
+    predictions = spark.range(12).selectExpr(
+        "id % 8 AS actual_price",
+        "5D AS discounted_price",
+        "id > 5 AS is_test",
+        "2D AS pred_linear",
+        "7D AS pred_tree",
+        "4D AS pred_forest",
+    )
+    errors = errors_by_novelty(predictions)
+    plan = plan_of(errors)
+    assert plan.rindex("+- Generate") < plan.rindex("+- HashAggregate")
+    assert sorted(map(tuple, errors.collect())) == [
+        (model, seen, n, error, error)
+        for model, error in (("forest", 1), ("linear", 3), ("tree", 2))
+        for seen, n in ((False, 2), (True, 4))
+    ]

@@ -14,7 +14,6 @@ from pricewright.functions.metrics import error_measures, r2, rmse
 from pricewright.models.evaluation import by_model
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.price_models import FOREST, MODEL_NAMES, ModelSettings, PriceModels
-from pricewright.models.thresholds import slice_columns
 from pricewright.models.trees import TreeEnsemble, TreeSettings
 from pricewright.operators.frames import in_parallel, local_table, union_all
 from pricewright.operators.sampling import assign_folds, hold_out
@@ -80,9 +79,8 @@ def tune_forest(
         for depth, leaf in product(sorted(depths), sorted(min_leaves, reverse=True))
     }
     fit_rows, validated = training.where("NOT validates"), training.where("validates")
-    slices = slice_columns(fit_rows, [*FEATURES, TARGET])
-    fits = (partial(TreeEnsemble.fit, fit_rows, one, slices=slices) for one in candidates.values())
-    for name, forest in zip(candidates, in_parallel(split_rows.sparkSession, *fits)):
+    forests = TreeEnsemble.fit_each(fit_rows, list(candidates.values()))
+    for name, forest in zip(candidates, forests):
         validated = forest.predict(validated, name)
     errors = validated.agg(*(rmse(f"{TARGET} - {name}").alias(name) for name in candidates)).first()
     best = min(candidates, key=lambda name: errors[name] or 0.0)

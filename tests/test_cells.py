@@ -1,5 +1,8 @@
 """Trees that learn from, and predict for, the cells of their grid instead of single rows."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -105,3 +108,18 @@ def test_cells_are_numbered_without_gaps_and_give_their_bins_back(spark):
     found = placed.withColumn("again", bins_of("cell", grid)).collect()
     assert sorted(row.cell for row in found) == list(range(30))
     assert all(row["_bins"] == row["again"] for row in found)
+
+
+def test_candidates_share_one_pass_and_equal_separate_fits(rows, on_cells, monkeypatch):
+    shallow = replace(FOREST, n_trees=2, max_depth=1)
+    candidates = [shallow, replace(shallow, max_depth=3, min_leaf=150)]
+    separate = [TreeEnsemble.fit(rows, one, FEATURES) for one in candidates]
+    monkeypatch.setattr(trees, "cell_means", Mock(wraps=cell_means))
+    together = TreeEnsemble.fit_each(rows, candidates, FEATURES)
+
+    assert trees.cell_means.call_count == 1
+    for expected, forest in zip(separate, together, strict=True):
+        found = to_pandas(forest.predict(expected.predict(rows, "expected"), "found"))
+        assert found["found"].equals(found["expected"])
+    with pytest.raises(ValueError, match="may differ"):
+        TreeEnsemble.fit_each(rows, [shallow, replace(shallow, seed=1)], FEATURES)

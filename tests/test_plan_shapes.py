@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from pricewright.listings.cleaning import clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.models.evaluation import errors_by_novelty
-from pricewright.queries import cleaning, reports
+from pricewright.models.price_models import PriceModels
+from pricewright.queries import cleaning, models, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
 
@@ -21,6 +23,28 @@ def plan_of(capsys):
     return explain
 
 
+class StepReached(Exception):
+    """Ends a job early, with the plan of the rows that a step was given."""
+
+
+@pytest.fixture
+def plan_given_to(monkeypatch, plan_of):
+    def run_until(owner, step, job, *arguments):
+        def stop(*given):
+            raise StepReached(plan_of(next(one for one in given if isinstance(one, DataFrame))))
+
+        monkeypatch.setattr(owner, step, stop)
+        with pytest.raises(StepReached) as reached:
+            job(*arguments)
+        return str(reached.value)
+
+    return run_until
+
+
+def reads_staged_columns(plan):
+    return "Scan parquet" in plan and "ExistingRDD" not in plan and "RLIKE" not in plan
+
+
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -73,3 +97,8 @@ def test_price_pairs_are_grouped_once_for_all_models(spark, plan_of):
         for model, error in (("forest", 1), ("linear", 3), ("tree", 2))
         for seen, n in ((False, 2), (True, 4))
     ]
+
+
+def test_the_product_holdout_trains_on_staged_columns(spark, awkward_dir, plan_given_to):
+    plan = plan_given_to(PriceModels, "fit", models.product_holdout_models, spark, awkward_dir)
+    assert reads_staged_columns(plan)

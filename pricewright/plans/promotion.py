@@ -21,8 +21,9 @@ from pricewright.models.saved import SavedModels
 from pricewright.operators.frames import local_table
 from pricewright.operators.lookup import broadcast_if_small
 from pricewright.operators.running_totals import running_totals
-from pricewright.pricing.offers import predict_offers, screen_offers
+from pricewright.pricing.offers import OFFER_COLUMNS, predict_offers, screen_offers
 from pricewright.sources.versioned import Version, VersionedTable
+from pricewright.sources.workspace import checkpointed
 
 TRIAL_EVERY = 5
 
@@ -86,9 +87,11 @@ def _newest_ids(merged: DataFrame) -> DataFrame:
 
 def _trial(offers: DataFrame, current: SavedModels, candidate: SavedModels) -> dict[str, tuple]:
     """Per model: how many offers both generations price, and each one's error on those."""
+    # Predicting reads the offers several times, and finding them means reading all listings.
+    offers = checkpointed(offers.select(*OFFER_COLUMNS))
 
     def errors(saved: SavedModels, name: str) -> DataFrame:
-        predicted = predict_offers(screen_offers(offers, saved), saved)
+        predicted = predict_offers(checkpointed(screen_offers(offers, saved)), saved)
         return by_model(predicted, "row_id").selectExpr("row_id", "model", f"error AS {name}")
 
     both = errors(current, "old").join(errors(candidate, "new"), ["row_id", "model"])

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide the cost on large tables."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
-from pricewright.listings.cleaning import clean_listings
+from pricewright.listings.categories import CategoryMenu
+from pricewright.listings.cleaning import TrimBounds, clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.models.evaluation import errors_by_novelty
 from pricewright.models.price_models import PriceModels
+from pricewright.plans import promotion
 from pricewright.queries import cleaning, models, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
@@ -102,3 +105,17 @@ def test_price_pairs_are_grouped_once_for_all_models(spark, plan_of):
 def test_the_product_holdout_trains_on_staged_columns(spark, awkward_dir, plan_given_to):
     plan = plan_given_to(PriceModels, "fit", models.product_holdout_models, spark, awkward_dir)
     assert reads_staged_columns(plan)
+
+
+@pytest.fixture
+def offers_and_screening(spark, awkward_dir):
+    """Offers, and as much of a training run as it takes to screen them."""
+    data, bounds, menu = DataFolder(spark, awkward_dir), TrimBounds(1, 900), CategoryMenu(("TV",))
+    saved = SimpleNamespace(spark=spark, bounds=bounds, classifier=data.classifier, menu=menu)
+    return data.table("listing_updates"), saved
+
+
+def test_trial_offers_are_found_and_screened_once(offers_and_screening, plan_given_to):
+    offers, saved = offers_and_screening
+    plan = plan_given_to(promotion, "predict_offers", promotion._trial, offers, saved, saved)
+    assert "listing_updates" not in plan and "RLIKE" not in plan

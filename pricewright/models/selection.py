@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pricewright.functions.metrics import error_measures, r2, rmse
 from pricewright.models.evaluation import by_model
 from pricewright.models.features import FEATURES, TARGET
+from pricewright.models.linear import LinearModel
 from pricewright.models.price_models import FOREST, MODEL_NAMES, ModelSettings, PriceModels
 from pricewright.models.trees import TreeEnsemble, TreeSettings
 from pricewright.operators.frames import in_parallel, local_table, union_all
+from pricewright.operators.moments import Moments, moments_by
 from pricewright.operators.sampling import assign_folds, hold_out
 from pricewright.sources.versioned import VersionedFolder
 
@@ -28,9 +30,13 @@ def out_of_fold_predictions(
     rows: DataFrame, folds: Sequence[int], settings: ModelSettings = FOLD_SETTINGS
 ) -> DataFrame:
     """Each row with the predictions of models that were fitted without its `fold`."""
+    columns = [*settings.features, TARGET]
+    by_fold = moments_by(rows, columns, "fold")
 
     def predict_fold(fold: int) -> DataFrame:
-        models = PriceModels.fit(rows.where(f"fold != {fold}"), settings)
+        others = (by_fold[other] for other in sorted(by_fold.keys() - {fold, None}))
+        linear = LinearModel.fit(sum(others, Moments.empty(columns)), settings.features, TARGET)
+        models = PriceModels.fit(rows.where(f"fold != {fold}"), settings, linear)
         return models.predict(rows.where(f"fold = {fold}"))
 
     return union_all(in_parallel(rows.sparkSession, *(partial(predict_fold, f) for f in folds)))

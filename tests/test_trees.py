@@ -127,3 +127,13 @@ def test_a_fold_is_predicted_without_its_own_prices(spark, examples):
     moved = (after - before).filter(like="pred_")
     np.testing.assert_allclose(moved[folded["fold"] == 1], 0, atol=1e-9)
     np.testing.assert_allclose(moved[folded["fold"] == 2], 1000)
+
+
+def test_linear_models_of_folds_need_no_passes_of_their_own(spark, examples, monkeypatch):
+    monkeypatch.delattr("pricewright.models.price_models.moments")
+    stump, folded = TreeSettings(max_depth=1), examples.assign(fold=examples["row_id"] % 3)
+    settings = ModelSettings(FEATURES, stump, stump)
+    found = to_pandas(out_of_fold_predictions(as_table(spark, folded), [1], settings), "row_id")
+    x, held = folded[list(FEATURES)].assign(intercept=1.0), folded["fold"] == 1
+    weights = np.linalg.lstsq(x[~held], folded[TARGET][~held])[0]
+    np.testing.assert_allclose(found["pred_linear"], x[held] @ weights, atol=1e-8)

@@ -55,7 +55,8 @@ def publish_category_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' menu, beside the one that the updates and draft rules would give."""
     data = DataFolder(spark, data_dir)
     draft = category_classifier(data.table("draft_rules"))
-    following = CategoryMenu.of(draft.classify(clean_listings(data.merged()))).to_table(spark)
+    texts = clean_listings(data.merged()).select(draft.text).distinct()
+    following = CategoryMenu.of(draft.classify(texts)).to_table(spark)
     numbers = following.selectExpr("category", "option_number AS next_option_number")
     return data.saved_models().menu_table.join(numbers, "category", "full")
 

@@ -11,8 +11,9 @@ from pricewright.listings.cleaning import TrimBounds, clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.models.evaluation import errors_by_novelty
 from pricewright.models.price_models import PriceModels
+from pricewright.operators.keywords import KeywordClassifier
 from pricewright.plans import promotion
-from pricewright.queries import cleaning, models, reports
+from pricewright.queries import cleaning, models, pricing, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
 
@@ -119,3 +120,9 @@ def test_trial_offers_are_found_and_screened_once(offers_and_screening, plan_giv
     offers, saved = offers_and_screening
     plan = plan_given_to(promotion, "predict_offers", promotion._trial, offers, saved, saved)
     assert "listing_updates" not in plan and "RLIKE" not in plan
+
+
+def test_the_next_menu_classifies_each_text_once(spark, awkward_dir, plan_given_to):
+    query = pricing.publish_category_menu
+    plan = plan_given_to(KeywordClassifier, "classify", query, spark, awkward_dir)
+    assert "Keys [1]: [categories#" in plan

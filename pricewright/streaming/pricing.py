@@ -13,6 +13,7 @@ from pricewright.pricing.requests import (
     priced_requests,
     rejected_requests,
 )
+from pricewright.sources.workspace import stored_briefly
 from pricewright.streaming.job import StreamJob, accumulate
 
 
@@ -80,13 +81,17 @@ class ModelErrors(StreamJob):
         return stream.where("seen_at IS NOT NULL").select(*OFFER_COLUMNS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        # Predicting reads the offers several times, and screening them is the costly part.
+        with stored_briefly(self.spark, screen_offers(batch, self.saved)) as screened:
+            self._add_errors(predict_offers(screened, self.saved), batch_id)
+
+    def _add_errors(self, predictions: DataFrame, batch_id: int) -> None:
         totals = {
             "n_updates": "1L",
             "error_total": "error",
             "size_total": "abs(error)",
             "square_total": "error * error",
         }
-        predictions = predict_offers(screen_offers(batch, self.saved), self.saved)
         contributions = by_model(predictions, "date(seen_at) AS seen_day").selectExpr(
             "*", *(f"{value} AS {name}" for name, value in totals.items())
         )

@@ -16,6 +16,7 @@ from pricewright.plans import promotion
 from pricewright.queries import cleaning, models, pricing, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
+from pricewright.streaming import pricing as monitors
 
 
 @pytest.fixture
@@ -126,3 +127,9 @@ def test_the_next_menu_classifies_each_text_once(spark, awkward_dir, plan_given_
     query = pricing.publish_category_menu
     plan = plan_given_to(KeywordClassifier, "classify", query, spark, awkward_dir)
     assert "Keys [1]: [categories#" in plan
+
+
+def test_arriving_offers_are_screened_once(offers_and_screening, plan_given_to, tmp_path):
+    offers, saved = offers_and_screening
+    job = monitors.ModelErrors(saved, str(tmp_path))
+    assert reads_staged_columns(plan_given_to(monitors, "predict_offers", job.handle, offers, 0))

@@ -133,3 +133,8 @@ def test_arriving_offers_are_screened_once(offers_and_screening, plan_given_to,
     offers, saved = offers_and_screening
     job = monitors.ModelErrors(saved, str(tmp_path))
     assert reads_staged_columns(plan_given_to(monitors, "predict_offers", job.handle, offers, 0))
+
+
+def test_leakage_free_models_train_on_staged_columns(spark, awkward_dir, plan_given_to):
+    plan = plan_given_to(PriceModels, "fit", models.leakage_free_models, spark, awkward_dir)
+    assert reads_staged_columns(plan)

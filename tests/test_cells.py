@@ -123,3 +123,14 @@ def test_candidates_share_one_pass_and_equal_separate_fits(rows, on_cells, monke
         assert found["found"].equals(found["expected"])
     with pytest.raises(ValueError, match="may differ"):
         TreeEnsemble.fit_each(rows, [shallow, replace(shallow, seed=1)], FEATURES)
+
+
+@pytest.mark.parametrize(("few_cells", "remembered"), [(1000, True), (0, False)])
+def test_few_cells_remember_their_nodes_without_checkpoints(
+    rows, on_cells, monkeypatch, few_cells, remembered
+):
+    monkeypatch.setattr(trees, "_FEW_CELLS", few_cells, raising=False)
+    (tree,) = TreeEnsemble.fit(rows, TreeSettings(), FEATURES).batches[0].trees
+    tree._transfer_params_from_java()
+    assert (tree.getCacheNodeIds(), tree.getCheckpointInterval()) == (remembered, -1)
+    assert tree.numNodes == 2 * 48 - 1

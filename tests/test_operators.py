@@ -224,3 +224,20 @@ def test_without_rules_everything_is_other(spark):
     texts = local_table(spark, [("Laptops",)], "categories STRING")
     classified = category_classifier(standard_rules(spark).limit(0)).decide(texts)
     assert classified.collect() == [("Laptops", "Other Electronics", None)]
+
+
+@pytest.mark.parametrize("keywords", [["zw", "ü", "to", ""], ["tea", "tin"], list("bdfghjkmpquvwxyz")])
+def test_keywords_that_a_text_cannot_spell_are_passed_over(spark, keywords, capsys):
+    keywords = [*(f"{word}{'s' * n}" for n in (5, 4, 3) for word in keywords), *keywords]
+    listed = [(order, f"kind {order}", word) for order, word in enumerate(keywords)]
+    rules = local_table(spark, listed, "rule_order INT, category STRING, keyword STRING")
+    texts = [None, "", "wz", "ZW Ü", "MÜTTER", *(f"A{word.upper()}" for word in keywords)]
+    rows = local_table(spark, [(text,) for text in texts], "categories STRING")
+    decided = category_classifier(rules).decide(rows)
+
+    for row in decided.collect():
+        text = row.categories
+        matching = (at for at, word in enumerate(keywords) if text is not None and word in text.lower())
+        assert row.rule_order == next(matching, None)
+    decided.explain()
+    assert "_lacking" in capsys.readouterr().out

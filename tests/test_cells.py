@@ -12,6 +12,7 @@ from pricewright.models import trees
 from pricewright.models.cells import bins_of, cell_means, with_bins, with_cells
 from pricewright.models.contributions import with_contributions
 from pricewright.models.features import TARGET
+from pricewright.models.price_models import ModelSettings, PriceModels
 from pricewright.models.trees import TreeEnsemble, TreeSettings
 from tests.compare import as_table, to_pandas
 
@@ -134,3 +135,12 @@ def test_few_cells_remember_their_nodes_without_checkpoints(
     tree._transfer_params_from_java()
     assert (tree.getCacheNodeIds(), tree.getCheckpointInterval()) == (remembered, -1)
     assert tree.numNodes == 2 * 48 - 1
+
+
+def test_the_forest_finds_its_cells_before_the_other_models_predict(rows, on_cells, monkeypatch):
+    stump = TreeSettings(max_depth=1)
+    models = PriceModels.fit(rows, ModelSettings(FEATURES, stump, stump))
+    monkeypatch.setattr(trees, "by_cell", Mock(wraps=trees.by_cell))
+    found = to_pandas(models.predict_table(rows), "row_id")
+    assert found.equals(to_pandas(models.predict(rows), "row_id"))
+    assert trees.by_cell.call_args.args[0] is rows

@@ -17,7 +17,7 @@ from pricewright.operators.correlation import correlation_matrix
 from pricewright.operators.frames import local_table
 from pricewright.operators.huber import huber_slopes
 from pricewright.operators.lookup import lookup_join
-from pricewright.operators.moments import Moments, moments_by
+from pricewright.operators.moments import Moments, moments, moments_by
 from pricewright.operators.quantiles import exact_quantiles, value_counts
 from pricewright.operators.ranks import with_approx_percent_rank, with_percent_rank, with_rank_among
 from pricewright.operators.running_totals import running_totals
@@ -241,3 +241,15 @@ def test_keywords_that_a_text_cannot_spell_are_passed_over(spark, keywords, caps
         assert row.rule_order == next(matching, None)
     decided.explain()
     assert "_lacking" in capsys.readouterr().out
+
+
+def test_moments_of_a_whole_table_need_no_groups(spark, monkeypatch):
+    monkeypatch.delattr("pricewright.operators.moments.moments_by")
+    rng = np.random.default_rng(2)
+    table = pd.DataFrame({"far": 1e9 + rng.random(500), "whole": range(500), "constant": 0.1})
+    rows = as_table(spark, table)
+    found = moments(rows, list(table))
+    np.testing.assert_allclose(found.covariance, table.cov(ddof=0), rtol=1e-8, atol=1e-12)
+    np.testing.assert_allclose(found.mean, table.mean(), rtol=1e-13)
+    assert (found.count, found.deviation[2]) == (500, 0)
+    assert moments(rows.where("whole < 0"), list(table)).count == 0

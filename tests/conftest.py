@@ -7,6 +7,10 @@ from pathlib import Path
 import pytest
 
 from pricewright import limits
+from pricewright.models.price_models import ModelSettings
+from pricewright.models.saved import SavedModels
+from pricewright.models.trees import TreeSettings
+from pricewright.queries.inputs import DataFolder
 from pricewright.session import build_session
 from pricewright.sources.versioned import VersionedFolder
 from tests import made_up
@@ -92,3 +96,19 @@ def unpriced_dir(tmp_path_factory):
     tables = made_up.awkward_tables()
     tables["listings"] = [made_up.listing(1, "call us", None), made_up.listing(2, "0", "0")]
     return made_up.write_folder(tmp_path_factory.mktemp("unpriced"), **tables)
+
+
+@pytest.fixture(scope="session")
+def small_training_run(spark, awkward_dir, tmp_path_factory):
+    data, shallow = DataFolder(spark, awkward_dir), TreeSettings(max_depth=2)
+    settings = ModelSettings(tree=shallow, forest=shallow)
+    folder = str(tmp_path_factory.mktemp("small-models"))
+    return SavedModels.train(data.prepared(), data.classifier.rules, folder, settings).version
+
+
+@pytest.fixture
+def small_models(spark, small_training_run, monkeypatch):
+    """Shallow models of the awkward listings, not read yet, which queries take as the saved ones."""
+    saved = SavedModels(spark, small_training_run)
+    monkeypatch.setattr(DataFolder, "saved_models", lambda _: saved)
+    return saved

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pricewright.listings.cleaning import TrimBounds, clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.models.evaluation import errors_by_novelty
 from pricewright.models.price_models import PriceModels
+from pricewright.models.trees import TreeEnsemble
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.plans import promotion
 from pricewright.queries import cleaning, models, pricing, reports
@@ -138,3 +140,15 @@ def test_arriving_offers_are_screened_once(offers_and_screening, plan_given_to,
 def test_leakage_free_models_train_on_staged_columns(spark, awkward_dir, plan_given_to):
     plan = plan_given_to(PriceModels, "fit", models.leakage_free_models, spark, awkward_dir)
     assert reads_staged_columns(plan)
+
+
+@pytest.fixture
+def loads(monkeypatch):
+    monkeypatch.setattr(TreeEnsemble, "load", Mock(wraps=TreeEnsemble.load))
+    return TreeEnsemble.load
+
+
+def test_feature_importance_reads_only_the_forest(spark, awkward_dir, small_models, loads):
+    ranked = models.forest_feature_importance(spark, awkward_dir).collect()
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+    loads.assert_called_once_with(spark, small_models.forest_path)

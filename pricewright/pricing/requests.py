@@ -17,7 +17,7 @@ from pricewright.models.contributions import with_contributions
 from pricewright.models.features import FEATURES, TARGET
 from pricewright.models.price_models import PREDICTION_COLUMNS
 from pricewright.models.saved import SavedModels
-from pricewright.operators.frames import evaluate_once
+from pricewright.operators.frames import evaluate_once, in_parallel
 from pricewright.operators.lookup import lookup_join
 from pricewright.operators.quantiles import distribution, exact_quantiles, quantile, value_counts
 from pricewright.operators.ranks import with_standing
@@ -164,12 +164,23 @@ def price_intervals(checked: DataFrame, saved: SavedModels, coverage: float = 0.
     misses = saved.predictions.where("is_test").selectExpr(
         "category", f"abs({TARGET} - pred_forest) AS miss"
     )
-    by_category = distribution(misses, "miss", ["category"]).groupBy("category")
-    margins = by_category.agg(quantile("miss", coverage).alias("margin"))
-    (overall,) = exact_quantiles(misses, "miss", [coverage])
 
-    with_margin = lookup_join(request_features(checked, saved.menu), margins, ["category"])
-    predicted = saved.models.forest.predict_table(with_margin, "pred_forest")
+    def category_margins() -> DataFrame:
+        by_category = distribution(misses, "miss", ["category"]).groupBy("category")
+        return checkpointed(by_category.agg(quantile("miss", coverage).alias("margin")))
+
+    def forest_prices() -> DataFrame:
+        # Predicting reads the requests several times, and checking them is the costly part.
+        requests = checkpointed(request_features(checked, saved.menu).drop("formula_price"))
+        return saved.forest.predict_table(requests, "pred_forest")
+
+    priced, margins, (overall,) = in_parallel(
+        saved.spark,
+        forest_prices,
+        category_margins,
+        lambda: exact_quantiles(misses, "miss", [coverage]),
+    )
+    predicted = lookup_join(priced, margins, ["category"])
     margin = F.expr(f"coalesce(margin, {sql_double(overall)}) AS margin")
     return predicted.select("request_id", "category", _floored("pred_forest"), margin).selectExpr(
         "*",

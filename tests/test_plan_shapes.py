@@ -152,3 +152,9 @@ def test_feature_importance_reads_only_the_forest(spark, awkward_dir, small_mode
     ranked = models.forest_feature_importance(spark, awkward_dir).collect()
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     loads.assert_called_once_with(spark, small_models.forest_path)
+
+
+def test_requests_for_intervals_are_checked_once(spark, awkward_dir, small_models, plan_given_to):
+    query = pricing.request_price_intervals
+    plan = plan_given_to(TreeEnsemble, "predict_table", query, spark, awkward_dir)
+    assert "RLIKE" not in plan and shuffles(plan) == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricewright.models.saved import SavedModels
-from pricewright.operators.frames import spread
+from pricewright.operators.frames import in_parallel, spread
 from pricewright.pricing.offers import predict_offers, screen_offers, unpriceable_offers
 from pricewright.pricing.requests import answers, check_requests, priced_requests, rejected_requests
 from pricewright.sources.versioned import VersionedTable
@@ -20,8 +20,12 @@ def score_requests(
     rejected = VersionedTable(saved.spark, f"{output_dir}/rejected_requests")
     if not (priced.is_made_from(inputs) and rejected.is_made_from(inputs)):
         with stored_briefly(saved.spark, check_requests(requests)) as checked:
-            rejected.refresh(inputs, lambda: rejected_requests(checked))
-            priced.refresh(inputs, lambda: priced_requests(spread(checked, "request_id"), saved))
+            on_all_cores = spread(checked, "request_id")
+            in_parallel(
+                saved.spark,
+                lambda: rejected.refresh(inputs, lambda: rejected_requests(checked)),
+                lambda: priced.refresh(inputs, lambda: priced_requests(on_all_cores, saved)),
+            )
     return answers(priced.read(), rejected.read())
 
 

@@ -8,6 +8,9 @@ from pricewright.models import price_models
 from pricewright.models.features import TARGET
 from pricewright.models.price_models import ModelSettings, PriceModels
 from pricewright.models.trees import TreeSettings
+from pricewright.plans import scoring
+from pricewright.queries import pricing
+from tests.compare import assert_same_rows
 
 STUMP = TreeSettings(max_depth=1)
 
@@ -37,3 +40,14 @@ def test_the_linear_model_is_fitted_while_thresholds_are_found(spark, must_meet)
     rows = spark.range(9).selectExpr("id row_id", "id actual_price", f"2D * id {TARGET}")
     models = PriceModels.fit(rows, ModelSettings(("actual_price",), STUMP, STUMP))
     assert models.predict(rows.where("row_id = 7")).first().pred_linear == pytest.approx(14)
+
+
+def assert_all_answered(answers, data_dir):
+    checked = pricing.validate_requests(answers.sparkSession, data_dir)
+    found = answers.selectExpr("request_id", "pred_forest IS NOT NULL AS is_valid", "errors")
+    assert_same_rows(found, checked)
+
+
+def test_requests_are_priced_while_others_are_rejected(spark, awkward_dir, small_models, must_meet):
+    must_meet(scoring, "rejected_requests", "priced_requests")
+    assert_all_answered(pricing.score_requests(spark, awkward_dir), awkward_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.models.evaluation import by_model
 from pricewright.models.saved import SavedModels
+from pricewright.operators.frames import in_parallel
 from pricewright.pricing.offers import OFFER_COLUMNS, predict_offers, screen_offers
 from pricewright.pricing.requests import (
     FIELD_RULES,
@@ -33,8 +34,11 @@ class RequestScorer(StreamJob):
         return parse_requests(stream).drop("submitted_at")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejected.append(rejected_requests(batch), batch_id)
-        prices = priced_requests(batch, self.saved)
+        prices, _ = in_parallel(
+            self.spark,
+            lambda: priced_requests(batch, self.saved),
+            lambda: self.rejected.append(rejected_requests(batch), batch_id),
+        )
         self.priced.append(prices, batch_id, models=self.saved.version.name)
 
 

@@ -9,7 +9,8 @@ from pricewright.models.features import TARGET
 from pricewright.models.price_models import ModelSettings, PriceModels
 from pricewright.models.trees import TreeSettings
 from pricewright.plans import scoring
-from pricewright.queries import pricing
+from pricewright.queries import pricing, streams
+from pricewright.streaming import pricing as continuous
 from tests.compare import assert_same_rows
 
 STUMP = TreeSettings(max_depth=1)
@@ -51,3 +52,10 @@ def assert_all_answered(answers, data_dir):
 def test_requests_are_priced_while_others_are_rejected(spark, awkward_dir, small_models, must_meet):
     must_meet(scoring, "rejected_requests", "priced_requests")
     assert_all_answered(pricing.score_requests(spark, awkward_dir), awkward_dir)
+
+
+def test_a_batch_is_priced_while_its_rejections_are_written(
+    spark, awkward_dir, small_models, must_meet
+):
+    must_meet(continuous, "rejected_requests", "priced_requests")
+    assert_all_answered(streams.stream_score_requests(spark, awkward_dir), awkward_dir)

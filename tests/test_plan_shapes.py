@@ -158,3 +158,8 @@ def test_requests_for_intervals_are_checked_once(spark, awkward_dir, small_model
     query = pricing.request_price_intervals
     plan = plan_given_to(TreeEnsemble, "predict_table", query, spark, awkward_dir)
     assert "RLIKE" not in plan and shuffles(plan) == 0
+
+
+def test_model_reports_read_only_the_forest(spark, awkward_dir, small_models, loads):
+    assert models.write_model_reports(spark, awkward_dir).count() == 6
+    loads.assert_called_once_with(spark, small_models.forest_path)

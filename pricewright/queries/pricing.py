@@ -41,7 +41,7 @@ def write_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     output_dir = data.work_folder("answers", "price_requests")
     scoring.score_requests(data.table("price_requests"), data.saved_models(), output_dir)
-    return checkpointed(read_output(spark, f"{output_dir}/priced_requests"))
+    return read_output(spark, f"{output_dir}/priced_requests")
 
 
 def explain_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,8 @@ def test_requests_for_intervals_are_checked_once(spark, awkward_dir, small_model
 def test_model_reports_read_only_the_forest(spark, awkward_dir, small_models, loads):
     assert models.write_model_reports(spark, awkward_dir).count() == 6
     loads.assert_called_once_with(spark, small_models.forest_path)
+
+
+def test_written_answers_are_read_back_without_a_copy(spark, awkward_dir, small_models):
+    files = pricing.write_request_answers(spark, awkward_dir).inputFiles()
+    assert files and all("/priced_requests/" in name for name in files)

@@ -50,7 +50,7 @@ def read_prepared(clean: VersionedTable, listings: DataFrame) -> PreparedListing
     """A written clean table, and the raw listings that it was made from, ready for training."""
     list_prices = value_counts(with_list_price(listings), "actual_price")
     return PreparedListings(
-        clean.read(), TrimBounds(**clean.current().notes["bounds"]), list_prices
+        clean.read(), TrimBounds(**clean.current().notes["bounds"]), list_prices, is_stored=True
     )
 
 

@@ -12,9 +12,11 @@ from pricewright.listings.cleaning import TrimBounds, clean_listings
 from pricewright.listings.preparation import prepare
 from pricewright.models.evaluation import errors_by_novelty
 from pricewright.models.price_models import PriceModels
+from pricewright.models.saved import SavedModels
 from pricewright.models.trees import TreeEnsemble
 from pricewright.operators.keywords import KeywordClassifier
 from pricewright.plans import promotion
+from pricewright.plans.cleaning import read_prepared, write_clean_listings
 from pricewright.queries import cleaning, models, pricing, reports
 from pricewright.queries.inputs import DataFolder
 from pricewright.reports import overview
@@ -168,3 +170,11 @@ def test_model_reports_read_only_the_forest(spark, awkward_dir, small_models, lo
 def test_written_answers_are_read_back_without_a_copy(spark, awkward_dir, small_models):
     files = pricing.write_request_answers(spark, awkward_dir).inputFiles()
     assert files and all("/priced_requests/" in name for name in files)
+
+
+def test_a_written_clean_table_is_trained_on_in_place(spark, awkward_dir, plan_given_to, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    listings, rules = data.listings, data.classifier.rules
+    clean = write_clean_listings(listings, rules, str(tmp_path))
+    arguments = read_prepared(clean, listings), rules, str(tmp_path / "models")
+    assert clean.current().path in plan_given_to(PriceModels, "fit", SavedModels.train, *arguments)

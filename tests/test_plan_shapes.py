@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pricewright.listings.categories import CategoryMenu
 from pricewright.listings.cleaning import TrimBounds, clean_listings
 from pricewright.listings.preparation import prepare
+from pricewright.models import boosting
 from pricewright.models.evaluation import errors_by_novelty
 from pricewright.models.price_models import PriceModels
 from pricewright.models.saved import SavedModels
@@ -178,3 +179,9 @@ def test_a_written_clean_table_is_trained_on_in_place(spark, awkward_dir, plan_g
     clean = write_clean_listings(listings, rules, str(tmp_path))
     arguments = read_prepared(clean, listings), rules, str(tmp_path / "models")
     assert clean.current().path in plan_given_to(PriceModels, "fit", SavedModels.train, *arguments)
+
+
+def test_boosting_reads_staged_columns(spark, awkward_dir, plan_given_to):
+    query = models.boosted_price_model
+    plan = plan_given_to(boosting, "fit_boosted_trees", query, spark, awkward_dir)
+    assert reads_staged_columns(plan)

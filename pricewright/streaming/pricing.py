@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.models.evaluation import by_model
@@ -33,6 +36,16 @@ class RequestScorer(StreamJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         return parse_requests(stream).drop("submitted_at")
 
+    @contextmanager
+    def stage(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        # Loading the models leaves most cores idle, so the first batch is checked meanwhile.
+        staging = super().stage(batch, batch_id)
+        with ExitStack() as stack:
+            staged, _ = in_parallel(
+                self.spark, lambda: stack.enter_context(staging), lambda: self.saved.models
+            )
+            yield staged
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         prices, _ = in_parallel(
             self.spark,

recommend_offer_prices: rank ordinary markets in one shuffle

Symptom: recommend_offer_prices shuffled about nine times the bytes of its input.
Evidence: 1.3 million listings (63 MB) gave 588 MB of shuffle, written and read. Product titles went along while prices were counted, ranked twice and joined back, though a market has three offers on average.
Fix: Markets that fit in a task are ranked in one window. Larger ones are still counted by price and spread over tasks, but ranked only once. Market sizes come from counts per hash bucket, so no titles move for them.
Effect: at 1 GB of input CPU 979 -> 398 s, shuffle 7.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 4507 -> 1600 s, shuffle 43.04 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1071 -> 510 s, shuffle 7.18 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.text import non_blank, normalize_text
+from pricewright.limits import TASK_ROWS
 from pricewright.models.features import TARGET
 from pricewright.operators.lookup import lookup_join
 from pricewright.operators.quantiles import distribution
 from pricewright.sources.workspace import checkpointed
 
 _MARKET = ["product", "item_condition"]
+# Where the lowest and the two middle prices stand among an offer's rivals, counted from 0.
+_PLACES = {"lowest": "0", "lower": "(n_total - 2) DIV 2", "upper": "(n_total - 1) DIV 2"}
+# Keeps a bucket of ordinary markets far below the rows that one task may sort.
+_BUCKETS_PER_TASK = 100
 
 
 def standing_offers(clean: DataFrame) -> DataFrame:
@@ -36,28 +41,69 @@ def recommend_prices(clean: DataFrame) -> DataFrame:
     is the market's k-th or the next, and a few prices per market answer for all of its offers.
     """
     offers = checkpointed(standing_offers(clean))
-    prices = distribution(offers, TARGET, _MARKET)
-    places = {"lowest": "0", "lower": "(n_total - 2) DIV 2", "upper": "(n_total - 1) DIV 2"}
+    ordinary, crowded = _split_by_market_size(offers)
+    return _advise_ordinary(ordinary).unionByName(_advise_crowded(crowded))
+
+
+def _split_by_market_size(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers of markets that are sure to fit in a task, and all others.
+
+    Offers are counted per hash bucket of markets, so no titles are shuffled for this. A small
+    market that shares its bucket with a crowded one goes along with it, and gets the same advice.
+    """
+    task_rows = TASK_ROWS.of(offers.sparkSession)
+    n_buckets = _BUCKETS_PER_TASK * (offers.count() // task_rows + 1)
+    bucketed = offers.withColumn("bucket", F.pmod(F.xxhash64(*_MARKET), F.lit(n_buckets)))
+    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    marked = lookup_join(bucketed, sizes.where(F.col("crowd") > task_rows), ["bucket"])
+    return (
+        marked.where("crowd IS NULL").select(offers.columns),
+        marked.where("crowd IS NOT NULL").select(offers.columns),
+    )
+
+
+def _advise_ordinary(offers: DataFrame) -> DataFrame:
+    """Advice from one shuffle, after which a task holds each of its markets whole."""
+    by_price = f"PARTITION BY {', '.join(_MARKET)} ORDER BY {TARGET}"
+    whole = f"OVER ({by_price} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    ranked = offers.selectExpr(
+        "*", f"rank() OVER ({by_price}) - 1L AS n_before", f"count(*) {whole} AS n_total"
+    )
+    return _advice(ranked.select("*", *_market_prices(whole)), offers.columns)
+
+
+def _advise_crowded(offers: DataFrame) -> DataFrame:
+    """Advice from the counts of each price, which many tasks share however large a market is."""
+    prices = checkpointed(distribution(offers, TARGET, _MARKET))
+    markets = prices.groupBy(_MARKET).agg(*_market_prices())
+    key = [*_MARKET, TARGET]
+    advice = _advice(lookup_join(prices, markets, _MARKET), key)
+    return lookup_join(offers, advice, key, prices.selectExpr(*key, "n AS key_rows"))
+
+
+def _market_prices(window: str = "") -> list[Column]:
+    """Aggregates of a market: for each of `_PLACES`, the price at that place and at the next."""
 
     def price_at(place: str) -> str:
-        return f"max(IF(n_before <= {place} AND n_total > 1, {TARGET}, NULL))"
+        # Adding zero turns -0.0 into 0.0, as counting by price does.
+        return f"max(IF(n_before <= {place} AND n_total > 1, {TARGET} + 0D, NULL)) {window}"
+
+    return [
+        F.expr(f"array({price_at(place)}, {price_at(f'{place} + 1')}) AS {name}")
+        for name, place in _PLACES.items()
+    ]
+
+
+def _advice(ranked: DataFrame, kept: list[str]) -> DataFrame:
+    """The kept columns and the rivals' figures, of ranked rows that have `_market_prices`."""
 
     def of_rivals(name: str) -> str:
-        return f"{name}[int({places[name]} >= n_before)]"
+        return f"{name}[int({_PLACES[name]} >= n_before)]"
 
-    markets = prices.groupBy(_MARKET).agg(
-        *(
-            F.expr(f"array({price_at(place)}, {price_at(f'{place} + 1')}) AS {name}")
-            for name, place in places.items()
-        )
-    )
-    advice = lookup_join(prices, markets, _MARKET).selectExpr(
-        *_MARKET,
-        TARGET,
+    return ranked.selectExpr(
+        *kept,
         "n_total - 1 AS n_rivals",
         "n_before AS n_cheaper",
         f"{of_rivals('lowest')} AS lowest_rival_price",
         f"({of_rivals('lower')} + {of_rivals('upper')}) / 2 AS recommended_price",
     )
-    advised = lookup_join(offers, advice, [*_MARKET, TARGET])
-    return advised.select(*offers.columns, *advice.columns[len(_MARKET) + 1 :])

@@ -40,9 +40,11 @@ class ListingStore:
         self._quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def create(self, listings: DataFrame) -> None:
-        """Store the first listings, unless the store exists already."""
+        """Store the first listings with the batches accepted so far, unless some are stored."""
         if self._listings.latest() is None:
-            self._commit(as_originals(listings), kept_files=[], last_batch=-1)
+            last_batch = self.last_batch()
+            rows = self._with_batches(as_originals(listings), range(last_batch + 1))
+            self._commit(rows, kept_files=[], last_batch=last_batch)
 
     def upsert(self, updates: DataFrame) -> None:
         """Accept a batch of updates. Those that address no listing are set aside, each once."""
@@ -72,9 +74,7 @@ class ListingStore:
         compacted = self._listings.current()
         listings = self._scan(compacted.notes["files"])
         pending = range(compacted.notes["last_batch"] + 1, self.last_batch() + 1)
-        if not pending:
-            return listings
-        return apply_updates(listings, self._updates.read_versions(pending))
+        return self._with_batches(listings, pending)
 
     def compact(self) -> None:
         """Fold the pending batches into the listings, so that reading needs no join."""
@@ -102,6 +102,11 @@ class ListingStore:
     def _scan(self, files: list[str]) -> DataFrame:
         return self._spark.read.parquet(*(f"{self._listings.path}/{name}" for name in files))
 
+    def _with_batches(self, listings: DataFrame, batches: range) -> DataFrame:
+        if not batches:
+            return listings
+        return apply_updates(listings, self._updates.read_versions(batches))
+
     def _files_holding(self, listings: DataFrame, files: list[str]) -> list[str]:
         name = F.substring_index("_metadata.file_path", "/", -2).alias("file")
         ids = broadcast_if_small(listings.select("row_id"))

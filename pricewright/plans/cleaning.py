@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from pricewright.listings.categories import category_classifier
 from pricewright.listings.cleaning import TrimBounds, with_reason
@@ -17,6 +18,14 @@ from pricewright.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# Gathered while the clean table is written, so that it need not be read back for them.
+_CLEAN_FIGURES = (
+    "count(*) AS clean_rows",
+    "sort_array(collect_set(category)) AS categories",
+    "min(discounted_price) AS min_price",
+    "max(discounted_price) AS max_price",
+)
+
 
 def write_clean_listings(
     listings: DataFrame, rules: DataFrame, output_dir: str, inputs: str | None = None
@@ -25,23 +34,18 @@ def write_clean_listings(
     table = VersionedTable(listings.sparkSession, f"{output_dir}/clean")
     if not table.is_made_from(inputs):
         prepared = prepare(listings, category_classifier(rules))
+        figures = Observation()
         table.write(
-            prepared.clean,
-            describe=lambda clean: _summarize(listings, clean),
+            prepared.clean.observe(figures, *map(F.expr, _CLEAN_FIGURES)),
+            describe=lambda _: _summarize(listings, figures),
             inputs=inputs,
             bounds=asdict(prepared.bounds),
         )
     return table
 
 
-def _summarize(listings: DataFrame, clean: DataFrame) -> dict:
-    figures = clean.selectExpr(
-        "count(*) AS clean_rows",
-        "sort_array(collect_set(category)) AS categories",
-        "min(discounted_price) AS min_price",
-        "max(discounted_price) AS max_price",
-    )
-    summary = {"raw_rows": listings.count(), **figures.first().asDict()}
+def _summarize(listings: DataFrame, figures: Observation) -> dict:
+    summary = {"raw_rows": listings.count(), **figures.get}
     logger.info("cleaned listings: %s", summary)
     return summary
 

@@ -8,9 +8,12 @@ from pricewright.listings.store import ListingStore
 
 
 def merge_updates(listings: DataFrame, updates: DataFrame, store_dir: str) -> ListingStore:
-    """Upsert into the store, which is first created from `listings` if it does not exist yet."""
+    """Upsert into the store, which is created from `listings` if it does not exist yet.
+
+    The batch is accepted first, so that a new store is written once, with the updates in it.
+    """
     store = ListingStore(listings.sparkSession, store_dir)
-    store.create(listings)
     store.upsert(updates)
+    store.create(listings)
     store.compact()
     return store

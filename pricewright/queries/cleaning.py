@@ -6,6 +6,7 @@ from pricewright.listings.categories import CategoryMenu
 from pricewright.listings.cleaning import PRICE_COLUMNS, TEXT_COLUMNS, with_normal_text, with_prices
 from pricewright.listings.preparation import with_list_price
 from pricewright.listings.ratings import with_rating, with_rating_count
+from pricewright.listings.store import ListingStore
 from pricewright.listings.updates import VERSION_COLUMNS
 from pricewright.operators.frames import in_parallel
 from pricewright.operators.ranks import with_percent_rank
@@ -87,6 +88,7 @@ def merge_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings, upsert their updates, and return the stored table."""
     data = DataFolder(spark, data_dir)
     store_dir = new_work_folder(spark, "merge")
+    ListingStore(spark, store_dir).create(data.spread_listings)
     store = merging.merge_updates(data.spread_listings, data.table("listing_updates"), store_dir)
     return store.read().select(*VERSION_COLUMNS)
 
